@@ -1,0 +1,51 @@
+"""Merging new rows into a stored table that holds one row per key."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from martflow.operators.dispatch import Transform
+from martflow.sources.warehouse import Warehouse
+
+PARTITION_COLUMN = "shard"
+DEFAULT_SHARDS = 8
+
+
+def hash_shard(key: str, shards: int = DEFAULT_SHARDS) -> Column:
+    """Spread keys evenly over ``shards`` partitions.
+
+    This is the hash that Spark shuffles by, so a task that has just grouped by the key writes to few partitions.
+    """
+    return F.pmod(F.hash(key), F.lit(shards))
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A warehouse table that is kept current by merges, each of which rewrites only the partitions it touches.
+
+    ``combine`` reduces any mix of stored and new rows to one per key. If combining a row a second time changes
+    nothing, a merge that failed or was repeated is safe to run again. ``shard`` places a row by its key alone, and has
+    to stay the same for the life of the table.
+    """
+
+    warehouse: Warehouse
+    name: str
+    combine: Transform
+    shard: Column
+
+    def merge(self, incoming: DataFrame) -> DataFrame:
+        """Merge rows with the table's columns into it, creating it if need be, and return it as read back."""
+        if self.warehouse.holds(self.name):
+            touched = [shard for (shard,) in incoming.select(self.shard).distinct().collect()]
+            stored = self.warehouse.read(self.name).where(F.col(PARTITION_COLUMN).isin(touched))
+            incoming = stored.drop(PARTITION_COLUMN).unionByName(incoming)
+        merged = self.combine(incoming).withColumn(PARTITION_COLUMN, self.shard)
+        self.warehouse.replace_partitions(merged, self.name, PARTITION_COLUMN)
+        return self.read()
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.warehouse.read(self.name).drop(PARTITION_COLUMN)

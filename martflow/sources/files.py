@@ -1,0 +1,50 @@
+"""Paths and small bookkeeping files on any Hadoop-compatible file system."""
+
+from __future__ import annotations
+
+import json
+from typing import Any
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, in which form two paths can be compared."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the entries of a folder."""
+    file_system, location = _locate(spark, folder)
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
+def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
+    """Write or replace a JSON file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(json.dumps(content).encode())
+    finally:
+        stream.close()
+
+
+def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
+    """The content of a JSON file; None if it is absent or its writer was cut off."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    except json.JSONDecodeError:
+        return None
+    finally:
+        stream.close()

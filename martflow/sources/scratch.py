@@ -1,0 +1,48 @@
+"""Working space that every executor can reach and that outlives any one of them."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names in ``spark.checkpoint.dir``.
+
+    Only a single-machine session may leave it unset, and then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="martflow-"))
+    return context.getCheckpointDir()
+
+
+def fresh_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder. All paths of one application share a parent, so they expire together."""
+    return f"{shared_folder(spark)}/martflow-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, into the shared folder, and return it as read from there.
+
+    This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint, the result has a measured
+    size, so Spark broadcasts it exactly when it is small, and later readers scan only the columns they need.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, "settled")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def settle_and_measure(df: DataFrame, measure: Column | None = None) -> tuple[DataFrame, object]:
+    """``settle``, plus one aggregate over the rows that is gathered while they are written: by default their number."""
+    observation = Observation()
+    measure = F.count(F.lit(1)) if measure is None else measure
+    return settle(df.observe(observation, measure.alias("measure"))), observation.get["measure"]
