@@ -1,6 +1,7 @@
 """Recognizing the parts of Indonesian street addresses, such as ``Ruko Biru, Jl. Mawar No. 5, Blok A, RT 03/RW 07``.
 
-Every function but ``tidy`` expects tidied text, and gives null where the address lacks its part.
+An address is first tidied, then cut around its street. The street and the number are read from the cut, and all other
+parts from the rest, which is mostly empty. A part that the address lacks is null.
 """
 
 from __future__ import annotations
@@ -13,11 +14,11 @@ from martflow.functions.text import MISSING_TOKENS
 
 # Words that tell the way and name no place: turn, left, right, straight on, enter, near, beside, behind, door, ...
 DIRECTION_WORDS = (
-    "belok", "kiri", "kanan", "lurus", "masuk", "dekat", "sebelah", "samping", "belakang", "depan", "seberang",
-    "arah", "pintu", "pagar",
+    "belok", "kiri", "kanan", "lurus", "terus", "masuk", "dekat", "sebelah", "samping", "belakang", "depan",
+    "seberang", "arah", "pintu", "pagar",
 )
-# What people type to get past a required field, in lower case: none, don't know, empty, ...
-STAND_INS = sorted({token.lower() for token in MISSING_TOKENS} | {"tidak ada", "tidak tahu", "kosong", "unknown", "tba"})
+# What people type to get past a required field, besides the missing tokens: none, don't know, empty, ...
+FILLERS = ("tidak ada", "tidak tahu", "kosong", "unknown", "tba")
 
 _DIRECTION = rf"(?:{'|'.join(DIRECTION_WORDS)})\b"
 _NUMBER_WORD = r"(?:nomor|nomer|no)\.?:? ?(?=[0-9])"
@@ -32,67 +33,81 @@ _UNITS = {
     "Unit": rf"\bunit\b\.? ?({_CODE})",
 }
 _WARD = r"\brt\.? ?0*([0-9]++)(?:[ /,]*+rw\.? ?| ?/ ?)0*([0-9]++)"
-_NAME_ENDS = rf"(?:{_NUMBER_WORD}|(?:blok|blk|kavling|kaveling|kav|lantai|lt|unit|rt|jalan|jln|jl|gang|gg)(?!\p{{L}})|{_DIRECTION})"
-_LAST_NUMBER = rf"{_NUMBER}(?= ?,| {_NAME_ENDS}|\z)"
-_NAME = rf"[^ ,]++(?: (?!{_NAME_ENDS}|{_LAST_NUMBER})[^ ,]++)*+"
-# "Jalan" also means to walk and "gang" any alley, so they open a street only where no directions go on from them.
+_LATE_NUMBER = rf"\b{_NUMBER_WORD}({_NUMBER})"
+
+_KEYWORD = r"(?:blok|blk|kavling|kaveling|kav|lantai|lt|unit|rt|jalan|jln|jl|gang|gg)(?!\p{L})"
+_NAME_ENDS = rf"(?:{_NUMBER_WORD}|{_KEYWORD}|{_DIRECTION})"
+_BARE_NUMBER = rf"{_NUMBER}(?= ?,| {_NAME_ENDS}|\z)"
+_NAME = rf"[^ ,]++(?: (?!{_NAME_ENDS}|{_BARE_NUMBER})[^ ,]++)*+"
+# "Jalan" also means to walk and "gang" any alley, so they open a street only where they do not tell the way.
 _STREET_WORD = rf"\b(?:jln|jl|gg)\b|\bjalan\b(?! (?:terus|kaki|lurus|masuk)\b)|^gang\b(?! {_DIRECTION})"
-_STREET = rf"({_STREET_WORD})\.?+ ?+(?!{_NUMBER_WORD})({_NAME})(?:(?:[ ,]++{_NUMBER_WORD}| (?={_LAST_NUMBER}))({_NUMBER}))?"
+_HOUSE_NUMBER = rf"(?:[ ,]++{_NUMBER_WORD}| (?={_BARE_NUMBER}))({_NUMBER})"
+_AROUND_STREET = rf"(?is)^(.*?)({_STREET_WORD})\.?+ ?+(?!{_NUMBER_WORD})({_NAME})(?:{_HOUSE_NUMBER})?"
 _BUILDING = rf"(?:^|(?<=, ))((?:ruko|gedung|menara|wisma|mall?|plaza|kompleks?|perumahan) {_NAME})"
 
 
 def tidy(address: Column | str) -> Column:
     """The address on one line, with single spaces and without quotation marks."""
-    one_line = F.replace(column(address), F.lit("\n"), F.lit(", "))
-    return F.trim(F.regexp_replace(one_line, r'[\s"]++', " "))
+    one_line = F.regexp_replace(column(address), r"\r?\n", ", ")
+    return F.btrim(F.regexp_replace(one_line, r'[\s"]++', " "), F.lit(" ,"))
 
 
-def is_stand_in(text: Column) -> Column:
+def is_stand_in(tidied: Column) -> Column:
     """Whether the text is no attempt at an address: it has no letters, or is a known filler in any case."""
-    return ~text.rlike(r"\p{L}") | F.lower(text).isin(STAND_INS)
+    return ~tidied.rlike(r"\p{L}") | F.lower(tidied).isin(*FILLERS, *(token.lower() for token in MISSING_TOKENS))
 
 
-def gives_directions(text: Column) -> Column:
+def gives_directions(tidied: Column) -> Column:
     """Whether the text tells the way somewhere."""
-    return text.rlike(rf"(?i)\b{_DIRECTION}")
+    return tidied.rlike(rf"(?i)\b{_DIRECTION}")
+
+
+def cut_around_street(tidied: Column) -> Column:
+    """What precedes the first street, its kind, name and number, and what follows; only the text if it names none."""
+    return F.split(F.regexp_replace(tidied, _AROUND_STREET, "$1\t$2\t$3\t$4\t"), "\t")
+
+
+def rest_of(cut: Column) -> Column:
+    """The address without its street and number."""
+    return F.concat_ws("", F.get(cut, 0), F.get(cut, 4))
 
 
-def street(text: Column) -> Column:
-    """The first street named, as ``Jalan Mawar Raya`` or ``Gang Melati``."""
-    kind = F.when(_part(text, _STREET).ilike("g%"), "Gang ").otherwise("Jalan ")
-    return F.concat(kind, F.initcap(_part(text, _STREET, 2)))
+def street(cut: Column) -> Column:
+    """The street, as ``Jalan Mawar Raya`` or ``Gang Melati``."""
+    return F.concat(F.when(F.get(cut, 1).ilike("g%"), "Gang ").otherwise("Jalan "), F.initcap(F.get(cut, 2)))
 
 
-def house_number(text: Column) -> Column:
-    """The number that follows the street, as ``5``, ``12A`` or ``7-9``."""
-    return F.upper(F.regexp_replace(_part(text, _STREET, 3), "^0+(?=[0-9])", ""))
+def house_number(cut: Column) -> Column:
+    """The number, as ``5``, ``12A`` or ``7-9``: right after the street, or further on as in ``Blok A No. 5``."""
+    number = F.coalesce(_unless_empty(F.get(cut, 3)), _part(F.get(cut, 4), _LATE_NUMBER))
+    return F.upper(F.regexp_replace(number, "^0+(?=[0-9])", ""))
 
 
-def unit(text: Column) -> Column:
+def unit(rest: Column) -> Column:
     """Block, lot, floor and unit, as ``Blok A, Lantai 2``."""
 
     def spelled(word: str, pattern: str) -> Column:
-        code = F.translate(_part(text, pattern), "\\", "/")
+        code = F.translate(_part(rest, pattern), "\\", "/")
         return F.concat(F.lit(f"{word} "), F.initcap(code) if word == "Lantai" else F.upper(code))
 
     return _unless_empty(F.concat_ws(", ", *(spelled(word, pattern) for word, pattern in _UNITS.items())))
 
 
-def building(text: Column) -> Column:
+def building(rest: Column) -> Column:
     """The shophouse, tower, mall or estate, as ``Ruko Biru``."""
-    return F.initcap(_part(text, _BUILDING))
+    return F.initcap(_part(rest, _BUILDING))
 
 
-def ward(text: Column) -> Column:
+def ward(rest: Column) -> Column:
     """The neighbourhood and community unit, as ``RT 3/RW 7``."""
-    return F.regexp_replace(_part(text, _WARD, 0), f"(?i){_WARD}", "RT $1/RW $2")
+    return F.regexp_replace(_part(rest, _WARD, 0), f"(?i){_WARD}", "RT $1/RW $2")
 
 
-def remarks(text: Column) -> Column:
+def remarks(rest: Column) -> Column:
     """What is left, in full, when all recognized parts are taken out: mostly directions."""
-    without_street = F.array_join(F.split(text, f"(?i){_STREET}", 2), "")
-    rest = F.regexp_replace(without_street, "(?i)" + "|".join([_BUILDING, _WARD, *_UNITS.values()]), "")
-    return _unless_empty(F.btrim(rest, F.lit(" ,.-/\\")))
+    unit_and_number = rf"(?:{'|'.join(_UNITS.values())})(?:[ ,]++{_LATE_NUMBER})?"
+    left_over = F.regexp_replace(rest, f"(?i){_BUILDING}|{_WARD}|{unit_and_number}", "")
+    return _unless_empty(F.btrim(left_over, F.lit(" ,.-/\\")))
 
 
 def _part(text: Column, pattern: str, group: int = 1) -> Column:

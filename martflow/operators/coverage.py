@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from martflow.functions.sphere import AXES, chord_length
 from martflow.functions.vectors import squared_norm
-from martflow.operators.audit import report
+from martflow.operators.inline import inline_table
 from martflow.operators.proximity import within_distance
 from martflow.sources.scratch import settle
 
 SHORTLIST = 512
+GRAINS_PER_RADIUS = 16
+FINEST_GRAIN_M = 0.1
 _WORD_BITS = 64
 
 
@@ -33,34 +35,45 @@ def greedy_cover(places: DataFrame, metres: float, picks: int, shortlist: int =
     ``places`` has the columns ``site`` (a unique id), a positive ``weight``, ``x``, ``y`` and ``z``. Ties go to the
     smallest id, and the result is exactly that of scoring all places anew before each pick.
 
-    One scoring usually serves many picks, though. Scores only ever fall, so the best of a shortlist is the best of all
-    for as long as it beats the earlier score of the first place that missed the list.
+    One scoring usually serves many picks, though, and need not be exact. It gives each site a ceiling, the sites with
+    the highest ones are shortlisted and scored exactly, and the best of those is the best of all for as long as it
+    beats the ceiling of the first site that missed the list. Only if none does are the ceilings made tighter.
     """
     spots = settle(places.groupBy(*AXES).agg(F.min("site").alias("site"), F.sum("weight").alias("weight")))
     uncovered = spots.drop("site")
-    reach = chord_length(metres)
+    reach, grain = chord_length(metres), metres / GRAINS_PER_RADIUS
     chosen: list[Pick] = []
     while len(chosen) < picks:
-        leaders = _leaders(uncovered, spots.drop("weight"), metres, shortlist + 1)
+        leaders = _leaders(uncovered, spots.drop("weight"), metres, grain, shortlist + 1)
         if not leaders:
             break
         listed, runner_up = leaders[:shortlist], leaders[shortlist:]
         reached_by, weights = _overlaps(uncovered, listed, metres)
-        for leader, gain in islice(_certain_picks(listed, runner_up, reached_by, weights), picks - len(chosen)):
-            chosen.append(Pick(leader.site, gain))
-            uncovered = uncovered.where(squared_norm(F.col(axis) - leader[axis] for axis in AXES) > reach * reach)
+        certain = list(islice(_certain_picks(listed, runner_up, reached_by, weights), picks - len(chosen)))
+        chosen += [Pick(leader.site, gain) for leader, gain in certain]
+        if not certain:
+            grain = grain / 8 if grain > FINEST_GRAIN_M else 0.0
+        elif len(chosen) < picks:
+            gaps = (squared_norm(F.col(axis) - leader[axis] for axis in AXES) for leader, _ in certain)
+            uncovered = uncovered.where(F.array_min(F.array(*gaps)) > reach * reach)
     return chosen
 
 
-def _leaders(uncovered: DataFrame, sites: DataFrame, metres: float, count: int) -> list[Row]:
-    """Score every site, and fetch the ``count`` best with their positions."""
-    carried = {f"site_{axis}": F.col(axis) for axis in AXES}
-    scores = (
-        within_distance(uncovered, sites.withColumns(carried), metres)
+def _leaders(uncovered: DataFrame, sites: DataFrame, metres: float, grain: float, count: int) -> list[Row]:
+    """The ``count`` sites with the highest ``ceiling`` on the weight they reach, with their positions.
+
+    Places are pooled in cubes of side ``grain``, and the radius is widened by more than that moves them. So a site meets
+    a bounded number of pools however crowded its surroundings are. A grain of 0 makes the ceiling exact.
+    """
+    if grain:
+        pools = ((F.rint(F.col(axis) / grain) * grain).alias(axis) for axis in AXES)
+        uncovered = uncovered.groupBy(*pools).agg(F.sum("weight").alias("weight"))
+    ceilings = (
+        within_distance(uncovered, sites.withColumns({f"site_{axis}": F.col(axis) for axis in AXES}), metres + grain)
         .groupBy("site")
-        .agg(F.sum("weight").alias("gain"), *(F.first(f"site_{axis}").alias(axis) for axis in AXES))
+        .agg(F.sum("weight").alias("ceiling"), *(F.max(f"site_{axis}").alias(axis) for axis in AXES))
     )
-    return scores.orderBy(F.desc("gain"), "site").limit(count).collect()
+    return ceilings.orderBy(F.desc("ceiling"), "site").limit(count).collect()
 
 
 def _overlaps(uncovered: DataFrame, listed: Sequence[Row], metres: float) -> tuple[np.ndarray, np.ndarray]:
@@ -68,7 +81,7 @@ def _overlaps(uncovered: DataFrame, listed: Sequence[Row], metres: float) -> tup
 
     However many places there are, n circles make fewer than n * n + 2 regions.
     """
-    sites = report(
+    sites = inline_table(
         uncovered.sparkSession,
         [(*divmod(number, _WORD_BITS), site.x, site.y, site.z) for number, site in enumerate(listed)],
         "word int, bit int, x double, y double, z double",
@@ -96,7 +109,7 @@ def _certain_picks(
         gains = [int(weights[reached].sum()) for reached in reached_by.T]
         best = max(range(len(listed)), key=lambda number: (gains[number], -listed[number].site))
         standing = (gains[best], -listed[best].site)
-        if gains[best] == 0 or any(standing < (rival.gain, -rival.site) for rival in runner_up):
+        if gains[best] == 0 or any(standing < (rival.ceiling, -rival.site) for rival in runner_up):
             return
         yield listed[best], gains[best]
         weights = np.where(reached_by[:, best], 0, weights)

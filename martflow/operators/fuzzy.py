@@ -21,8 +21,8 @@ def nearest_names(spellings: DataFrame, names: DataFrame) -> DataFrame:
     * Short names can be made equal by deleting at most two characters from each.
     * Of the three thirds of a long name, two edits leave one intact and move it by at most two places.
     """
-    spellings = spread(spellings.select("spelling").distinct(), "spelling")
-    names = spread(names.select("name").distinct(), "name")
+    spellings = spread(spellings.select("spelling").distinct())
+    names = spread(names.select("name").distinct())
     spelling_length, name_length = F.length("spelling"), F.length("name")
 
     wanted = _deletions(spellings.where(spelling_length <= LONGEST_SHORT_NAME + MAX_EDITS), "spelling").unionByName(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from typing import Literal
 
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions.names import column
 from martflow.operators.sizing import fits_broadcast
+from martflow.operators.sketches import frequent_values
 from martflow.session import parallelism
 
 # At most this many keys are split, none into slices of fewer rows. Spark's own skew handling still sees the rest.
@@ -31,14 +31,11 @@ def align_summaries(left: DataFrame, right: DataFrame, key: str, fill: int = 0)
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """For each key with too many rows for one task, by its hash: the number of slices to cut it into.
-
-    One pass over the key columns fills a frequent-items sketch of fixed size; nothing else is shuffled.
-    """
-    sketch = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(MAX_HOT_KEYS), F.lit(8 * MAX_HOT_KEYS))
-    rows, frequent = df.agg(F.count(F.lit(1)), sketch).first()
-    rows_per_slice = max(MIN_ROWS_PER_SLICE, rows / (SLICES_PER_TASK * parallelism(df.sparkSession)))
-    return {key: math.ceil(count / rows_per_slice) for key, count in frequent if count > rows_per_slice}
+    """For each key with too many rows for one task, by its hash: the number of slices to cut it into."""
+    fair_share = F.col("all_rows") / (SLICES_PER_TASK * parallelism(df.sparkSession))
+    slices = F.ceil(F.col("approx_rows") / F.greatest(fair_share, F.lit(MIN_ROWS_PER_SLICE)))
+    frequent = frequent_values(df, F.xxhash64(*keys), MAX_HOT_KEYS, tracked=8 * MAX_HOT_KEYS)
+    return dict(frequent.where(slices > 1).select("value", slices).collect())
 
 
 def salted_join(

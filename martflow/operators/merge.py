@@ -2,24 +2,20 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martflow.operators.aggregation import stack
 from martflow.operators.dispatch import Transform
+from martflow.operators.sizing import estimated_bytes, fits_broadcast
 from martflow.sources.warehouse import Warehouse
 
-PARTITION_COLUMN = "shard"
-DEFAULT_SHARDS = 8
-
-
-def hash_shard(key: str, shards: int = DEFAULT_SHARDS) -> Column:
-    """Spread keys evenly over ``shards`` partitions.
-
-    This is the hash that Spark shuffles by, so a task that has just grouped by the key writes to few partitions.
-    """
-    return F.pmod(F.hash(key), F.lit(shards))
+MAX_SHARDS = 4096
+_SHARD_PREFIX = "shard_of_"
 
 
 @dataclass(frozen=True)
@@ -27,25 +23,68 @@ class KeyedTable:
     """A warehouse table that is kept current by merges, each of which rewrites only the partitions it touches.
 
     ``combine`` reduces any mix of stored and new rows to one per key. If combining a row a second time changes
-    nothing, a merge that failed or was repeated is safe to run again. ``shard`` places a row by its key alone, and has
-    to stay the same for the life of the table.
+    nothing, a merge that failed or was repeated is safe to run again.
+
+    ``partition`` names a column and derives it, never null, from the key. Without it, rows are spread by the hash of
+    their key over shards of about ``shard_bytes``, whose number is part of the column's name and grows with the table.
     """
 
     warehouse: Warehouse
     name: str
+    keys: Sequence[str]
     combine: Transform
-    shard: Column
+    partition: tuple[str, Column] | None = None
+    shard_bytes: int = 256 * 1024 * 1024
+    small_file_bytes: int = 16 * 1024 * 1024
 
     def merge(self, incoming: DataFrame) -> DataFrame:
         """Merge rows with the table's columns into it, creating it if need be, and return it as read back."""
-        if self.warehouse.holds(self.name):
-            touched = [shard for (shard,) in incoming.select(self.shard).distinct().collect()]
-            stored = self.warehouse.read(self.name).where(F.col(PARTITION_COLUMN).isin(touched))
-            incoming = stored.drop(PARTITION_COLUMN).unionByName(incoming)
-        merged = self.combine(incoming).withColumn(PARTITION_COLUMN, self.shard)
-        self.warehouse.replace_partitions(merged, self.name, PARTITION_COLUMN)
+        if not self.warehouse.holds(self.name):
+            self._rewrite(self.combine(incoming), *(self.partition or self._hashed(1)))
+            return self.read()
+
+        stored = self.warehouse.read(self.name)
+        stored_by = stored.columns[-1]
+        # Spark measures the files of a partitioned table only under a filter on its partitions.
+        stored = stored.where(F.col(stored_by).isNotNull())
+        name, place = self.partition or self._hashed(self._shards_for(stored))
+        if name != stored_by or name == f"{_SHARD_PREFIX}1":
+            self._rewrite(self._merged(stored, incoming), name, place)
+        else:
+            touched = [value for (value,) in incoming.select(place).distinct().collect()]
+            merged = self._merged(stored.where(F.col(name).isin(touched)), incoming)
+            self.warehouse.replace_partitions(merged.withColumn(name, place), self.name, name)
         return self.read()
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        return self.warehouse.read(self.name).drop(PARTITION_COLUMN)
+        """The current rows, without the partition column."""
+        stored = self.warehouse.read(self.name)
+        return stored.drop(stored.columns[-1])
+
+    def _rewrite(self, rows: DataFrame, name: str, place: Column) -> None:
+        self.warehouse.replace(rows.withColumn(name, place), self.name, name)
+
+    def _hashed(self, shards: int) -> tuple[str, Column]:
+        # This is the hash that Spark shuffles by, so a task that has just grouped by the key writes to few shards.
+        return f"{_SHARD_PREFIX}{shards}", F.pmod(F.hash(*self.keys), F.lit(shards))
+
+    def _shards_for(self, stored: DataFrame) -> int:
+        """The stored number of shards, until they have grown to twice their size; then a fitting power of two."""
+        shards = int(stored.columns[-1].removeprefix(_SHARD_PREFIX))
+        needed = estimated_bytes(stored) / self.shard_bytes
+        return shards if needed <= 2 * shards else min(2 ** math.ceil(math.log2(needed)), MAX_SHARDS)
+
+    def _merged(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        """One row per key of either side.
+
+        If the new keys are few enough to broadcast, stored rows that they do not concern are copied without a shuffle.
+        Rows of small files are combined anyway, which gathers them into larger ones.
+        """
+        columns, new_keys = incoming.columns, incoming.select(*self.keys)
+        if estimated_bytes(stored) < self.small_file_bytes or not fits_broadcast(new_keys):
+            return self.combine(stack([stored.select(columns), incoming]))
+
+        in_large_file = F.col("_metadata.file_size") >= self.small_file_bytes
+        large, small = stored.where(in_large_file).select(columns), stored.where(~in_large_file).select(columns)
+        concerned, unconcerned = (large.join(new_keys, list(self.keys), how) for how in ("left_semi", "left_anti"))
+        return stack([self.combine(stack([small, concerned, incoming])), unconcerned])

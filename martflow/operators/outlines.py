@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions.shapes import bounding_box, edges_of, is_well_formed, parse_shape, surrounds, vertices_of
 from martflow.operators.joins import salted_join
-from martflow.operators.sizing import spread
+from martflow.operators.sizing import spread_if_small
 from martflow.sources.scratch import settle_and_measure
 
 # A polygon is filed in the finest grid in which it spans at most this many cells each way. Cell sides are powers of
@@ -47,7 +47,7 @@ def locate_positions(positions: DataFrame, areas: DataFrame, wkt: str, labels: S
     sizes, so neither is repeated often nor crowded together.
     """
     distinct_outlines = areas.groupBy(wkt).agg(F.min(F.struct(*labels)).alias("area"))
-    tiles, grids = settle_and_measure(_tiles(spread(distinct_outlines, wkt), wkt), F.collect_set("side"))
+    tiles, grids = settle_and_measure(_tiles(spread_if_small(distinct_outlines), wkt), F.collect_set("side"))
 
     x, y = F.col("longitude"), F.col("latitude")
     probes = (

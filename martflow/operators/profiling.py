@@ -11,7 +11,7 @@ from pyspark.sql.types import BinaryType, DoubleType, FloatType, IntegralType, S
 from martflow.functions.names import column
 from martflow.functions.text import is_token
 from martflow.operators.aggregation import stack
-from martflow.operators.audit import report
+from martflow.operators.inline import inline_table
 
 _SLOTS = {"text": "string", "whole": "long", "real": "double"}
 
@@ -37,7 +37,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.max(F.octet_length("text")).cast("long").alias("max_bytes"),
     )
 
-    columns = report(
+    columns = inline_table(
         cells.sparkSession,
         [(number, table, field.name, isinstance(field.dataType, StringType)) for number, (table, field) in enumerate(fields)],
         "number int, table_name string, column_name string, is_text boolean",

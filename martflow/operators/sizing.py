@@ -20,15 +20,23 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
     """Deal rows out to all tasks ahead of work that is heavy per row.
 
     Spark sizes tasks by bytes, and would leave a few megabytes of outlines or names to a single one.
     """
-    return df.repartition(parallelism(df.sparkSession), *keys)
+    return df.repartition(parallelism(df.sparkSession))
 
 
-def spread_if_small(df: DataFrame, *keys: str) -> DataFrame:
+def spread_if_small(df: DataFrame) -> DataFrame:
     """``spread`` a scan that is too small to occupy every core; a large one is not shuffled."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return spread(df, *keys) if estimated_bytes(df) < cores * BUSY_BYTES_PER_CORE else df
+    return spread(df) if estimated_bytes(df) < cores * BUSY_BYTES_PER_CORE else df
+
+
+def one_task_per_core(df: DataFrame) -> DataFrame:
+    """Fuse a scan's splits, without a shuffle, ahead of an aggregate whose partial results are large.
+
+    Those are merged in one place, so their number should follow the size of the cluster and not that of the data.
+    """
+    return df.coalesce(parallelism(df.sparkSession))

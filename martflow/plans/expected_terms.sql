@@ -77,9 +77,34 @@ village_vertices AS (
           WHERE regexp_full_match("WKT", '(MULTI)?POLYGON \(\(.*\)\)'))
 ),
 village_centres AS (
-    SELECT objectid, first_sen19_pop_a AS ses_a, radians((min(y) + max(y)) / 2) AS north, radians((min(x) + max(x)) / 2) AS east
+    SELECT objectid, first_sen19_pop_a AS ses_a, (min(y) + max(y)) / 2 AS latitude, (min(x) + max(x)) / 2 AS longitude,
+           radians(latitude) AS north, radians(longitude) AS east
     FROM village_vertices JOIN demografi USING (objectid) GROUP BY 1, 2
 ),
+district_edges AS (
+    SELECT district_id, split_part(one, ' ', 1)::DOUBLE AS x1, split_part(one, ' ', 2)::DOUBLE AS y1,
+           split_part(other, ' ', 1)::DOUBLE AS x2, split_part(other, ' ', 2)::DOUBLE AS y2
+    FROM (
+        SELECT district_id, unnest(ring[:-2]) AS one, unnest(ring[2:]) AS other
+        FROM (
+            SELECT district_id,
+                   regexp_extract_all(unnest(regexp_extract_all(geometry, '\([^()]+\)')), '-?[0-9.]+ -?[0-9.]+') AS ring
+            FROM district WHERE regexp_full_match(geometry, '(MULTI)?POLYGON \(\(.*\)\)')
+        )
+    )
+),
+located AS (
+    SELECT latitude, longitude, min(district_id) AS district_id
+    FROM (
+        SELECT latitude, longitude, district_id
+        FROM (SELECT latitude, longitude FROM data_services UNION SELECT latitude, longitude FROM village_centres)
+        JOIN district_edges ON latitude >= least(y1, y2) AND latitude < greatest(y1, y2)
+        WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND (latitude <> 0 OR longitude <> 0)
+          AND longitude < x1 + (latitude - y1) / (y2 - y1) * (x2 - x1)
+        GROUP BY ALL HAVING count(*) % 2 = 1
+    )
+    GROUP BY ALL
+),
 kept_accident_columns AS (
     SELECT * EXCLUDE (
         National_Road_Type, National_Remoteness_Areas, SA4_Name_2016, National_LGA_Name_2017, Heavy_Rigid_Truck_Involvement

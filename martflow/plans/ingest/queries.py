@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.operators.aggregation import stack
-from martflow.operators.audit import report
+from martflow.operators.inline import inline_table
 from martflow.operators.inference import infer_types
 from martflow.operators.projection import MissingColumnsError
 from martflow.plans import CLEANED_SCHEMA, SNAPSHOT_TIME, SOURCE_TABLES
@@ -87,4 +87,4 @@ def replace_table_new_schema(spark: SparkSession, source_dir: str) -> DataFrame:
         except MissingColumnsError:
             stored, status = warehouse.read(table), "failed"
         history.append((number, status, stored.count(), ",".join(stored.columns)))
-    return report(spark, history, "load_number int, status string, row_count long, column_names string")
+    return inline_table(spark, history, "load_number int, status string, row_count long, column_names string")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions.text import name_key
 from martflow.operators.aggregation import stack, sum_side_by_side
-from martflow.operators.audit import report
+from martflow.operators.inline import inline_table
 from martflow.operators.joins import salted_join
 from martflow.operators.ordering import top_per_group
 from martflow.plans.market.census import CLASS_A, DISTRICT_KEY, POPULATION, villages_by_district
@@ -24,7 +24,7 @@ def district_totals(census: DataFrame, pois: DataFrame) -> DataFrame:
 def area_rollup(totals: DataFrame) -> DataFrame:
     """``district_totals`` added up per regency, per province and overall, with class-A residents per outlet."""
     # A rollup of no rows has no overall row, so a nameless zero is added, and dropped again below the overall level.
-    zero = report(totals.sparkSession, [(0, 0)], "total_ses_a long, total_poi long")
+    zero = inline_table(totals.sparkSession, [(0, 0)], "total_ses_a long, total_poi long")
     level = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in reversed(DISTRICT_KEY)), F.lit("all"))
     return (
         stack([totals, zero])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions.text import is_present
 from martflow.operators.aggregation import greatest_per_key, sum_side_by_side
-from martflow.operators.merge import DEFAULT_SHARDS, KeyedTable, hash_shard
+from martflow.operators.merge import KeyedTable
 from martflow.plans import CLEANED_SCHEMA, MART_SCHEMA
 from martflow.plans.market.loads import CLEANED_CENSUS
 from martflow.plans.market.mart import mart_from_counts
@@ -27,15 +27,15 @@ def current_versions(pois: DataFrame) -> DataFrame:
     return greatest_per_key(pois, ["poi_id"], by=["updated_at"])
 
 
-def upsert_pois(warehouse: Warehouse, delivery: DataFrame, shards: int = DEFAULT_SHARDS) -> DataFrame:
+def upsert_pois(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
     """Merge a delivery into ``silver.poi_current`` and return that table.
 
     New ids are inserted and older versions replaced. A late or repeated delivery cannot undo a newer version.
     """
-    return KeyedTable(warehouse, CURRENT_POIS, current_versions, hash_shard("poi_id", shards)).merge(delivery)
+    return KeyedTable(warehouse, CURRENT_POIS, ["poi_id"], current_versions).merge(delivery)
 
 
-def update_mart(warehouse: Warehouse, delivery: DataFrame, shards: int = DEFAULT_SHARDS) -> DataFrame:
+def update_mart(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
     """Bring ``gold.market_datamart_current`` up to date with a delivery, against the stored census, and return it.
 
     Each outlet counts once, by its current version. When that changes, the outlet is taken off the district it counted
@@ -47,7 +47,7 @@ def update_mart(warehouse: Warehouse, delivery: DataFrame, shards: int = DEFAULT
     totals = [warehouse.read(OUTLET_TOTALS)] if warehouse.holds(OUTLET_TOTALS) else []
     number = 1 + max((row.update_number for stored in totals for row in stored.head(1)), default=0)
 
-    tracked = KeyedTable(warehouse, TRACKED_POIS, partial(_track, number=number), hash_shard("poi_id", shards))
+    tracked = KeyedTable(warehouse, TRACKED_POIS, ["poi_id"], partial(_track, number=number))
     marked = delivery.withColumns({"update_number": F.lit(number), "counted_before": F.lit(None).cast("string")})
     changed = tracked.merge(marked).where(F.col("update_number") == number)
 

@@ -11,6 +11,7 @@ from martflow.functions.text import is_present, name_key
 from martflow.operators.filters import containing, not_missing, not_null
 from martflow.operators.joins import salted_join
 from martflow.operators.projection import missing_to_null
+from martflow.operators.sketches import frequent_values
 from martflow.plans.market.census import DISTRICT_KEY
 from martflow.sources.scratch import settle
 
@@ -99,14 +100,9 @@ def approx_outlet_counts(pois: DataFrame) -> DataFrame:
 def frequent_outlet_names(pois: DataFrame, share: float = 0.002) -> DataFrame:
     """Likely chains: every name on at least ``share`` of the named retail rows, and none on under half as many.
 
-    One pass fills a frequent-items sketch whose error is below an eighth of ``share``; no names are shuffled.
+    Estimates are off by less than an eighth of ``share``, and the cut is made halfway between the two limits.
     """
-    cutoff = 0.75 * share
-    sketch = F.call_function("approx_top_k", name_key("poi_name"), F.lit(math.ceil(2 / share)), F.lit(math.ceil(24 / share)))
-    return (
-        retail_rows(pois, "poi_name")
-        .agg(F.count(F.lit(1)).alias("named_rows"), sketch.alias("leaders"))
-        .select("named_rows", F.inline("leaders"))
-        .where(F.col("count") >= cutoff * F.col("named_rows"))
-        .select(F.col("item").alias("outlet_name"), F.col("count").alias("approx_rows"))
-    )
+    named = retail_rows(pois, "poi_name")
+    frequent = frequent_values(named, name_key("poi_name"), k=math.ceil(2 / share), tracked=math.ceil(24 / share))
+    chains = frequent.where(F.col("approx_rows") >= 0.75 * share * F.col("all_rows"))
+    return chains.select(F.col("value").alias("outlet_name"), "approx_rows")

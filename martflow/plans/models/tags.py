@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.text import name_key, null_tokens
-from martflow.operators.audit import report
-from martflow.operators.sizing import spread_if_small
+from martflow.operators.inline import inline_table
+from martflow.operators.sizing import one_task_per_core, spread_if_small
 from martflow.plans.market.outlets import RETAIL_TAG
 from martflow.plans.models.holdout import split_by_id
 
@@ -31,10 +31,11 @@ def classify_retail(pois: DataFrame) -> DataFrame:
     )
     examples = rows.where(F.col("split") == "train").select("words", F.col("is_retail").cast("double").alias("label"))
     # One wordless example of each class smooths the prior, and keeps the model whole if a class has no rows.
-    prior = report(pois.sparkSession, [([], 0.0), ([], 1.0)], "words array<string>, label double")
+    prior = inline_table(pois.sparkSession, [([], 0.0), ([], 1.0)], "words array<string>, label double")
 
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_SLOTS, binary=True)
-    model = NaiveBayes(predictionCol="", rawPredictionCol="").fit(hashing.transform(examples.unionByName(prior)))
+    training = hashing.transform(one_task_per_core(examples).unionByName(prior))
+    model = NaiveBayes(predictionCol="", rawPredictionCol="").fit(training)
     return model.transform(hashing.transform(rows)).select(
         "poi_id", "poi_name", "brand", "is_retail", "split", vector_to_array(F.col("probability"))[1].alias("probability")
     )

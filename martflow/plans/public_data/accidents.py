@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martflow.functions.text import name_key
 from martflow.operators.joins import salted_join
 from martflow.operators.projection import keep_digits, normalize_names
+from martflow.sources.scratch import settle
 
 AREA = "National_LGA_Name_2017"
 # Years outside this range are typing errors. It also bounds an area's series at 2,412 months.
@@ -21,12 +22,15 @@ def speed_summary(accidents: DataFrame) -> DataFrame:
     victims = keep_digits(normalize_names(accidents), "Speed_Limit").select(
         state_year.alias("state_year"), F.col("Speed_Limit").alias("speed_limit"), "Crash_ID"
     )
-    per_limit = victims.groupBy("state_year", "speed_limit").agg(
-        F.count(F.lit(1)).alias("victims"), F.count_distinct("Crash_ID").alias("crashes")
+    per_limit = settle(
+        victims.groupBy("state_year", "speed_limit").agg(
+            F.count(F.lit(1)).alias("victims"), F.count_distinct("Crash_ID").alias("crashes")
+        )
     )
-    per_year = victims.groupBy("state_year").agg(F.count(F.lit(1)).alias("all_victims"))
+    per_year = per_limit.groupBy("state_year").agg(F.sum("victims").alias("all_victims"))
+    share = F.col("victims") / F.col("all_victims")
     return salted_join(per_limit, per_year, ["state_year"], spread_by=["speed_limit"]).select(
-        "state_year.*", "speed_limit", "victims", "crashes", (F.col("victims") / F.col("all_victims")).alias("victim_share")
+        "state_year.*", "speed_limit", "victims", "crashes", share.alias("victim_share")
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import UTC, date, datetime
 from pathlib import Path
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.times import real_time
@@ -70,18 +70,14 @@ def backfill_listings(
     """
     # Well-formed times sort as text, so the range is a filter that the source can apply while scanning.
     in_range = F.col("RunDate").between(first_day.isoformat(), f"{last_day.isoformat()} 23:59:59")
-    cleaned = stamp(clean_property(listings.where(in_range & real_time("RunDate").isNotNull())), run_time, as_text=True)
-    stored_days = [day for day in warehouse.partitions(DAILY_LISTINGS) if first_day <= date.fromisoformat(day) <= last_day]
-
-    loaded = Observation()
-    by_day = (
-        cleaned.withColumn("run_date", F.to_date("RunDate"))
-        .hint("rebalance", "run_date")
-        .observe(loaded, F.collect_set(F.col("run_date").cast("string")).alias("days"))
+    cleaned = clean_property(listings.where(in_range & real_time("RunDate").isNotNull()))
+    by_day = stamp(cleaned, run_time, as_text=True).withColumn("run_date", F.to_date("RunDate"))
+    return warehouse.replace_partitions(
+        by_day.hint("rebalance", "run_date"),
+        DAILY_LISTINGS,
+        "run_date",
+        covers=lambda day: first_day <= date.fromisoformat(day) <= last_day,
     )
-    warehouse.replace_partitions(by_day, DAILY_LISTINGS, "run_date")
-    warehouse.retire_partitions(DAILY_LISTINGS, "run_date", set(stored_days) - set(loaded.get["days"]))
-    return warehouse.read(DAILY_LISTINGS)
 
 
 def quarantine_undated(listings: DataFrame, target: Target) -> DataFrame:

@@ -7,24 +7,16 @@ from pyspark.sql import functions as F
 
 from martflow.functions import addresses
 
-PARTS = {
-    "street": addresses.street,
-    "house_number": addresses.house_number,
-    "unit": addresses.unit,
-    "building": addresses.building,
-    "ward": addresses.ward,
-    "remarks": addresses.remarks,
-}
-
 
 def standardize_addresses(df: DataFrame, address: str = "address") -> DataFrame:
-    """Add the ``PARTS`` of each row's address, the ``standard_address`` made from them, and an ``address_status``.
+    """Add the parts of each row's address, the ``standard_address`` made from them, and an ``address_status``.
 
+    The parts are ``street``, ``house_number``, ``unit``, ``building``, ``ward`` and, for all other text, ``remarks``.
     The status is ``complete`` with street and number, ``street_only``, ``directions`` where the text only tells the
-    way, ``stand_in`` for fillers such as ``-`` or `` n/a``, ``missing`` for null, and else ``unrecognized``. Only the
+    way, ``stand_in`` for fillers such as ``-`` or ``n/a``, ``missing`` for null, and else ``unrecognized``. Only the
     first two have a standard address.
     """
-    text, street, number = F.col("_text"), F.col("street"), F.col("house_number")
+    text, cut, rest, street, number = map(F.col, ("_text", "_cut", "_rest", "street", "house_number"))
     status = (
         F.when(F.col(address).isNull(), "missing")
         .when(text.isNull(), "stand_in")
@@ -37,7 +29,16 @@ def standardize_addresses(df: DataFrame, address: str = "address") -> DataFrame:
     return (
         df.withColumn("_text", addresses.tidy(address))
         .withColumn("_text", F.when(~addresses.is_stand_in(text), text))
-        .withColumns({name: part(text) for name, part in PARTS.items()})
+        .withColumn("_cut", addresses.cut_around_street(text))
+        .withColumn("_rest", addresses.rest_of(cut))
+        .withColumns({
+            "street": addresses.street(cut),
+            "house_number": addresses.house_number(cut),
+            "unit": addresses.unit(rest),
+            "building": addresses.building(rest),
+            "ward": addresses.ward(rest),
+            "remarks": addresses.remarks(rest),
+        })
         .withColumns({"standard_address": F.when(street.isNotNull(), standard), "address_status": status})
-        .drop("_text")
+        .drop("_text", "_cut", "_rest")
     )

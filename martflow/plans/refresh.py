@@ -1,13 +1,14 @@
 """Full refreshes: each table of a manifest is extracted to a stage, transformed into a second one, and loaded.
 
-Every finished step leaves a receipt in its stage, so a refresh that was stopped can go on where it left off.
+Every finished step leaves a receipt in the stage area, so a refresh that was stopped can go on where it left off.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Literal
@@ -15,9 +16,9 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from martflow.operators.audit import report
+from martflow.operators.inline import inline_table
 from martflow.session import run_together
-from martflow.sources import Source, StageArea, Target, files, read_manifest
+from martflow.sources import Source, StageArea, Target, files, read_manifest, read_stage
 from martflow.sources.manifest import Manifest
 from martflow.sources.tables import bare_name
 
@@ -25,16 +26,18 @@ log = logging.getLogger(__name__)
 
 Step = Literal["extract", "transform", "load"]
 TableRule = Callable[[DataFrame, str], DataFrame]
+Rows = Callable[[], DataFrame]
 
-_STAGE_OF_STEP = {"extract": "extracted", "transform": "transformed", "load": "transformed"}
+_STAGE_OF_STEP = {"extract": "extracted", "transform": "transformed"}
 
 
 @dataclass(frozen=True)
 class Receipt:
-    """Proof that a step ran to its end: which attempt of which run did it, and what it wrote."""
+    """Proof that a step ran to its end: which attempt of which run did it, and what it wrote to which folder or table."""
 
     run_token: str
     attempt: int
+    written_to: str
     row_count: int
     columns: dict
 
@@ -54,37 +57,14 @@ class TableOutcome:
             return "failed"
         return "loaded" if "load" in self.receipts else "skipped"
 
-
-def raise_failures(outcomes: Iterable[TableOutcome]) -> None:
-    """Raise the errors of all failed tables together, if there are any."""
-    failed = [outcome for outcome in outcomes if outcome.error is not None]
-    if failed:
-        tables = ", ".join(outcome.table for outcome in failed)
-        raise ExceptionGroup(f"could not refresh {tables}", [outcome.error for outcome in failed])
-
-
-def outcome_report(spark: SparkSession, outcomes: Iterable[TableOutcome]) -> DataFrame:
-    """One row per table: its status, its rows if it was loaded, and the error if it failed."""
-    rows = (
-        (
-            outcome.table,
-            outcome.status,
-            outcome.receipts["load"].row_count if outcome.status == "loaded" else None,
-            None if outcome.error is None else f"{type(outcome.error).__name__}: {outcome.error}",
-        )
-        for outcome in outcomes
-    )
-    return report(spark, rows, "table_name string, status string, row_count long, error string")
-
-
-def step_report(spark: SparkSession, outcomes: Iterable[TableOutcome]) -> DataFrame:
-    """One row per finished step: the attempt that finished it and the rows that it wrote."""
-    rows = (
-        (outcome.table, step, receipt.attempt, receipt.row_count)
-        for outcome in outcomes
-        for step, receipt in outcome.receipts.items()
-    )
-    return report(spark, rows, "table_name string, step string, attempt int, row_count long")
+    @contextmanager
+    def containing_failure(self) -> Iterator[None]:
+        """Record an error here instead of letting it end the run."""
+        try:
+            yield
+        except Exception as error:
+            log.warning("could not refresh %s: %s", self.table, error)
+            self.error = error
 
 
 class Refresh:
@@ -95,15 +75,16 @@ class Refresh:
     """
 
     def __init__(self, target: Target, stages: StageArea, run_id: str | None = None) -> None:
+        self.spark = stages.spark
         self.target = target
         self.stages = stages
         run_file = f"{stages.root}/_run.json"
-        last = files.read_json(stages.spark, run_file)
+        last = files.read_json(self.spark, run_file)
         if run_id is not None and last is not None and last["run_id"] == run_id:
             self._token, self.attempt = last["token"], last["attempt"] + 1
         else:
             self._token, self.attempt = uuid.uuid4().hex, 1
-        files.write_json(stages.spark, run_file, {"run_id": run_id, "token": self._token, "attempt": self.attempt})
+        files.write_json(self.spark, run_file, {"run_id": run_id, "token": self._token, "attempt": self.attempt})
 
     def tables(
         self,
@@ -121,69 +102,88 @@ class Refresh:
         failure is reported in its outcome and does not disturb the others.
         """
 
-        def refresh(table: str) -> TableOutcome:
+        def refresh(table: str, last_step: Step) -> TableOutcome:
             name, outcome = bare_name(table), TableOutcome(table)
-            steps = {
-                "extract": lambda: self._stage(outcome, "extract", lambda: extract(source.read(table), name)),
-                "transform": lambda: self._stage(
-                    outcome, "transform", lambda: transform(self._staged(outcome, "extract"), name)
-                ),
-                "load": lambda: self._load(outcome, f"{schema}.{name}", lambda: self._staged(outcome, "transform")),
-            }
-            try:
-                for step, run in steps.items():
-                    run()
-                    if (stop_after or {}).get(table) == step:
-                        break
-            except Exception as error:
-                log.error("%s failed at its %s step: %s", table, step, error)
-                outcome.error = error
+            with outcome.containing_failure():
+                extracted = self._stage(outcome, "extract", lambda: extract(source.read(table), name))
+                if last_step == "extract":
+                    return outcome
+                transformed = self._stage(outcome, "transform", lambda: transform(extracted(), name))
+                if last_step == "load":
+                    self._load(outcome, f"{schema}.{name}", transformed, after=[outcome.receipts["transform"]])
             return outcome
 
-        listed = read_manifest(manifest)
+        last_steps = {table: (stop_after or {}).get(table, "load") for table in read_manifest(manifest)}
         self.target.ensure_schema(schema)
-        return run_together(self.stages.spark, (partial(refresh, table) for table in listed))
+        return run_together(self.spark, (partial(refresh, table, step) for table, step in last_steps.items()))
 
-    def derived_table(self, table: str, rows: Callable[[], DataFrame], inputs: list[TableOutcome]) -> TableOutcome:
+    def derived_table(self, table: str, rows: Rows, inputs: list[TableOutcome]) -> TableOutcome:
         """Rebuild ``schema.table`` from refreshed tables, but only if all of them are loaded."""
         outcome = TableOutcome(bare_name(table))
         if all(needed.status == "loaded" for needed in inputs):
-            self._load(outcome, table, rows, since=max(needed.receipts["load"].attempt for needed in inputs))
+            with outcome.containing_failure():
+                self._load(outcome, table, rows, after=[needed.receipts["load"] for needed in inputs])
         return outcome
 
-    def _staged(self, outcome: TableOutcome, step: Step) -> DataFrame:
-        columns = StructType.fromJson(outcome.receipts[step].columns)
-        return self.stages.read(outcome.table, _STAGE_OF_STEP[step], columns)
+    def _stage(self, outcome: TableOutcome, step: Step, rows: Rows) -> Rows:
+        """Write the step's stage unless that is done, and return the way to read it."""
+        receipt = self._earlier(outcome.table, step, after=outcome.receipts.values())
+        if receipt is None or not files.exists(self.spark, receipt.written_to):
+            df = rows()
+            folder, row_count = self.stages.write(df, outcome.table, _STAGE_OF_STEP[step])
+            receipt = self._sign(outcome.table, step, folder, row_count, df.schema)
+        outcome.receipts[step] = receipt
+        return partial(read_stage, self.spark, receipt.written_to, self.stages.fmt, StructType.fromJson(receipt.columns))
+
+    def _load(self, outcome: TableOutcome, table: str, rows: Rows, after: Iterable[Receipt]) -> None:
+        """Replace the table unless that is done."""
+        receipt = self._earlier(outcome.table, "load", after)
+        if receipt is None or not self.target.holds(table):
+            loaded = self.target.replace(rows(), table)
+            receipt = self._sign(outcome.table, "load", table, loaded.count(), loaded.schema)
+        outcome.receipts["load"] = receipt
+
+    def _earlier(self, table: str, step: Step, after: Iterable[Receipt]) -> Receipt | None:
+        """This run's receipt for the step, unless a step that it builds on has been done again since."""
+        found = files.read_json(self.spark, self.stages.path(table, f"_{step}.json"))
+        if found is None or found["run_token"] != self._token:
+            return None
+        return Receipt(**found) if all(needed.attempt <= found["attempt"] for needed in after) else None
+
+    def _sign(self, table: str, step: Step, written_to: str, row_count: int, columns: StructType) -> Receipt:
+        receipt = Receipt(self._token, self.attempt, written_to, row_count, columns.jsonValue())
+        files.write_json(self.spark, self.stages.path(table, f"_{step}.json"), asdict(receipt))
+        log.info("%s: %s wrote %d rows", table, step, row_count)
+        return receipt
+
 
-    def _stage(self, outcome: TableOutcome, step: Step, rows: Callable[[], DataFrame]) -> None:
-        self._once(outcome, step, rows, lambda df: self.stages.write(df, outcome.table, _STAGE_OF_STEP[step]))
+def raise_failures(outcomes: Iterable[TableOutcome]) -> None:
+    """Raise the errors of all failed tables together, if there are any."""
+    failed = [outcome for outcome in outcomes if outcome.error is not None]
+    if failed:
+        tables = ", ".join(outcome.table for outcome in failed)
+        raise ExceptionGroup(f"could not refresh {tables}", [outcome.error for outcome in failed])
 
-    def _load(self, outcome: TableOutcome, table: str, rows: Callable[[], DataFrame], since: int = 1) -> None:
-        if self.attempt > 1 and not self.target.holds(table):
-            since = self.attempt
-        self._once(outcome, "load", rows, lambda df: self.target.replace(df, table).count(), since)
 
-    def _once(
-        self,
-        outcome: TableOutcome,
-        step: Step,
-        rows: Callable[[], DataFrame],
-        write: Callable[[DataFrame], int],
-        since: int = 1,
-    ) -> None:
-        """Run a step unless this run has a receipt for it from attempt ``since`` on, no older than the steps before it.
-
-        The receipt is written last and inside the stage, which a rewrite clears first, so it never vouches for a
-        half-written one.
-        """
-        path = f"{self.stages.path(outcome.table, _STAGE_OF_STEP[step])}/_{step}.json"
-        since = max([since, *(earlier.attempt for earlier in outcome.receipts.values())])
-        found = files.read_json(self.stages.spark, path)
-        if found is not None and found["run_token"] == self._token and found["attempt"] >= since:
-            outcome.receipts[step] = Receipt(**found)
-            return
-        df = rows()
-        receipt = Receipt(self._token, self.attempt, write(df), df.schema.jsonValue())
-        files.write_json(self.stages.spark, path, asdict(receipt))
-        log.info("%s: %s wrote %d rows", outcome.table, step, receipt.row_count)
-        outcome.receipts[step] = receipt
+def outcome_report(spark: SparkSession, outcomes: Iterable[TableOutcome]) -> DataFrame:
+    """One row per table: its status, its rows if it was loaded, and the error if it failed."""
+    rows = (
+        (
+            outcome.table,
+            outcome.status,
+            outcome.receipts["load"].row_count if outcome.status == "loaded" else None,
+            None if outcome.error is None else f"{type(outcome.error).__name__}: {outcome.error}",
+        )
+        for outcome in outcomes
+    )
+    return inline_table(spark, rows, "table_name string, status string, row_count long, error string")
+
+
+def step_report(spark: SparkSession, outcomes: Iterable[TableOutcome]) -> DataFrame:
+    """One row per finished step: the attempt that finished it and the rows that it wrote."""
+    rows = (
+        (outcome.table, step, receipt.attempt, receipt.row_count)
+        for outcome in outcomes
+        for step, receipt in outcome.receipts.items()
+    )
+    return inline_table(spark, rows, "table_name string, step string, attempt int, row_count long")

@@ -1,23 +1,2 @@
-WITH rings AS (
-    SELECT district_id, regexp_extract_all(unnest(regexp_extract_all(geometry, '\([^()]+\)')), '-?[0-9.]+ -?[0-9.]+') AS ring
-    FROM district WHERE regexp_full_match(geometry, '(MULTI)?POLYGON \(\(.*\)\)')
-),
-edges AS (
-    SELECT district_id, split_part(one, ' ', 1)::DOUBLE AS x1, split_part(one, ' ', 2)::DOUBLE AS y1,
-           split_part(other, ' ', 1)::DOUBLE AS x2, split_part(other, ' ', 2)::DOUBLE AS y2
-    FROM (SELECT district_id, unnest(ring[:-2]) AS one, unnest(ring[2:]) AS other FROM rings)
-),
-positions AS (
-    SELECT DISTINCT latitude, longitude FROM data_services
-    WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND (latitude <> 0 OR longitude <> 0)
-),
-inside AS (
-    SELECT latitude, longitude, district_id
-    FROM positions JOIN edges ON latitude >= least(y1, y2) AND latitude < greatest(y1, y2)
-    WHERE longitude < x1 + (latitude - y1) / (y2 - y1) * (x2 - x1)
-    GROUP BY ALL HAVING count(*) % 2 = 1
-)
 SELECT poi_id, latitude, longitude, pois.district AS stated_district, district_id, name AS boundary_name
-FROM data_services pois
-LEFT JOIN (SELECT latitude, longitude, min(district_id) AS district_id FROM inside GROUP BY ALL) USING (latitude, longitude)
-LEFT JOIN district USING (district_id)
+FROM data_services pois LEFT JOIN located USING (latitude, longitude) LEFT JOIN district USING (district_id)

@@ -15,21 +15,21 @@ from martflow.operators.sizing import spread_if_small
 from martflow.sources.scratch import settle
 
 SAME_PLACE_WITHIN_M = 50.0
+BOUNDARY = ("district_id", "boundary_name")
 
 _POSITION = ["latitude", "longitude"]
 
 
-def with_boundary(pois: DataFrame, districts: DataFrame) -> DataFrame:
+def with_boundary(rows: DataFrame, districts: DataFrame) -> DataFrame:
     """Add the ``district_id`` and ``boundary_name`` of the district whose outline holds each row's position.
 
-    Both are null outside all outlines and for an invalid position. Where outlines overlap, the smallest id wins.
+    Both are null outside all outlines and for an invalid position. Where outlines overlap, the smallest id wins. Only
+    positions go through the spatial join, however wide the rows are.
     """
-    positions = spread_if_small(pois.where(valid_position(*_POSITION)).select(*_POSITION))
-    outlines = districts.select("district_id", F.col("name").alias("boundary_name"), "geometry")
-    located = locate_positions(positions, outlines, "geometry", ["district_id", "boundary_name"])
-    return salted_join(pois, located, _POSITION, spread_by=["poi_id"], how="left").select(
-        *pois.columns, "district_id", "boundary_name"
-    )
+    positions = spread_if_small(rows.where(valid_position(*_POSITION)).select(*_POSITION))
+    outlines = districts.select("district_id", "name", "geometry").toDF(*BOUNDARY, "geometry")
+    located = locate_positions(positions, outlines, "geometry", BOUNDARY)
+    return salted_join(rows, located, _POSITION, spread_by=rows.columns, how="left").select(*rows.columns, *BOUNDARY)
 
 
 def duplicate_clusters(pois: DataFrame, metres: float = SAME_PLACE_WITHIN_M) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.plans.spatial import heat, pois, villages
-from martflow.sources import ParquetFolder
+from martflow.plans import MART_SCHEMA
+from martflow.plans.spatial import heat, mart, pois, villages
+from martflow.sources import ParquetFolder, Warehouse
 
 
 def poi_district_by_boundary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -18,6 +19,13 @@ def poi_district_by_boundary(spark: SparkSession, source_dir: str) -> DataFrame:
     return pois.with_boundary(stated, source.read("district"))
 
 
+def market_datamart_by_boundary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and return the mart that places residents and outlets in districts by their coordinates."""
+    source = ParquetFolder(spark, source_dir)
+    rows = mart.mart_by_boundary(*map(source.read, ("demografi", "data_services", "district")))
+    return Warehouse.fresh(spark).replace(rows, f"{MART_SCHEMA}.market_datamart_by_boundary")
+
+
 def poi_duplicate_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ids that list one physical place, so that it can be counted once."""
     return pois.duplicate_clusters(ParquetFolder(spark, source_dir).read("data_services"))

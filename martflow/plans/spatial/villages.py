@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from martflow.functions.shapes import vertices_of
 from martflow.functions.sphere import AXES, arc_length, in_space, valid_position
-from martflow.operators.audit import report
+from martflow.operators.inline import inline_table
 from martflow.operators.components import connected_components, link_members
 from martflow.operators.coverage import greedy_cover
 from martflow.operators.joins import salted_join
 from martflow.operators.outlines import with_centres, with_shapes
 from martflow.operators.proximity import within_distance
-from martflow.operators.sizing import spread, spread_if_small
+from martflow.operators.sizing import spread_if_small
 from martflow.plans.market.census import CLASS_A, OUTLINE, POPULATION
 from martflow.plans.market.outlets import retail_rows
 from martflow.sources.scratch import settle
@@ -46,7 +46,7 @@ def retail_catchment(census: DataFrame, pois: DataFrame, metres: float = CATCHME
         .distinct()
     )
     reached = (
-        within_distance(spread(outlets, "poi_id", *AXES), centres, metres)
+        within_distance(spread_if_small(outlets), centres, metres)
         .groupBy("centre")
         .agg(F.count_distinct("poi_id").alias("outlets"), arc_length(F.min("squared_chord")).alias("nearest_m"))
         .select("centre.*", "outlets", "nearest_m")
@@ -83,4 +83,4 @@ def store_sites(census: DataFrame, stores: int = 20, metres: float = STORE_REACH
     picks = greedy_cover(places, metres, stores)
     covered = accumulate(pick.gain for pick in picks)
     rows = [(number, *pick, so_far) for number, (pick, so_far) in enumerate(zip(picks, covered), start=1)]
-    return report(census.sparkSession, rows, "pick int, objectid long, new_ses_a long, covered_ses_a long")
+    return inline_table(census.sparkSession, rows, "pick int, objectid long, new_ses_a long, covered_ses_a long")

@@ -1,34 +1,60 @@
-"""Paths and small bookkeeping files on any Hadoop-compatible file system."""
+"""Paths, numbered versions and small bookkeeping files on any Hadoop-compatible file system."""
 
 from __future__ import annotations
 
 import json
+import re
 from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_VERSION = re.compile(r"v([0-9]+)")
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for a path."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme, in which form two paths can be compared."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the entries of a folder."""
-    file_system, location = _locate(spark, folder)
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    """The names of the entries of a folder; none if it is absent."""
+    file_system, location = locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def versions(spark: SparkSession, folder: str) -> list[str]:
+    """The paths ``<folder>/v1``, ``<folder>/v2`` and so on that exist, oldest first."""
+    return [f"{folder}/v{number}" for number in _version_numbers(spark, folder)]
+
+
+def next_version(spark: SparkSession, folder: str) -> str:
+    """The unused path that follows ``versions``."""
+    return f"{folder}/v{max(_version_numbers(spark, folder), default=0) + 1}"
+
+
+def _version_numbers(spark: SparkSession, folder: str) -> list[int]:
+    return sorted(int(found[1]) for found in map(_VERSION.fullmatch, list_names(spark, folder)) if found)
 
 
 def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
-    """Write or replace a JSON file."""
-    file_system, location = _locate(spark, path)
+    """Write a JSON file, or give it new content."""
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(json.dumps(content).encode())
@@ -38,7 +64,7 @@ def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
 
 def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """The content of a JSON file; None if it is absent or its writer was cut off."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)

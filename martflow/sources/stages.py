@@ -2,13 +2,15 @@
 
 Parquet keeps types and is the default. CSV is for exchange with other tools; it cannot tell null from the empty
 string or from ``N/A``, so all missing tokens come back as null.
+
+A stage is replaced by writing its next version, which readers switch to once it is complete. So a write that fails
+leaves the earlier rows in place, and a stage can be rebuilt from itself.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Literal
-from urllib.parse import unquote
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,52 +23,68 @@ from martflow.sources.tables import checked_name
 
 StageFormat = Literal["parquet", "csv"]
 
-# RFC 4180 quoting. A fixed line end keeps the reader from guessing one and rewriting line breaks inside values.
+# RFC 4180 quoting.
 _CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Spark's default layouts stop at milliseconds. Its reader takes these without being told.
-_CSV_TIME_LAYOUTS = {
+_CSV_WRITING = {
+    **_CSV_DIALECT,
+    "lineSep": "\n",
+    "quoteAll": True,
+    # Spark's default layouts stop at milliseconds. Its reader takes these without being told.
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    # A file with line breaks inside values cannot be split between tasks, so files are kept short instead.
+    "maxRecordsPerFile": 500_000,
 }
-# A file with line breaks inside values cannot be split between tasks, so files are kept short instead.
-CSV_ROWS_PER_FILE = 500_000
+_CSV_READING = {**_CSV_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+
+_COMPLETE = "_complete.json"
+
 
+class WrittenStage(NamedTuple):
+    """The folder that holds a stage's files, and their number of rows."""
 
-def write_stage(df: DataFrame, path: str, fmt: StageFormat = "parquet") -> int:
-    """Replace the stage at ``path`` with the rows of ``df`` and return their number."""
+    folder: str
+    row_count: int
+
+
+def write_stage(df: DataFrame, path: str, fmt: StageFormat = "parquet") -> WrittenStage:
+    """Replace the stage at ``path`` with the rows of ``df``."""
     _check_format(fmt)
-    folder = files.qualified(df.sparkSession, path).rstrip("/") + "/"
-    if any(f"{_comparable(file)}/".startswith(folder) for file in df.inputFiles()):
-        raise ValueError(f"cannot replace {path} with rows that are read from it")
+    folder, written = files.next_version(df.sparkSession, path), Observation()
+    writer = df.observe(written, F.count(F.lit(1)).alias("rows")).write
+    writer.options(**(_CSV_WRITING if fmt == "csv" else {})).save(folder, fmt)
+    files.write_json(df.sparkSession, f"{folder}/{_COMPLETE}", written.get)
+    return WrittenStage(folder, written.get["rows"])
+
 
-    written = Observation()
-    writer = df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
-    if fmt == "csv":
-        writer = writer.options(**_CSV_DIALECT, **_CSV_TIME_LAYOUTS, quoteAll=True, maxRecordsPerFile=CSV_ROWS_PER_FILE)
-    writer.format(fmt).save(path)
-    return written.get["rows"]
+def current_folder(spark: SparkSession, path: str) -> str:
+    """The latest complete version of the stage at ``path``, or ``path`` itself if it holds plain files."""
+    found = files.versions(spark, path)
+    complete = (folder for folder in reversed(found) if files.exists(spark, f"{folder}/{_COMPLETE}"))
+    folder = next(complete, None) if found else str(path)
+    if folder is None:
+        raise FileNotFoundError(f"no write of the stage {path} has finished")
+    return folder
 
 
 def read_stage(
     spark: SparkSession, path: str, fmt: StageFormat = "parquet", schema: StructType | None = None
 ) -> DataFrame:
-    """The rows of a stage.
+    """The rows of a stage, or of files that another tool wrote.
 
     CSV without ``schema`` gives text columns named by the header; ``operators.inference`` can type those. With a
     schema, a header that disagrees with it or a value that does not fit fails the job.
     """
     _check_format(fmt)
+    folder = current_folder(spark, path)
     reader = spark.read if schema is None else spark.read.schema(schema)
-    if fmt == "parquet":
-        return reader.parquet(path)
-    return missing_to_null(reader.options(**_CSV_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path))
+    return missing_to_null(reader.options(**_CSV_READING).csv(folder)) if fmt == "csv" else reader.parquet(folder)
 
 
 def _check_format(fmt: str) -> None:
@@ -74,10 +92,6 @@ def _check_format(fmt: str) -> None:
         raise ValueError(f"a stage is parquet or csv, not {fmt!r}")
 
 
-def _comparable(uri: str) -> str:
-    return unquote(uri).replace(":///", ":/", 1)
-
-
 @dataclass(frozen=True)
 class StageArea:
     """The stages of one load, laid out as ``<root>/<table>/<stage>``."""
@@ -92,11 +106,11 @@ class StageArea:
         return cls(spark, fresh_folder(spark, "stages"), fmt)
 
     def path(self, table: str, stage: str) -> str:
-        """The folder of one stage."""
+        """Where one stage lies."""
         return f"{self.root}/{checked_name(table)}/{stage}"
 
-    def write(self, df: DataFrame, table: str, stage: str) -> int:
-        """Replace one stage and return its number of rows."""
+    def write(self, df: DataFrame, table: str, stage: str) -> WrittenStage:
+        """Replace one stage."""
         return write_stage(df, self.path(table, stage), self.fmt)
 
     def read(self, table: str, stage: str, schema: StructType | None = None) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
-from urllib.parse import unquote
+from collections import defaultdict
+from collections.abc import Callable
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,18 +16,22 @@ from martflow.sources.scratch import fresh_folder
 from martflow.sources.statements import bind_tables
 from martflow.sources.tables import checked_name, split_name
 
+# A job that loads a table again and again keeps this many of its versions, for readers that are still running.
+VERSIONS_KEPT = 3
+
 
 class Warehouse:
     """Catalog tables such as ``silver.district`` whose files lie under ``root``.
 
-    Each table has a blue and a green folder. A load writes to the one that is not in use, and the catalog is pointed
-    at it only once it is complete. So a failed load changes nothing, running readers finish undisturbed, and a table
-    can be rebuilt from its own rows. A table takes one load at a time.
+    A load writes a new version folder, and the catalog is pointed at it only once it is complete. So a failed load
+    changes nothing, running readers finish undisturbed, and a table can be rebuilt from its own rows. Files of earlier
+    runs are never deleted; ``superseded`` lists them for a retention job. A table takes one load at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.root = files.qualified(spark, str(root)).rstrip("/")
+        self.root = files.qualified(spark, root).rstrip("/")
+        self._own_folders: dict[tuple[str, str], list[str]] = defaultdict(list)
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> Warehouse:
@@ -39,14 +44,12 @@ class Warehouse:
 
     def ensure_schema(self, schema: str) -> None:
         """Create the schema if it is absent."""
-        self.spark.sql(
-            f"CREATE SCHEMA IF NOT EXISTS {checked_name(schema)} LOCATION :folder",
-            {"folder": f"{self.root}/{schema.lower()}"},
-        )
+        statement = f"CREATE SCHEMA IF NOT EXISTS {checked_name(schema)} LOCATION :folder"
+        self.spark.sql(statement, {"folder": f"{self.root}/{schema.lower()}"})
 
     def holds(self, table: str) -> bool:
         """Whether the table has been loaded here. A catalog entry that points outside ``root`` does not count."""
-        return (self._location(table) or "").startswith(self.folder(table) + "/")
+        return self._entry(table).get("location", "").startswith(self.folder(table) + "/")
 
     def read(self, table: str) -> DataFrame:
         """The whole table."""
@@ -62,59 +65,100 @@ class Warehouse:
 
     def replace(self, df: DataFrame, table: str, partition_by: str | None = None) -> DataFrame:
         """Make ``df`` the rows and columns of ``schema.table`` and return it as read back."""
-        blue, green = f"{self.folder(table)}/blue", f"{self.folder(table)}/green"
-        idle = green if self._location(table) == blue else blue
-        df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(idle, partitionBy=partition_by)
-        self.register(table, idle, df.schema, partition_by)
+        version, partitions = self._write(df, table, partition_by)
+        self.register(table, version, df.schema, partition_by)
+        self._keep_recent(table, version, partitions)
         return self.read(table)
 
-    def replace_partitions(self, df: DataFrame, table: str, partition_by: str) -> DataFrame:
-        """Replace the partitions that ``df`` has rows for, leave the others, and return the whole table."""
+    def replace_partitions(
+        self, df: DataFrame, table: str, partition_by: str, covers: Callable[[str], bool] = lambda value: False
+    ) -> DataFrame:
+        """Replace the partitions that ``df`` has rows for, one by one, and return the whole table.
+
+        The others stay, except that one is taken out if ``covers`` says that ``df`` speaks for its value too.
+        """
         if not self.holds(table):
             return self.replace(df, table, partition_by)
-        stored = self.read(table).columns
-        if sorted(stored) != sorted(df.columns):
-            raise ValueError(f"{table} has the columns {stored}, not {df.columns}")
-        df.select(*map(quoted, stored)).write.insertInto(table, overwrite=True)
-        self.spark.catalog.refreshTable(table)
+        columns = self.read(table).dtypes
+        if sorted(columns) != sorted(df.dtypes):
+            raise ValueError(f"{table} has the columns {columns}, not {df.dtypes}")
+
+        version, written = self._write(df, table, partition_by)
+        stored = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
+        partition = f"PARTITION ({quoted(partition_by)} = :value)"
+        for name in sorted(stored.union(written)):
+            where = {"value": unquote(name.partition("=")[2]), "folder": f"{version}/{name}"}
+            if name not in stored:
+                self.spark.sql(f"ALTER TABLE {table} ADD {partition} LOCATION :folder", where)
+            elif name in written:
+                self.spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION :folder", where)
+            elif covers(where["value"]):
+                self.spark.sql(f"ALTER TABLE {table} DROP {partition}", where)
+        self._keep_recent(table, version, written)
         return self.read(table)
 
-    def partitions(self, table: str) -> list[str]:
-        """The values of the table's partition column, as text; none if the table has not been loaded."""
-        if not self.holds(table):
-            return []
-        return [unquote(row.partition.partition("=")[2]) for row in self.spark.sql(f"SHOW PARTITIONS {table}").collect()]
-
-    def retire_partitions(self, table: str, partition_by: str, values: Iterable[str]) -> None:
-        """Take partitions out of the table. Their files stay until the partition is loaded again."""
-        for value in values:
-            self.spark.sql(
-                f"ALTER TABLE {checked_name(table)} DROP IF EXISTS PARTITION ({quoted(partition_by)} = :value)",
-                {"value": value},
-            )
-
     def register(self, table: str, location: str, columns: StructType, partition_by: str | None = None) -> None:
         """Point the catalog's ``table`` at finished Parquet files.
 
-        The entry is built under another name first, so whatever the catalog may refuse is refused while the earlier
-        table still stands.
+        While its shape stays the same, that is a single step. A new shape is entered under another name first, so
+        whatever the catalog may refuse is refused while the earlier table still stands.
         """
+        entry = self._entry(table)
+        if not entry:
+            self._create(table, location, columns, partition_by)
+        elif entry["type"] != "EXTERNAL":
+            raise ValueError(f"{table} is a view or a managed table, whose files the catalog would delete; drop it first")
+        elif not (partition_by or entry.get("partition_columns")) and self.read(table).schema == columns.toNullable():
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION :folder", {"folder": location})
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {_incoming(table)}")
+            self._create(_incoming(table), location, columns, partition_by)
+            self.spark.sql(f"DROP TABLE {table}")
+            self.spark.sql(f"ALTER TABLE {_incoming(table)} RENAME TO {table}")
+
+    def superseded(self, table: str) -> list[str]:
+        """The version folders that the table no longer reads from, oldest first."""
+        if not self.holds(table):
+            return []
+        needed = [*map(unquote, self.read(table).inputFiles()), self._entry(table)["location"] + "/"]
+        prefix = urlparse(self.folder(table)).path + "/"
+        in_use = {path.partition(prefix)[2].partition("/")[0] for path in needed}
+        # The newest folder may be a load that is under way.
+        earlier = files.versions(self.spark, self.folder(table))[:-1]
+        return [version for version in earlier if version.rpartition("/")[2] not in in_use]
+
+    def _write(self, df: DataFrame, table: str, partition_by: str | None) -> tuple[str, set[str]]:
+        """Write the table's next version. Return it with its partition folders, or one empty name if it has none."""
+        version = files.next_version(self.spark, self.folder(table))
+        df.write.parquet(version, partitionBy=partition_by)
+        return version, {name for name in files.list_names(self.spark, version) if "=" in name} if partition_by else {""}
+
+    def _keep_recent(self, table: str, version: str, partitions: set[str]) -> None:
+        """Delete folders that this very object wrote and has long replaced, so that a stream does not fill the disk."""
+        for name in partitions:
+            own = self._own_folders[table.lower(), name]
+            own.append(f"{version}/{name}")
+            if len(own) > VERSIONS_KEPT:
+                file_system, outdated = files.locate(self.spark, own.pop(0))
+                file_system.delete(outdated, True)
+
+    def _create(self, table: str, location: str, columns: StructType, partition_by: str | None) -> None:
         self.ensure_schema(split_name(table)[0])
-        incoming = f"{table}__incoming"
         layout = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
-        self.spark.sql(f"DROP TABLE IF EXISTS {incoming}")
-        self.spark.sql(
-            f"CREATE TABLE {incoming} ({columns.toNullable().toDDL()}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') {layout} LOCATION :folder",
-            {"folder": location},
-        )
+        statement = f"CREATE TABLE {table} ({columns.toNullable().toDDL()}) USING parquet {layout} LOCATION :folder"
+        self.spark.sql(statement, {"folder": location})
         if partition_by:
-            self.spark.catalog.recoverPartitions(incoming)
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self.spark.sql(f"ALTER TABLE {incoming} RENAME TO {table}")
+            self.spark.catalog.recoverPartitions(table)
 
-    def _location(self, table: str) -> str | None:
+    def _entry(self, table: str) -> dict:
+        """What the catalog says about the table, if anything. A change of shape that was cut off is finished first."""
         if not self.spark.catalog.tableExists(checked_name(table)):
-            return None
+            if not self.spark.catalog.tableExists(_incoming(table)):
+                return {}
+            self.spark.sql(f"ALTER TABLE {_incoming(table)} RENAME TO {table}")
         (description,) = self.spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").collect()
-        return json.loads(description[0]).get("location")
+        return json.loads(description[0])
+
+
+def _incoming(table: str) -> str:
+    return f"{table}__incoming"

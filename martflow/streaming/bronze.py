@@ -12,7 +12,9 @@ from martflow.sources import Warehouse
 from martflow.streaming.feeds import writer_for
 
 
-def land_in_bronze(arrivals: DataFrame, warehouse: Warehouse, table: str, every: str | None = None) -> StreamingQuery:
+def land_in_bronze(
+    arrivals: DataFrame, warehouse: Warehouse, table: str = "favorite_place", every: str | None = None
+) -> StreamingQuery:
     """Append every arriving row to ``bronze.<table>`` exactly once, stamped with the time of its batch.
 
     Spark's file sink logs the files of each finished batch, and readers of the table see only those. A session that

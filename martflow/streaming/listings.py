@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martflow.functions.prices import plain_amount
 from martflow.functions.times import real_time
-from martflow.operators.merge import DEFAULT_SHARDS, KeyedTable, hash_shard
+from martflow.operators.merge import KeyedTable
 from martflow.plans import CLEANED_SCHEMA
 from martflow.sources import Warehouse
 from martflow.streaming.feeds import writer_for
@@ -16,15 +16,13 @@ from martflow.streaming.feeds import writer_for
 LISTING_STATE = f"{CLEANED_SCHEMA}.listing_state"
 
 
-def follow_listings(
-    listings: DataFrame, warehouse: Warehouse, every: str | None = None, shards: int = DEFAULT_SHARDS
-) -> StreamingQuery:
+def follow_listings(listings: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep each listing's first and latest sighting and plain price in ``silver.listing_state``.
 
     All of these are minima and maxima, which come out the same in any order and however often a row is seen. So the
     table itself is the state, and no state store has to hold every listing there has ever been.
     """
-    table = KeyedTable(warehouse, LISTING_STATE, _combine, hash_shard("listing_id", shards))
+    table = KeyedTable(warehouse, LISTING_STATE, ["listing_id"], _combine)
 
     def publish(sightings: DataFrame, batch_id: int) -> None:
         table.merge(sightings)

@@ -42,8 +42,9 @@ def follow_outlets(pois: DataFrame, warehouse: Warehouse, every: str | None = No
 
 def daily_popularity(warehouse: Warehouse) -> KeyedTable:
     """The stored totals per day and category, partitioned by month. Hits only grow, so the row with more is newer."""
-    newest = partial(greatest_per_key, keys=["scrape_date", "category"], by=["hits"])
-    return KeyedTable(warehouse, DAILY_POPULARITY, newest, F.year("scrape_date") * 100 + F.month("scrape_date"))
+    keys, month = ["scrape_date", "category"], F.year("scrape_date") * 100 + F.month("scrape_date")
+    newest = partial(greatest_per_key, keys=keys, by=["hits"])
+    return KeyedTable(warehouse, DAILY_POPULARITY, keys, newest, partition=("scrape_month", month))
 
 
 def follow_places(places: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:

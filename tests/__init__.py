@@ -1,0 +1,5 @@
+"""Tests of martflow. TEST_DATA_DIR names the folder that holds the source tables at each scale."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.helpers")

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martflow.operators.audit import report
+from martflow.operators.inline import inline_table
 
 
 def data_dir(scale: str) -> Path:
@@ -22,7 +25,7 @@ def data_dir(scale: str) -> Path:
 
 def frame(spark: SparkSession, columns: str, *rows: tuple) -> DataFrame:
     """A small DataFrame."""
-    return report(spark, rows, columns)
+    return inline_table(spark, rows, columns)
 
 
 def source_table(name: str, rows: Iterable[Mapping[str, object]]) -> pa.Table:
@@ -76,3 +79,45 @@ def _agree(found: object, expected: object) -> bool:
     if isinstance(found, float) and isinstance(expected, float):
         return math.isclose(found, expected, rel_tol=1e-9, abs_tol=1e-7) or (math.isnan(found) and math.isnan(expected))
     return found == expected
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: Iterable, kind: str = "string") -> list:
+    """A column function's results for the values, computed by tasks as for a real table."""
+    numbered = frame(spark, f"position int, value {kind}", *enumerate(values)).repartition(1)
+    return [result for _, result in sorted(numbered.select("position", function(F.col("value"))).collect())]
+
+
+def assert_maps(spark: SparkSession, function: Callable[[Column], Column], expected: Mapping) -> None:
+    """The function turns each key of ``expected`` into its value."""
+    assert dict(zip(expected, evaluate(spark, function, expected))) == expected
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan with all details."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
+def metres_between(one: tuple[float, float], other: tuple[float, float]) -> float:
+    """The great-circle distance of two (latitude, longitude) pairs by the haversine formula."""
+    north, east, other_north, other_east = map(math.radians, (*one, *other))
+    across = math.cos(north) * math.cos(other_north) * math.sin((east - other_east) / 2) ** 2
+    return 2 * 6_371_000 * math.asin(min(1.0, math.sqrt(math.sin((north - other_north) / 2) ** 2 + across)))
+
+
+def groups_joined_by(edges: Iterable[tuple[int, int]]) -> set[frozenset[int]]:
+    """The connected components of a small graph."""
+    group_of: dict[int, set[int]] = {}
+    for edge in edges:
+        smaller, larger = sorted((group_of.setdefault(node, {node}) for node in edge), key=len)
+        if smaller is not larger:
+            larger |= smaller
+            group_of.update(dict.fromkeys(smaller, larger))
+    return {frozenset(group) for group in {id(group): group for group in group_of.values()}.values()}
+
+
+def square(west: float, south: float, side: float) -> str:
+    """A WKT ring."""
+    corners = [(west, south), (west + side, south), (west + side, south + side), (west, south + side), (west, south)]
+    return "(" + ", ".join(f"{x:.6f} {y:.6f}" for x, y in corners) + ")"

@@ -1,0 +1,51 @@
+from functools import partial
+
+import pytest
+from pyspark.sql import functions as F
+
+from martflow.operators.aggregation import greatest_per_key
+from martflow.operators.merge import KeyedTable
+from tests.helpers import frame, rows_of
+
+TABLE = "silver.versions"
+newest = partial(greatest_per_key, keys=["id"], by=["version"])
+
+
+@pytest.fixture
+def first_versions(spark):
+    return spark.range(3000).withColumn("version", F.lit(1))
+
+
+def test_a_table_is_sharded_as_it_grows_and_then_rewritten_in_part(spark, warehouse, first_versions):
+    table = KeyedTable(warehouse, TABLE, ["id"], newest, shard_bytes=4000)
+    table.merge(first_versions)
+    table.merge(frame(spark, "id long, version int", (1, 2)))
+    assert warehouse.read(TABLE).columns[-1] != "shard_of_1"
+
+    before = set(warehouse.read(TABLE).inputFiles())
+    current = table.merge(frame(spark, "id long, version int", (2, 3), (2, 2)))
+    assert len(before - set(warehouse.read(TABLE).inputFiles())) == 1 < len(before)
+    assert rows_of(current) == [(key, {1: 2, 2: 3}.get(key, 1)) for key in range(3000)]
+
+
+def test_a_small_delivery_combines_only_the_rows_it_concerns(spark, warehouse, first_versions):
+    combined = []
+
+    def counting(rows):
+        combined.append(rows.count())
+        return newest(rows)
+
+    table = KeyedTable(warehouse, TABLE, ["id"], counting, small_file_bytes=1)
+    table.merge(first_versions)
+    current = table.merge(frame(spark, "id long, version int", (1, 2), (2, 0), (3000, 1)))
+    assert combined == [3000, 5]
+    assert rows_of(current) == [(key, 2 if key == 1 else 1) for key in range(3001)]
+
+
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_empty_deliveries_change_nothing(spark, warehouse, partitioned):
+    table = KeyedTable(warehouse, TABLE, ["id"], newest, ("parity", F.col("id") % 2) if partitioned else None)
+    nothing = frame(spark, "id long, version int")
+    assert rows_of(table.merge(nothing)) == []
+    table.merge(frame(spark, "id long, version int", (1, 1), (2, 1)))
+    assert rows_of(table.merge(nothing)) == [(1, 1), (2, 1)]
