@@ -181,7 +181,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parse_arguments(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("martflow").setLevel(logging.INFO)
-    result = args.command(build_session(), args)
+    # Loads need a catalog that outlives the command. Ready-made queries are trials, and must leave no trace in it.
+    catalog = "in-memory" if args.command is query else "hive"
+    result = args.command(build_session(settings={"spark.sql.catalogImplementation": catalog}), args)
     if result is not None:
         result.show(truncate=100)
 

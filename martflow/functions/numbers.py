@@ -45,7 +45,7 @@ def to_long(text: Column | str, default: int | None = 0) -> Column:
 
 
 def has_fraction(text: Column | str) -> Column:
-    """Whether the cell is a decimal number that is not whole, judged by its digits and so at any precision."""
+    """Whether the cell is a decimal number that is not whole, going by its digits and so at any precision."""
     text = column(text)
     whole, fraction, exponent = (
         F.regexp_extract(text, r"^\s*+[+-]?([0-9]*+)\.?([0-9]*+)[eE]?([+-]?[0-9]*+)", group) for group in (1, 2, 3)

@@ -68,13 +68,16 @@ def _merge_alike(clusters: list[tuple[int, np.ndarray]], k: int) -> np.ndarray:
 
 
 def _distances(features: Sequence[str], centres: np.ndarray) -> Column:
-    return F.array(*(squared_norm(F.col(name) - at for name, at in zip(features, centre)) for centre in centres.tolist()))
+    """The row's squared distance to each centre."""
+    offsets = ([F.col(name) - at for name, at in zip(features, centre)] for centre in centres.tolist())
+    return F.array(*map(squared_norm, offsets))
 
 
 def _assign(df: DataFrame, features: Sequence[str], centres: np.ndarray) -> DataFrame:
-    nearest = F.array_min("_distances")
+    smallest = F.array_min("_distances")
+    nearest = (F.array_position("_distances", smallest) - 1).cast("int")
     return (
         df.withColumn("_distances", _distances(features, centres))
-        .withColumns({"cluster": (F.array_position("_distances", nearest) - 1).cast("int"), "squared_distance": nearest})
+        .withColumns({"cluster": nearest, "squared_distance": smallest})
         .drop("_distances")
     )

@@ -62,8 +62,8 @@ def greedy_cover(places: DataFrame, metres: float, picks: int, shortlist: int =
 def _leaders(uncovered: DataFrame, sites: DataFrame, metres: float, grain: float, count: int) -> list[Row]:
     """The ``count`` sites with the highest ``ceiling`` on the weight they reach, with their positions.
 
-    Places are pooled in cubes of side ``grain``, and the radius is widened by more than that moves them. So a site meets
-    a bounded number of pools however crowded its surroundings are. A grain of 0 makes the ceiling exact.
+    Places are pooled in cubes of side ``grain``, and the radius is widened by more than that moves them. So a site
+    meets a bounded number of pools however crowded its neighbourhood is. A grain of 0 makes the ceiling exact.
     """
     if grain:
         pools = ((F.rint(F.col(axis) / grain) * grain).alias(axis) for axis in AXES)

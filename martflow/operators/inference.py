@@ -16,7 +16,7 @@ _INTEGER, _FLOAT, _TEXT = range(len(TYPES))
 def infer_types(cells: DataFrame) -> DataFrame:
     """One row per column: the narrowest ``inferred_type`` that fits every cell, ``row_count`` and ``missing_count``.
 
-    ``cells`` holds text, with null for missing values. Every cell is judged, in one pass, so a single odd value
+    ``cells`` holds text, with null for missing values. Every cell is examined, in one pass, so a single odd value
     anywhere widens the type. Spaces around a number are ignored, and a column with no values at all is ``float``.
     """
     type_names = F.array(*map(F.lit, TYPES))

@@ -42,8 +42,8 @@ def proximity_links(points: DataFrame, metres: float, max_comparisons: int = MAX
     pairs = _neighbouring(_bounds(boxed), reach, side * CELLS_PER_BLOCK)
 
     for splits in range(MAX_SPLITS + 1):
-        judged = _judge(pairs, reach, max_comparisons, is_last=splits == MAX_SPLITS)
-        pairs, crowded = settle_and_measure(judged, F.count_if(F.col("next_step") == "split"))
+        triaged = _triage(pairs, reach, max_comparisons, is_last=splits == MAX_SPLITS)
+        pairs, crowded = settle_and_measure(triaged, F.count_if(F.col("next_step") == "split"))
         found = _with_step(pairs, "link").select(*_LINK).union(_compare(_with_step(pairs, "compare"), boxed, reach))
         if not crowded:
             return stack([*links, found])
@@ -58,7 +58,7 @@ def _in_boxes(points: DataFrame, side: float) -> DataFrame:
 
 
 def _bounds(boxed: DataFrame) -> DataFrame:
-    """Per kind and box, one struct ``bounds``: its number of points, smallest node and the corners around its points."""
+    """Per kind and box, one struct ``bounds``: its number of points, its smallest node and its two corners."""
 
     def corner(extreme) -> Column:
         return F.struct(*(extreme(axis).alias(axis) for axis in AXES))
@@ -73,7 +73,7 @@ def _bounds(boxed: DataFrame) -> DataFrame:
 
 
 def _neighbouring(cells: DataFrame, reach: float, block_side: float) -> DataFrame:
-    """Each pair of cells, ``one`` and ``other``, that could be within reach. A block holds a bounded number of cells."""
+    """Each pair of cells, ``one`` and ``other``, that could be within reach. A block holds only so many cells."""
     residents = cells.withColumns({axis: F.floor(F.col(f"bounds.low.{axis}") / block_side) for axis in AXES})
     visitors = cells
     for axis in AXES:
@@ -89,7 +89,7 @@ def _neighbouring(cells: DataFrame, reach: float, block_side: float) -> DataFram
     )
 
 
-def _judge(pairs: DataFrame, reach: float, max_comparisons: int, is_last: bool) -> DataFrame:
+def _triage(pairs: DataFrame, reach: float, max_comparisons: int, is_last: bool) -> DataFrame:
     """Drop the pairs of boxes that are out of reach, and give the others their ``next_step``."""
 
     def offset(axis: str, start: str, end: str) -> Column:
@@ -136,6 +136,6 @@ def _split(pairs: DataFrame, finely_boxed: DataFrame) -> DataFrame:
     members = finely_boxed.withColumn("whole", whole("box")).join(in_doubt, ["kind", "whole"], "left_semi")
     parts = settle(_bounds(members))
     for end in ("one", "other"):
-        halves = parts.select("kind", whole("bounds.box").alias(end), "bounds")
-        pairs = pairs.join(halves, ["kind", end]).drop(end).withColumnRenamed("bounds", end)
+        by_whole = parts.select("kind", whole("bounds.box").alias(end), "bounds")
+        pairs = pairs.join(by_whole, ["kind", end]).drop(end).withColumnRenamed("bounds", end)
     return pairs

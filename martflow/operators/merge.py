@@ -39,7 +39,7 @@ class KeyedTable:
 
     def merge(self, incoming: DataFrame) -> DataFrame:
         """Merge rows with the table's columns into it, creating it if need be, and return it as read back."""
-        if not self.warehouse.holds(self.name):
+        if self.warehouse.is_new(self.name):
             self._rewrite(self.combine(incoming), *(self.partition or self._hashed(1)))
             return self.read()
 

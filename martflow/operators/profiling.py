@@ -14,6 +14,7 @@ from martflow.operators.aggregation import stack
 from martflow.operators.inline import inline_table
 
 _SLOTS = {"text": "string", "whole": "long", "real": "double"}
+_COLUMN_LIST = "number int, table_name string, column_name string, is_text boolean"
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -22,12 +23,13 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     Cells are counted per distinct value before the shuffle, so a column's frequent values cost one row a task and its
     rare ones spread over all tasks. NaN is one value, and 0.0 equals -0.0.
     """
-    fields = [(table, field) for table, df in tables.items() for field in df.schema]
-    cells = stack(
-        df.select(F.inline(F.array(*(_cell(number, field) for number, (of, field) in enumerate(fields) if of == table))))
-        for table, df in tables.items()
-    )
-    values = cells.groupBy("number", *_SLOTS).agg(F.count(F.lit(1)).alias("cells"))
+    columns, cells = [], []
+    for table, df in tables.items():
+        numbered = list(enumerate(df.schema, start=len(columns)))
+        columns += [(number, table, field.name, isinstance(field.dataType, StringType)) for number, field in numbered]
+        cells.append(df.select(F.inline(F.array(*(_cell(number, field) for number, field in numbered)))))
+
+    values = stack(cells).groupBy("number", *_SLOTS).agg(F.count(F.lit(1)).alias("cells"))
     is_null = F.col("text").isNull() & F.col("whole").isNull() & F.col("real").isNull()
     found = values.groupBy("number").agg(
         F.sum("cells").alias("row_count"),
@@ -37,13 +39,9 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.max(F.octet_length("text")).cast("long").alias("max_bytes"),
     )
 
-    columns = inline_table(
-        cells.sparkSession,
-        [(number, table, field.name, isinstance(field.dataType, StringType)) for number, (table, field) in enumerate(fields)],
-        "number int, table_name string, column_name string, is_text boolean",
-    )
+    listed = inline_table(found.sparkSession, columns, _COLUMN_LIST)
     counts = ("row_count", "null_count", "token_count", "distinct_count")
-    return columns.join(found, "number", "left").select(
+    return listed.join(found, "number", "left").select(
         "table_name",
         "column_name",
         *(F.coalesce(name, F.lit(0)).alias(name) for name in counts),

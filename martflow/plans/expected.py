@@ -11,10 +11,11 @@ from pathlib import Path
 SHARED_TERMS = Path(__file__).with_name("expected_terms.sql")
 
 
+def with_shared_terms(select: str) -> str:
+    """A ``SELECT`` over the source tables and the shared terms, as a statement that stands on its own."""
+    return f"{SHARED_TERMS.read_text('utf-8')}SELECT * FROM (\n{select}\n)"
+
+
 def expected_statements(root: Path = Path(__file__).parent) -> dict[str, str]:
     """For each ``expected/<query>.sql`` under ``root``: a complete statement over the source tables, by query name."""
-    terms = SHARED_TERMS.read_text(encoding="utf-8")
-    return {
-        path.stem: f"{terms}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
-        for path in sorted(root.glob("*/expected/*.sql"))
-    }
+    return {path.stem: with_shared_terms(path.read_text("utf-8")) for path in sorted(root.glob("*/expected/*.sql"))}

@@ -46,7 +46,8 @@ keyed_villages AS (
 ),
 keyed_retail AS (
     SELECT * REPLACE (
-        upper(trim(province, ' ')) AS province, upper(trim(regency, ' ')) AS regency, upper(trim(district, ' ')) AS district
+        upper(trim(province, ' ')) AS province, upper(trim(regency, ' ')) AS regency,
+        upper(trim(district, ' ')) AS district
     )
     FROM retail
     WHERE province NOT IN (FROM tokens) AND regency NOT IN (FROM tokens) AND district NOT IN (FROM tokens)
@@ -107,7 +108,8 @@ located AS (
 ),
 kept_accident_columns AS (
     SELECT * EXCLUDE (
-        National_Road_Type, National_Remoteness_Areas, SA4_Name_2016, National_LGA_Name_2017, Heavy_Rigid_Truck_Involvement
+        National_Road_Type, National_Remoteness_Areas, SA4_Name_2016, National_LGA_Name_2017,
+        Heavy_Rigid_Truck_Involvement
     )
     FROM australian_accident
 ),

@@ -1,11 +1,13 @@
 WITH cells AS (
     SELECT 'favorite_place' AS table_name, *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM favorite_place) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM favorite_place)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'australian_property', *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM australian_property) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM australian_property)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 ),
-judged AS (
+trimmed AS (
     SELECT table_name, column_name, 1 AS record, CASE WHEN cell NOT IN (FROM tokens) THEN trim(cell, ' ') END AS cell
     FROM cells
 ),
@@ -15,8 +17,9 @@ headers (table_name, column_name) AS (
 )
 SELECT table_name, column_name,
        CASE WHEN count(cell) = 0 THEN 'float'
-            WHEN count(cell) = count(try_cast(cell AS BIGINT)) FILTER (regexp_full_match(cell, '[+-]?\d+')) THEN 'integer'
+            WHEN count(cell) = count(try_cast(cell AS BIGINT)) FILTER (regexp_full_match(cell, '[+-]?\d+'))
+            THEN 'integer'
             WHEN bool_and(regexp_full_match(cell, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')) THEN 'float'
             ELSE 'text' END AS inferred_type,
        count(record) AS row_count, count(record) - count(cell) AS missing_count
-FROM headers LEFT JOIN judged USING (table_name, column_name) GROUP BY 1, 2
+FROM headers LEFT JOIN trimmed USING (table_name, column_name) GROUP BY 1, 2

@@ -12,11 +12,12 @@ from martflow.operators.filters import not_missing
 from martflow.operators.joins import salted_join
 from martflow.operators.ordering import running_totals
 from martflow.operators.projection import project, rename
-from martflow.sources.scratch import settle
+from martflow.sources.scratch import settle_and_measure
 
 PROVINCE, REGENCY, DISTRICT, VILLAGE = "lls2020_prov", "lls2020_kabkot", "lls2020_kec", "lls2020_desa"
 POPULATION = "first_d19_jumlah_pen"
-CLASS_A, CLASS_A1, CLASS_A2, CLASS_B = "first_sen19_pop_a", "first_sen19_pop_a1", "first_sen19_pop_a2", "first_sen19_pop_b"
+CLASS_A, CLASS_A1, CLASS_A2 = "first_sen19_pop_a", "first_sen19_pop_a1", "first_sen19_pop_a2"
+CLASS_B = "first_sen19_pop_b"
 INCOME, SPENDING = "first_lls2021_avg_income", "first_lls2021_avg_expend"
 STUDENTS = "first_d19_pelajar_ma"
 OUTLINE = "WKT"
@@ -115,13 +116,16 @@ def affluence_rank(census: DataFrame) -> DataFrame:
     villages = census.where(F.col(CLASS_A) > 0).select(
         "objectid", F.col(VILLAGE).alias("village"), F.col(CLASS_A).alias("ses_a")
     )
-    ties = villages.groupBy("ses_a").agg(F.count(F.lit(1)).alias("villages"), F.sum("ses_a").alias("residents"))
+    ties, largest = settle_and_measure(
+        villages.groupBy("ses_a").agg(F.count(F.lit(1)).alias("villages"), F.sum("ses_a").alias("residents")),
+        F.coalesce(F.max("ses_a"), F.lit(0)),
+    )
     cumulative = F.col("residents_total") - F.col("residents_below")
-    standings = running_totals(ties, [], "ses_a", ["villages", "residents"]).select(
+    standings = running_totals(ties, [], "ses_a", ["villages", "residents"], largest.bit_length()).select(
         "ses_a",
         (F.col("villages_total") - F.col("villages_below") - F.col("villages") + 1).alias("ses_rank"),
         cumulative.alias("cumulative_ses_a"),
         (cumulative / F.col("residents_total")).alias("cumulative_share"),
     )
-    ranked = salted_join(villages, settle(standings), ["ses_a"], spread_by=["objectid"])
+    ranked = salted_join(villages, standings, ["ses_a"], spread_by=["objectid"])
     return ranked.select("objectid", "village", *standings.columns)

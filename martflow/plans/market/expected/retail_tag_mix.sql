@@ -1,5 +1,6 @@
 WITH pieces AS (
-    SELECT DISTINCT upper(trim(district, ' ')) AS district, poi_id, lower(trim(unnest(string_split(tags, ',')), ' ')) AS tag
+    SELECT DISTINCT upper(trim(district, ' ')) AS district, poi_id,
+           lower(trim(unnest(string_split(tags, ',')), ' ')) AS tag
     FROM retail WHERE retail.district NOT IN (FROM tokens)
 ),
 districts AS (SELECT district, count(DISTINCT poi_id) AS all_outlets FROM pieces GROUP BY 1),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions.text import is_present
 from martflow.operators.aggregation import greatest_per_key, sum_side_by_side
+from martflow.operators.inline import inline_table
 from martflow.operators.merge import KeyedTable
 from martflow.plans import CLEANED_SCHEMA, MART_SCHEMA
 from martflow.plans.market.loads import CLEANED_CENSUS
@@ -44,8 +45,12 @@ def update_mart(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
     Changed versions are marked with the number of the update, and the totals record the last number that they include.
     If the job dies between the two, the next call uses the same number again and so picks up the pending changes.
     """
-    totals = [warehouse.read(OUTLET_TOTALS)] if warehouse.holds(OUTLET_TOTALS) else []
-    number = 1 + max((row.update_number for stored in totals for row in stored.head(1)), default=0)
+    if warehouse.is_new(OUTLET_TOTALS):
+        totals = inline_table(warehouse.spark, [], "district string, total_poi long, update_number int")
+    else:
+        totals = warehouse.read(OUTLET_TOTALS)
+    latest = totals.first()
+    number = latest.update_number + 1 if latest else 1
 
     tracked = KeyedTable(warehouse, TRACKED_POIS, ["poi_id"], partial(_track, number=number))
     marked = delivery.withColumns({"update_number": F.lit(number), "counted_before": F.lit(None).cast("string")})
@@ -57,7 +62,7 @@ def update_mart(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
     )
     # The null district balances the books. It is always kept, so the update number survives when no outlet does.
     adjusted = (
-        sum_side_by_side([*(stored.drop("update_number") for stored in totals), changed.select(F.inline(moves))], ["district"])
+        sum_side_by_side([totals.drop("update_number"), changed.select(F.inline(moves))], ["district"])
         .where((F.col("total_poi") > 0) | F.col("district").isNull())
         .withColumn("update_number", F.lit(number))
     )

@@ -40,7 +40,8 @@ def mart_from_counts(ses: DataFrame, counts: DataFrame, merge_case: bool = False
     residents = ses.select(name.alias("kecamatan"), F.col("Total_SES_A").alias("total_ses_a"))
     if merge_case:
         return sum_side_by_side([residents, outlets], ["kecamatan"])
-    return align_summaries(group_sum(residents, ["kecamatan"], "total_ses_a", drop_null_keys=False), outlets, "kecamatan")
+    per_name = group_sum(residents, ["kecamatan"], "total_ses_a", drop_null_keys=False)
+    return align_summaries(per_name, outlets, "kecamatan")
 
 
 def mart_with_popularity(census: DataFrame, pois: DataFrame, places: DataFrame) -> DataFrame:

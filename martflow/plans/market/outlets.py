@@ -47,8 +47,9 @@ def retail_rows(pois: DataFrame, *needed: str) -> DataFrame:
 
 
 def outlets_by_district(pois: DataFrame, needed: str, *columns: Column) -> DataFrame:
-    """The given columns of the retail rows with a ``needed`` value, after their ``DISTRICT_KEY`` in comparable spelling."""
-    return retail_rows(pois, needed, *DISTRICT_KEY).select(*(name_key(name).alias(name) for name in DISTRICT_KEY), *columns)
+    """The given columns of the retail rows with a ``needed`` value, after their comparable ``DISTRICT_KEY``."""
+    key = (name_key(name).alias(name) for name in DISTRICT_KEY)
+    return retail_rows(pois, needed, *DISTRICT_KEY).select(*key, *columns)
 
 
 def tag_mix(pois: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Setting labelled rows aside to judge a model by."""
+"""Setting labelled rows aside to measure a model on."""
 
 from __future__ import annotations
 
@@ -13,4 +13,5 @@ def split_by_id(entity_id: str, label: str) -> Column:
 
     Going by id keeps all sightings of one thing on the same side, so a test row has no twin among the training rows.
     """
-    return F.when(F.col(label).isNull(), "unlabeled").when(F.col(entity_id) % TEST_ONE_IN == 0, "test").otherwise("train")
+    is_held_out = F.col(entity_id) % TEST_ONE_IN == 0
+    return F.when(F.col(label).isNull(), "unlabeled").when(is_held_out, "test").otherwise("train")

@@ -59,6 +59,6 @@ def estimate_prices(listings: DataFrame) -> DataFrame:
 
 
 def _regression() -> Pipeline:
-    features = ["state", "property_type", *ROOM_COUNTS]
-    hasher = FeatureHasher(inputCols=features, categoricalCols=features, outputCol="features", numFeatures=FEATURE_SLOTS)
+    traits = ["state", "property_type", *ROOM_COUNTS]
+    hasher = FeatureHasher(inputCols=traits, categoricalCols=traits, outputCol="features", numFeatures=FEATURE_SLOTS)
     return Pipeline(stages=[hasher, LinearRegression(solver="normal", regParam=RIDGE_PENALTY, weightCol="sightings")])

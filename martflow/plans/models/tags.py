@@ -36,9 +36,9 @@ def classify_retail(pois: DataFrame) -> DataFrame:
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_SLOTS, binary=True)
     training = hashing.transform(one_task_per_core(examples).unionByName(prior))
     model = NaiveBayes(predictionCol="", rawPredictionCol="").fit(training)
-    return model.transform(hashing.transform(rows)).select(
-        "poi_id", "poi_name", "brand", "is_retail", "split", vector_to_array(F.col("probability"))[1].alias("probability")
-    )
+    scored = model.transform(hashing.transform(rows))
+    probability = vector_to_array(F.col("probability"))[1]
+    return scored.select("poi_id", "poi_name", "brand", "is_retail", "split", probability.alias("probability"))
 
 
 def _words() -> Column:

@@ -36,25 +36,24 @@ def speed_summary(accidents: DataFrame) -> DataFrame:
 
 def monthly_trend(accidents: DataFrame) -> DataFrame:
     """Victims per area and month, with empty months filled in, a rolling twelve-month total and last year's figure."""
+    month = F.col("month_number")
     counted = (
         normalize_names(accidents)
         .where(F.col("Year").between(FIRST_YEAR, LAST_YEAR) & F.col("Month").between(1, 12) & F.col(AREA).isNotNull())
-        .groupBy(name_key(AREA).alias("area"), F.make_date("Year", "Month", F.lit(1)).alias("month_with_victims"))
+        .groupBy(name_key(AREA).alias("area"), (F.col("Year") * 12 + F.col("Month") - 1).alias("counted_month"))
         .agg(F.count(F.lit(1)).alias("victims"))
     )
-    month = F.col("month_with_victims")
-    last_empty_month = F.coalesce(F.add_months(F.lead(month).over(Window.partitionBy("area").orderBy(month)), -1), month)
-    series = Window.partitionBy("area").orderBy("month_start")
+    next_counted = F.lead("counted_month").over(Window.partitionBy("area").orderBy("counted_month"))
+    series = Window.partitionBy("area").orderBy(month)
     return (
-        counted.withColumn("until", last_empty_month)
-        .withColumn("months_on", F.explode(F.sequence(F.lit(0), F.round(F.months_between("until", month)).cast("int"))))
+        counted.withColumn("until", F.coalesce(next_counted - 1, "counted_month"))
+        .withColumn("month_number", F.explode(F.sequence("counted_month", "until")))
+        .withColumn("victims", F.when(month == F.col("counted_month"), F.col("victims")).otherwise(0))
         .select(
             "area",
-            F.add_months(month, F.col("months_on")).alias("month_start"),
-            F.when(F.col("months_on") == 0, F.col("victims")).otherwise(0).alias("victims"),
+            F.make_date(F.floor(month / 12), month % 12 + 1, F.lit(1)).alias("month_start"),
+            "victims",
+            F.sum("victims").over(series.rowsBetween(-11, 0)).alias("victims_12m"),
+            F.lag("victims", 12).over(series).alias("victims_year_before"),
         )
-        .withColumns({
-            "victims_12m": F.sum("victims").over(series.rowsBetween(-11, 0)),
-            "victims_year_before": F.lag("victims", 12).over(series),
-        })
     )

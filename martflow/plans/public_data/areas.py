@@ -34,8 +34,9 @@ def population_growth(sheet: DataFrame) -> DataFrame:
     revised = revised_population(sheet)
     year_before = revised.select("code", F.try_add("year", F.lit(1)).alias("year"), F.col("persons").alias("earlier"))
     change = F.try_subtract("persons", "earlier")
+    growth = F.when(F.col("earlier") > 0, change / F.col("earlier"))
     return revised.join(year_before, ["code", "year"], "left").select(
-        *revised.columns, change.alias("change"), F.when(F.col("earlier") > 0, change / F.col("earlier")).alias("growth")
+        *revised.columns, change.alias("change"), growth.alias("growth")
     )
 
 
@@ -53,6 +54,10 @@ def area_year_datamart(sheet: DataFrame, accidents: DataFrame, listings: DataFra
         stack([residents, victims, listed])
         .dropna(subset=["area", "year"])
         .groupBy("area", "year")
-        .agg(F.try_sum(persons).alias("persons"), F.count("victim").alias("victims"), F.count("listing_id").alias("listings"))
+        .agg(
+            F.try_sum(persons).alias("persons"),
+            F.count("victim").alias("victims"),
+            F.count("listing_id").alias("listings"),
+        )
         .withColumn("victims_per_100k", F.when(persons > 0, 100_000 * F.col("victims") / persons))
     )

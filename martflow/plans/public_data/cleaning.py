@@ -44,7 +44,7 @@ SHEET_ORDER = "row_id"
 def clean_accidents(accidents: DataFrame, distinct: bool = False, complete_only: bool = False) -> DataFrame:
     """Crash victims with fewer columns, underscored names and an integer speed limit.
 
-    ``distinct`` removes repeated rows, and ``complete_only`` rows with a null. Both judge the kept columns as they
+    ``distinct`` removes repeated rows, and ``complete_only`` rows with a null. Both look at the kept columns as they
     were delivered, so rows that differ only as ``60`` and ``60 km/h`` both stay.
     """
     rows = drop_columns(normalize_names(accidents), UNUSED_ACCIDENT_COLUMNS)

@@ -4,6 +4,7 @@ runs AS (
               - row_number() OVER (PARTITION BY listing_id, price ORDER BY seen) AS run
     FROM observed
 )
-SELECT listing_id, min(seen) AS valid_from, lead(min(seen)) OVER (PARTITION BY listing_id ORDER BY min(seen)) AS valid_to,
+SELECT listing_id, min(seen) AS valid_from,
+       lead(min(seen)) OVER (PARTITION BY listing_id ORDER BY min(seen)) AS valid_to,
        price, count(*) AS observations
 FROM runs GROUP BY listing_id, price, run

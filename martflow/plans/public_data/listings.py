@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martflow.functions.numbers import digits_as_long
@@ -91,11 +91,12 @@ def snapshot_changes(listings: DataFrame) -> DataFrame:
     Instead of joining snapshots, each sighting takes part in two comparisons, as "now" in its own day's and as "before"
     in the next. A listing's price texts are compared one by one, so no set of them is ever built.
     """
-    sightings = listings.select("listing_id", "price", F.to_date(real_time("RunDate")).alias("day")).dropna(subset="day")
+    day, run_date = F.col("day"), F.col("run_date")
+    sightings = listings.select("listing_id", "price", F.to_date(real_time("RunDate")).alias("day"))
     per_price = (
         sightings.join(F.broadcast(_comparisons(sightings)), "day")
         .groupBy("run_date", "previous_date", "listing_id", "price")
-        .agg(F.max(F.col("day") == F.col("run_date")).alias("now"), F.max(F.col("day") < F.col("run_date")).alias("before"))
+        .agg(F.max(day == run_date).alias("now"), F.max(day < run_date).alias("before"))
     )
     now, before, differs = F.col("now"), F.col("before"), F.col("differs")
     return (
@@ -112,11 +113,17 @@ def snapshot_changes(listings: DataFrame) -> DataFrame:
 
 
 def _comparisons(sightings: DataFrame) -> DataFrame:
-    """Two rows for each pair of consecutive scrape days, one under either ``day``: at most 732 for a year of data."""
-    days = sightings.agg(F.sort_array(F.collect_set("day")).alias("days"))
-    pairs = F.transform("days", lambda day, at: F.struct(day.alias("run_date"), F.get("days", at - 1).alias("previous_date")))
+    """Two rows for each pair of consecutive scrape days, one under either ``day``.
+
+    The calendar bounds this table, whatever the number of sightings: 732 short rows a year, and years have four digits.
+    """
+
+    def with_day_before(day: Column, position: Column) -> Column:
+        return F.struct(day.alias("run_date"), F.get("days", position - 1).alias("previous_date"))
+
     return (
-        days.select(F.inline(pairs))
+        sightings.agg(F.sort_array(F.collect_set("day")).alias("days"))
+        .select(F.inline(F.transform("days", with_day_before)))
         .where(F.col("previous_date").isNotNull())
         .withColumn("day", F.explode(F.array("run_date", "previous_date")))
     )

@@ -54,6 +54,6 @@ def with_broken_rules(census: DataFrame) -> DataFrame:
 
 
 def validate_census(census: DataFrame, target: Target) -> DataFrame:
-    """Sort all records into an accepted table and a quarantine, and return ``(objectid, rule)`` for each broken rule."""
+    """Sort all records into an accepted table and a quarantine, and list each ``objectid`` and ``rule`` it breaks."""
     rejected = load_or_quarantine(with_broken_rules(census), target, "demografi")
     return rejected.select("objectid", F.explode(F.split(REASON, ",")).alias("rule"))

@@ -11,7 +11,8 @@ pairs AS (
     WHERE abs(length(spelling) - length(name)) <= 2
 ),
 nearest AS (
-    SELECT district, name, levenshtein(translate(spelling, wide, narrow), translate(name, wide, narrow))::INT AS distance
+    SELECT district, name,
+           levenshtein(translate(spelling, wide, narrow), translate(name, wide, narrow))::INT AS distance
     FROM pairs WHERE distance <= 2
     QUALIFY row_number() OVER (PARTITION BY district ORDER BY distance, name) = 1
 )

@@ -4,8 +4,10 @@ WITH census AS (
     FROM demografi GROUP BY 1
 )
 SELECT *,
-       (SELECT coalesce(sum("Total_SES_A"), 0) FROM ses WHERE ses."Kecamatan" = census.kecamatan)::BIGINT AS cleaned_ses_a,
+       (SELECT coalesce(sum("Total_SES_A"), 0) FROM ses
+        WHERE ses."Kecamatan" = census.kecamatan)::BIGINT AS cleaned_ses_a,
        (SELECT count(DISTINCT district) FROM retail
         WHERE district NOT IN (FROM tokens) AND upper(district) = census.kecamatan) AS spellings,
-       (SELECT coalesce(sum(total_ses_a), 0) FROM mart WHERE mart.kecamatan = census.kecamatan)::BIGINT AS mart_ses_a
+       (SELECT coalesce(sum(total_ses_a), 0) FROM mart
+        WHERE mart.kecamatan = census.kecamatan)::BIGINT AS mart_ses_a
 FROM census

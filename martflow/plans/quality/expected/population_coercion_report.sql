@@ -1,5 +1,6 @@
 WITH cells AS (
-    FROM (SELECT * EXCLUDE (Year) FROM sheet) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE row_id)))
+    FROM (SELECT * EXCLUDE (Year) FROM sheet)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE row_id)))
 ),
 figures AS (FROM sheet_numbers UNPIVOT (figure FOR column_name IN (COLUMNS(* EXCLUDE row_id))))
 SELECT column_name, count(row_id) - count(cell) AS null_cells, count(*) FILTER (cell = '-') AS dash_cells,

@@ -1,30 +1,37 @@
 WITH cells (table_name, column_name, cell) AS (
     SELECT 'data_services', * FROM (
-        UNPIVOT (SELECT {'text': COLUMNS(*)::VARCHAR, 'kind': typeof(COLUMNS(*))} FROM data_services) ON COLUMNS(*)
+        UNPIVOT (SELECT {'text': COLUMNS(*)::VARCHAR, 'kind': typeof(COLUMNS(*))} FROM data_services)
+        ON COLUMNS(*)
     )
     UNION ALL
     SELECT 'demografi', * FROM (
-        UNPIVOT (SELECT {'text': COLUMNS(*)::VARCHAR, 'kind': typeof(COLUMNS(*))} FROM demografi) ON COLUMNS(*)
+        UNPIVOT (SELECT {'text': COLUMNS(*)::VARCHAR, 'kind': typeof(COLUMNS(*))} FROM demografi)
+        ON COLUMNS(*)
     )
     UNION ALL
     SELECT 'favorite_place', * FROM (
-        UNPIVOT (SELECT {'text': COLUMNS(*)::VARCHAR, 'kind': typeof(COLUMNS(*))} FROM favorite_place) ON COLUMNS(*)
+        UNPIVOT (SELECT {'text': COLUMNS(*)::VARCHAR, 'kind': typeof(COLUMNS(*))} FROM favorite_place)
+        ON COLUMNS(*)
     )
     UNION ALL
     SELECT 'district', * FROM (
-        UNPIVOT (SELECT {'text': COLUMNS(*)::VARCHAR, 'kind': typeof(COLUMNS(*))} FROM district) ON COLUMNS(*)
+        UNPIVOT (SELECT {'text': COLUMNS(*)::VARCHAR, 'kind': typeof(COLUMNS(*))} FROM district)
+        ON COLUMNS(*)
     )
     UNION ALL
     SELECT 'australian_accident', * FROM (
-        UNPIVOT (SELECT {'text': COLUMNS(*)::VARCHAR, 'kind': typeof(COLUMNS(*))} FROM australian_accident) ON COLUMNS(*)
+        UNPIVOT (SELECT {'text': COLUMNS(*)::VARCHAR, 'kind': typeof(COLUMNS(*))} FROM australian_accident)
+        ON COLUMNS(*)
     )
     UNION ALL
     SELECT 'australian_property', * FROM (
-        UNPIVOT (SELECT {'text': COLUMNS(*)::VARCHAR, 'kind': typeof(COLUMNS(*))} FROM australian_property) ON COLUMNS(*)
+        UNPIVOT (SELECT {'text': COLUMNS(*)::VARCHAR, 'kind': typeof(COLUMNS(*))} FROM australian_property)
+        ON COLUMNS(*)
     )
     UNION ALL
     SELECT 'australian_population', * FROM (
-        UNPIVOT (SELECT {'text': COLUMNS(*)::VARCHAR, 'kind': typeof(COLUMNS(*))} FROM australian_population) ON COLUMNS(*)
+        UNPIVOT (SELECT {'text': COLUMNS(*)::VARCHAR, 'kind': typeof(COLUMNS(*))} FROM australian_population)
+        ON COLUMNS(*)
     )
 ),
 all_columns (table_name, column_name) AS (

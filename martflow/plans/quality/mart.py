@@ -61,10 +61,11 @@ def reconciliation(census: DataFrame, pois: DataFrame) -> DataFrame:
 
 
 def homonyms(census: DataFrame) -> DataFrame:
-    """The districts that the mart adds together because they share their name, each with its own and the joint total."""
+    """The districts that the mart adds together for sharing a name, each with its own and the joint total."""
+    regency = (name_key(PROVINCE).alias("province"), name_key(REGENCY).alias("regency"))
     districts = settle(
         placed_villages(census)
-        .groupBy(F.col(DISTRICT).alias("kecamatan"), name_key(PROVINCE).alias("province"), name_key(REGENCY).alias("regency"))
+        .groupBy(F.col(DISTRICT).alias("kecamatan"), *regency)
         .agg(F.coalesce(F.sum(CLASS_A), F.lit(0)).alias("own_ses_a"))
     )
     shared_names = (

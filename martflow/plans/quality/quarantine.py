@@ -13,7 +13,7 @@ from martflow.sources import Target
 REASON = "reason"
 
 
-def load_or_quarantine(judged: DataFrame, target: Target, table: str, clean: Transform = lambda df: df) -> DataFrame:
+def load_or_quarantine(checked: DataFrame, target: Target, table: str, clean: Transform = lambda df: df) -> DataFrame:
     """Put each row in exactly one of two tables, and return the quarantine as read back.
 
     Rows with a ``reason`` go whole to ``quarantine.<table>``. The others are cleaned into ``silver.<table>_accepted``.
@@ -22,8 +22,8 @@ def load_or_quarantine(judged: DataFrame, target: Target, table: str, clean: Tra
     rejected, _ = run_together(
         target.spark,
         [
-            lambda: target.replace(judged.where(~is_sound), f"{QUARANTINE_SCHEMA}.{table}"),
-            lambda: target.replace(clean(judged.where(is_sound).drop(REASON)), f"{CLEANED_SCHEMA}.{table}_accepted"),
+            lambda: target.replace(checked.where(~is_sound), f"{QUARANTINE_SCHEMA}.{table}"),
+            lambda: target.replace(clean(checked.where(is_sound).drop(REASON)), f"{CLEANED_SCHEMA}.{table}_accepted"),
         ],
     )
     return rejected

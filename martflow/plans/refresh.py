@@ -33,7 +33,7 @@ _STAGE_OF_STEP = {"extract": "extracted", "transform": "transformed"}
 
 @dataclass(frozen=True)
 class Receipt:
-    """Proof that a step ran to its end: which attempt of which run did it, and what it wrote to which folder or table."""
+    """Proof that a step ran to its end: which attempt of which run wrote what to which folder or table."""
 
     run_token: str
     attempt: int
@@ -133,7 +133,8 @@ class Refresh:
             folder, row_count = self.stages.write(df, outcome.table, _STAGE_OF_STEP[step])
             receipt = self._sign(outcome.table, step, folder, row_count, df.schema)
         outcome.receipts[step] = receipt
-        return partial(read_stage, self.spark, receipt.written_to, self.stages.fmt, StructType.fromJson(receipt.columns))
+        columns = StructType.fromJson(receipt.columns)
+        return partial(read_stage, self.spark, receipt.written_to, self.stages.fmt, columns)
 
     def _load(self, outcome: TableOutcome, table: str, rows: Rows, after: Iterable[Receipt]) -> None:
         """Replace the table unless that is done."""

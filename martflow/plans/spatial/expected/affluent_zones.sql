@@ -2,7 +2,9 @@ WITH RECURSIVE corners AS (
     SELECT objectid, x, y FROM village_vertices JOIN demografi USING (objectid)
     WHERE first_d19_jumlah_pen > 0 AND 10 * first_sen19_pop_a >= first_d19_jumlah_pen
 ),
-links AS MATERIALIZED (SELECT DISTINCT a.objectid AS one, b.objectid AS other FROM corners a JOIN corners b USING (x, y)),
+links AS MATERIALIZED (
+    SELECT DISTINCT a.objectid AS one, b.objectid AS other FROM corners a JOIN corners b USING (x, y)
+),
 reached (objectid, member) AS (
     SELECT objectid, objectid FROM corners
     UNION

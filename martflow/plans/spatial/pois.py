@@ -35,13 +35,15 @@ def with_boundary(rows: DataFrame, districts: DataFrame) -> DataFrame:
 def duplicate_clusters(pois: DataFrame, metres: float = SAME_PLACE_WITHIN_M) -> DataFrame:
     """For each ``poi_id``, the ``cluster_id`` (smallest id) and ``cluster_size`` of the listings of its physical place.
 
-    Two ids list one place if versions of them have the same name within ``metres``, or a chain of such pairs joins them.
+    Two ids list one place if versions of them have the same name within ``metres``, directly or through others.
     """
     points = pois.where(is_present("poi_name") & valid_position(*_POSITION)).select(
         F.col("poi_id").alias("node"), name_key("poi_name").alias("kind"), *in_space(*_POSITION)
     )
     linked = settle(connected_components(proximity_links(points, metres)).withColumnRenamed("node", "poi_id"))
-    clusters = linked.groupBy("component").agg(F.min("poi_id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size"))
+    clusters = linked.groupBy("component").agg(
+        F.min("poi_id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size")
+    )
     members = salted_join(linked, clusters, ["component"], spread_by=["poi_id"])
     return (
         pois.select("poi_id")

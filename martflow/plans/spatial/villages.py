@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from martflow.functions.shapes import vertices_of
 from martflow.functions.sphere import AXES, arc_length, in_space, valid_position
-from martflow.operators.inline import inline_table
 from martflow.operators.components import connected_components, link_members
 from martflow.operators.coverage import greedy_cover
+from martflow.operators.inline import inline_table
 from martflow.operators.joins import salted_join
 from martflow.operators.outlines import with_centres, with_shapes
 from martflow.operators.proximity import within_distance
@@ -35,7 +35,7 @@ def _centres(census: DataFrame, *columns: Column | str) -> DataFrame:
 def retail_catchment(census: DataFrame, pois: DataFrame, metres: float = CATCHMENT_M) -> DataFrame:
     """For each village, the distinct retail outlets within ``metres`` of its centre and the distance to the nearest.
 
-    Repeated outlet rows and villages with one centre are collapsed first, so copies do not multiply each other.
+    Villages with one centre are measured once, so an outlet meets only the few distinct centres around it.
     """
     villages = settle(_centres(census, "objectid", F.col(CLASS_A).alias("ses_a")))
     centres = villages.select(*AXES).distinct().withColumn("centre", F.struct(*AXES))
@@ -43,7 +43,6 @@ def retail_catchment(census: DataFrame, pois: DataFrame, metres: float = CATCHME
         retail_rows(pois)
         .where(valid_position("latitude", "longitude"))
         .select("poi_id", *in_space("latitude", "longitude"))
-        .distinct()
     )
     reached = (
         within_distance(spread_if_small(outlets), centres, metres)
@@ -57,8 +56,9 @@ def retail_catchment(census: DataFrame, pois: DataFrame, metres: float = CATCHME
 
 
 def affluent_zones(census: DataFrame) -> DataFrame:
-    """Contiguous zones of affluent villages, named by their smallest ``objectid``. One shared corner joins two villages."""
-    is_affluent = (F.col(POPULATION) > 0) & (F.col(CLASS_A).cast("decimal(20,0)") * AFFLUENT_ONE_IN >= F.col(POPULATION))
+    """Contiguous zones of affluent villages, named by their smallest ``objectid``. One shared corner is contact."""
+    population = F.col(POPULATION)
+    is_affluent = (population > 0) & (F.col(CLASS_A).cast("decimal(20,0)") * AFFLUENT_ONE_IN >= population)
     outlined = spread_if_small(census.where(is_affluent).select("objectid", POPULATION, CLASS_A, OUTLINE))
     villages = settle(with_shapes(outlined, OUTLINE).withColumn("shape", vertices_of("shape")))
 

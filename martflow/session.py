@@ -11,12 +11,13 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# No job depends on these for its results; they only make plans faster and printed times uniform.
+# Settings for unattended runs. No job depends on them for its results.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 

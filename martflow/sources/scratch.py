@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -29,6 +30,11 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/martflow-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+def is_scratch(path: str) -> bool:
+    """Whether the path is, or lies in, a ``fresh_folder`` of this or an earlier application."""
+    return re.search(r"/martflow-[^/]+/[a-z]+-[0-9a-f]{32}(?:/|$)", path) is not None
+
+
 def settle(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, into the shared folder, and return it as read from there.
 

@@ -23,11 +23,12 @@ from martflow.sources.tables import checked_name
 
 StageFormat = Literal["parquet", "csv"]
 
-# RFC 4180 quoting.
+# RFC 4180 quoting: a quote is escaped by doubling it, and no other character has a special meaning inside quotes.
 _CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -84,7 +85,12 @@ def read_stage(
     _check_format(fmt)
     folder = current_folder(spark, path)
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return missing_to_null(reader.options(**_CSV_READING).csv(folder)) if fmt == "csv" else reader.parquet(folder)
+    if fmt == "parquet":
+        return reader.parquet(folder)
+    if files.exists(spark, f"{folder}/{_COMPLETE}"):
+        # Left to guess the line end, the reader may take it from inside a value and then rewrite other line breaks.
+        reader = reader.option("lineSep", _CSV_WRITING["lineSep"])
+    return missing_to_null(reader.options(**_CSV_READING).csv(folder))
 
 
 def _check_format(fmt: str) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from martflow.functions.names import quoted
 from martflow.sources import files
-from martflow.sources.scratch import fresh_folder
+from martflow.sources.scratch import fresh_folder, is_scratch
 from martflow.sources.statements import bind_tables
 from martflow.sources.tables import checked_name, split_name
 
@@ -35,7 +35,7 @@ class Warehouse:
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in the cluster's shared folder."""
+        """An empty warehouse in the cluster's shared folder, for trials. It never takes over a lasting one's tables."""
         return cls(spark, fresh_folder(spark, "warehouse"))
 
     def folder(self, table: str) -> str:
@@ -51,6 +51,19 @@ class Warehouse:
         """Whether the table has been loaded here. A catalog entry that points outside ``root`` does not count."""
         return self._entry(table).get("location", "").startswith(self.folder(table) + "/")
 
+    def is_new(self, table: str) -> bool:
+        """Whether a job that adds to the table has to start it.
+
+        Finished files without an entry mean that the catalog has forgotten the table, as the in-memory one does between
+        sessions. Starting over would silently lose those rows, so that is an error.
+        """
+        if self.holds(table):
+            return False
+        for version in reversed(files.versions(self.spark, self.folder(table))):
+            if files.exists(self.spark, f"{version}/_SUCCESS"):
+                raise LookupError(f"the catalog does not know {table}, although {version} holds rows of it")
+        return True
+
     def read(self, table: str) -> DataFrame:
         """The whole table."""
         return self.spark.table(checked_name(table))
@@ -65,8 +78,9 @@ class Warehouse:
 
     def replace(self, df: DataFrame, table: str, partition_by: str | None = None) -> DataFrame:
         """Make ``df`` the rows and columns of ``schema.table`` and return it as read back."""
+        entry = self._replaceable_entry(table)
         version, partitions = self._write(df, table, partition_by)
-        self.register(table, version, df.schema, partition_by)
+        self._point(table, entry, version, df.schema, partition_by)
         self._keep_recent(table, version, partitions)
         return self.read(table)
 
@@ -77,7 +91,7 @@ class Warehouse:
 
         The others stay, except that one is taken out if ``covers`` says that ``df`` speaks for its value too.
         """
-        if not self.holds(table):
+        if self.is_new(table):
             return self.replace(df, table, partition_by)
         columns = self.read(table).dtypes
         if sorted(columns) != sorted(df.dtypes):
@@ -97,32 +111,16 @@ class Warehouse:
         self._keep_recent(table, version, written)
         return self.read(table)
 
-    def register(self, table: str, location: str, columns: StructType, partition_by: str | None = None) -> None:
-        """Point the catalog's ``table`` at finished Parquet files.
-
-        While its shape stays the same, that is a single step. A new shape is entered under another name first, so
-        whatever the catalog may refuse is refused while the earlier table still stands.
-        """
-        entry = self._entry(table)
-        if not entry:
-            self._create(table, location, columns, partition_by)
-        elif entry["type"] != "EXTERNAL":
-            raise ValueError(f"{table} is a view or a managed table, whose files the catalog would delete; drop it first")
-        elif not (partition_by or entry.get("partition_columns")) and self.read(table).schema == columns.toNullable():
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION :folder", {"folder": location})
-        else:
-            self.spark.sql(f"DROP TABLE IF EXISTS {_incoming(table)}")
-            self._create(_incoming(table), location, columns, partition_by)
-            self.spark.sql(f"DROP TABLE {table}")
-            self.spark.sql(f"ALTER TABLE {_incoming(table)} RENAME TO {table}")
+    def register(self, table: str, location: str, columns: StructType) -> None:
+        """Point the catalog's ``table`` at Parquet files that something else writes, such as a stream."""
+        self._point(table, self._replaceable_entry(table), location, columns, None)
 
     def superseded(self, table: str) -> list[str]:
         """The version folders that the table no longer reads from, oldest first."""
         if not self.holds(table):
             return []
-        needed = [*map(unquote, self.read(table).inputFiles()), self._entry(table)["location"] + "/"]
         prefix = urlparse(self.folder(table)).path + "/"
-        in_use = {path.partition(prefix)[2].partition("/")[0] for path in needed}
+        in_use = {unquote(file).partition(prefix)[2].partition("/")[0] for file in self.read(table).inputFiles()}
         # The newest folder may be a load that is under way.
         earlier = files.versions(self.spark, self.folder(table))[:-1]
         return [version for version in earlier if version.rpartition("/")[2] not in in_use]
@@ -131,7 +129,9 @@ class Warehouse:
         """Write the table's next version. Return it with its partition folders, or one empty name if it has none."""
         version = files.next_version(self.spark, self.folder(table))
         df.write.parquet(version, partitionBy=partition_by)
-        return version, {name for name in files.list_names(self.spark, version) if "=" in name} if partition_by else {""}
+        if partition_by is None:
+            return version, {""}
+        return version, {name for name in files.list_names(self.spark, version) if "=" in name}
 
     def _keep_recent(self, table: str, version: str, partitions: set[str]) -> None:
         """Delete folders that this very object wrote and has long replaced, so that a stream does not fill the disk."""
@@ -142,6 +142,22 @@ class Warehouse:
                 file_system, outdated = files.locate(self.spark, own.pop(0))
                 file_system.delete(outdated, True)
 
+    def _point(self, table: str, entry: dict, location: str, columns: StructType, partition_by: str | None) -> None:
+        """Change the table's catalog ``entry`` to the files at ``location``.
+
+        While its shape stays the same, that is a single step. A new shape is entered under another name first, so
+        whatever the catalog may refuse is refused while the earlier table still stands.
+        """
+        if not entry:
+            self._create(table, location, columns, partition_by)
+        elif not (partition_by or entry.get("partition_columns")) and self.read(table).schema == columns.toNullable():
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION :folder", {"folder": location})
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {_incoming(table)}")
+            self._create(_incoming(table), location, columns, partition_by)
+            self.spark.sql(f"DROP TABLE {table}")
+            self.spark.sql(f"ALTER TABLE {_incoming(table)} RENAME TO {table}")
+
     def _create(self, table: str, location: str, columns: StructType, partition_by: str | None) -> None:
         self.ensure_schema(split_name(table)[0])
         layout = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
@@ -150,6 +166,14 @@ class Warehouse:
         if partition_by:
             self.spark.catalog.recoverPartitions(table)
 
+    def _replaceable_entry(self, table: str) -> dict:
+        entry = self._entry(table)
+        if entry and entry["type"] != "EXTERNAL":
+            raise ValueError(f"{table} is a view or a managed table, which would be lost for good; drop it first")
+        if entry and is_scratch(self.root) and not is_scratch(entry["location"]):
+            raise ValueError(f"{table} belongs to a lasting warehouse; run trials with the in-memory catalog")
+        return entry
+
     def _entry(self, table: str) -> dict:
         """What the catalog says about the table, if anything. A change of shape that was cut off is finished first."""
         if not self.spark.catalog.tableExists(checked_name(table)):

@@ -48,7 +48,7 @@ def daily_popularity(warehouse: Warehouse) -> KeyedTable:
 
 
 def follow_places(places: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep ``daily_popularity`` current. A late hit corrects its own day, and only months that changed are rewritten."""
+    """Keep ``daily_popularity`` current. A late hit corrects its own day, and only changed months are rewritten."""
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         changed.persist()

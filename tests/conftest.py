@@ -18,7 +18,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     folder = tmp_path_factory.mktemp("session")
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.ui.enabled": "false",
         "spark.driver.memory": "4g",
         "spark.sql.warehouse.dir": str(folder / "managed"),
     }
@@ -55,8 +54,8 @@ def source(spark: SparkSession) -> ParquetFolder:
 
 
 @pytest.fixture
-def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+def warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse.fresh(spark)
 
 
 @pytest.fixture

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.operators.inline import inline_table
+from martflow.plans.expected import with_shared_terms
 
 
 def data_dir(scale: str) -> Path:
@@ -56,19 +57,19 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [rank(row[position]) for position in positions])
 
 
-def run_in_duckdb(folder: Path, statement: str) -> pa.Table:
-    """The result of a statement over the Parquet tables of a folder."""
+def run_in_duckdb(folder: Path, statement: str, with_terms: bool = False) -> pa.Table:
+    """The result of a statement over the Parquet tables of a folder and, if asked, the shared terms."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for path in folder.glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
-        return pa.table(database.sql(statement))
+        return pa.table(database.sql(with_shared_terms(statement) if with_terms else statement))
 
 
 def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows, in any order and up to rounding in floats."""
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
     assert found.num_rows == expected.num_rows, f"{found.num_rows} rows, expected {expected.num_rows}"
     found_rows, expected_rows = (in_order(zip(*table.to_pydict().values())) for table in (found, expected))
     for found_row, expected_row in zip(found_rows, expected_rows):

@@ -40,7 +40,7 @@ def test_pairs_within_a_distance_are_those_of_the_haversine(spark):
         2000,
     )
     found = pairs.select("point", "centre", arc_length(pairs.squared_chord)).collect()
-    apart = {(p, c): metres_between(point, centre) for p, point in enumerate(points) for c, centre in enumerate(centres)}
+    apart = {(p, c): metres_between(here, there) for p, here in enumerate(points) for c, there in enumerate(centres)}
     expected = {pair: metres for pair, metres in apart.items() if metres <= 2000}
     assert len(found) == len(expected)
     assert {(point, centre): metres for point, centre, metres in found} == pytest.approx(expected, abs=1e-6)
@@ -79,9 +79,8 @@ def test_crowds_are_linked_without_listing_their_pairs(spark):
 
 
 def plain_greedy(places, metres, picks):
-    covers = {
-        site: {other for other, _, *there in places if metres_between(here, there) <= metres} for site, _, *here in places
-    }
+    at = {site: position for site, _, *position in places}
+    covers = {site: {other for other in at if metres_between(at[site], at[other]) <= metres} for site in at}
     open_weight, chosen = {site: weight for site, weight, *_ in places}, []
     while open_weight and len(chosen) < picks:
         gain, site = max((sum(open_weight.get(other, 0) for other in covers[site]), -site) for site in covers)

@@ -51,7 +51,8 @@ def test_holes_pieces_overlaps_and_sizes(spark):
         (9, f"POLYGON ({square(-1, -1e6, 2e6)})"),
         *((0, text) for text in UNREADABLE),
     ]
-    inside = {(0.5, 0.5): 4, (2.0, 2.0): 9, (3.75, 3.75): 3, (-169.99995, -79.99995): 3, (0.5, 1.0): 4, (180.0, 90.0): 9}
+    inside = {(0.5, 0.5): 4, (2.0, 2.0): 9, (3.75, 3.75): 3, (0.5, 1.0): 4}
+    inside |= {(-169.99995, -79.99995): 3, (180.0, 90.0): 9}
     assert located(spark, [*inside, *inside, (-50.0, 0.0)], outlines) == inside
 
 

@@ -8,7 +8,7 @@ from martflow.operators.sketches import frequent_values
 from tests.helpers import frame, rows_of
 
 
-def test_profiles_count_by_each_type_s_own_equality(spark):
+def test_profiles_count_by_the_equality_of_each_type(spark):
     mixed = frame(
         spark,
         "text string, real double, flag boolean, blob binary, blank string",
@@ -27,7 +27,7 @@ def test_profiles_count_by_each_type_s_own_equality(spark):
     ]
 
 
-def test_one_odd_cell_decides_a_column_s_type(spark):
+def test_one_odd_cell_decides_the_type(spark):
     cells = frame(
         spark,
         "zip string, huge string, real string, odd string, blank string",

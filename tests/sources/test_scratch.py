@@ -1,0 +1,38 @@
+from unittest.mock import Mock
+
+import pytest
+from pyspark import TaskContext
+
+from martflow.sources.scratch import settle_and_measure, shared_folder
+
+
+def session_with(master, folder):
+    context = Mock(master=master, **{"getCheckpointDir.return_value": None})
+    return Mock(conf={"spark.checkpoint.dir": folder}, sparkContext=context)
+
+
+def test_the_folder_that_the_cluster_names_is_used():
+    assert shared_folder(session_with("yarn", "hdfs:///shared/")) == "hdfs:///shared"
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session_with(master, None))
+
+
+def test_a_single_machine_gets_a_folder_of_its_own():
+    session = session_with("local[2]", None)
+    shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_called_once()
+
+
+def test_a_task_that_is_lost_midway_is_neither_written_nor_counted_twice(spark):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    settled, rows = settle_and_measure(spark.range(1000, numPartitions=2).mapInArrow(fail_at_first, "id long"))
+    assert rows == settled.count() == settled.distinct().count() == 1000
+    assert all(shared_folder(spark).removeprefix("file:") in file for file in settled.inputFiles())
