@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.operators.joins import salted_join
-from martflow.sources.scratch import settle, settle_and_measure
+from martflow.scratch import settle, settle_and_measure
 
 # Contraction stops once the edges left over are counted to be this few: 8 MB of ids.
 MAX_LEFTOVER_EDGES = 500_000
@@ -43,7 +43,7 @@ def connected_components(edges: DataFrame, max_leftover_edges: int = MAX_LEFTOVE
         if edges_left <= max_leftover_edges:
             break
 
-    labels = _label_leftovers(edges)
+    labels = _label_leftovers(edges) if edges_left else merges.pop().withColumnRenamed("target", "component")
     for merge in reversed(merges):
         labelled = salted_join(merge, labels.withColumnRenamed("node", "target"), ["target"], ["node"], "left")
         labels = labelled.select("node", F.coalesce("component", "target").alias("component"))

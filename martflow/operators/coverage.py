@@ -14,7 +14,7 @@ from martflow.functions.sphere import AXES, chord_length
 from martflow.functions.vectors import squared_norm
 from martflow.operators.inline import inline_table
 from martflow.operators.proximity import within_distance
-from martflow.sources.scratch import settle
+from martflow.scratch import settle
 
 SHORTLIST = 512
 GRAINS_PER_RADIUS = 16
@@ -55,7 +55,7 @@ def greedy_cover(places: DataFrame, metres: float, picks: int, shortlist: int =
             grain = grain / 8 if grain > FINEST_GRAIN_M else 0.0
         elif len(chosen) < picks:
             gaps = (squared_norm(F.col(axis) - leader[axis] for axis in AXES) for leader, _ in certain)
-            uncovered = uncovered.where(F.array_min(F.array(*gaps)) > reach * reach)
+            uncovered = uncovered.where(F.array_min(F.array(*gaps)) > reach**2)
     return chosen
 
 

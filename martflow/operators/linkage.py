@@ -17,7 +17,8 @@ from martflow.functions.sphere import AXES, chord_length
 from martflow.functions.vectors import squared_norm
 from martflow.operators.aggregation import stack
 from martflow.operators.components import link_members
-from martflow.sources.scratch import settle, settle_and_measure
+from martflow.operators.joins import salted_join
+from martflow.scratch import settle, settle_and_measure
 
 # Two boxes are compared point by point if that takes no more comparisons than this.
 MAX_COMPARISONS = 4096
@@ -28,6 +29,7 @@ SPLIT = 4
 MAX_SPLITS = 18
 
 _LINK = ["a", "b"]
+_ENDS = ["one", "other"]
 
 
 def proximity_links(points: DataFrame, metres: float, max_comparisons: int = MAX_COMPARISONS) -> DataFrame:
@@ -83,7 +85,7 @@ def _neighbouring(cells: DataFrame, reach: float, block_side: float) -> DataFram
         visitors = visitors.withColumn(axis, F.explode(F.sequence(first, last)))
     return (
         visitors.withColumnRenamed("bounds", "one")
-        .join(residents.withColumnRenamed("bounds", "other"), ["kind", *AXES])
+        .join(residents.withColumnRenamed("bounds", "other"), [*AXES, "kind"])
         .where(F.col("one.node") < F.col("other.node"))
         .select("kind", F.col("one.node").alias("a"), F.col("other.node").alias("b"), "one", "other")
     )
@@ -103,11 +105,11 @@ def _triage(pairs: DataFrame, reach: float, max_comparisons: int, is_last: bool)
     farthest = squared_norm(offset(axis, "low", "high") for axis in AXES)
     comparisons = F.col("one.points").cast("double") * F.col("other.points")
     next_step = (
-        F.when((farthest <= reach * reach) | F.lit(is_last), "link")
+        F.when((farthest <= reach**2) | F.lit(is_last), "link")
         .when(comparisons <= max_comparisons, "compare")
         .otherwise("split")
     )
-    return pairs.where(nearest <= reach * reach).select(
+    return pairs.where(nearest <= reach**2).select(
         "kind", *_LINK, F.col("one.box").alias("one"), F.col("other.box").alias("other"), next_step.alias("next_step")
     )
 
@@ -117,12 +119,25 @@ def _with_step(pairs: DataFrame, step: str) -> DataFrame:
 
 
 def _compare(pairs: DataFrame, boxed: DataFrame, reach: float) -> DataFrame:
-    """The links that some point of ``one`` box and some point of the ``other`` bear out."""
-    for end in ("one", "other"):
-        members = boxed.select("kind", F.col("box").alias(end), F.struct(*AXES).alias(f"{end}_point"))
-        pairs = pairs.join(members, ["kind", end])
-    gap = squared_norm(F.col(f"one_point.{axis}") - F.col(f"other_point.{axis}") for axis in AXES)
-    return pairs.where(gap <= reach * reach).select(*_LINK).distinct()
+    """The links that some point of ``one`` box and some point of the ``other`` bear out.
+
+    The points of each pair are gathered in two lists, whose lengths ``_triage`` has checked.
+    """
+    ends = pairs.withColumn("box", F.explode(F.array(*_ENDS)))
+    point_lists = (
+        F.collect_list(F.when(F.col("box") == F.col(end), F.struct(*AXES))).alias(f"in_{end}") for end in _ENDS
+    )
+
+    def has_partner(point: Column) -> Column:
+        return F.exists("in_other", lambda other: squared_norm(point[axis] - other[axis] for axis in AXES) <= reach**2)
+
+    return (
+        salted_join(boxed, ends, ["kind", "box"], spread_by=["node"])
+        .groupBy("kind", *_LINK, *_ENDS)
+        .agg(*point_lists)
+        .where(F.exists("in_one", has_partner))
+        .select(*_LINK)
+    )
 
 
 def _split(pairs: DataFrame, finely_boxed: DataFrame) -> DataFrame:
@@ -132,10 +147,10 @@ def _split(pairs: DataFrame, finely_boxed: DataFrame) -> DataFrame:
         # Integer arithmetic, since the finest boxes have numbers beyond what a double holds exactly.
         return F.struct(*(F.shiftright(F.col(f"{part}.{axis}"), int(math.log2(SPLIT))).alias(axis) for axis in AXES))
 
-    in_doubt = pairs.select("kind", F.explode(F.array("one", "other")).alias("whole")).distinct()
-    members = finely_boxed.withColumn("whole", whole("box")).join(in_doubt, ["kind", "whole"], "left_semi")
+    in_doubt = pairs.select("kind", F.explode(F.array(*_ENDS)).alias("whole")).distinct()
+    members = salted_join(finely_boxed.withColumn("whole", whole("box")), in_doubt, ["kind", "whole"], ["node"])
     parts = settle(_bounds(members))
-    for end in ("one", "other"):
+    for end in _ENDS:
         by_whole = parts.select("kind", whole("bounds.box").alias(end), "bounds")
         pairs = pairs.join(by_whole, ["kind", end]).drop(end).withColumnRenamed("bounds", end)
     return pairs

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martflow.functions.names import column
+from martflow.scratch import settle_and_measure
 
 # A window of running_totals spans this many bits of the ordering value, and so at most about two million rows.
 BAND_BITS = 21
@@ -43,15 +44,20 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return df.withColumn("position", position).where(F.col("position") <= k)
 
 
-def running_totals(
-    histogram: DataFrame, keys: Sequence[str], value: str, measures: Sequence[str], value_bits: int = 63
-) -> DataFrame:
+def running_totals(histogram: DataFrame, keys: Sequence[str], value: str, measures: Sequence[str]) -> DataFrame:
     """Add ``<measure>_below``, the sum over smaller values of the group, and ``<measure>_total``, that over all.
 
-    ``histogram`` has one row per ``keys`` and ``value``, a non-negative integer of at most ``value_bits`` bits; none
-    of these is null. Sums run within bands of neighbouring values, and the bands' own totals are summed the same way,
-    so no window grows with the size of a group.
+    ``histogram`` has one row per ``keys`` and ``value``, a non-negative integer; none of these is null. Sums run within
+    bands of neighbouring values, and the bands' own totals are summed the same way until one band holds them all. So no
+    window grows with the size of a group.
     """
+    histogram, largest = settle_and_measure(histogram, F.coalesce(F.max(value), F.lit(0)))
+    return _banded_totals(histogram, keys, value, measures, largest.bit_length())
+
+
+def _banded_totals(
+    histogram: DataFrame, keys: Sequence[str], value: str, measures: Sequence[str], value_bits: int
+) -> DataFrame:
     band = f"_band_{value_bits}"
     banded = histogram.withColumn(band, F.shiftright(F.col(value), BAND_BITS))
     within_band = Window.partitionBy(*keys, band).orderBy(value)
@@ -63,7 +69,7 @@ def running_totals(
 
     band_sums = banded.groupBy(*keys, band).agg(*(F.sum(name).alias(name) for name in measures))
     offsets = (
-        running_totals(band_sums, keys, band, measures, value_bits - BAND_BITS)
+        _banded_totals(band_sums, keys, band, measures, value_bits - BAND_BITS)
         .drop(*measures)
         .withColumnsRenamed({name: f"_{name}" for name in below})
     )
@@ -75,16 +81,14 @@ def running_totals(
     )
 
 
-def exact_quantiles(
-    df: DataFrame, keys: Sequence[str], value: str, quantiles: dict[str, float], value_bits: int = 63
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, quantiles: dict[str, float]) -> DataFrame:
     """Per group, its number of ``rows`` and each named quantile of a non-negative integer, interpolated linearly.
 
     Spark's ``percentile`` holds a group's values in one task's memory. Here each distinct value learns which sorted
     positions it occupies, and the two values around each wanted position are picked out.
     """
     histogram = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("rows"))
-    placed = running_totals(histogram, keys, value, ["rows"], value_bits)
+    placed = running_totals(histogram, keys, value, ["rows"])
 
     def value_at(index: Column) -> Column:
         offset = index - F.col("rows_below")

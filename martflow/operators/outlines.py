@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martflow.functions.shapes import bounding_box, edges_of, is_well_formed, parse_shape, surrounds, vertices_of
 from martflow.operators.joins import salted_join
 from martflow.operators.sizing import spread_if_small
-from martflow.sources.scratch import settle_and_measure
+from martflow.scratch import settle_and_measure
 
 # A polygon is filed in the finest grid in which it spans at most this many cells each way. Cell sides are powers of
 # four degrees, the finest about 27 m, so there are at most ten grids.

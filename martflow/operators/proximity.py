@@ -43,6 +43,6 @@ def within_distance(points: DataFrame, centres: DataFrame, metres: float) -> Dat
     return (
         salted_join(filed, seekers, ["_cube"], spread_by=points.columns)
         .withColumn("squared_chord", squared_norm(F.col(axis) - F.col(f"_{axis}") for axis in AXES))
-        .where(F.col("squared_chord") <= reach * reach)
+        .where(F.col("squared_chord") <= reach**2)
         .drop("_cube", *(f"_{axis}" for axis in AXES))
     )

@@ -12,6 +12,7 @@ from martflow.operators.joins import salted_join
 from martflow.operators.ordering import top_per_group
 from martflow.plans.market.census import CLASS_A, DISTRICT_KEY, POPULATION, villages_by_district
 from martflow.plans.market.outlets import outlets_by_district
+from martflow.scratch import settle
 
 
 def district_totals(census: DataFrame, pois: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def brand_gaps(census: DataFrame, pois: DataFrame, min_districts: int = 2) -> Da
     Every candidate that the join on the regency makes is either a gap or a district that the chain serves, so the work
     is no larger than the result and the input. A regency with very many districts is shared out among tasks.
     """
-    served = outlets_by_district(pois, "brand", name_key("brand").alias("brand")).distinct()
+    served = settle(outlets_by_district(pois, "brand", name_key("brand").alias("brand")).distinct())
     established = (
         served.groupBy("province", "regency", "brand")
         .agg(F.count(F.lit(1)).alias("districts_served"))

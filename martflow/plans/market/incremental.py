@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from martflow.functions.text import is_present
 from martflow.operators.aggregation import greatest_per_key, sum_side_by_side
 from martflow.operators.inline import inline_table
-from martflow.operators.merge import KeyedTable
 from martflow.plans import CLEANED_SCHEMA, MART_SCHEMA
 from martflow.plans.market.loads import CLEANED_CENSUS
 from martflow.plans.market.mart import mart_from_counts
 from martflow.plans.market.outlets import is_retail_row
 from martflow.sources import Warehouse
+from martflow.sources.keyed import KeyedTable
 
 CURRENT_POIS = f"{CLEANED_SCHEMA}.poi_current"
 TRACKED_POIS = f"{CLEANED_SCHEMA}.poi_tracked"

@@ -13,7 +13,7 @@ from martflow.operators.joins import salted_join
 from martflow.operators.projection import missing_to_null
 from martflow.operators.sketches import frequent_values
 from martflow.plans.market.census import DISTRICT_KEY
-from martflow.sources.scratch import settle
+from martflow.scratch import settle
 
 RETAIL_TAG = "Retail"
 

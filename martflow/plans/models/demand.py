@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.operators.regression import least_squares
-from martflow.sources.scratch import settle
+from martflow.scratch import settle
 
 
 def expected_supply(totals: DataFrame) -> DataFrame:

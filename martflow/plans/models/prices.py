@@ -13,7 +13,7 @@ from martflow.functions.text import name_key
 from martflow.operators.joins import salted_join
 from martflow.plans.models.holdout import split_by_id
 from martflow.plans.public_data.listings import CITY_KEY
-from martflow.sources.scratch import settle, settle_and_measure
+from martflow.scratch import settle, settle_and_measure
 
 NAMES = ("state", "city", "property_type")
 ROOM_COUNTS = ("bedroom_count", "bathroom_count", "parking_count")

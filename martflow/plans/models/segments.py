@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martflow.functions.vectors import total
 from martflow.operators.clustering import k_means
 from martflow.plans.market.census import OCCUPATIONS, POPULATION
-from martflow.sources.scratch import settle
+from martflow.scratch import settle
 
 
 def occupation_shares(census: DataFrame) -> DataFrame:

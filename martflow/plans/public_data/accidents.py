@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martflow.functions.text import name_key
 from martflow.operators.joins import salted_join
 from martflow.operators.projection import keep_digits, normalize_names
-from martflow.sources.scratch import settle
+from martflow.scratch import settle
 
 AREA = "National_LGA_Name_2017"
 # Years outside this range are typing errors. It also bounds an area's series at 2,412 months.

@@ -12,6 +12,7 @@ from martflow.operators.aggregation import greatest_per_key, stack
 from martflow.operators.projection import normalize_names
 from martflow.plans.public_data.accidents import AREA
 from martflow.plans.public_data.cleaning import SHEET_ORDER, without_closing_notes
+from martflow.scratch import settle
 
 
 def revised_population(sheet: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def revised_population(sheet: DataFrame) -> DataFrame:
 
 def population_growth(sheet: DataFrame) -> DataFrame:
     """Each area's change in population since exactly the year before; null where either figure is lacking."""
-    revised = revised_population(sheet)
+    revised = settle(revised_population(sheet))
     year_before = revised.select("code", F.try_add("year", F.lit(1)).alias("year"), F.col("persons").alias("earlier"))
     change = F.try_subtract("persons", "earlier")
     growth = F.when(F.col("earlier") > 0, change / F.col("earlier"))

@@ -14,8 +14,6 @@ from martflow.operators.periods import validity_periods
 
 CITY_KEY = ("state", "city")
 
-# A plain price has at most twelve digits.
-AMOUNT_BITS = 40
 QUARTILES = {"price_p25": 0.25, "price_median": 0.5, "price_p75": 0.75}
 ESTIMATED_QUANTILES = {"price_p10": 0.10, "price_p50": 0.50, "price_p90": 0.90, "price_p99": 0.99}
 # An estimated quantile's rank is off by at most the group's size divided by this.
@@ -37,7 +35,7 @@ def price_quartiles(listings: DataFrame) -> DataFrame:
         .groupBy(*CITY_KEY, "listing_id")
         .agg(F.max(F.struct("RunDate", "amount"))["amount"].alias("amount"))
     )
-    return exact_quantiles(latest, CITY_KEY, "amount", QUARTILES, AMOUNT_BITS).withColumnRenamed("rows", "listings")
+    return exact_quantiles(latest, CITY_KEY, "amount", QUARTILES).withColumnRenamed("rows", "listings")
 
 
 def approx_price_quantiles(listings: DataFrame) -> DataFrame:

@@ -18,8 +18,8 @@ from martflow.plans.market.census import (
     REGENCY,
 )
 from martflow.plans.quality.quarantine import REASON, load_or_quarantine
+from martflow.scratch import settle
 from martflow.sources import Target
-from martflow.sources.scratch import settle
 
 
 def repeated_records(census: DataFrame) -> DataFrame:

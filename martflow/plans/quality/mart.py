@@ -11,7 +11,7 @@ from martflow.operators.fuzzy import nearest_names
 from martflow.operators.joins import salted_join
 from martflow.plans.market.census import CLASS_A, DISTRICT, PROVINCE, REGENCY, placed_villages
 from martflow.plans.market.outlets import RETAIL_TAG, retail_rows
-from martflow.sources.scratch import settle
+from martflow.scratch import settle
 
 # Short for "kecamatan", which some feeds put before the district's name.
 DISTRICT_PREFIX = r"^KEC\. "

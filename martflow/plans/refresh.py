@@ -16,9 +16,10 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from martflow import files
 from martflow.operators.inline import inline_table
 from martflow.session import run_together
-from martflow.sources import Source, StageArea, Target, files, read_manifest, read_stage
+from martflow.sources import Source, StageArea, Target, read_manifest, read_stage
 from martflow.sources.manifest import Manifest
 from martflow.sources.tables import bare_name
 

@@ -12,7 +12,7 @@ from martflow.plans.market.census import CLASS_A, OUTLINE
 from martflow.plans.market.incremental import current_versions
 from martflow.plans.market.outlets import retail_rows
 from martflow.plans.spatial.pois import BOUNDARY, with_boundary
-from martflow.sources.scratch import settle
+from martflow.scratch import settle
 
 
 def mart_by_boundary(census: DataFrame, pois: DataFrame, districts: DataFrame) -> DataFrame:

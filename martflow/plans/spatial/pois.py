@@ -12,7 +12,7 @@ from martflow.operators.joins import salted_join
 from martflow.operators.linkage import proximity_links
 from martflow.operators.outlines import locate_positions
 from martflow.operators.sizing import spread_if_small
-from martflow.sources.scratch import settle
+from martflow.scratch import settle
 
 SAME_PLACE_WITHIN_M = 50.0
 BOUNDARY = ("district_id", "boundary_name")

@@ -18,7 +18,7 @@ from martflow.operators.proximity import within_distance
 from martflow.operators.sizing import spread_if_small
 from martflow.plans.market.census import CLASS_A, OUTLINE, POPULATION
 from martflow.plans.market.outlets import retail_rows
-from martflow.sources.scratch import settle
+from martflow.scratch import settle
 
 CATCHMENT_M = 2_000.0
 STORE_REACH_M = 3_000.0

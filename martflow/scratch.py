@@ -9,6 +9,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from martflow import files
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -36,7 +38,7 @@ def is_scratch(path: str) -> bool:
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, into the shared folder, and return it as read from there.
+    """Compute ``df`` once, into a new part of the shared folder that lasts until the application ends.
 
     This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint, the result has a measured
     size, so Spark broadcasts it exactly when it is small, and later readers scan only the columns they need.
@@ -44,6 +46,8 @@ def settle(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = fresh_folder(spark, "settled")
     df.write.parquet(path)
+    file_system, written = files.locate(spark, path)
+    file_system.deleteOnExit(written)
     return spark.read.schema(df.schema).parquet(path)
 
 

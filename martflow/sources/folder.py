@@ -6,8 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martflow import files
 from martflow.functions.names import quoted
-from martflow.sources import files
 from martflow.sources.statements import bind_tables
 from martflow.sources.tables import checked_name
 

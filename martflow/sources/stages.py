@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martflow import files
+from martflow.operators.inference import with_inferred_types
 from martflow.operators.projection import missing_to_null
-from martflow.sources import files
-from martflow.sources.scratch import fresh_folder
+from martflow.scratch import fresh_folder
 from martflow.sources.tables import checked_name
 
 StageFormat = Literal["parquet", "csv"]
@@ -75,12 +76,12 @@ def current_folder(spark: SparkSession, path: str) -> str:
 
 
 def read_stage(
-    spark: SparkSession, path: str, fmt: StageFormat = "parquet", schema: StructType | None = None
+    spark: SparkSession, path: str, fmt: StageFormat = "parquet", schema: StructType | None = None, infer: bool = False
 ) -> DataFrame:
     """The rows of a stage, or of files that another tool wrote.
 
-    CSV without ``schema`` gives text columns named by the header; ``operators.inference`` can type those. With a
-    schema, a header that disagrees with it or a value that does not fit fails the job.
+    CSV without ``schema`` gives columns named by the header: text, or with ``infer`` of the type that their values call
+    for. With a schema, a header that disagrees with it or a value that does not fit fails the job.
     """
     _check_format(fmt)
     folder = current_folder(spark, path)
@@ -90,7 +91,8 @@ def read_stage(
     if files.exists(spark, f"{folder}/{_COMPLETE}"):
         # Left to guess the line end, the reader may take it from inside a value and then rewrite other line breaks.
         reader = reader.option("lineSep", _CSV_WRITING["lineSep"])
-    return missing_to_null(reader.options(**_CSV_READING).csv(folder))
+    rows = missing_to_null(reader.options(**_CSV_READING).csv(folder))
+    return with_inferred_types(rows) if infer and schema is None else rows
 
 
 def _check_format(fmt: str) -> None:

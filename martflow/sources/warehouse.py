@@ -10,9 +10,9 @@ from urllib.parse import unquote, urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from martflow import files
 from martflow.functions.names import quoted
-from martflow.sources import files
-from martflow.sources.scratch import fresh_folder, is_scratch
+from martflow.scratch import fresh_folder, is_scratch
 from martflow.sources.statements import bind_tables
 from martflow.sources.tables import checked_name, split_name
 

@@ -42,7 +42,7 @@ def test_exact_quantiles_agree_with_numpy(spark):
     groups = {size: [rng.choice([7, rng.getrandbits(39)]) for _ in range(size)] for size in (1, 2, 3, 4, 5, 200)}
     df = frame(spark, "k int, v long", *((key, value) for key, values in groups.items() for value in values))
     shares = {"low": 0.0, "quarter": 0.25, "half": 0.5, "most": 0.9, "high": 1.0}
-    for key, rows, *quantiles in ordering.exact_quantiles(df, ["k"], "v", shares, value_bits=40).collect():
+    for key, rows, *quantiles in ordering.exact_quantiles(df, ["k"], "v", shares).collect():
         assert rows == key
         assert quantiles == pytest.approx(np.quantile(groups.pop(key), list(shares.values())), rel=1e-12)
     assert not groups

@@ -56,6 +56,7 @@ def test_other_tools_can_read_the_csv(spark, csv_stages):
 def test_csv_of_other_tools_can_be_read(spark, tmp_path, line_end):
     (tmp_path / "drop.csv").write_bytes(line_end.join(["id,name", '007,"a,b"', "8,NA", ""]).encode())
     assert rows_of(read_stage(spark, str(tmp_path), "csv"), "id", "name") == [("007", "a,b"), ("8", None)]
+    assert rows_of(read_stage(spark, str(tmp_path), "csv", infer=True)) == [(7, "a,b"), (8, None)]
 
 
 def test_a_header_that_disagrees_with_the_schema_fails(spark, csv_stages):

@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from martflow.sources import Warehouse, files
+from martflow import files
+from martflow.sources import Warehouse
 from martflow.sources.warehouse import VERSIONS_KEPT
 from tests.helpers import frame, rows_of
 

@@ -3,7 +3,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark import TaskContext
 
-from martflow.sources.scratch import settle_and_measure, shared_folder
+from martflow.scratch import settle_and_measure, shared_folder
 
 
 def session_with(master, folder):
