@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from martflow.operators.joins import salted_join
 from martflow.scratch import settle, settle_and_measure
 
-# Contraction stops once the edges left over are counted to be this few: 8 MB of ids.
-MAX_LEFTOVER_EDGES = 500_000
+# Contraction stops once the edges left over are counted to be this few: 1.6 MB of ids.
+MAX_LEFTOVER_EDGES = 100_000
 
 
 def link_members(df: DataFrame, group: Sequence[str], node: str) -> DataFrame:
@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame, max_leftover_edges: int = MAX_LEFTOVE
     edges = settle(edges)
     merges = []
     while True:
-        merges.append(settle(_merge_targets(edges, seed=len(merges))))
+        merges.append(settle(_merge_targets(edges, passes_done=len(merges))))
         edges, edges_left = settle_and_measure(_contract(edges, merges[-1]))
         if edges_left <= max_leftover_edges:
             break
@@ -50,10 +50,13 @@ def connected_components(edges: DataFrame, max_leftover_edges: int = MAX_LEFTOVE
     return labels
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the smallest hash among itself and its neighbours."""
+def _merge_targets(edges: DataFrame, passes_done: int) -> DataFrame:
+    """For each node, the one that ranks first among itself and its neighbours.
+
+    The first pass ranks by id and not by hash, which folds each star of ``link_members`` into its hub at once.
+    """
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-    rank_a, rank_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
+    rank_a, rank_b = (F.xxhash64(F.lit(passes_done), end) if passes_done else F.col(end) for end in ("a", "b"))
     better_end = F.when(rank_a < rank_b, F.col("a")).otherwise(F.col("b"))
     return ends.groupBy("node").agg(F.min_by(better_end, F.least(rank_a, rank_b)).alias("target"))
 

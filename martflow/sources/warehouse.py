@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 from collections.abc import Callable
-from urllib.parse import unquote, urlparse
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -119,8 +119,7 @@ class Warehouse:
         """The version folders that the table no longer reads from, oldest first."""
         if not self.holds(table):
             return []
-        prefix = urlparse(self.folder(table)).path + "/"
-        in_use = {unquote(file).partition(prefix)[2].partition("/")[0] for file in self.read(table).inputFiles()}
+        in_use = {part for file in self.read(table).inputFiles() for part in file.split("/")[-3:-1]}
         # The newest folder may be a load that is under way.
         earlier = files.versions(self.spark, self.folder(table))[:-1]
         return [version for version in earlier if version.rpartition("/")[2] not in in_use]

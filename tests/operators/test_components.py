@@ -2,9 +2,10 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from martflow.operators.components import connected_components, link_members
-from tests.helpers import frame, groups_joined_by, rows_of
+from tests.helpers import frame, groups_joined_by, plan_of, rows_of
 
 
 def groups_of(labels):
@@ -36,3 +37,10 @@ def test_no_edges_give_no_components(spark):
 def test_a_group_is_linked_as_a_star(spark):
     members = frame(spark, "group string, id long", ("g", 3), ("g", 1), ("g", 2), ("alone", 9), ("alone", 9))
     assert rows_of(link_members(members, ["group"], "id")) == [(1, 2), (1, 3)]
+
+
+def test_a_group_of_copies_is_folded_by_all_tasks_and_leaves_nothing_for_one(spark):
+    copies = spark.range(20_000).withColumn("group", F.lit("same"))
+    labels = connected_components(link_members(copies, ["group"], "id"))
+    assert "MapInArrow" not in plan_of(labels)
+    assert rows_of(labels.groupBy("component").count()) == [(0, 20_000)]
