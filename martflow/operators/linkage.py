@@ -9,6 +9,7 @@ and crowded ones are split until it is.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,15 +31,17 @@ MAX_SPLITS = 18
 
 _LINK = ["a", "b"]
 _ENDS = ["one", "other"]
+_BLOCK = [f"block_{axis}" for axis in AXES]
 
 
 def proximity_links(points: DataFrame, metres: float, max_comparisons: int = MAX_COMPARISONS) -> DataFrame:
     """Edges ``(a, b)`` that connect the same nodes as all pairs of points of one ``kind`` within ``metres`` would.
 
-    ``points`` has the columns ``node``, ``kind``, ``x``, ``y`` and ``z`` and is read several times.
+    ``points`` has the columns ``node``, ``kind``, ``x``, ``y`` and ``z``.
     """
     reach = chord_length(metres)
     side = reach / math.sqrt(3)
+    points = settle(_in_company(points, reach, side * CELLS_PER_BLOCK))
     boxed = _in_boxes(points, side)
     links = [link_members(boxed, ["kind", "box"], "node")]
     pairs = _neighbouring(_bounds(boxed), reach, side * CELLS_PER_BLOCK)
@@ -55,6 +58,32 @@ def proximity_links(points: DataFrame, metres: float, max_comparisons: int = MAX
         pairs = _split(_with_step(pairs, "split").join(links[-1], _LINK, "left_anti"), boxed)
 
 
+def _in_company(points: DataFrame, reach: float, block_side: float) -> DataFrame:
+    """The points whose block some other node of their kind comes within reach of.
+
+    Most points have no such company and can link nothing. Finding that out takes only a hash and an id for each.
+    """
+
+    def block(indices: Iterable[Column | str]) -> Column:
+        return F.xxhash64("kind", *indices).alias("block")
+
+    shared = (
+        _visits(points, [(F.col(axis) - reach, F.col(axis) + reach) for axis in AXES], block_side)
+        .groupBy(block(_BLOCK))
+        .agg((F.min("node") != F.max("node")).alias("is_shared"))
+        .where("is_shared")
+    )
+    at_home = points.select("*", block(F.floor(F.col(axis) / block_side) for axis in AXES))
+    return salted_join(at_home, shared, ["block"], spread_by=["node"]).select(points.columns)
+
+
+def _visits(df: DataFrame, spans: Iterable[tuple[Column, Column]], block_side: float) -> DataFrame:
+    """Each row once for every block that its span along the three axes overlaps."""
+    for index, (start, end) in zip(_BLOCK, spans):
+        df = df.withColumn(index, F.explode(F.sequence(F.floor(start / block_side), F.floor(end / block_side))))
+    return df
+
+
 def _in_boxes(points: DataFrame, side: float) -> DataFrame:
     return points.withColumn("box", F.struct(*(F.floor(F.col(axis) / side).alias(axis) for axis in AXES)))
 
@@ -76,16 +105,14 @@ def _bounds(boxed: DataFrame) -> DataFrame:
 
 def _neighbouring(cells: DataFrame, reach: float, block_side: float) -> DataFrame:
     """Each pair of cells, ``one`` and ``other``, that could be within reach. A block holds only so many cells."""
-    residents = cells.withColumns({axis: F.floor(F.col(f"bounds.low.{axis}") / block_side) for axis in AXES})
-    visitors = cells
-    for axis in AXES:
-        # A neighbour is filed under its low corner, which may lie a cell's width beyond its nearest point.
-        first = F.floor((F.col(f"bounds.low.{axis}") - reach - block_side / CELLS_PER_BLOCK) / block_side)
-        last = F.floor((F.col(f"bounds.high.{axis}") + reach) / block_side)
-        visitors = visitors.withColumn(axis, F.explode(F.sequence(first, last)))
+    low, high = ([F.col(f"bounds.{corner}.{axis}") for axis in AXES] for corner in ("low", "high"))
+    residents = cells.withColumns({index: F.floor(start / block_side) for index, start in zip(_BLOCK, low)})
+    # A neighbour is filed under its low corner, which may lie a cell's width beyond its nearest point.
+    spans = [(start - reach - block_side / CELLS_PER_BLOCK, end + reach) for start, end in zip(low, high)]
+    visitors = _visits(cells, spans, block_side)
     return (
         visitors.withColumnRenamed("bounds", "one")
-        .join(residents.withColumnRenamed("bounds", "other"), [*AXES, "kind"])
+        .join(residents.withColumnRenamed("bounds", "other"), [*_BLOCK, "kind"])
         .where(F.col("one.node") < F.col("other.node"))
         .select("kind", F.col("one.node").alias("a"), F.col("other.node").alias("b"), "one", "other")
     )

@@ -70,12 +70,11 @@ def _tiles(outlines: DataFrame, wkt: str) -> DataFrame:
     west, east, south, north, side = map(F.col, ("west", "east", "south", "north", "side"))
     extent = F.greatest(east - west, north - south) / CELLS_ACROSS
 
-    def reachable(edge: Column) -> Column:
-        return (
-            (_cell(F.least(edge["y1"], edge["y2"])) <= F.col("row"))
-            & (_cell(F.greatest(edge["y1"], edge["y2"])) >= F.col("row"))
-            & (_cell(F.greatest(edge["x1"], edge["x2"])) >= F.col("column"))
-        )
+    def meets_row(edge: Column) -> Column:
+        return F.col("row").between(_cell(F.least(edge["y1"], edge["y2"])), _cell(F.greatest(edge["y1"], edge["y2"])))
+
+    def reaches_column(edge: Column) -> Column:
+        return _cell(F.greatest(edge["x1"], edge["x2"])) >= F.col("column")
 
     return (
         with_shapes(outlines, wkt)
@@ -90,8 +89,9 @@ def _tiles(outlines: DataFrame, wkt: str) -> DataFrame:
         })
         .withColumn("side", F.pow(F.lit(4.0), F.greatest(F.ceil(F.log(4.0, extent)), F.lit(FINEST_GRID))))
         .withColumn("row", F.explode(F.sequence(_cell(south), _cell(north))))
+        .withColumn("edges", F.filter("edges", meets_row))
         .withColumn("column", F.explode(F.sequence(_cell(west), _cell(east))))
-        .withColumn("edges", F.filter("edges", reachable))
+        .withColumn("edges", F.filter("edges", reaches_column))
     )
 
 

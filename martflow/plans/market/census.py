@@ -13,41 +13,60 @@ from martflow.operators.joins import salted_join
 from martflow.operators.ordering import running_totals
 from martflow.operators.projection import project, rename
 
-PROVINCE, REGENCY, DISTRICT, VILLAGE = "lls2020_prov", "lls2020_kabkot", "lls2020_kec", "lls2020_desa"
-POPULATION = "first_d19_jumlah_pen"
-CLASS_A, CLASS_A1, CLASS_A2 = "first_sen19_pop_a", "first_sen19_pop_a1", "first_sen19_pop_a2"
-CLASS_B = "first_sen19_pop_b"
-INCOME, SPENDING = "first_lls2021_avg_income", "first_lls2021_avg_expend"
-STUDENTS = "first_d19_pelajar_ma"
-OUTLINE = "WKT"
-
-# The census columns with the names that analysts know them by.
-AGE_BANDS = {f"first_d19_u{age}": f"Jumlah_Usia_{age}-{age + 4}_tahun" for age in range(15, 45, 5)}
-OCCUPATIONS = {
-    STUDENTS: "Jumlah_Pelajar&Mahasiswa",
+# The census columns, each with the name that analysts know it by.
+READABLE_NAMES = {
+    "lls2020_prov": "Provinsi",
+    "lls2020_kabkot": "Kab/Kota",
+    "lls2020_kec": "Kecamatan",
+    "lls2020_desa": "Desa/Kelurahan",
+    "first_d19_jumlah_pen": "Jumlah_Penduduk",
+    "first_d19_u15": "Jumlah_Usia_15-19_tahun",
+    "first_d19_u20": "Jumlah_Usia_20-24_tahun",
+    "first_d19_u25": "Jumlah_Usia_25-29_tahun",
+    "first_d19_u30": "Jumlah_Usia_30-34_tahun",
+    "first_d19_u35": "Jumlah_Usia_35-39_tahun",
+    "first_d19_u40": "Jumlah_Usia_40-44_tahun",
+    "first_d19_pelajar_ma": "Jumlah_Pelajar&Mahasiswa",
     "first_d19_aparatur_p": "Jumlah_Pekerja_ASN",
     "first_d19_tenaga_pen": "Jumlah_Pekerja_Pengajar",
     "first_d19_wiraswasta": "Jumlah_Pekerja_Wiraswasta",
     "first_d19_tenaga_kes": "Jumlah_Pekerja_Nakes",
     "first_d19_pensiunan": "Jumlah_Pensiunan",
     "first_d19_lainnya": "Jumlah_Pekerjaan_Lainnya",
+    "first_lls2021_avg_income": "Pendapatan_Rata_Rata",
+    "first_lls2021_avg_expend": "Pengeluaran_Rata_Rata",
+    "first_sen19_pop_a": "Jumlah_SES_A",
+    "first_sen19_pop_a1": "Jumlah_SES_A1",
+    "first_sen19_pop_a2": "Jumlah_SES_A2",
+    "first_sen19_pop_b": "Jumlah_SES_B",
+    "WKT": "WKT",
 }
-READABLE_NAMES = {
-    PROVINCE: "Provinsi",
-    REGENCY: "Kab/Kota",
-    DISTRICT: "Kecamatan",
-    VILLAGE: "Desa/Kelurahan",
-    POPULATION: "Jumlah_Penduduk",
-    **AGE_BANDS,
-    **OCCUPATIONS,
-    INCOME: "Pendapatan_Rata_Rata",
-    SPENDING: "Pengeluaran_Rata_Rata",
-    CLASS_A: "Jumlah_SES_A",
-    CLASS_A1: "Jumlah_SES_A1",
-    CLASS_A2: "Jumlah_SES_A2",
-    CLASS_B: "Jumlah_SES_B",
-    OUTLINE: "WKT",
-}
+
+# What the reports call those columns.
+PROVINCE = "lls2020_prov"
+REGENCY = "lls2020_kabkot"
+DISTRICT = "lls2020_kec"
+VILLAGE = "lls2020_desa"
+POPULATION = "first_d19_jumlah_pen"
+AGE_BANDS = ("first_d19_u15", "first_d19_u20", "first_d19_u25", "first_d19_u30", "first_d19_u35", "first_d19_u40")
+STUDENTS = "first_d19_pelajar_ma"
+# Students, civil servants, teachers, the self-employed, health workers, pensioners and others.
+OCCUPATIONS = (
+    "first_d19_pelajar_ma",
+    "first_d19_aparatur_p",
+    "first_d19_tenaga_pen",
+    "first_d19_wiraswasta",
+    "first_d19_tenaga_kes",
+    "first_d19_pensiunan",
+    "first_d19_lainnya",
+)
+INCOME = "first_lls2021_avg_income"
+SPENDING = "first_lls2021_avg_expend"
+CLASS_A = "first_sen19_pop_a"
+CLASS_A1 = "first_sen19_pop_a1"
+CLASS_A2 = "first_sen19_pop_a2"
+CLASS_B = "first_sen19_pop_b"
+OUTLINE = "WKT"
 
 # District names repeat between regencies, so only the three names together identify a district.
 DISTRICT_KEY = ("province", "regency", "district")

@@ -21,5 +21,5 @@ def occupation_shares(census: DataFrame) -> DataFrame:
 
 def village_segments(census: DataFrame, segments: int = 5) -> DataFrame:
     """Group villages by their occupation mix, and tell how far each lies from the mean of its ``segment``."""
-    clustered = k_means(settle(occupation_shares(census)), list(OCCUPATIONS), segments)
+    clustered = k_means(settle(occupation_shares(census)), OCCUPATIONS, segments)
     return clustered.select("objectid", F.col("cluster").alias("segment"), "squared_distance")

@@ -80,7 +80,7 @@ def homonyms(census: DataFrame) -> DataFrame:
 
 def unmatched_spellings(pois: DataFrame, census: DataFrame) -> DataFrame:
     """District spellings that miss the census, each with the census name within two edits that it probably means."""
-    known = not_missing(census, DISTRICT).select(F.col(DISTRICT).alias("written")).distinct()
+    known = settle(not_missing(census, DISTRICT).select(F.col(DISTRICT).alias("written")).distinct())
     unmatched = settle(
         not_missing(pois, "district")
         .groupBy("district")

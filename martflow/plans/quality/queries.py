@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martflow.operators.profiling import profile_columns
 from martflow.operators.sizing import spread_if_small
 from martflow.plans import SNAPSHOT_TIME, SOURCE_TABLES
 from martflow.plans.quality import addresses, census, mart, population, prices
+from martflow.session import run_together
 from martflow.sources import ParquetFolder, Warehouse
 
 
 def source_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nulls, missing tokens, distinct values and text width for every column of every source table."""
     source = ParquetFolder(spark, source_dir)
-    return profile_columns({table: source.read(table) for table in SOURCE_TABLES})
+    tables = run_together(spark, (partial(source.read, table) for table in SOURCE_TABLES))
+    return profile_columns(dict(zip(SOURCE_TABLES, tables)))
 
 
 def retail_filter_losses(spark: SparkSession, source_dir: str) -> DataFrame:

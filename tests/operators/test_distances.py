@@ -66,6 +66,15 @@ def test_links_join_the_same_groups_as_all_close_pairs(spark, max_comparisons):
     assert_links_match_all_pairs(spark, rows, max_comparisons=max_comparisons)
 
 
+def test_lone_pairs_are_found_across_the_borders_of_blocks(spark):
+    rng = random.Random(13)
+    rows = []
+    for kind, place in enumerate(at for around in AWKWARD_PLACES[:2] for at in scatter(rng, around, 5000, 300)):
+        rows += [(2 * kind + twin, str(kind), *at) for twin, at in enumerate(scatter(rng, place, 45, 2))]
+    links, _ = assert_links_match_all_pairs(spark, rows)
+    assert 200 < links < 500
+
+
 def test_crowds_are_linked_without_listing_their_pairs(spark):
     rng = random.Random(9)
     rows = []
