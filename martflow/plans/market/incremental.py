@@ -2,26 +2,25 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.text import is_present
-from martflow.operators.aggregation import greatest_per_key, sum_side_by_side
+from martflow.operators.aggregation import greatest_per_key, stack, sum_side_by_side
 from martflow.operators.inline import inline_table
 from martflow.plans import CLEANED_SCHEMA, MART_SCHEMA
 from martflow.plans.market.loads import CLEANED_CENSUS
 from martflow.plans.market.mart import mart_from_counts
 from martflow.plans.market.outlets import is_retail_row
-from martflow.sources import Warehouse
-from martflow.sources.keyed import KeyedTable
+from martflow.sources import KeyedTable, Warehouse
 
 CURRENT_POIS = f"{CLEANED_SCHEMA}.poi_current"
-TRACKED_POIS = f"{CLEANED_SCHEMA}.poi_tracked"
+POI_CHANGES = f"{CLEANED_SCHEMA}.poi_changes"
 OUTLET_TOTALS = f"{CLEANED_SCHEMA}.outlet_totals"
 CURRENT_MART = f"{MART_SCHEMA}.market_datamart_current"
 
+UPDATE = "update_number"
+
 
 def current_versions(pois: DataFrame) -> DataFrame:
     """Each point of interest's latest version, whole. Equal times are decided by the other columns, never by order."""
@@ -42,49 +41,56 @@ def update_mart(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
     Each outlet counts once, by its current version. When that changes, the outlet is taken off the district it counted
     for and added to the one it counts for now, so the totals are adjusted and never recounted.
 
-    Changed versions are marked with the number of the update, and the totals record the last number that they include.
-    If the job dies between the two, the next call uses the same number again and so picks up the pending changes.
+    Every update adds its changed versions to a log as one partition, and rewrites none of the earlier ones. The totals
+    record the last update that they include. If the job dies between the two, the next call has the same number and so
+    takes the pending changes along.
     """
     if warehouse.is_new(OUTLET_TOTALS):
-        totals = inline_table(warehouse.spark, [], "district string, total_poi long, update_number int")
+        totals = inline_table(warehouse.spark, [], f"district string, total_poi long, {UPDATE} int")
     else:
         totals = warehouse.read(OUTLET_TOTALS)
-    latest = totals.first()
-    number = latest.update_number + 1 if latest else 1
-
-    tracked = KeyedTable(warehouse, TRACKED_POIS, ["poi_id"], partial(_track, number=number))
-    marked = delivery.withColumns({"update_number": F.lit(number), "counted_before": F.lit(None).cast("string")})
-    changed = tracked.merge(marked).where(F.col("update_number") == number)
+    included = totals.first()
+    number = included[UPDATE] + 1 if included else 1
 
     moves = F.array(
         F.struct(_counted_district().alias("district"), F.lit(1).alias("total_poi")),
         F.struct(F.col("counted_before").alias("district"), F.lit(-1).alias("total_poi")),
     )
+    changes = _log_changes(warehouse, delivery, number)
     # The null district balances the books. It is always kept, so the update number survives when no outlet does.
     adjusted = (
-        sum_side_by_side([totals.drop("update_number"), changed.select(F.inline(moves))], ["district"])
+        sum_side_by_side([totals.drop(UPDATE), changes.select(F.inline(moves))], ["district"])
         .where((F.col("total_poi") > 0) | F.col("district").isNull())
-        .withColumn("update_number", F.lit(number))
+        .withColumn(UPDATE, F.lit(number))
     )
     counts = warehouse.replace(adjusted, OUTLET_TOTALS).where(F.col("district").isNotNull())
     return warehouse.replace(mart_from_counts(warehouse.read(CLEANED_CENSUS), counts, merge_case=True), CURRENT_MART)
 
 
+def _log_changes(warehouse: Warehouse, delivery: DataFrame, number: int) -> DataFrame:
+    """Store and return the versions that beat all logged ones, each with the district its id was ``counted_before``."""
+    update = F.col(UPDATE)
+    versions = delivery.withColumn(UPDATE, F.lit(number))
+    if not warehouse.is_new(POI_CHANGES):
+        log = warehouse.read(POI_CHANGES).drop("counted_before")
+        versions = log.where(update == number).unionByName(versions)
+        delivered_ids = versions.select("poi_id").distinct()
+        versions = stack([versions, log.where(update < number).join(delivered_ids, "poi_id", "left_semi")])
+
+    content = [name for name in versions.columns if name not in ("poi_id", "updated_at", UPDATE)]
+    # Of two equal versions the logged one wins, so that a repeated delivery changes nothing.
+    version = F.struct("updated_at", *content, (update < number).alias("is_logged"))
+    counted_so_far = F.when(update < number, F.struct(update, _counted_district().alias("district")))
+    changed = (
+        versions.groupBy("poi_id")
+        .agg(F.max(version).alias("latest"), F.max(counted_so_far)["district"].alias("counted_before"))
+        .where(~F.col("latest.is_logged"))
+        .select("poi_id", "latest.*", "counted_before", F.lit(number).alias(UPDATE))
+        .select(*versions.columns, "counted_before")
+    )
+    return warehouse.replace_partitions(changed, POI_CHANGES, UPDATE).where(update == number)
+
+
 def _counted_district() -> Column:
     """The district that a version counts for; null unless it is a named retail outlet."""
     return F.when(is_retail_row() & is_present("poi_name", "district"), F.col("district"))
-
-
-def _track(rows: DataFrame, number: int) -> DataFrame:
-    """Each id's current version, with the update that brought it and the district that the totals count it for."""
-    bookkeeping = ("poi_id", "updated_at", "update_number", "counted_before")
-    content = [name for name in rows.columns if name not in bookkeeping]
-    # Of two equal versions the one that came first wins, so that a repeated delivery marks nothing as changed.
-    version = F.struct("updated_at", *content, (-F.col("update_number")).alias("seniority"), "update_number")
-    in_totals = F.when(F.col("update_number") < number, _counted_district()).otherwise(F.col("counted_before"))
-    return (
-        rows.groupBy("poi_id")
-        .agg(F.max(version).alias("version"), F.max(in_totals).alias("counted_before"))
-        .select("poi_id", "version.*", "counted_before")
-        .select(*rows.columns)
-    )

@@ -2,6 +2,7 @@
 
 from martflow.sources.database import Connection, Database, Partitioning
 from martflow.sources.folder import ParquetFolder
+from martflow.sources.keyed import KeyedTable
 from martflow.sources.manifest import read_manifest
 from martflow.sources.stages import StageArea, read_stage, write_stage
 from martflow.sources.statements import SqlEndpoints, materialize, read_statement
@@ -11,6 +12,7 @@ from martflow.sources.warehouse import Warehouse
 __all__ = [
     "Connection",
     "Database",
+    "KeyedTable",
     "ParquetFolder",
     "Partitioning",
     "Source",

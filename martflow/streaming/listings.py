@@ -9,8 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martflow.functions.prices import plain_amount
 from martflow.functions.times import real_time
 from martflow.plans import CLEANED_SCHEMA
-from martflow.sources import Warehouse
-from martflow.sources.keyed import KeyedTable
+from martflow.sources import KeyedTable, Warehouse
 from martflow.streaming.feeds import writer_for
 
 LISTING_STATE = f"{CLEANED_SCHEMA}.listing_state"

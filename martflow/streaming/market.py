@@ -19,8 +19,7 @@ from martflow.plans.market.loads import CLEANED_CENSUS, MART
 from martflow.plans.market.mart import mart_from_counts, outlets_per_spelling
 from martflow.plans.market.outlets import retail_pois
 from martflow.plans.market.places import busy_hits
-from martflow.sources import Warehouse
-from martflow.sources.keyed import KeyedTable
+from martflow.sources import KeyedTable, Warehouse
 from martflow.streaming.feeds import writer_for
 
 DAILY_POPULARITY = f"{MART_SCHEMA}.category_popularity_daily"

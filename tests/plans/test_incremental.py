@@ -1,9 +1,11 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from martflow.plans.market import incremental
 from martflow.plans.market.loads import CLEANED_CENSUS
+from martflow.sources import Warehouse
 from tests.helpers import frame, rows_of, source_frame
 
 
@@ -42,6 +44,24 @@ def test_outlets_that_move_or_close_are_taken_off_the_mart(warehouse, with_censu
         assert rows_of(mart) == [("EMPTY", 0, 0), ("GUBENG", 10, 0), ("RUNGKUT", 0, 2)]
 
 
+def test_an_update_stores_only_what_it_changes(warehouse, with_census, delivery):
+    incremental.update_mart(warehouse, delivery((1, 1, "A"), (2, 1, "A"), (3, 2, "A")))
+    first_files = set(warehouse.read(incremental.POI_CHANGES).inputFiles())
+    incremental.update_mart(warehouse, delivery((1, 2, "B"), (1, 3, "C"), (2, 1, "A"), (3, 1, "late")))
+
+    log = warehouse.read(incremental.POI_CHANGES)
+    assert first_files < set(log.inputFiles())
+    assert rows_of(log.where("update_number = 2"), "poi_id", "counted_before", "district") == [(1, "A", "C")]
+
+
+def test_any_order_of_deliveries_gives_the_mart_of_a_single_one(spark, source, warehouse, with_census):
+    pois = source.read("data_services")
+    for month_group in (2, 0, 3, 1, 0):
+        in_group = F.coalesce(F.month("updated_at"), F.lit(0)) % 4 == month_group
+        stepwise = rows_of(incremental.update_mart(warehouse, pois.where(in_group)))
+    assert stepwise == rows_of(incremental.update_mart(Warehouse.fresh(spark), pois))
+
+
 def test_the_mart_recovers_from_having_no_outlets(warehouse, with_census, delivery):
     for rows in (delivery(), delivery((1, 1, "Tandes")), delivery((1, 2, "Tandes", None)), delivery((2, 3, "Gubeng"))):
         mart = incremental.update_mart(warehouse, rows)

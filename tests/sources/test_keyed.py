@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martflow.operators.aggregation import greatest_per_key
-from martflow.sources.keyed import KeyedTable
+from martflow.sources import KeyedTable
 from tests.helpers import frame, rows_of
 
 TABLE = "silver.versions"
