@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame, max_leftover_edges: int = MAX_LEFTOVE
     on average (randomised contraction; Bögeholz, Brand and Todor, 2020). So the number of passes grows with the
     logarithm of a component's size and not with the length of its chains. Each pass is written to the shared folder.
     """
-    edges = settle(edges)
+    edges = settle(edges.distinct())
     merges = []
     while True:
         merges.append(settle(_merge_targets(edges, passes_done=len(merges))))

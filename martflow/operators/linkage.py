@@ -9,7 +9,7 @@ and crowded ones are split until it is.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,10 +41,11 @@ def proximity_links(points: DataFrame, metres: float, max_comparisons: int = MAX
     """
     reach = chord_length(metres)
     side = reach / math.sqrt(3)
-    points = settle(_in_company(points, reach, side * CELLS_PER_BLOCK))
+    block_side = side * CELLS_PER_BLOCK
+    points = settle(_in_company(points, reach, block_side).distinct())
     boxed = _in_boxes(points, side)
     links = [link_members(boxed, ["kind", "box"], "node")]
-    pairs = _neighbouring(_bounds(boxed), reach, side * CELLS_PER_BLOCK)
+    pairs = _neighbouring(_bounds(boxed), reach, block_side)
 
     for splits in range(MAX_SPLITS + 1):
         triaged = _triage(pairs, reach, max_comparisons, is_last=splits == MAX_SPLITS)
@@ -91,7 +92,7 @@ def _in_boxes(points: DataFrame, side: float) -> DataFrame:
 def _bounds(boxed: DataFrame) -> DataFrame:
     """Per kind and box, one struct ``bounds``: its number of points, its smallest node and its two corners."""
 
-    def corner(extreme) -> Column:
+    def corner(extreme: Callable[[str], Column]) -> Column:
         return F.struct(*(extreme(axis).alias(axis) for axis in AXES))
 
     summary = boxed.groupBy("kind", "box").agg(

@@ -63,7 +63,7 @@ def affluent_zones(census: DataFrame) -> DataFrame:
     villages = settle(with_shapes(outlined, OUTLINE).withColumn("shape", vertices_of("shape")))
 
     touching = link_members(villages.select("objectid", F.inline("shape")), ["x", "y"], "objectid")
-    zones = connected_components(touching.distinct()).withColumnRenamed("node", "objectid")
+    zones = connected_components(touching).withColumnRenamed("node", "objectid")
     return (
         villages.join(zones, "objectid", "left")
         .groupBy(F.coalesce("component", "objectid").alias("zone"))

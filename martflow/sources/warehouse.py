@@ -87,27 +87,33 @@ class Warehouse:
     def replace_partitions(
         self, df: DataFrame, table: str, partition_by: str, covers: Callable[[str], bool] = lambda value: False
     ) -> DataFrame:
-        """Replace the partitions that ``df`` has rows for, one by one, and return the whole table.
+        """Replace the partitions that ``df`` has rows for, and return the whole table.
 
-        The others stay, except that one is taken out if ``covers`` says that ``df`` speaks for its value too.
+        The others stay, except that one is taken out if ``covers`` says that ``df`` speaks for its value too. If any
+        stay, readers see the change partition by partition, and otherwise all at once.
         """
         if self.is_new(table):
             return self.replace(df, table, partition_by)
-        columns = self.read(table).dtypes
-        if sorted(columns) != sorted(df.dtypes):
-            raise ValueError(f"{table} has the columns {columns}, not {df.dtypes}")
+        current = self.read(table)
+        if sorted(current.dtypes) != sorted(df.dtypes):
+            raise ValueError(f"{table} has the columns {current.dtypes}, not {df.dtypes}")
 
         version, written = self._write(df, table, partition_by)
         stored = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
-        partition = f"PARTITION ({quoted(partition_by)} = :value)"
-        for name in sorted(stored.union(written)):
-            where = {"value": unquote(name.partition("=")[2]), "folder": f"{version}/{name}"}
-            if name not in stored:
-                self.spark.sql(f"ALTER TABLE {table} ADD {partition} LOCATION :folder", where)
-            elif name in written:
-                self.spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION :folder", where)
-            elif covers(where["value"]):
-                self.spark.sql(f"ALTER TABLE {table} DROP {partition}", where)
+        retired = {name for name in stored - written if covers(_partition_value(name))}
+        if stored <= written | retired:
+            self._point(table, self._entry(table), version, current.schema, partition_by)
+        else:
+            partition = f"PARTITION ({quoted(partition_by)} = :value)"
+            changes = {
+                f"ADD {partition} LOCATION :folder": written - stored,
+                f"{partition} SET LOCATION :folder": written & stored,
+                f"DROP {partition}": retired,
+            }
+            for change, names in changes.items():
+                for name in sorted(names):
+                    where = {"value": _partition_value(name), "folder": f"{version}/{name}"}
+                    self.spark.sql(f"ALTER TABLE {table} {change}", where)
         self._keep_recent(table, version, written)
         return self.read(table)
 
@@ -185,3 +191,7 @@ class Warehouse:
 
 def _incoming(table: str) -> str:
     return f"{table}__incoming"
+
+
+def _partition_value(folder_name: str) -> str:
+    return unquote(folder_name.partition("=")[2])

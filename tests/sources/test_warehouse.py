@@ -48,6 +48,7 @@ def test_partitions_are_replaced_added_and_retired_one_by_one(spark, tmp_path, r
     assert warehouse.superseded(table) == []
     assert load((3, "a"), covers=lambda value: value < "e") == [(2, "e"), (3, "a")]
     assert warehouse.superseded(table) == [f"{warehouse.folder(table)}/v1"]
+    assert load((4, "e"), (4, "f"), covers=lambda value: True) == [(4, "e"), (4, "f")]
     with pytest.raises(ValueError, match="columns"):
         warehouse.replace_partitions(frame(spark, "other int, p string"), table, "p")
 
