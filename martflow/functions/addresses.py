@@ -33,11 +33,11 @@ _UNITS = {
     "Unit": rf"\bunit\b\.? ?({_CODE})",
 }
 _WARD = r"\brt\.? ?0*([0-9]++)(?:[ /,]*+rw\.? ?| ?/ ?)0*([0-9]++)"
-_LATE_NUMBER = rf"\b{_NUMBER_WORD}({_NUMBER})"
+_NUMBER_IN_BLOCK = rf"\b(?:blok|blk|kavling|kaveling|kav)\b\.? ?{_CODE}[ ,]++{_NUMBER_WORD}({_NUMBER})"
 
 _KEYWORD = r"(?:blok|blk|kavling|kaveling|kav|lantai|lt|unit|rt|jalan|jln|jl|gang|gg)(?!\p{L})"
 _NAME_ENDS = rf"(?:{_NUMBER_WORD}|{_KEYWORD}|{_DIRECTION})"
-_BARE_NUMBER = rf"{_NUMBER}(?= ?,| {_NAME_ENDS}|\z)"
+_BARE_NUMBER = rf"{_NUMBER}(?= ?,| {_NAME_ENDS}|\z)(?![ ,]++{_NUMBER_WORD})"
 _NAME = rf"[^ ,]++(?: (?!{_NAME_ENDS}|{_BARE_NUMBER})[^ ,]++)*+"
 # "Jalan" also means to walk and "gang" any alley, so they open a street only where they do not tell the way.
 _STREET_WORD = rf"\b(?:jln|jl|gg)\b|\bjalan\b(?! (?:terus|kaki|lurus|masuk)\b)|^gang\b(?! {_DIRECTION})"
@@ -73,13 +73,13 @@ def rest_of(cut: Column) -> Column:
 
 
 def street(cut: Column) -> Column:
-    """The street, as ``Jalan Mawar Raya`` or ``Gang Melati``."""
-    return F.concat(F.when(F.get(cut, 1).ilike("g%"), "Gang ").otherwise("Jalan "), F.initcap(F.get(cut, 2)))
+    """The street, as ``Jalan Mawar Raya`` or ``Gang Melati III``."""
+    return F.concat(F.when(F.get(cut, 1).ilike("g%"), "Gang ").otherwise("Jalan "), _proper_name(F.get(cut, 2)))
 
 
 def house_number(cut: Column) -> Column:
-    """The number, as ``5``, ``12A`` or ``7-9``: right after the street, or further on as in ``Blok A No. 5``."""
-    number = F.coalesce(_unless_empty(F.get(cut, 3)), _part(F.get(cut, 4), _LATE_NUMBER))
+    """The number, as ``5``, ``12A`` or ``7-9``: right after the street, or after its block as in ``Blok A No. 5``."""
+    number = F.coalesce(_unless_empty(F.get(cut, 3)), _part(F.get(cut, 4), _NUMBER_IN_BLOCK))
     return F.upper(F.regexp_replace(number, "^0+(?=[0-9])", ""))
 
 
@@ -95,7 +95,7 @@ def unit(rest: Column) -> Column:
 
 def building(rest: Column) -> Column:
     """The shophouse, tower, mall or estate, as ``Ruko Biru``."""
-    return F.initcap(_part(rest, _BUILDING))
+    return _proper_name(_part(rest, _BUILDING))
 
 
 def ward(rest: Column) -> Column:
@@ -105,11 +105,17 @@ def ward(rest: Column) -> Column:
 
 def remarks(rest: Column) -> Column:
     """What is left, in full, when all recognized parts are taken out: mostly directions."""
-    unit_and_number = rf"(?:{'|'.join(_UNITS.values())})(?:[ ,]++{_LATE_NUMBER})?"
-    left_over = F.regexp_replace(rest, f"(?i){_BUILDING}|{_WARD}|{unit_and_number}", "")
+    recognized = "|".join([_BUILDING, _WARD, _NUMBER_IN_BLOCK, *_UNITS.values()])
+    left_over = F.regexp_replace(rest, f"(?i){recognized}", "")
     return _unless_empty(F.btrim(left_over, F.lit(" ,.-/\\")))
 
 
+def _proper_name(name: Column) -> Column:
+    """Each word with a capital, and the Roman numeral that tells side streets apart in capitals throughout."""
+    numeral = F.regexp_extract(name, r"(?i) [ivx]++\z", 0)
+    return F.concat(F.initcap(F.left(name, F.length(name) - F.length(numeral))), F.upper(numeral))
+
+
 def _part(text: Column, pattern: str, group: int = 1) -> Column:
     return _unless_empty(F.regexp_extract(text, f"(?i){pattern}", group))
 

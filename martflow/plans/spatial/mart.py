@@ -19,8 +19,8 @@ def mart_by_boundary(census: DataFrame, pois: DataFrame, districts: DataFrame) -
     """Class-A residents beside retail outlets for every district outline, free of the faults that names bring.
 
     Villages count where their centre lies and outlets where they stand, so spellings and namesakes have no effect. A
-    village that was imported twice counts once, and an outlet only by its current version. What lies in no outline is
-    in one row with a null district, so nothing is lost from the totals.
+    village that was imported twice counts once, and an outlet only by its current version. What lies in no district
+    is in one row with a null id. Villages without a readable outline have no centre and are left out.
     """
     imported_once = census.drop("objectid").distinct().select(F.col(CLASS_A).alias("total_ses_a"), OUTLINE)
     villages = with_centres(spread_if_small(imported_once), OUTLINE)

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from martflow.operators.inline import inline_table
 from martflow.plans.expected import with_shared_terms
 
+# In degrees along a great circle.
+METRE = 1 / 111_195
+
 
 def data_dir(scale: str) -> Path:
     """The folder with the source tables at one scale."""

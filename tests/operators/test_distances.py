@@ -8,9 +8,8 @@ from martflow.functions.sphere import arc_length, in_space
 from martflow.operators.coverage import greedy_cover
 from martflow.operators.linkage import proximity_links
 from martflow.operators.proximity import within_distance
-from tests.helpers import frame, groups_joined_by, metres_between
+from tests.helpers import METRE, frame, groups_joined_by, metres_between
 
-METRE = 1 / 111_195
 # Java, the date line and the North Pole.
 AWKWARD_PLACES = [(-7.5, 110.0), (0.0, 180.0), (90.0, 0.0)]
 

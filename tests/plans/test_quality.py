@@ -65,7 +65,8 @@ def test_parts_are_recognized_and_standard_addresses_are_stable(standardized):
         "Jl. 17 Agustus 8, rt.1/2": "Jalan 17 Agustus No. 8, RT 1/RW 2",
         "Jl. Nomi Blok A No. 3 Unit 2": "Jalan Nomi No. 3, Blok A, Unit 2",
         "Jl. Pintu Air No. 1": "Jalan Pintu Air No. 1",
-        "gg. melati": "Gang Melati",
+        "Jl. Kalimantan 2 No. 5": "Jalan Kalimantan 2 No. 5",
+        "gg. melati iii": "Gang Melati III",
     }
     expected |= {standard: standard for standard in expected.values()}
     rows = standardized(*expected)
@@ -80,6 +81,7 @@ def test_stand_ins_and_directions_are_no_addresses(standardized):
         **dict.fromkeys(["jalan lurus, belok kiri", "gang belakang pasar", "masuk gang biru"], "directions"),
         "Pasar Baru": "unrecognized",
         "Jl. Mawar dekat pasar": "street_only",
+        "Jl. Mawar sebelah rumah no. 5": "street_only",
     }
     rows = standardized(*expected)
     assert {address: row.address_status for address, row in rows.items()} == expected
