@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.shapes import vertices_of
-from martflow.functions.sphere import AXES, arc_length, in_space, valid_position
+from martflow.functions.sphere import AXES, in_space, valid_position
+from martflow.operators.catchment import catchments
 from martflow.operators.components import connected_components, link_members
 from martflow.operators.coverage import greedy_cover
 from martflow.operators.inline import inline_table
 from martflow.operators.joins import salted_join
 from martflow.operators.outlines import with_centres, with_shapes
-from martflow.operators.proximity import within_distance
 from martflow.operators.sizing import spread_if_small
 from martflow.plans.market.census import CLASS_A, OUTLINE, POPULATION
 from martflow.plans.market.outlets import retail_rows
@@ -33,25 +33,16 @@ def _centres(census: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def retail_catchment(census: DataFrame, pois: DataFrame, metres: float = CATCHMENT_M) -> DataFrame:
-    """For each village, the distinct retail outlets within ``metres`` of its centre and the distance to the nearest.
-
-    Villages with one centre are measured once, so an outlet meets only the few distinct centres around it.
-    """
+    """For each village, the distinct retail outlets within ``metres`` of its centre, and how far the nearest is."""
     villages = settle(_centres(census, "objectid", F.col(CLASS_A).alias("ses_a")))
-    centres = villages.select(*AXES).distinct().withColumn("centre", F.struct(*AXES))
     outlets = (
         retail_rows(pois)
         .where(valid_position("latitude", "longitude"))
-        .select("poi_id", *in_space("latitude", "longitude"))
-    )
-    reached = (
-        within_distance(spread_if_small(outlets), centres, metres)
-        .groupBy("centre")
-        .agg(F.count_distinct("poi_id").alias("outlets"), arc_length(F.min("squared_chord")).alias("nearest_m"))
-        .select("centre.*", "outlets", "nearest_m")
+        .select(F.col("poi_id").alias("node"), *in_space("latitude", "longitude"))
     )
+    reached = catchments(spread_if_small(outlets), villages, metres)
     return salted_join(villages, reached, AXES, spread_by=["objectid"], how="left").select(
-        "objectid", "ses_a", F.coalesce("outlets", F.lit(0)).alias("outlets"), "nearest_m"
+        "objectid", "ses_a", F.coalesce("nodes", F.lit(0)).alias("outlets"), "nearest_m"
     )
 
 

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from martflow.functions.sphere import arc_length, in_space
+from martflow.operators.catchment import catchments
 from martflow.operators.coverage import greedy_cover
 from martflow.operators.linkage import proximity_links
 from martflow.operators.proximity import within_distance
@@ -45,6 +46,28 @@ def test_pairs_within_a_distance_are_those_of_the_haversine(spark):
     assert {(point, centre): metres for point, centre, metres in found} == pytest.approx(expected, abs=1e-6)
 
 
+@pytest.mark.parametrize("crowd", [10_000, 4], ids=["pair by pair", "cube by cube"])
+def test_catchments_are_those_of_all_pairs(spark, crowd):
+    rng = random.Random(14)
+
+    def spread_and_crowded(count):
+        return [at for place in AWKWARD_PLACES for width in (5000, 900, 60) for at in scatter(rng, place, width, count)]
+
+    points = [(rng.randrange(500), *at) for at in spread_and_crowded(100)]
+    centres = [*enumerate(spread_and_crowded(40)), (-1, (40.0, 40.0))]
+    expected = {}
+    for number, centre in centres:
+        in_reach = [(apart, node) for node, *at in points if (apart := metres_between(centre, at)) <= 2000]
+        if in_reach:
+            expected[number] = (len({node for _, node in in_reach}), pytest.approx(min(in_reach)[0], abs=1e-6))
+
+    numbered = placed(spark, "number int", [(number, *at) for number, at in centres])
+    found = catchments(placed(spark, "node long", points * 2), numbered.union(numbered), 2000, crowd)
+    rows = numbered.join(found, ["x", "y", "z"]).collect()
+    assert len(rows) == len(expected)
+    assert {row.number: (row.nodes, row.nearest_m) for row in rows} == expected
+
+
 def assert_links_match_all_pairs(spark, rows, **options):
     links = proximity_links(placed(spark, "node long, kind string", rows), 50, **options).collect()
     close = [
