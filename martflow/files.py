@@ -52,25 +52,40 @@ def _version_numbers(spark: SparkSession, folder: str) -> list[int]:
     return sorted(int(found[1]) for found in map(_VERSION.fullmatch, list_names(spark, folder)) if found)
 
 
-def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
-    """Write a JSON file, or give it new content."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, or give it new content."""
     file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
-def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
-    """The content of a JSON file; None if it is absent or its writer was cut off."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     file_system, location = locate(spark, path)
-    if not file_system.exists(location):
-        return None
     stream = file_system.open(location)
     try:
-        return json.loads(stream.readAllBytes())
-    except json.JSONDecodeError:
-        return None
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
+    """Write a JSON file, or give it new content."""
+    write_bytes(spark, path, json.dumps(content).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
+    """The content of a JSON file; None if it is absent or its writer was cut off."""
+    try:
+        return json.loads(read_bytes(spark, path)) if exists(spark, path) else None
+    except json.JSONDecodeError:
+        return None

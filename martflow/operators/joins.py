@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from martflow.functions.names import column
 from martflow.operators.sizing import fits_broadcast
 from martflow.operators.sketches import frequent_values
+from martflow.scratch import settle_and_measure
 from martflow.session import parallelism
 
 # At most this many keys are split, none into slices of fewer rows. Spark's own skew handling still sees the rest.
@@ -19,6 +21,8 @@ MIN_ROWS_PER_SLICE = 1000
 # Slices land on tasks by hash, so several per task are needed for an even spread.
 SLICES_PER_TASK = 4
 
+JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
+
 
 def align_summaries(left: DataFrame, right: DataFrame, key: str, fill: int = 0) -> DataFrame:
     """Set two summaries side by side: one row per matching pair and per unmatched row, absent measures as ``fill``.
@@ -43,23 +47,51 @@ def salted_join(
     other: DataFrame,
     keys: Sequence[str],
     spread_by: Sequence[str],
-    how: Literal["inner", "left"] = "inner",
+    how: JoinKind = "inner",
+    hot: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """``rows.join(other, keys, how)``, with the rows of each hot key shared out among tasks.
 
     While ``other`` is small enough for Spark to broadcast, nothing is shuffled and no key can be hot. Beyond that, hot
-    keys are looked for first, so ``rows`` should be cheap to read twice: a scan or a settled table. A hot key's rows
-    are cut into slices by ``spread_by``, and its rows in ``other`` are repeated for every slice. Exact copies are told
-    apart by the partition they come from, which unlike a random number is the same when a task is rerun.
+    keys are looked for first, unless ``hot`` has them, so ``rows`` should be cheap to read twice: a scan or a settled
+    table. A hot key's rows are cut into slices by ``spread_by``, and its rows in ``other`` are repeated for every
+    slice. Exact copies are told apart by the partition they come from, which unlike a random number is the same when
+    a task is rerun.
 
     Both sides must give the keys the same types.
     """
-    hot = {} if fits_broadcast(other) else hot_keys(rows, keys)
+    if fits_broadcast(other):
+        hot = {}
+    elif hot is None:
+        hot = hot_keys(rows, keys)
     if not hot:
         return rows.join(other, list(keys), how)
 
-    slices_by_hash = F.create_map(*(F.lit(number).cast("long") for entry in hot.items() for number in entry))
+    slices_by_hash = F.expr(f"map({', '.join(f'{number}L' for entry in hot.items() for number in entry)})")
     slices = F.coalesce(F.try_element_at(slices_by_hash, F.xxhash64(*keys)), F.lit(1))
     sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(F.spark_partition_id(), *spread_by), slices))
     repeated = other.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     return sliced.join(repeated, [*keys, "_slice"], how).drop("_slice")
+
+
+@dataclass(frozen=True)
+class Totals:
+    """A settled table with one row per key, and which of those keys are hot in the rows that it sums up."""
+
+    table: DataFrame
+    keys: Sequence[str]
+    hot: Mapping[int, int]
+
+    def beside(self, rows: DataFrame, spread_by: Sequence[str], how: JoinKind = "inner") -> DataFrame:
+        """The rows, each with the totals of its key."""
+        return salted_join(rows, self.table, self.keys, spread_by, how, self.hot)
+
+
+def settle_totals(totals: DataFrame, keys: Sequence[str], count: str) -> Totals:
+    """Settle an aggregate that will be joined back. Its column ``count`` tells the hot keys without another pass."""
+    table, (all_rows, largest) = settle_and_measure(totals, F.struct(F.sum(count), F.max(count)))
+    per_slice = max((all_rows or 0) // (SLICES_PER_TASK * parallelism(totals.sparkSession)), MIN_ROWS_PER_SLICE)
+    if (largest or 0) <= per_slice:
+        return Totals(table, keys, {})
+    crowded = table.where(F.col(count) > per_slice).orderBy(F.desc(count)).limit(MAX_HOT_KEYS)
+    return Totals(table, keys, dict(crowded.select(F.xxhash64(*keys), F.ceil(F.col(count) / per_slice)).collect()))

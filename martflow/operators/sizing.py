@@ -28,10 +28,10 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(parallelism(df.sparkSession))
 
 
-def spread_if_small(df: DataFrame) -> DataFrame:
+def spread_if_small(df: DataFrame, busy_bytes_per_core: int = BUSY_BYTES_PER_CORE) -> DataFrame:
     """``spread`` a scan that is too small to occupy every core; a large one is not shuffled."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return spread(df) if estimated_bytes(df) < cores * BUSY_BYTES_PER_CORE else df
+    return spread(df) if estimated_bytes(df) < cores * busy_bytes_per_core else df
 
 
 def one_task_per_core(df: DataFrame) -> DataFrame:
