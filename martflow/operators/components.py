@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.operators.joins import salted_join
+from martflow.operators.joins import Totals, salted_join, settle_totals
 from martflow.scratch import settle, settle_and_measure
 
-# Contraction stops once the edges left over are counted to be this few: 1.6 MB of ids.
-MAX_LEFTOVER_EDGES = 100_000
-
 
 def link_members(df: DataFrame, group: Sequence[str], node: str) -> DataFrame:
     """Edges ``(a, b)`` that connect all nodes of each group: one from each member to the smallest, never all pairs."""
@@ -28,61 +23,48 @@ def link_members(df: DataFrame, group: Sequence[str], node: str) -> DataFrame:
     return spokes.select("a", F.col(node).alias("b")).where(F.col("a") != F.col("b"))
 
 
-def connected_components(edges: DataFrame, max_leftover_edges: int = MAX_LEFTOVER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for both ends of all edges ``(a, b)``. A component is named by some one of its nodes.
 
     Each pass merges every node into the neighbour with the smallest hash, which shrinks any graph by a constant factor
-    on average (randomised contraction; Bögeholz, Brand and Todor, 2020). So the number of passes grows with the
-    logarithm of a component's size and not with the length of its chains. Each pass is written to the shared folder.
+    on average (randomised contraction; Bögeholz, Brand and Todor, 2020), until no edge is left. So the number of passes
+    grows with the logarithm of a component's size and not with the length of its chains. Each pass is written to the
+    shared folder.
     """
-    edges = settle(edges.distinct())
+    edges, edges_left = settle(edges.distinct()), True
     merges = []
-    while True:
-        merges.append(settle(_merge_targets(edges, passes_done=len(merges))))
+    while edges_left:
+        merges.append(settle_totals(_merge_targets(edges, passes_done=len(merges)), ["node"], "degree"))
         edges, edges_left = settle_and_measure(_contract(edges, merges[-1]))
-        if edges_left <= max_leftover_edges:
-            break
 
-    labels = _label_leftovers(edges) if edges_left else merges.pop().withColumnRenamed("target", "component")
+    labels = merges.pop().table.select("node", F.col("target").alias("component"))
     for merge in reversed(merges):
-        labelled = salted_join(merge, labels.withColumnRenamed("node", "target"), ["target"], ["node"], "left")
+        # Only a node of high degree can be the target of many others.
+        later = labels.withColumnRenamed("node", "target")
+        labelled = salted_join(merge.table, later, ["target"], ["node"], "left", merge.hot)
         labels = labelled.select("node", F.coalesce("component", "target").alias("component"))
     return labels
 
 
 def _merge_targets(edges: DataFrame, passes_done: int) -> DataFrame:
-    """For each node, the one that ranks first among itself and its neighbours.
+    """For each node, its degree and the one that ranks first among itself and its neighbours.
 
-    The first pass ranks by id and not by hash, which folds each star of ``link_members`` into its hub at once.
+    A ranking serves two passes, which is enough to fold any star. The first ranking is by id and not by hash, so the
+    stars of ``link_members`` need only one.
     """
+    ranking = passes_done // 2
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-    rank_a, rank_b = (F.xxhash64(F.lit(passes_done), end) if passes_done else F.col(end) for end in ("a", "b"))
+    rank_a, rank_b = (F.xxhash64(F.lit(ranking), end) if ranking else F.col(end) for end in ("a", "b"))
     better_end = F.when(rank_a < rank_b, F.col("a")).otherwise(F.col("b"))
-    return ends.groupBy("node").agg(F.min_by(better_end, F.least(rank_a, rank_b)).alias("target"))
+    target = F.min_by(better_end, F.least(rank_a, rank_b))
+    return ends.groupBy("node").agg(target.alias("target"), F.count(F.lit(1)).alias("degree"))
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, merge: Totals) -> DataFrame:
     """The distinct edges that remain between the merged nodes."""
     for end, other_end in (("a", "b"), ("b", "a")):
-        moved = salted_join(edges, merge.withColumnRenamed("node", end), [end], [other_end])
+        targets = merge.table.select(F.col("node").alias(end), "target")
+        moved = salted_join(edges, targets, [end], [other_end], hot=merge.hot)
         edges = moved.select(F.col("target").alias(end), other_end)
     between = edges.where(F.col("a") != F.col("b"))
     return between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _label_leftovers(edges: DataFrame) -> DataFrame:
-    """Label the few edges that contraction left, in one task, which saves a tail of passes over almost nothing."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.hstack(pairs).ravel(), return_inverse=True)
-        ends, root = ends.reshape(2, -1), np.arange(len(nodes))
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node long, component long")

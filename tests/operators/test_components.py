@@ -1,7 +1,6 @@
 import random
 from collections import defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
 from martflow.operators.components import connected_components, link_members
@@ -16,13 +15,12 @@ def groups_of(labels):
     return set(map(frozenset, groups.values()))
 
 
-@pytest.mark.parametrize("length, leftover", [(40, 0), (5000, 500_000)], ids=["contraction alone", "with leftovers"])
-def test_chains_stars_and_loops_are_found(spark, length, leftover):
+def test_chains_stars_and_loops_are_found(spark):
     rng = random.Random(5)
-    chain = rng.sample(range(10**6), length)
+    chain = rng.sample(range(10**6), 200)
     star = [(-1, -spoke) for spoke in range(2, 30)]
     edges = [*zip(chain, chain[1:]), *star, *star, (2**63 - 1, -(2**63)), (10**7, 10**7)]
-    assert groups_of(connected_components(frame(spark, "a long, b long", *edges), leftover)) == groups_joined_by(edges)
+    assert groups_of(connected_components(frame(spark, "a long, b long", *edges))) == groups_joined_by(edges)
 
 
 def test_a_hub_with_most_of_the_edges_is_split_and_still_whole(spark, no_broadcast):
