@@ -81,6 +81,7 @@ class Totals:
     table: DataFrame
     keys: Sequence[str]
     hot: Mapping[int, int]
+    rows_per_slice: int
 
     def beside(self, rows: DataFrame, spread_by: Sequence[str], how: JoinKind = "inner") -> DataFrame:
         """The rows, each with the totals of its key."""
@@ -92,6 +93,7 @@ def settle_totals(totals: DataFrame, keys: Sequence[str], count: str) -> Totals:
     table, (all_rows, largest) = settle_and_measure(totals, F.struct(F.sum(count), F.max(count)))
     per_slice = max((all_rows or 0) // (SLICES_PER_TASK * parallelism(totals.sparkSession)), MIN_ROWS_PER_SLICE)
     if (largest or 0) <= per_slice:
-        return Totals(table, keys, {})
+        return Totals(table, keys, {}, per_slice)
     crowded = table.where(F.col(count) > per_slice).orderBy(F.desc(count)).limit(MAX_HOT_KEYS)
-    return Totals(table, keys, dict(crowded.select(F.xxhash64(*keys), F.ceil(F.col(count) / per_slice)).collect()))
+    hot = crowded.select(F.xxhash64(*keys), F.ceil(F.col(count) / per_slice))
+    return Totals(table, keys, dict(hot.collect()), per_slice)
