@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martflow.llm.batches import (
@@ -63,6 +63,12 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(*key_columns(), F.struct("*").alias("row"))
 
 
+def without_repeats(documents: DataFrame, *tie_breakers: Column) -> DataFrame:
+    """One row per ``KEY``. Right after a join on that key, this needs no shuffle."""
+    repeat = F.row_number().over(Window.partitionBy(*KEY).orderBy(*KEY, *tie_breakers))
+    return documents.withColumn("repeat", repeat).where(F.col("repeat") == 1).drop("repeat")
+
+
 def with_spans(documents: DataFrame, spans: DataFrame, how: str = "inner") -> DataFrame:
     """Keyed documents, each with its rows of ``spans`` (``KEY``, byte range ``start`` to ``stop``, more) as an array.
 
@@ -79,6 +85,14 @@ def flat_spans(batch: pa.RecordBatch) -> tuple[np.ndarray, dict[str, np.ndarray]
     return owners(offsets_of(batch["spans"].value_lengths().fill_null(0).to_numpy())), fields
 
 
+def span_texts(batch: pa.RecordBatch, rows: np.ndarray, span: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all ``flat_spans`` end to end, and the offsets at which each begins and ends."""
+    data, offsets = flat_bytes(batch["text"])
+    view, edges = memoryview(data), ((offsets[rows] + span[edge]).tolist() for edge in ("start", "stop"))
+    joined = b"".join(view[start:stop] for start, stop in zip(*edges))
+    return np.frombuffer(joined, np.uint8), offsets_of(span["stop"] - span["start"])
+
+
 def cut_spans(documents: DataFrame, spans: DataFrame, passed_on: str = "doc_id long") -> DataFrame:
     """Remove the byte ranges ``spans``, which may overlap, from keyed documents.
 

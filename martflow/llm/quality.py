@@ -11,7 +11,16 @@ from pyspark.sql import functions as F
 
 from martflow.llm.batches import Columns, carried, changes, count_by_row, covered, flat_bytes, map_batches, owners
 from martflow.llm.documents import KEY, KEY_FIELDS, busy, key_columns, keyed_rows, whole_text
-from martflow.llm.words import Words, hash_slices, is_not_space, mix, split_words, window_hashes, window_starts
+from martflow.llm.words import (
+    Words,
+    hash_slices,
+    is_not_space,
+    mix,
+    split_lines,
+    split_words,
+    window_hashes,
+    window_starts,
+)
 from martflow.operators.joins import salted_join, settle_totals
 from martflow.scratch import settle
 
@@ -142,8 +151,7 @@ def _measure(batch: pa.RecordBatch) -> Columns:
 
 def _repeated_lines(data: np.ndarray, offsets: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Per text: the lines with a word that equal an earlier one, and the words in them."""
-    breaks = np.flatnonzero(data == ord("\n"))
-    starts, stops = np.sort(np.concatenate([offsets[:-1], breaks + 1])), np.sort(np.concatenate([breaks, offsets[1:]]))
+    starts, stops = split_lines(data, offsets)
     n_words = np.searchsorted(words.starts, stops) - np.searchsorted(words.starts, starts)
     starts, stops, n_words = starts[n_words > 0], stops[n_words > 0], n_words[n_words > 0]
     rows = np.searchsorted(offsets, starts, "right") - 1

@@ -46,6 +46,12 @@ def split_words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray | Non
     return Words(hash_slices(data, starts, stops), starts, stops, np.searchsorted(starts, offsets))
 
 
+def split_lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The byte ranges between the line feeds of each text."""
+    breaks = np.flatnonzero(data == ord("\n"))
+    return np.sort(np.concatenate([offsets[:-1], breaks + 1])), np.sort(np.concatenate([breaks, offsets[1:]]))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble integers one to one, by the finalizer of SplitMix64."""
     values = values.astype(np.uint64) + np.uint64(_BASE)
@@ -90,22 +96,23 @@ def window_starts(bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarra
     return ranges(bounds[:-1], bounds[:-1] + counts), offsets_of(counts)
 
 
-def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's windows of ``width`` words in text order, with offsets. Fewer words make one shingle, none no shingle."""
-    n_words = np.diff(words.bounds)
+def shingles(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's windows of ``width`` words in text order, with offsets. Fewer words make one shingle, none make none."""
+    n_words = np.diff(bounds)
     short = np.flatnonzero((n_words > 0) & (n_words < width))
     whole = np.zeros(len(short), np.uint64)
     for position in range(width - 1):
         going_on = n_words[short] > position
-        whole[going_on] = whole[going_on] * np.uint64(_BASE) + words.hashes[words.bounds[short[going_on]] + position]
-    starts, offsets = window_starts(words.bounds, width)
-    values = np.insert(window_hashes(words.hashes, width)[starts], offsets[short], whole)
+        whole[going_on] = whole[going_on] * np.uint64(_BASE) + hashes[bounds[short[going_on]] + position]
+    starts, offsets = window_starts(bounds, width)
+    values = np.insert(window_hashes(hashes, width)[starts], offsets[short], whole)
     return mix(values).view(np.int64), offsets + np.searchsorted(short, np.arange(len(offsets)))
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingles in ascending order, with offsets. A to Z count as lower case."""
-    values, bounds = shingles(split_words(ascii_lower(data), offsets), width)
+    words = split_words(ascii_lower(data), offsets)
+    values, bounds = shingles(words.hashes, words.bounds, width)
     for start, stop in pairwise(bounds.tolist()):
         values[start:stop].sort()
     distinct = changes(values)
