@@ -6,14 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.llm.decontamination import contamination_report
+from martflow.llm.html.extraction import extract_main_text
+from martflow.llm.jaccard import similarity_groups
 from martflow.llm.packing import pack_documents
 from martflow.llm.pseudonyms import pseudonym_report
 from martflow.llm.quality import judge_documents
 from martflow.llm.settings import CONTEXT_TOKENS, END_ID, count_cache_folder, default_tokenizer, pseudonym_secret
+from martflow.llm.substring_dedup import remove_repeated_text
+from martflow.llm.suffix_dedup import remove_repeats
 from martflow.llm.token_counts import CountCache, count_tokens
 from martflow.sources import ParquetFolder
 
 
+def suffix_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each document, how much of it repeats earlier 100-byte strings, and a digest of what is left."""
+    cut = remove_repeats(_documents(spark, source_dir))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def pii_pseudonyms(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document with pseudonyms for its personal data, and what was replaced."""
     return pseudonym_report(_documents(spark, source_dir), pseudonym_secret(spark))
@@ -24,6 +34,12 @@ def host_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     return judge_documents(_documents(spark, source_dir))
 
 
+def main_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The article of each web page, and its length."""
+    extracted = extract_main_text(ParquetFolder(spark, source_dir).read("pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds a short context."""
     cache = CountCache(spark, count_cache_folder(spark))
@@ -31,6 +47,11 @@ def token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 
+def jaccard_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's number of shingles, and its group of near duplicates."""
+    return similarity_groups(_documents(spark, source_dir))
+
+
 def sequence_packing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     pieces = pack_documents(_documents(spark, source_dir), default_tokenizer(spark), END_ID)
@@ -38,6 +59,11 @@ def sequence_packing(spark: SparkSession, source_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def paragraph_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document without the paragraphs and long passages that came earlier, and how much was removed."""
+    return remove_repeated_text(_documents(spark, source_dir))
+
+
 def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each document, the benchmark items that it holds verbatim or edited."""
     return contamination_report(_documents(spark, source_dir), ParquetFolder(spark, source_dir).read("benchmark"))
