@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import defaultdict
 from collections.abc import Callable
 from urllib.parse import unquote
@@ -19,6 +20,10 @@ from martflow.sources.tables import checked_name, split_name
 # A job that loads a table again and again keeps this many of its versions, for readers that are still running.
 VERSIONS_KEPT = 3
 
+# A view has no location to tell its warehouse by, so it gets this property.
+_VIEW_FOLDER = "martflow.folder"
+_DOTTED_NAMES = re.compile(r"\b(?=([A-Za-z_]\w*)`?\s*\.\s*`?([A-Za-z_]\w*))", re.ASCII)
+
 
 class Warehouse:
     """Catalog tables such as ``silver.district`` whose files lie under ``root``.
@@ -26,12 +31,15 @@ class Warehouse:
     A load writes a new version folder, and the catalog is pointed at it only once it is complete. So a failed load
     changes nothing, running readers finish undisturbed, and a table can be rebuilt from its own rows. Files of earlier
     runs are never deleted; ``superseded`` lists them for a retention job. A table takes one load at a time.
+
+    Warehouses that share a catalog stay apart: none reads another's table, and only a trial's name can be taken over.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = files.qualified(spark, root).rstrip("/")
-        self._own_folders: dict[tuple[str, str], list[str]] = defaultdict(list)
+        self._own_folders: dict[str, dict[str, str]] = defaultdict(dict)
+        self._outdated_folders: dict[str, list[list[str]]] = defaultdict(list)
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> Warehouse:
@@ -49,7 +57,7 @@ class Warehouse:
 
     def holds(self, table: str) -> bool:
         """Whether the table has been loaded here. A catalog entry that points outside ``root`` does not count."""
-        return self._entry(table).get("location", "").startswith(self.folder(table) + "/")
+        return _location(self._entry(table)).startswith(self.folder(table) + "/")
 
     def is_new(self, table: str) -> bool:
         """Whether a job that adds to the table has to start it.
@@ -65,23 +73,41 @@ class Warehouse:
         return True
 
     def read(self, table: str) -> DataFrame:
-        """The whole table."""
-        return self.spark.table(checked_name(table))
+        """The whole table as it is now: the result keeps to the present files, whatever is loaded later."""
+        if not self._own_entry(table).get("partition_columns"):
+            return self.spark.table(table)
+        rows, partitions = self.spark.table(table), self.partitions(table)
+        scattered = {"basePath": self.folder(table), "ignoreInvalidPartitionPaths": True}
+        reader = self.spark.read.schema(rows.schema).options(**scattered)
+        return reader.parquet(*partitions.values()) if partitions else rows.limit(0)
+
+    def partitions(self, table: str) -> dict[str, str]:
+        """The folder of each partition, by its value."""
+        if not self._own_entry(table).get("partition_columns"):
+            return {}
+        folders = sorted({unquote(file).rpartition("/")[0] for file in self.spark.table(table).inputFiles()})
+        return {_partition_value(folder.rpartition("/")[2]): folder for folder in folders}
 
     def query(self, statement: str, schema: str | None = None) -> DataFrame:
-        """Run Spark SQL. With ``schema``, unqualified table names mean that schema's tables."""
-        if schema is None:
-            return self.spark.sql(statement)
-        listed = self.spark.sql(f"SHOW TABLES IN {checked_name(schema)}").collect()
-        tables = {row.tableName: f"{schema}.{quoted(row.tableName)}" for row in listed if not row.isTemporary}
-        return self.spark.sql(bind_tables(statement, tables))
+        """Run Spark SQL over this warehouse's tables. With ``schema``, unqualified names mean that schema's tables."""
+        if schema is not None:
+            listed = self.spark.sql(f"SHOW TABLES IN {checked_name(schema)}").where("NOT isTemporary").collect()
+            named = [row.tableName for row in listed if row.tableName in re.findall(r"\w+", statement.lower())]
+            own = {name: f"{schema}.{quoted(name)}" for name in named if self.holds(f"{schema}.{name}")}
+            statement = bind_tables(statement, own)
+        for qualifier, name in set(_DOTTED_NAMES.findall(statement)):
+            if self.spark.catalog.databaseExists(qualifier) and self._entry(f"{qualifier}.{name}"):
+                self._own_entry(f"{qualifier}.{name}")
+        return self.spark.sql(statement)
 
     def replace(self, df: DataFrame, table: str, partition_by: str | None = None) -> DataFrame:
         """Make ``df`` the rows and columns of ``schema.table`` and return it as read back."""
         entry = self._replaceable_entry(table)
-        version, partitions = self._write(df, table, partition_by)
+        if entry.get("partition_columns") == [partition_by] and self.holds(table) and self._has_columns(table, df):
+            return self.replace_partitions(df, table, partition_by, covers=lambda value: True)
+        version, written = self._write(df, table, partition_by)
         self._point(table, entry, version, df.schema, partition_by)
-        self._keep_recent(table, version, partitions)
+        self._keep_recent(table, version, written, retired=set(self._own_folders[table.lower()]))
         return self.read(table)
 
     def replace_partitions(
@@ -89,34 +115,36 @@ class Warehouse:
     ) -> DataFrame:
         """Replace the partitions that ``df`` has rows for, and return the whole table.
 
-        The others stay, except that one is taken out if ``covers`` says that ``df`` speaks for its value too. If any
-        stay, readers see the change partition by partition, and otherwise all at once.
+        The others stay, except that one is taken out if ``covers`` says that ``df`` speaks for its value too. The table
+        is there throughout. Readers see it change partition by partition, and none is taken out before all are in.
         """
         if self.is_new(table):
             return self.replace(df, table, partition_by)
-        current = self.read(table)
-        if sorted(current.dtypes) != sorted(df.dtypes):
-            raise ValueError(f"{table} has the columns {current.dtypes}, not {df.dtypes}")
+        if not self._has_columns(table, df):
+            raise ValueError(f"{table} has the columns {self.spark.table(table).dtypes}, not {df.dtypes}")
 
         version, written = self._write(df, table, partition_by)
         stored = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
         retired = {name for name in stored - written if covers(_partition_value(name))}
-        if stored <= written | retired:
-            self._point(table, self._entry(table), version, current.schema, partition_by)
-        else:
-            partition = f"PARTITION ({quoted(partition_by)} = :value)"
-            changes = {
-                f"ADD {partition} LOCATION :folder": written - stored,
-                f"{partition} SET LOCATION :folder": written & stored,
-                f"DROP {partition}": retired,
-            }
-            for change, names in changes.items():
-                for name in sorted(names):
-                    where = {"value": _partition_value(name), "folder": f"{version}/{name}"}
-                    self.spark.sql(f"ALTER TABLE {table} {change}", where)
-        self._keep_recent(table, version, written)
+        partition = f"PARTITION ({quoted(partition_by)} = :value)"
+        changes = {
+            f"ADD {partition} LOCATION :folder": written - stored,
+            f"{partition} SET LOCATION :folder": written & stored,
+            f"DROP {partition}": retired,
+        }
+        for change, names in changes.items():
+            for name in sorted(names):
+                where = {"value": _partition_value(name), "folder": f"{version}/{name}"}
+                self.spark.sql(f"ALTER TABLE {table} {change}", where)
+        self._keep_recent(table, version, written, retired)
         return self.read(table)
 
+    def replace_view(self, name: str, select: str) -> None:
+        """Make ``schema.name`` a view of this warehouse."""
+        self._refuse_foreign(name, self._entry(name))
+        owner = f"{self.folder(name)}/".replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('{_VIEW_FOLDER}' = '{owner}') AS {select}")
+
     def register(self, table: str, location: str, columns: StructType) -> None:
         """Point the catalog's ``table`` at Parquet files that something else writes, such as a stream."""
         self._point(table, self._replaceable_entry(table), location, columns, None)
@@ -138,14 +166,19 @@ class Warehouse:
             return version, {""}
         return version, {name for name in files.list_names(self.spark, version) if "=" in name}
 
-    def _keep_recent(self, table: str, version: str, partitions: set[str]) -> None:
+    def _keep_recent(self, table: str, version: str, written: set[str], retired: set[str]) -> None:
         """Delete folders that this very object wrote and has long replaced, so that a stream does not fill the disk."""
-        for name in partitions:
-            own = self._own_folders[table.lower(), name]
-            own.append(f"{version}/{name}")
-            if len(own) > VERSIONS_KEPT:
-                file_system, outdated = files.locate(self.spark, own.pop(0))
-                file_system.delete(outdated, True)
+        own, outdated = self._own_folders[table.lower()], self._outdated_folders[table.lower()]
+        if replaced := [own.pop(name) for name in (written | retired) & own.keys()]:
+            outdated.append(replaced)
+        own.update({name: f"{version}/{name}" for name in written})
+        if len(outdated) >= VERSIONS_KEPT:
+            for folder in outdated.pop(0):
+                file_system, location = files.locate(self.spark, folder)
+                file_system.delete(location, True)
+
+    def _has_columns(self, table: str, df: DataFrame) -> bool:
+        return sorted(self.spark.table(table).dtypes) == sorted(df.dtypes)
 
     def _point(self, table: str, entry: dict, location: str, columns: StructType, partition_by: str | None) -> None:
         """Change the table's catalog ``entry`` to the files at ``location``.
@@ -153,9 +186,10 @@ class Warehouse:
         While its shape stays the same, that is a single step. A new shape is entered under another name first, so
         whatever the catalog may refuse is refused while the earlier table still stands.
         """
+        is_flat = not (partition_by or entry.get("partition_columns"))
         if not entry:
             self._create(table, location, columns, partition_by)
-        elif not (partition_by or entry.get("partition_columns")) and self.read(table).schema == columns.toNullable():
+        elif is_flat and self.spark.table(table).schema == columns.toNullable():
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION :folder", {"folder": location})
         else:
             self.spark.sql(f"DROP TABLE IF EXISTS {_incoming(table)}")
@@ -175,8 +209,18 @@ class Warehouse:
         entry = self._entry(table)
         if entry and entry["type"] != "EXTERNAL":
             raise ValueError(f"{table} is a view or a managed table, which would be lost for good; drop it first")
-        if entry and is_scratch(self.root) and not is_scratch(entry["location"]):
-            raise ValueError(f"{table} belongs to a lasting warehouse; run trials with the in-memory catalog")
+        self._refuse_foreign(table, entry)
+        return entry
+
+    def _refuse_foreign(self, table: str, entry: dict) -> None:
+        location = _location(entry)
+        if entry and not is_scratch(location) and not location.startswith(self.folder(table) + "/"):
+            raise ValueError(f"{table} belongs to another lasting warehouse ({location}); give each its own catalog")
+
+    def _own_entry(self, table: str) -> dict:
+        entry = self._entry(table)
+        if not _location(entry).startswith(self.folder(table) + "/"):
+            raise LookupError(f"the warehouse at {self.root} does not hold {table}")
         return entry
 
     def _entry(self, table: str) -> dict:
@@ -189,6 +233,10 @@ class Warehouse:
         return json.loads(description[0])
 
 
+def _location(entry: dict) -> str:
+    return entry.get("location") or entry.get("table_properties", {}).get(_VIEW_FOLDER, "")
+
+
 def _incoming(table: str) -> str:
     return f"{table}__incoming"
 

@@ -36,9 +36,38 @@ def test_a_warehouse_holds_only_tables_under_its_root(spark, warehouse, tmp_path
     assert not warehouse.holds("layer.absent") and not Warehouse(spark, str(tmp_path / "other")).holds(TABLE)
 
 
-@pytest.mark.parametrize("root", ["plain", "it's 100% odd"])
-def test_partitions_are_replaced_added_and_retired_one_by_one(spark, tmp_path, root):
-    warehouse, table = Warehouse(spark, str(tmp_path / root)), "layer.parts"
+def test_lasting_warehouses_neither_read_nor_repoint_each_others_tables(spark, tmp_path):
+    production, staging = (Warehouse(spark, str(tmp_path / root)) for root in ("production", "staging"))
+    production.replace(spark.range(3), "apart.things")
+    with pytest.raises(LookupError, match="does not hold"):
+        staging.read("apart.things")
+    with pytest.raises(LookupError, match="does not hold"):
+        staging.query("SELECT (SELECT count(*) FROM spark_catalog.`apart`.Things)")
+    with pytest.raises(Exception, match="NOT_FOUND"):
+        staging.query("SELECT * FROM things", "apart")
+    with pytest.raises(ValueError, match="another lasting warehouse"):
+        staging.replace(spark.range(10), "apart.things")
+    assert production.read("apart.things").count() == 3
+
+
+def test_a_partitioned_table_is_there_throughout_a_swap_and_earlier_results_stay(spark, warehouse, monkeypatch):
+    earlier = warehouse.replace(frame(spark, "n int, p string", (1, "a"), (1, "b")), TABLE, "p")
+    run, was_there = spark.sql, []
+
+    def run_and_look(*statement):
+        result = run(*statement)
+        was_there.append(spark.catalog.tableExists(TABLE))
+        return result
+
+    monkeypatch.setattr(spark, "sql", run_and_look)
+    later = warehouse.replace(frame(spark, "n int, p string", (2, "b"), (2, "c")), TABLE, "p")
+    assert was_there and all(was_there)
+    assert (rows_of(earlier), rows_of(later)) == ([(1, "a"), (1, "b")], [(2, "b"), (2, "c")])
+
+
+@pytest.mark.parametrize("root, table", [("plain", "layer.parts"), ("it's 100% odd", "layer.odd_parts")])
+def test_partitions_are_replaced_added_and_retired_one_by_one(spark, tmp_path, root, table):
+    warehouse = Warehouse(spark, str(tmp_path / root))
 
     def load(*rows, **options):
         return rows_of(warehouse.replace_partitions(frame(spark, "n int, p string", *rows), table, "p", **options))
