@@ -6,11 +6,11 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from martflow.session import build_session
 from martflow.sources import Connection, Database, ParquetFolder, Warehouse
-from tests.helpers import data_dir
+from tests.helpers import data_dir, plan_of
 
 
 @pytest.fixture(scope="session")
@@ -48,6 +48,20 @@ def no_broadcast(configure: Callable[[str, str], None]) -> None:
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch, configure: Callable[[str, str], None]) -> list[str]:
+    """The plans of all tables, stages and intermediate results that a test writes as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, *where: object, **how: object) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, *where, **how)
+
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
 @pytest.fixture
 def source(spark: SparkSession) -> ParquetFolder:
     return ParquetFolder(spark, str(data_dir("sf0.001")))

@@ -24,6 +24,8 @@ METRE = 1 / 111_195
 
 def data_dir(scale: str) -> Path:
     """The folder with the source tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"]) / scale
 
 
