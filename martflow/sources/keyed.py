@@ -1,90 +1,101 @@
-"""Merging new rows into a stored table that holds one row per key."""
+"""Merging new rows into a stored table that shows one row per key."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.operators.aggregation import stack
+from martflow import files
+from martflow.functions.names import column, quoted
 from martflow.operators.dispatch import Transform
-from martflow.operators.sizing import estimated_bytes, fits_broadcast
 from martflow.sources.warehouse import Warehouse
 
-MAX_SHARDS = 4096
-_SHARD_PREFIX = "shard_of_"
+LAYER = "layer"
+MIN_FOLDED_LAYERS = 3
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A warehouse table that is kept current by merges, each of which rewrites only the partitions it touches.
+    """A table that is kept current by merges, each of which writes only the rows that it changes.
+
+    Those rows become a new *layer*, one partition of ``<name>__layers``, so every merge commits in one step. The view
+    ``name`` shows each key's row from the highest layer that has one. Keys are never null.
 
     ``combine`` reduces any mix of stored and new rows to one per key. If combining a row a second time changes
     nothing, a merge that failed or was repeated is safe to run again.
-
-    ``partition`` names a column and derives it, never null, from the key. Without it, rows are spread by the hash of
-    their key over shards of about ``shard_bytes``, whose number is part of the column's name and grows with the table.
     """
 
     warehouse: Warehouse
     name: str
     keys: Sequence[str]
     combine: Transform
-    partition: tuple[str, Column] | None = None
-    shard_bytes: int = 256 * 1024 * 1024
-    small_file_bytes: int = 16 * 1024 * 1024
+
+    @property
+    def layers_table(self) -> str:
+        """The name of the table that holds the rows."""
+        return f"{self.name}__layers"
 
     def merge(self, incoming: DataFrame) -> DataFrame:
         """Merge rows with the table's columns into it, creating it if need be, and return it as read back."""
-        if self.warehouse.is_new(self.name):
-            self._rewrite(self.combine(incoming), *(self.partition or self._hashed(1)))
-            return self.read()
-
-        stored = self.warehouse.read(self.name)
-        stored_by = stored.columns[-1]
-        # Spark measures the files of a partitioned table only under a filter on its partitions.
-        stored = stored.where(F.col(stored_by).isNotNull())
-        name, place = self.partition or self._hashed(self._shards_for(stored))
-        if name != stored_by or name == f"{_SHARD_PREFIX}1":
-            self._rewrite(self._merged(stored, incoming), name, place)
-        else:
-            touched = [value for (value,) in incoming.select(place).distinct().collect()]
-            merged = self._merged(stored.where(F.col(name).isin(touched)), incoming)
-            self.warehouse.replace_partitions(merged.withColumn(name, place), self.name, name)
+        self.append(self._changes(incoming))
+        self.compact()
         return self.read()
 
     def read(self) -> DataFrame:
-        """The current rows, without the partition column."""
-        stored = self.warehouse.read(self.name)
-        return stored.drop(stored.columns[-1])
-
-    def _rewrite(self, rows: DataFrame, name: str, place: Column) -> None:
-        self.warehouse.replace(rows.withColumn(name, place), self.name, name)
-
-    def _hashed(self, shards: int) -> tuple[str, Column]:
-        # This is the hash that Spark shuffles by, so a task that has just grouped by the key writes to few shards.
-        return f"{_SHARD_PREFIX}{shards}", F.pmod(F.hash(*self.keys), F.lit(shards))
+        """The rows that are current now; later merges do not show in the result."""
+        return self._current(min(self._layers(), default=0))
 
-    def _shards_for(self, stored: DataFrame) -> int:
-        """The stored number of shards, until they have grown to twice their size; then a fitting power of two."""
-        shards = int(stored.columns[-1].removeprefix(_SHARD_PREFIX))
-        needed = estimated_bytes(stored) / self.shard_bytes
-        return shards if needed <= 2 * shards else min(2 ** math.ceil(math.log2(needed)), MAX_SHARDS)
+    def append(self, changes: DataFrame) -> None:
+        """Make ``changes``, which has one row per key, the current rows of those keys. Without rows, no layer is added."""
+        is_new = self.warehouse.is_new(self.layers_table)
+        self._write_layer(changes, 1 if is_new else max(self._layers(), default=0) + 1)
+        if not self.warehouse.holds(self.name):
+            select = self._newest_rows(self.layers_table, self.layers_table, changes.columns)
+            self.warehouse.replace_view(self.name, select)
 
-    def _merged(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        """One row per key of either side.
+    def compact(self) -> None:
+        """Fold the newest layers into one, down to the oldest that they have together outgrown. No row changes.
 
-        If the new keys are few enough to broadcast, stored rows that they do not concern are copied without a shuffle.
-        Rows of small files are combined anyway, which gathers them into larger ones.
+        So layers shrink geometrically: there are logarithmically many, and a row is rewritten as rarely.
         """
-        columns, new_keys = incoming.columns, incoming.select(*self.keys)
-        if estimated_bytes(stored) < self.small_file_bytes or not fits_broadcast(new_keys):
-            return self.combine(stack([stored.select(columns), incoming]))
-
-        in_large_file = F.col("_metadata.file_size") >= self.small_file_bytes
-        large, small = stored.where(in_large_file).select(columns), stored.where(~in_large_file).select(columns)
-        concerned, unconcerned = (large.join(new_keys, list(self.keys), how) for how in ("left_semi", "left_anti"))
-        return stack([self.combine(stack([small, concerned, incoming])), unconcerned])
+        layers, newer_bytes, folded = self._layers(), 0, []
+        newest_first = sorted(layers, reverse=True)
+        for count, number in enumerate(newest_first, start=1):
+            own_bytes = files.size_of(self.warehouse.spark, layers[number])
+            folded = newest_first[:count] if own_bytes <= newer_bytes else folded
+            newer_bytes += own_bytes
+        if len(folded) >= MIN_FOLDED_LAYERS:
+            self._write_layer(self._current(folded[-1]).hint("rebalance", *self.keys), folded[0], folded)
+
+    def _layers(self) -> dict[int, str]:
+        return {int(value): folder for value, folder in self.warehouse.partitions(self.layers_table).items()}
+
+    def _write_layer(self, rows: DataFrame, number: int, retired: Sequence[int] = ()) -> None:
+        layer = rows.withColumn(LAYER, F.lit(number)).sortWithinPartitions(LAYER, *self.keys)
+        self.warehouse.replace_partitions(layer, self.layers_table, LAYER, covers=lambda value: int(value) in retired)
+
+    def _changes(self, incoming: DataFrame) -> DataFrame:
+        if self.warehouse.is_new(self.layers_table):
+            return self.combine(incoming)
+        keys, row = list(self.keys), F.struct(*map(column, incoming.columns))
+        concerned = self.warehouse.read(self.layers_table).join(incoming.select(*keys).distinct(), keys, "left_semi")
+        stored = concerned.groupBy(*keys).agg(F.max_by(row, LAYER).alias("_stored"))
+        combined = self.combine(incoming.unionByName(stored.select("_stored.*")))
+        changed = combined.join(stored, keys, "left").where(~row.eqNullSafe(F.col("_stored")))
+        return changed.select(*map(column, incoming.columns))
+
+    def _current(self, lowest_layer: int) -> DataFrame:
+        """The lowest layer, by far the largest, hides nothing. It is not shuffled while the others' keys are few."""
+        rows = self.warehouse.read(self.layers_table).where(F.col(LAYER) >= lowest_layer)
+        select = self._newest_rows("{rows}", "{newer}", rows.drop(LAYER).columns)
+        return rows.sparkSession.sql(select, rows=rows, newer=rows.where(F.col(LAYER) > lowest_layer))
+
+    def _newest_rows(self, rows: str, newer: str, columns: Sequence[str]) -> str:
+        same_key = " AND ".join(f"own.{key} = newer.{key}" for key in map(quoted, self.keys))
+        return (
+            f"SELECT {', '.join(map(quoted, columns))} FROM {rows} own "
+            f"LEFT ANTI JOIN {newer} newer ON {same_key} AND newer.{LAYER} > own.{LAYER}"
+        )

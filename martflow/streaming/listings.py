@@ -21,10 +21,9 @@ def follow_listings(listings: DataFrame, warehouse: Warehouse, every: str | None
     All of these are minima and maxima, which come out the same in any order and however often a row is seen. So the
     table itself is the state, and no state store has to hold every listing there has ever been.
     """
-    table = KeyedTable(warehouse, LISTING_STATE, ["listing_id"], _combine)
 
     def publish(sightings: DataFrame, batch_id: int) -> None:
-        table.merge(sightings)
+        _state_table(warehouse).merge(sightings)
 
     return writer_for(_as_states(listings), warehouse, LISTING_STATE, every).foreachBatch(publish).start()
 
@@ -32,11 +31,15 @@ def follow_listings(listings: DataFrame, warehouse: Warehouse, every: str | None
 def listing_state(warehouse: Warehouse) -> DataFrame:
     """The tracked listings, with ``reduced`` for those whose latest plain price is below their first."""
     reduced = F.coalesce(F.col("last_price") < F.col("first_price"), F.lit(False))
-    return warehouse.read(LISTING_STATE).select(
+    return _state_table(warehouse).read().select(
         "listing_id", "first_seen", "last_seen", "first_price", "last_price", reduced.alias("reduced")
     )
 
 
+def _state_table(warehouse: Warehouse) -> KeyedTable:
+    return KeyedTable(warehouse, LISTING_STATE, ["listing_id"], _combine)
+
+
 def _as_states(listings: DataFrame) -> DataFrame:
     """Each dated sighting as the state of a listing that was seen only then."""
     seen, amount = F.col("seen"), F.col("amount")

@@ -40,14 +40,13 @@ def follow_outlets(pois: DataFrame, warehouse: Warehouse, every: str | None = No
 
 
 def daily_popularity(warehouse: Warehouse) -> KeyedTable:
-    """The stored totals per day and category, partitioned by month. Hits only grow, so the row with more is newer."""
-    keys, month = ["scrape_date", "category"], F.year("scrape_date") * 100 + F.month("scrape_date")
-    newest = partial(greatest_per_key, keys=keys, by=["hits"])
-    return KeyedTable(warehouse, DAILY_POPULARITY, keys, newest, partition=("scrape_month", month))
+    """The stored totals per day and category. Hits only grow, so the row with more is newer."""
+    keys = ["scrape_date", "category"]
+    return KeyedTable(warehouse, DAILY_POPULARITY, keys, partial(greatest_per_key, keys=keys, by=["hits"]))
 
 
 def follow_places(places: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep ``daily_popularity`` current. A late hit corrects its own day, and only changed months are rewritten."""
+    """Keep ``daily_popularity`` current. A late hit corrects its own day, and only changed totals are written."""
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         changed.persist()

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martflow.operators.aggregation import greatest_per_key
-from martflow.sources import KeyedTable
+from martflow.sources import KeyedTable, Warehouse
 from tests.helpers import frame, rows_of
 
 TABLE = "silver.versions"
@@ -12,40 +12,45 @@ newest = partial(greatest_per_key, keys=["id"], by=["version"])
 
 
 @pytest.fixture
-def first_versions(spark):
-    return spark.range(3000).withColumn("version", F.lit(1))
+def table(spark, warehouse):
+    loaded = KeyedTable(warehouse, TABLE, ["id"], newest)
+    loaded.merge(spark.range(3000).withColumn("version", F.lit(1)))
+    return loaded
 
 
-def test_a_table_is_sharded_as_it_grows_and_then_rewritten_in_part(spark, warehouse, first_versions):
-    table = KeyedTable(warehouse, TABLE, ["id"], newest, shard_bytes=4000)
-    table.merge(first_versions)
-    table.merge(frame(spark, "id long, version int", (1, 2)))
-    assert warehouse.read(TABLE).columns[-1] != "shard_of_1"
+def files_of(table):
+    return set(table.warehouse.read(table.layers_table).inputFiles())
 
-    before = set(warehouse.read(TABLE).inputFiles())
-    current = table.merge(frame(spark, "id long, version int", (2, 3), (2, 2)))
-    assert len(before - set(warehouse.read(TABLE).inputFiles())) == 1 < len(before)
-    assert rows_of(current) == [(key, {1: 2, 2: 3}.get(key, 1)) for key in range(3000)]
 
+def test_a_delivery_writes_only_the_rows_it_changes_and_a_repeated_one_nothing(spark, table):
+    delivery, before = frame(spark, "id long, version int", (1, 3), (1, 2), (2, 0), (3, 1), (3000, 1)), files_of(table)
+    table.merge(delivery)
+    after = files_of(table)
+    assert before < after and rows_of(spark.read.parquet(*(after - before))) == [(1, 3), (3000, 1)]
 
-def test_a_small_delivery_combines_only_the_rows_it_concerns(spark, warehouse, first_versions):
-    combined = []
+    current = table.merge(delivery)
+    assert files_of(table) == after
+    assert rows_of(current) == rows_of(spark.table(TABLE)) == [(key, 3 if key == 1 else 1) for key in range(3001)]
 
-    def counting(rows):
-        combined.append(rows.count())
-        return newest(rows)
 
-    table = KeyedTable(warehouse, TABLE, ["id"], counting, small_file_bytes=1)
-    table.merge(first_versions)
-    current = table.merge(frame(spark, "id long, version int", (1, 2), (2, 0), (3000, 1)))
-    assert combined == [3000, 5]
-    assert rows_of(current) == [(key, 2 if key == 1 else 1) for key in range(3001)]
+def test_small_layers_are_folded_and_the_large_one_is_left_alone(spark, table):
+    before = files_of(table)
+    for key in range(6):
+        current = table.merge(frame(spark, "id long, version int", (key, 2), (2999, 2 + key)))
+    assert before < files_of(table) and len(table.warehouse.partitions(table.layers_table)) <= 3
+    assert rows_of(current.where("version > 1")) == [*((key, 2) for key in range(6)), (2999, 7)]
+    assert current.count() == 3000
 
 
-@pytest.mark.parametrize("partitioned", [False, True])
-def test_empty_deliveries_change_nothing(spark, warehouse, partitioned):
-    table = KeyedTable(warehouse, TABLE, ["id"], newest, ("parity", F.col("id") % 2) if partitioned else None)
-    nothing = frame(spark, "id long, version int")
+def test_a_result_outlives_later_merges_and_other_trials(spark, table):
+    earlier, delivery = table.read(), frame(spark, "id long, version int", (1, 2), (-1, 1))
+    table.merge(delivery)
+    KeyedTable(Warehouse.fresh(spark), TABLE, ["id"], newest).merge(delivery)
+    assert rows_of(earlier) == [(key, 1) for key in range(3000)]
+
+
+def test_empty_deliveries_change_nothing(spark, warehouse):
+    table, nothing = KeyedTable(warehouse, TABLE, ["id"], newest), frame(spark, "id long, version int")
     assert rows_of(table.merge(nothing)) == []
     table.merge(frame(spark, "id long, version int", (1, 1), (2, 1)))
     assert rows_of(table.merge(nothing)) == [(1, 1), (2, 1)]

@@ -89,7 +89,7 @@ def test_a_late_hit_corrects_its_own_day_and_no_other_month(warehouse, feed, mon
 
     totals = market.daily_popularity(warehouse).read()
     assert rows_of(totals) == [(date(2024, 1, 1), "Cafe", 3, 3000), (date(2024, 12, 1), "Cafe", 1, 1000)]
-    assert ["202412" in file for file in files_before & set(totals.inputFiles())] == [True]
+    assert files_before < set(totals.inputFiles())
 
 
 def test_listing_state_takes_late_rows_and_survives_a_crash(warehouse, feed, monkeypatch):
