@@ -12,15 +12,15 @@ from martflow.plans import CLEANED_SCHEMA, MART_SCHEMA
 from martflow.plans.market.loads import CLEANED_CENSUS
 from martflow.plans.market.mart import mart_from_counts
 from martflow.plans.market.outlets import is_retail_row
+from martflow.scratch import settle_and_measure
 from martflow.sources import KeyedTable, Warehouse
+from martflow.sources.keyed import LAYER
 
 CURRENT_POIS = f"{CLEANED_SCHEMA}.poi_current"
-POI_CHANGES = f"{CLEANED_SCHEMA}.poi_changes"
+COUNTED_POIS = f"{CLEANED_SCHEMA}.poi_counted"
 OUTLET_TOTALS = f"{CLEANED_SCHEMA}.outlet_totals"
 CURRENT_MART = f"{MART_SCHEMA}.market_datamart_current"
 
-UPDATE = "update_number"
-
 
 def current_versions(pois: DataFrame) -> DataFrame:
     """Each point of interest's latest version, whole. Equal times are decided by the other columns, never by order."""
@@ -41,54 +41,62 @@ def update_mart(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
     Each outlet counts once, by its current version. When that changes, the outlet is taken off the district it counted
     for and added to the one it counts for now, so the totals are adjusted and never recounted.
 
-    Every update adds its changed versions to a log as one partition, and rewrites none of the earlier ones. The totals
-    record the last update that they include. If the job dies between the two, the next call has the same number and so
-    takes the pending changes along.
+    The changed versions become a layer of ``silver.poi_counted``, and the totals record the last layer that they
+    include. If the job dies between the two, the next call takes the pending layer along. Layers are folded only after
+    that, so the state stays about as large as the number of outlets, however many updates there have been.
     """
+    state = KeyedTable(warehouse, COUNTED_POIS, ["poi_id"], current_versions)
+    state.append(_changed_versions(state, current_versions(delivery)).withColumn("counted", _counted_district()))
+
     if warehouse.is_new(OUTLET_TOTALS):
-        totals = inline_table(warehouse.spark, [], f"district string, total_poi long, {UPDATE} int")
+        totals = inline_table(warehouse.spark, [(None, 0, 0)], f"district string, total_poi long, {LAYER} int")
     else:
         totals = warehouse.read(OUTLET_TOTALS)
-    included = totals.first()
-    number = included[UPDATE] + 1 if included else 1
-
+    pending = warehouse.read(state.layers_table).where(F.col(LAYER) > totals.first()[LAYER])
     moves = F.array(
-        F.struct(_counted_district().alias("district"), F.lit(1).alias("total_poi")),
+        F.struct(F.col("counted").alias("district"), F.lit(1).alias("total_poi")),
         F.struct(F.col("counted_before").alias("district"), F.lit(-1).alias("total_poi")),
     )
-    changes = _log_changes(warehouse, delivery, number)
-    # The null district balances the books. It is always kept, so the update number survives when no outlet does.
+    # The null district balances the books. It is always kept, so the layer number survives when no outlet does.
     adjusted = (
-        sum_side_by_side([totals.drop(UPDATE), changes.select(F.inline(moves))], ["district"])
+        sum_side_by_side([totals.drop(LAYER), pending.select(F.inline(moves))], ["district"])
         .where((F.col("total_poi") > 0) | F.col("district").isNull())
-        .withColumn(UPDATE, F.lit(number))
+        .withColumn(LAYER, F.lit(max(map(int, warehouse.partitions(state.layers_table)), default=0)))
     )
     counts = warehouse.replace(adjusted, OUTLET_TOTALS).where(F.col("district").isNotNull())
+    state.compact()
     return warehouse.replace(mart_from_counts(warehouse.read(CLEANED_CENSUS), counts, merge_case=True), CURRENT_MART)
 
 
-def _log_changes(warehouse: Warehouse, delivery: DataFrame, number: int) -> DataFrame:
-    """Store and return the versions that beat all logged ones, each with the district its id was ``counted_before``."""
-    update = F.col(UPDATE)
-    versions = delivery.withColumn(UPDATE, F.lit(number))
-    if not warehouse.is_new(POI_CHANGES):
-        log = warehouse.read(POI_CHANGES).drop("counted_before")
-        versions = log.where(update == number).unionByName(versions)
-        delivered_ids = versions.select("poi_id").distinct()
-        versions = stack([versions, log.where(update < number).join(delivered_ids, "poi_id", "left_semi")])
-
-    content = [name for name in versions.columns if name not in ("poi_id", "updated_at", UPDATE)]
-    # Of two equal versions the logged one wins, so that a repeated delivery changes nothing.
-    version = F.struct("updated_at", *content, (update < number).alias("is_logged"))
-    counted_so_far = F.when(update < number, F.struct(update, _counted_district().alias("district")))
-    changed = (
-        versions.groupBy("poi_id")
-        .agg(F.max(version).alias("latest"), F.max(counted_so_far)["district"].alias("counted_before"))
-        .where(~F.col("latest.is_logged"))
-        .select("poi_id", "latest.*", "counted_before", F.lit(number).alias(UPDATE))
-        .select(*versions.columns, "counted_before")
+def _changed_versions(state: KeyedTable, delivered: DataFrame) -> DataFrame:
+    """The delivered versions that beat the stored ones, each with the district that its id was ``counted_before``.
+
+    Of the state, only id, time and counted district are read. Whole rows are fetched just for ids with equal times.
+    """
+    if state.warehouse.is_new(state.layers_table):
+        return delivered.withColumn("counted_before", F.lit(None).cast("string"))
+
+    layers, time = state.warehouse.read(state.layers_table), F.struct("updated_at")
+    stored = _latest(layers, delivered, F.struct(time.alias("time"), "counted"))
+    is_newer, is_tied = F.col("stored").isNull() | (time > F.col("stored.time")), time == F.col("stored.time")
+    contenders, tied_ids = settle_and_measure(
+        delivered.join(stored, "poi_id", "left").where(is_newer | is_tied),
+        F.struct(*(bound(F.when(is_tied, F.col("poi_id"))) for bound in (F.min, F.max))),
     )
-    return warehouse.replace_partitions(changed, POI_CHANGES, UPDATE).where(update == number)
+    outcome = [*delivered.columns, F.col("stored.counted").alias("counted_before")]
+    changed = contenders.where(is_newer).select(*outcome)
+    if tied_ids[0] is None:
+        return changed
+
+    tied, version = contenders.where(is_tied).select(*outcome), F.struct(*delivered.columns)
+    rivals = _latest(layers.where(F.col("poi_id").between(*tied_ids)), tied, version)
+    return stack([changed, tied.join(rivals, "poi_id").where(version > F.col("stored")).drop("stored")])
+
+
+def _latest(layers: DataFrame, wanted: DataFrame, value: Column) -> DataFrame:
+    """``(poi_id, stored)``: for the wanted ids, the value from their highest layer."""
+    concerned = layers.join(wanted.select("poi_id"), "poi_id", "left_semi")
+    return concerned.groupBy("poi_id").agg(F.max_by(value, LAYER).alias("stored"))
 
 
 def _counted_district() -> Column:

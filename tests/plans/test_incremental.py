@@ -1,3 +1,4 @@
+import re
 from datetime import datetime
 
 import pytest
@@ -8,6 +9,8 @@ from martflow.plans.market.loads import CLEANED_CENSUS
 from martflow.sources import Warehouse
 from tests.helpers import frame, rows_of, source_frame
 
+STATE_LAYERS = f"{incremental.COUNTED_POIS}__layers"
+
 
 @pytest.fixture
 def delivery(spark):
@@ -46,12 +49,12 @@ def test_outlets_that_move_or_close_are_taken_off_the_mart(warehouse, with_censu
 
 def test_an_update_stores_only_what_it_changes(warehouse, with_census, delivery):
     incremental.update_mart(warehouse, delivery((1, 1, "A"), (2, 1, "A"), (3, 2, "A")))
-    first_files = set(warehouse.read(incremental.POI_CHANGES).inputFiles())
+    first_files = set(warehouse.read(STATE_LAYERS).inputFiles())
     incremental.update_mart(warehouse, delivery((1, 2, "B"), (1, 3, "C"), (2, 1, "A"), (3, 1, "late")))
 
-    log = warehouse.read(incremental.POI_CHANGES)
+    log = warehouse.read(STATE_LAYERS)
     assert first_files < set(log.inputFiles())
-    assert rows_of(log.where("update_number = 2"), "poi_id", "counted_before", "district") == [(1, "A", "C")]
+    assert rows_of(log.where("layer = 2"), "poi_id", "counted_before", "district") == [(1, "A", "C")]
 
 
 def test_any_order_of_deliveries_gives_the_mart_of_a_single_one(spark, source, warehouse, with_census):
@@ -59,7 +62,25 @@ def test_any_order_of_deliveries_gives_the_mart_of_a_single_one(spark, source, w
     for month_group in (2, 0, 3, 1, 0):
         in_group = F.coalesce(F.month("updated_at"), F.lit(0)) % 4 == month_group
         stepwise = rows_of(incremental.update_mart(warehouse, pois.where(in_group)))
-    assert stepwise == rows_of(incremental.update_mart(Warehouse.fresh(spark), pois))
+    other = Warehouse.fresh(spark)
+    other.replace(warehouse.read(CLEANED_CENSUS), CLEANED_CENSUS)
+    assert stepwise == rows_of(incremental.update_mart(other, pois))
+
+
+def test_what_an_update_reads_is_narrow_and_does_not_grow_with_the_history(warehouse, with_census, delivery, written_plans):
+    for month in range(1, 7):
+        mart = incremental.update_mart(warehouse, delivery(*((poi_id, month, f"D{month}") for poi_id in range(50))))
+        assert warehouse.read(STATE_LAYERS).count() <= 100
+    assert rows_of(mart.where("total_poi > 0")) == [("D6", 0, 50)]
+    without_folding = "".join(plan for plan in written_plans if "REBALANCE" not in plan)
+    state_scans = re.findall(r"Location: [^\n]*poi_counted__layers.*?ReadSchema: (\S+)", without_folding, re.DOTALL)
+    assert state_scans and not any("address" in columns for columns in state_scans)
+
+
+def test_equal_times_are_decided_by_the_whole_row(warehouse, with_census, delivery):
+    incremental.update_mart(warehouse, delivery((1, 1, "B"), (2, 1, "B"), (3, None, "B")))
+    mart = incremental.update_mart(warehouse, delivery((1, 1, "A"), (2, 1, "C"), (3, None, "C")))
+    assert rows_of(mart.where("total_poi > 0")) == [("B", 0, 1), ("C", 0, 2)]
 
 
 def test_the_mart_recovers_from_having_no_outlets(warehouse, with_census, delivery):
