@@ -2,39 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martflow.operators.aggregation import stack
+from martflow.operators.joins import salted_join, settle_totals
 from martflow.operators.sizing import spread
+from martflow.scratch import settle, settle_and_measure
 
 MAX_EDITS = 2
-# A name of n characters has about n * n / 2 deletion variants, so longer names are matched by segments instead.
-LONGEST_SHORT_NAME = 48
+# A name of n characters has about n * n / 2 deletion variants, so longer names are first cut down by segments.
+LONGEST_SHORT_NAME = 32
+# A segment that more names and more spellings than this share is cut off, and what is left of them is matched anew.
+CROWD = 4
 
 
 def nearest_names(spellings: DataFrame, names: DataFrame) -> DataFrame:
     """For each ``spelling`` within two edits of some ``name``: the closest ``name`` and their ``distance``.
 
-    Inserting, deleting or replacing a code point is one edit, and ties go to the smallest name. Both sides are
-    reduced to signatures of which any two texts that close must share one, and only those pairs are measured:
-
-    * Short names can be made equal by deleting at most two characters from each.
-    * Of the three thirds of a long name, two edits leave one intact and move it by at most two places.
+    Inserting, deleting or replacing a code point is one edit, and ties go to the smallest name.
     """
-    spellings = spread(spellings.select("spelling").distinct())
-    names = spread(names.select("name").distinct())
-    spelling_length, name_length = F.length("spelling"), F.length("name")
-
-    wanted = _deletions(spellings.where(spelling_length <= LONGEST_SHORT_NAME + MAX_EDITS), "spelling").unionByName(
-        _thirds(spellings.where(spelling_length > LONGEST_SHORT_NAME - MAX_EDITS), "spelling", slack=MAX_EDITS)
-    )
-    offered = _deletions(names.where(name_length <= LONGEST_SHORT_NAME), "name").unionByName(
-        _thirds(names.where(name_length > LONGEST_SHORT_NAME), "name", slack=0)
-    )
-    # Spark's size estimate overlooks the expansion into signatures, and could talk it into a broadcast.
-    candidates = wanted.join(offered.hint("merge"), "signature")
     return (
-        candidates.select("spelling", "name", F.levenshtein("spelling", "name", MAX_EDITS).alias("distance"))
+        stack(candidate_pairs(spellings, names))
+        .select("spelling", "name", F.levenshtein("spelling", "name", MAX_EDITS).alias("distance"))
         .where(F.col("distance") >= 0)
         .groupBy("spelling")
         .agg(F.min(F.struct("distance", "name")).alias("closest"))
@@ -42,29 +34,88 @@ def nearest_names(spellings: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def _deletions(df: DataFrame, name: str) -> DataFrame:
-    """A signature for the text without its characters at two positions; positions past the end delete nothing."""
-    text, first, second = F.col(name), F.col("first"), F.col("second")
-    length = F.length(text)
+def candidate_pairs(spellings: DataFrame, names: DataFrame) -> Iterator[DataFrame]:
+    """Tables of ``(spelling, name)`` that hold each spelling's closest name, and grow in step with the two sides.
+
+    Both sides are reduced to signatures of which any two texts within two edits must share one:
+
+    * Short texts can be made equal by deleting at most two characters from each.
+    * Of the three thirds of a long name, two edits leave one intact and move it by at most two places. Without that
+      third the texts are still within two edits, so a crowd that shares it is told apart by the ``rest``.
+    """
+    is_name = F.col("is_name")
+    sides = ((spellings, "spelling"), (names, "name"))
+    texts = stack(df.select(F.col(side).alias("text"), F.lit(side == "name").alias("is_name")) for df, side in sides)
+    texts = texts.withColumns({"rest": F.col("text"), "context": F.lit(0).cast("long")})
+    while True:
+        texts, longest = settle_and_measure(texts.distinct(), F.max(F.when(is_name, F.length("rest"))))
+        yield _pairs_by_deletions(spread(texts))
+        if (longest or 0) <= LONGEST_SHORT_NAME:
+            return
+
+        cut = settle(_without_a_third(spread(texts)))
+        tallies = cut.groupBy("context").agg(F.count_if(is_name).alias("names"), F.count(F.lit(1)).alias("texts"))
+        fewer = F.least("names", F.col("texts") - F.col("names"))
+        shared = settle_totals(tallies.where(fewer > 0), ["context"], "texts")
+        met = settle(shared.beside(cut, ["text"]))
+        yield _pairs_by_context(met.where(fewer <= CROWD), shared.hot)
+        texts = met.where(fewer > CROWD).select(texts.columns)
+
+
+def _pairs_by_deletions(texts: DataFrame) -> DataFrame:
+    """Names that differ only in the deleted places are equally close by that route, so the smallest stands for all."""
+    is_name, length = F.col("is_name"), F.length("rest")
+    wanted = _deletions(texts.where(~is_name & (length <= LONGEST_SHORT_NAME + MAX_EDITS)))
+    offered = _deletions(texts.where(is_name & (length <= LONGEST_SHORT_NAME)))
+    smallest = offered.groupBy("signature", length, "first", "second").agg(F.min("text").alias("name"))
+    # Spark's size estimate overlooks the expansion into signatures, and could talk it into a broadcast.
+    return wanted.join(smallest.hint("merge"), "signature").select(F.col("text").alias("spelling"), "name")
+
+
+def _pairs_by_context(met: DataFrame, hot: dict[int, int]) -> DataFrame:
+    """Each context has few texts on one side, and however many on the other are shared out among tasks."""
+    is_name = F.col("is_name")
+    is_of_few = is_name == (2 * F.col("names") <= F.col("texts"))
+    few = met.where(is_of_few).select("context", F.col("text").alias("other"))
+    pairs = salted_join(met.where(~is_of_few), few, ["context"], ["text"], hot=hot)
+    text, other = F.col("text"), F.col("other")
+    return pairs.select(
+        F.when(is_name, other).otherwise(text).alias("spelling"), F.when(is_name, text).otherwise(other).alias("name")
+    )
+
+
+def _deletions(texts: DataFrame) -> DataFrame:
+    """A signature for the rest without its characters at two positions; positions past the end delete nothing."""
+    rest, first, second = F.col("rest"), F.col("first"), F.col("second")
+    length = F.length(rest)
     variant = F.concat(
-        F.substr(text, F.lit(1), first - 1), F.substr(text, first + 1, second - first - 1), F.substr(text, second + 1)
+        F.substr(rest, F.lit(1), first - 1), F.substr(rest, first + 1, second - first - 1), F.substr(rest, second + 1)
     )
     return (
-        df.withColumn("first", _each(F.lit(1), length + 1))
+        texts.withColumn("first", _each(F.lit(1), length + 1))
         .withColumn("second", _each(first + 1, F.greatest(first, length) + 1))
-        .select(name, F.xxhash64(variant).alias("signature"))
+        .withColumn("signature", F.xxhash64("context", variant))
     )
 
 
-def _thirds(df: DataFrame, name: str, slack: int) -> DataFrame:
-    """A signature for each third of the text, also as if its length and the third's place were off by ``slack``."""
-    text, length, third = F.col(name), F.col("length"), F.col("third")
+def _without_a_third(texts: DataFrame) -> DataFrame:
+    """Move each third of a long rest into the context. A spelling's length and thirds may be off by two."""
+    rest, length, third, offset = map(F.col, ("rest", "length", "third", "offset"))
+    slack = F.when(F.col("is_name"), 0).otherwise(MAX_EDITS)
     start, end = (F.floor(length * cut / (MAX_EDITS + 1)).cast("int") for cut in (third, third + 1))
+    shift, growth = offset - start, F.length(rest) - length
     return (
-        df.withColumn("length", _each(F.length(text) - slack, F.length(text) + slack))
+        texts.withColumn("length", _each(F.length(rest) - slack, F.length(rest) + slack))
+        .where(length > LONGEST_SHORT_NAME)
         .withColumn("third", _each(F.lit(0), F.lit(MAX_EDITS)))
         .withColumn("offset", _each(F.greatest(start - slack, F.lit(0)), start + slack))
-        .select(name, F.xxhash64(length, third, F.substr(text, F.col("offset") + 1, end - start)).alias("signature"))
+        .where(F.abs(shift) + F.abs(growth - shift) <= MAX_EDITS)
+        .select(
+            "text",
+            "is_name",
+            F.concat(F.left(rest, offset), F.substr(rest, offset + end - start + 1)).alias("rest"),
+            F.xxhash64("context", length, third, F.substr(rest, offset + 1, end - start)).alias("context"),
+        )
     )
 
 

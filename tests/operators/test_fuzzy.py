@@ -1,6 +1,10 @@
 import random
 
-from martflow.operators.fuzzy import LONGEST_SHORT_NAME, nearest_names
+import pytest
+
+from martflow.operators import fuzzy
+from martflow.operators.aggregation import stack
+from martflow.operators.fuzzy import LONGEST_SHORT_NAME, candidate_pairs, nearest_names
 from tests.helpers import frame, rows_of
 
 LETTERS = "ABÉ 🛒"
@@ -22,7 +26,9 @@ def misspell(rng, name, edits):
     return name
 
 
-def test_matches_are_those_of_comparing_all_pairs(spark):
+@pytest.mark.parametrize("crowd", [fuzzy.CROWD, 0], ids=["cut once", "cut again and again"])
+def test_matches_are_those_of_comparing_all_pairs(spark, monkeypatch, crowd):
+    monkeypatch.setattr(fuzzy, "CROWD", crowd)
     rng = random.Random(4)
     lengths = [0, 1, 2, 3, 4, 5, 5, 5, 6, 9, *range(LONGEST_SHORT_NAME - 3, LONGEST_SHORT_NAME + 4), 150]
     names = {"".join(rng.choices(LETTERS, k=length)) for length in lengths}
@@ -39,3 +45,13 @@ def test_matches_are_those_of_comparing_all_pairs(spark):
     found = nearest_names(frame(spark, "spelling string", *zip(spellings)), frame(spark, "name string", *zip(names)))
     assert rows_of(found) == sorted(expected)
     assert 0 < len(expected) < len(spellings)
+
+
+@pytest.mark.parametrize("prefix, own_length", [("KECAMATAN ADMINISTRATIF", 32), ("", 2)], ids=["long", "tiny"])
+def test_pairs_grow_linearly_where_all_names_share_a_signature(spark, no_broadcast, prefix, own_length):
+    rng, letters = random.Random(5), [chr(code) for code in range(0x4E00, 0x9000)]
+    spellings, names = (
+        frame(spark, f"{side} string", *((prefix + "".join(rng.choices(letters, k=own_length)),) for _ in range(2000)))
+        for side in ("spelling", "name")
+    )
+    assert stack(candidate_pairs(spellings, names)).count() <= 3 * 2000
