@@ -3,11 +3,11 @@
 Where centres lie far apart, each point is simply paired with the few around it. Where they crowd, that would be
 quadratic, so a point is paired with whole cubes of centres instead. A node that is in reach of all of a cube is counted
 once for the cube. Only points near the edge of reach, or near enough to be someone's nearest, go on to its parts.
+A cube is known by the box that its centres really span, which decides many more points than its own faces would.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
@@ -42,7 +42,8 @@ def catchments(points: DataFrame, centres: DataFrame, metres: float, crowd: int
     tallies = _tally(within_distance(points, lone.select("centre", "centre.*"), metres))
 
     if crowded is not None:
-        cubes = crowded.select("cube").distinct().select("cube", *_middle(reach))
+        middle = (((F.col("cube.low")[axis] + F.col("cube.high")[axis]) / 2).alias(axis) for axis in AXES)
+        cubes = crowded.select("cube").distinct().select("cube", *middle)
         candidates = within_distance(points.distinct(), cubes, metres + reach).select("cube", *points.columns)
         tallies = (
             stack([tallies, *_tally_crowds(candidates, crowded, reach, crowd)])
@@ -56,17 +57,15 @@ def _part_crowds(centres: DataFrame, side: float, crowd: int) -> tuple[DataFrame
     """The centres that share their cube with few others, and the rest, if any, with their ``cube``."""
     if side < SMALLEST_SIDE_M:
         return centres, None
-    cubed = centres.withColumn("cube", F.struct(*(F.floor(F.col("centre")[axis] / side).alias(axis) for axis in AXES)))
-    crowds, any_crowds = settle_and_measure(cubed.groupBy("cube").count().where(F.col("count") > crowd))
+    cubed = centres.withColumn("index", F.array(*(F.floor(F.col("centre")[axis] / side) for axis in AXES)))
+    low, high = (F.struct(*(bound(F.col("centre")[axis]).alias(axis) for axis in AXES)) for bound in (F.min, F.max))
+    box = F.when(F.count(F.lit(1)) > crowd, F.struct(low.alias("low"), high.alias("high")))
+    is_lone = F.col("cube").isNull()
+    crowds, any_crowds = settle_and_measure(cubed.groupBy("index").agg(box.alias("cube")).where(~is_lone))
     if not any_crowds:
         return centres, None
-    marked = settle(salted_join(cubed, crowds, ["cube"], spread_by=["centre"], how="left"))
-    is_lone = F.col("count").isNull()
-    return marked.where(is_lone).select(centres.columns), marked.where(~is_lone).drop("count")
-
-
-def _middle(side: float) -> list[Column]:
-    return [((F.col("cube")[axis] + 0.5) * side).alias(axis) for axis in AXES]
+    marked = settle(salted_join(cubed, crowds, ["index"], spread_by=["centre"], how="left").drop("index"))
+    return marked.where(is_lone).drop("cube"), marked.where(~is_lone)
 
 
 def _tally(pairs: DataFrame) -> DataFrame:
@@ -76,32 +75,36 @@ def _tally(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("centre").agg(nodes.alias("nodes"), F.min("squared_chord").alias("squared_chord"))
 
 
+def _compare(candidates: DataFrame, lone: DataFrame) -> DataFrame:
+    """Each undecided point of a cube with each centre in an uncrowded part of it."""
+    gap = squared_norm(F.col(axis) - F.col("centre")[axis] for axis in AXES)
+    return salted_join(candidates, lone, ["whole"], spread_by=["node"]).withColumn("squared_chord", gap)
+
+
 def _tally_crowds(candidates: DataFrame, crowded: DataFrame, reach: float, crowd: int) -> Iterator[DataFrame]:
     """Partial tallies for the crowded centres, from ever smaller cubes, that together count each node once."""
     side = reach
     while crowded is not None:
-        counted, candidates = _sift(candidates, side, reach)
+        counted, candidates = _sift(candidates, reach)
         per_cube = counted.groupBy("cube").agg(F.count(F.lit(1)).alias("nodes"))
         yield salted_join(crowded, per_cube, ["cube"], spread_by=["centre"]).select("centre", "nodes")
 
         side /= SPLIT
         candidates = spread_if_small(candidates.withColumnRenamed("cube", "whole"))
         lone, crowded = _part_crowds(crowded.select("centre", F.col("cube").alias("whole")), side, crowd)
-        gap = squared_norm(F.col(axis) - F.col("centre")[axis] for axis in AXES)
-        pairs = salted_join(candidates, lone, ["whole"], spread_by=["node"]).withColumn("squared_chord", gap)
-        yield _tally(pairs.where(F.col("squared_chord") <= reach**2))
+        yield _tally(_compare(candidates, lone).where(F.col("squared_chord") <= reach**2))
 
         if crowded is not None:
             parts = crowded.select("whole", "cube").distinct()
             candidates = salted_join(candidates, parts, ["whole"], spread_by=["node"]).drop("whole")
 
 
-def _sift(candidates: DataFrame, side: float, reach: float) -> tuple[DataFrame, DataFrame]:
+def _sift(candidates: DataFrame, reach: float) -> tuple[DataFrame, DataFrame]:
     """The nodes that now count for all centres of a cube, and the points that its parts still have to look at."""
-    to_middle = F.sqrt(squared_norm(F.col(axis) - middle for axis, middle in zip(AXES, _middle(side))))
-    # Slightly more than half the cube's diagonal, so that rounding cannot tip a decision.
-    slack = side * math.sqrt(3) / 2 + SMALLEST_SIDE_M
-    at_least, at_most = to_middle - slack, to_middle + slack
+    beyond = [(F.col("cube.low")[axis] - F.col(axis), F.col(axis) - F.col("cube.high")[axis]) for axis in AXES]
+    # The bounds are widened a little, so that rounding cannot tip a decision.
+    at_least = F.sqrt(squared_norm(F.greatest(*faces, F.lit(0.0)) for faces in beyond)) - SMALLEST_SIDE_M
+    at_most = F.sqrt(squared_norm(F.least(*faces) for faces in beyond)) + SMALLEST_SIDE_M
 
     candidates = settle(candidates.where(at_least <= reach))
     role = F.when(F.min(at_most) <= reach, _SPENT).when(F.count(F.lit(1)) == 1, _SOLE).otherwise(_SHARED)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martflow.functions.shapes import bounding_box, edges_of, is_well_formed, parse_shape, surrounds, vertices_of
@@ -18,18 +18,21 @@ CELLS_ACROSS = 8
 FINEST_GRID = -6
 
 
-def with_shapes(df: DataFrame, wkt: str) -> DataFrame:
-    """The rows whose outline is a readable, non-empty polygon or multipolygon, with ``shape`` in place of the text."""
+def with_shapes(df: DataFrame, wkt: str, keep_unreadable: bool = False) -> DataFrame:
+    """The rows whose outline is a readable, non-empty polygon or multipolygon, with ``shape`` in place of the text.
+
+    With ``keep_unreadable``, the other rows stay too and get a null shape.
+    """
     # A filter on the parsed column would be pushed below the parse and repeat it; exploding does both at once.
     readable = F.filter(F.array(parse_shape(wkt)), is_well_formed)
-    return df.withColumn("shape", F.explode(readable)).drop(wkt)
+    return df.withColumn("shape", F.explode_outer(readable) if keep_unreadable else F.explode(readable)).drop(wkt)
 
 
-def with_centres(df: DataFrame, wkt: str) -> DataFrame:
-    """The rows with a readable outline, with the ``latitude`` and ``longitude`` of its bounding box's midpoint."""
+def with_centres(df: DataFrame, wkt: str, keep_unreadable: bool = False) -> DataFrame:
+    """The rows of ``with_shapes``, with the ``latitude`` and ``longitude`` of their bounding box's midpoint."""
     kept = [name for name in df.columns if name != wkt]
     return (
-        with_shapes(df, wkt)
+        with_shapes(df, wkt, keep_unreadable)
         .select(*kept, *bounding_box(vertices_of("shape")))
         .select(
             *kept,
@@ -39,29 +42,36 @@ def with_centres(df: DataFrame, wkt: str) -> DataFrame:
     )
 
 
-def locate_positions(positions: DataFrame, areas: DataFrame, wkt: str, labels: Sequence[str]) -> DataFrame:
-    """Each distinct ``(latitude, longitude)`` that lies in some area, with that area's ``labels``.
+def with_area(rows: DataFrame, areas: DataFrame, wkt: str, labels: Sequence[str], is_placed: Column) -> DataFrame:
+    """All rows, with the ``labels`` of the area that holds their ``latitude`` and ``longitude`` where ``is_placed``.
 
-    Where areas overlap, the smallest labels win. Positions meet only the polygons in their own grid cell, and only
-    those edges of them that a ray from the cell can cross. Large and small polygons are filed in grids of different
-    sizes, so neither is repeated often nor crowded together.
+    Where areas overlap, the smallest labels win. Rows meet only the polygons in their own grid cell, and only those
+    edges of them that a ray from the cell can cross. Large and small polygons are filed in grids of different sizes,
+    so neither is repeated often nor crowded together. Rows are carried through that join, and need no second one.
     """
+    cell = ["side", "column", "row"]
     distinct_outlines = areas.groupBy(wkt).agg(F.min(F.struct(*labels)).alias("area"))
-    tiles, grids = settle_and_measure(_tiles(spread_if_small(distinct_outlines), wkt), F.collect_set("side"))
+    in_cell = F.row_number().over(Window.partitionBy(*cell).orderBy("area"))
+    tiles = _tiles(spread_if_small(distinct_outlines), wkt).withColumn("in_cell", in_cell)
+    tiles, grids = settle_and_measure(tiles, F.collect_set("side"))
 
     x, y = F.col("longitude"), F.col("latitude")
-    probes = (
-        positions.select("latitude", "longitude")
-        .withColumn("side", F.explode(F.lit(list(grids)).cast("array<double>")))
-        .withColumns({"column": _cell(x), "row": _cell(y)})
-    )
+    probes = rows.select(
+        F.struct("*").alias("carried"),
+        # Copies of a row are gathered and dealt out again per input partition, so that no task gets all of them.
+        F.spark_partition_id().alias("origin"),
+        *(F.when(is_placed, F.col(name)).alias(name) for name in ("latitude", "longitude")),
+        F.posexplode(F.lit(list(grids) or [1.0])).alias("grid", "side"),
+    ).withColumns({"column": F.coalesce(_cell(x), F.xxhash64("carried", "origin")), "row": _cell(y)})
     in_box = x.between(F.col("west"), F.col("east")) & y.between(F.col("south"), F.col("north"))
+    area = F.min(F.when(in_box & surrounds("edges", x, y), F.col("area")))
+    copies = F.count_if((F.col("grid") == 0) & (F.coalesce("in_cell", F.lit(1)) == 1))
     return (
-        salted_join(probes, tiles, ["side", "column", "row"], spread_by=["latitude", "longitude"])
-        .where(in_box & surrounds("edges", x, y))
-        .groupBy("latitude", "longitude")
-        .agg(F.min("area").alias("area"))
-        .select("latitude", "longitude", "area.*")
+        salted_join(probes, tiles, cell, spread_by=["carried"], how="left")
+        .groupBy("origin", "carried")
+        .agg(area.alias("area"), copies.alias("copies"))
+        .withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
+        .select("carried.*", "area.*")
     )
 
 

@@ -5,25 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martflow.functions.text import name_key
 from martflow.operators.aggregation import stack, sum_side_by_side
 from martflow.operators.outlines import with_centres
 from martflow.operators.sizing import spread_if_small
-from martflow.plans.market.census import CLASS_A, OUTLINE
+from martflow.plans.market.census import CLASS_A, DISTRICT, OUTLINE, PROVINCE, REGENCY, VILLAGE
 from martflow.plans.market.incremental import current_versions
 from martflow.plans.market.outlets import retail_rows
 from martflow.plans.spatial.pois import BOUNDARY, with_boundary
 from martflow.scratch import settle
 
+_PLACE_NAMES = (PROVINCE, REGENCY, DISTRICT, VILLAGE)
+
 
 def mart_by_boundary(census: DataFrame, pois: DataFrame, districts: DataFrame) -> DataFrame:
     """Class-A residents beside retail outlets for every district outline, free of the faults that names bring.
 
     Villages count where their centre lies and outlets where they stand, so spellings and namesakes have no effect. A
-    village that was imported twice counts once, and an outlet only by its current version. What lies in no district
-    is in one row with a null id. Villages without a readable outline have no centre and are left out.
+    village that was imported twice counts once, in whatever case or padding, and an outlet only by its current version.
+    What lies in no district or has no position is in one row with a null id, so the mart adds up to the census.
     """
-    imported_once = census.drop("objectid").distinct().select(F.col(CLASS_A).alias("total_ses_a"), OUTLINE)
-    villages = with_centres(spread_if_small(imported_once), OUTLINE)
+    records = census.drop("objectid").withColumns({name: name_key(name) for name in _PLACE_NAMES}).distinct()
+    imported_once = records.select(F.col(CLASS_A).alias("total_ses_a"), OUTLINE)
+    villages = with_centres(spread_if_small(imported_once), OUTLINE, keep_unreadable=True)
     outlets = retail_rows(current_versions(pois), "poi_name")
     points = settle(stack([villages, outlets.select("latitude", "longitude", F.lit(1).alias("total_poi"))]))
     placed = with_boundary(points, districts).drop("latitude", "longitude")

@@ -10,7 +10,7 @@ from martflow.functions.text import is_present, name_key
 from martflow.operators.components import connected_components
 from martflow.operators.joins import salted_join
 from martflow.operators.linkage import proximity_links
-from martflow.operators.outlines import locate_positions
+from martflow.operators.outlines import with_area
 from martflow.operators.sizing import spread_if_small
 from martflow.scratch import settle
 
@@ -23,13 +23,10 @@ _POSITION = ["latitude", "longitude"]
 def with_boundary(rows: DataFrame, districts: DataFrame) -> DataFrame:
     """Add the ``district_id`` and ``boundary_name`` of the district whose outline holds each row's position.
 
-    Both are null outside all outlines and for an invalid position. Where outlines overlap, the smallest id wins. Only
-    positions go through the spatial join, however wide the rows are.
+    Both are null outside all outlines and for an invalid position. Where outlines overlap, the smallest id wins.
     """
-    positions = spread_if_small(rows.where(valid_position(*_POSITION)).select(*_POSITION))
     outlines = districts.select("district_id", "name", "geometry").toDF(*BOUNDARY, "geometry")
-    located = locate_positions(positions, outlines, "geometry", BOUNDARY)
-    return salted_join(rows, located, _POSITION, spread_by=rows.columns, how="left").select(*rows.columns, *BOUNDARY)
+    return with_area(spread_if_small(rows), outlines, "geometry", BOUNDARY, valid_position(*_POSITION))
 
 
 def duplicate_clusters(pois: DataFrame, metres: float = SAME_PLACE_WITHIN_M) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from martflow.functions.sphere import arc_length, in_space
+from martflow.operators import catchment
 from martflow.operators.catchment import catchments
 from martflow.operators.coverage import greedy_cover
 from martflow.operators.linkage import proximity_links
@@ -68,6 +69,17 @@ def test_catchments_are_those_of_all_pairs(spark, crowd):
     assert {row.number: (row.nodes, row.nearest_m) for row in rows} == expected
 
 
+def test_when_a_crowd_doubles_only_the_edge_of_reach_is_compared_pair_by_pair(spark, monkeypatch):
+    rng, compared, compare = random.Random(15), [], catchment._compare
+    monkeypatch.setattr(catchment, "_compare", lambda *sides: compared.append(compare(*sides)) or compared[-1])
+    for count in (1000, 2000):
+        points = placed(spark, "node long", [(n, *at) for n, at in enumerate(scatter(rng, (-7.5, 110.0), 2500, count))])
+        centres = placed(spark, "number int", [(0, *at) for at in scatter(rng, (-7.5, 110.0), 250, count)])
+        compared.clear()
+        catchments(points, centres, 2000)
+        assert 0 < sum(pairs.count() for pairs in compared) < 4 * count**1.5
+
+
 def assert_links_match_all_pairs(spark, rows, **options):
     links = proximity_links(placed(spark, "node long, kind string", rows), 50, **options).collect()
     close = [

@@ -2,8 +2,9 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from martflow.operators.outlines import locate_positions, with_centres
+from martflow.operators.outlines import with_area, with_centres
 from tests.helpers import frame, rows_of, square
 
 # Made up for the test: outlines that are empty, broken or no polygons.
@@ -34,13 +35,15 @@ def test_a_very_long_outline_is_read_to_its_end(spark):
 
 
 def located(spark, positions, outlines):
-    found = locate_positions(
+    found = with_area(
         frame(spark, "longitude double, latitude double", *positions),
         frame(spark, "id int, wkt string", *outlines),
         "wkt",
         ["id"],
-    )
-    return {(row.longitude, row.latitude): row.id for row in found.collect()}
+        F.lit(True),
+    ).collect()
+    assert sorted(row[:2] for row in found) == sorted(positions)
+    return {(row.longitude, row.latitude): row.id for row in found if row.id is not None}
 
 
 def test_holes_pieces_overlaps_and_sizes(spark):
