@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import warnings
 from collections.abc import Sequence
 
 import numpy as np
@@ -19,18 +20,27 @@ MAX_ITERATIONS = 50
 TOLERANCE = 1e-4
 
 
-def k_means(df: DataFrame, features: Sequence[str], k: int, seed: int = 0) -> DataFrame:
+class ConvergenceWarning(UserWarning):
+    """An iteration was ended by its limit, and not because its result had settled."""
+
+
+def k_means(
+    df: DataFrame, features: Sequence[str], k: int, seed: int = 0, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Add ``cluster``, from 0 to ``k - 1``, and the row's ``squared_distance`` to the mean of its cluster.
 
     Started at random, k-means often splits one large group and fuses two small ones. Restarts would cure that at many
     times the cost. Instead, several times too many clusters are found, the most alike are merged until ``k`` remain,
-    and the usual iteration over all rows goes on from there. ``df`` is read once per iteration.
+    and the usual iteration over all rows goes on from there. ``df`` is read once per iteration. If the centres still
+    move after ``max_iterations``, the last clusters are returned with a ``ConvergenceWarning``.
     """
+    if max_iterations < 1:
+        raise ValueError("max_iterations must be at least 1")
     if df.isEmpty():
         return df.withColumns({"cluster": F.lit(0), "squared_distance": F.lit(0.0)})
 
     means = _merge_alike(_fine_clusters(df, features, k * FINE_CLUSTERS_PER_CLUSTER, seed), k)
-    for _ in range(MAX_ITERATIONS):
+    for _ in range(max_iterations):
         centres = means
         assigned = _assign(df, features, centres)
         found = (
@@ -44,6 +54,8 @@ def k_means(df: DataFrame, features: Sequence[str], k: int, seed: int = 0) -> Da
             spread += squared_distances
         if sizes @ np.square(means - centres).sum(axis=1) <= TOLERANCE * spread:
             break
+    else:
+        warnings.warn(f"k-means had not settled after {max_iterations} iterations", ConvergenceWarning, stacklevel=2)
     return assigned.withColumn("squared_distance", _distances(features, means)[F.col("cluster")])
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.vectors import total
-from martflow.operators.clustering import k_means
+from martflow.operators.clustering import MAX_ITERATIONS, k_means
 from martflow.plans.market.census import OCCUPATIONS, POPULATION
 from martflow.scratch import settle
 
@@ -19,7 +19,7 @@ def occupation_shares(census: DataFrame) -> DataFrame:
     return plausible.select("objectid", *((F.col(name) / population).alias(name) for name in OCCUPATIONS))
 
 
-def village_segments(census: DataFrame, segments: int = 5) -> DataFrame:
+def village_segments(census: DataFrame, segments: int = 5, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """Group villages by their occupation mix, and tell how far each lies from the mean of its ``segment``."""
-    clustered = k_means(settle(occupation_shares(census)), OCCUPATIONS, segments)
+    clustered = k_means(settle(occupation_shares(census)), OCCUPATIONS, segments, max_iterations=max_iterations)
     return clustered.select("objectid", F.col("cluster").alias("segment"), "squared_distance")

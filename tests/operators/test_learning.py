@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from martflow.operators.clustering import k_means
+from martflow.operators.clustering import ConvergenceWarning, k_means
 from martflow.operators.regression import least_squares
 from tests.helpers import frame
 
@@ -37,3 +37,9 @@ def test_fewer_points_than_clusters_each_get_their_own(spark, values):
     found = k_means(frame(spark, "x double", *zip(values)), ["x"], 5).collect()
     assert len({row.cluster for row in found}) == len(set(values))
     assert [row.squared_distance for row in found] == [0.0] * len(values)
+
+
+def test_k_means_tells_when_its_limit_ends_it(spark):
+    df = frame(spark, "x double, y double", *np.random.default_rng(13).uniform(size=(500, 2)).tolist())
+    with pytest.warns(ConvergenceWarning, match="after 1 iterations"):
+        assert k_means(df, ["x", "y"], 5, max_iterations=1).count() == 500
