@@ -6,22 +6,26 @@ parts from the rest, which is mostly empty. A part that the address lacks is nul
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from martflow.functions.names import column
 from martflow.functions.text import MISSING_TOKENS
 
-# Words that tell the way and name no place: turn, left, right, straight on, enter, near, beside, behind, door, ...
+# Words that tell the way and name no place: to, towards, turn, left, right, straight on, enter, near, beside, ...
 DIRECTION_WORDS = (
-    "belok", "kiri", "kanan", "lurus", "terus", "masuk", "dekat", "sebelah", "samping", "belakang", "depan",
-    "seberang", "arah", "pintu", "pagar",
+    "ke", "arah", "belok", "kiri", "kanan", "lurus", "terus", "masuk", "dekat", "sebelah", "samping", "belakang",
+    "depan", "seberang",
 )
-# What people type to get past a required field, besides the missing tokens: none, don't know, empty, ...
-FILLERS = ("tidak ada", "tidak tahu", "kosong", "unknown", "tba")
+# What directions point at, though streets are named after these too: door, fence.
+LANDMARK_WORDS = ("pintu", "pagar")
+# What people type to get past a required field, besides the missing tokens: none, none yet, don't know, empty, ...
+FILLERS = ("tidak ada", "belum ada", "tidak tahu", "kosong", "unknown", "tba")
 
 _DIRECTION = rf"(?:{'|'.join(DIRECTION_WORDS)})\b"
-_NUMBER_WORD = r"(?:nomor|nomer|no)\.?:? ?(?=[0-9])"
+_NUMBER_WORD = r"(?:nomor|nomer|nmr|no)\.?:? ?(?=[0-9])"
 _NUMBER = r"[0-9]++[a-z]?(?:[-/][0-9]++[a-z]?)*+(?![\p{L}\p{N}])"
 _CODE = r"(?:[a-z]{1,3}-?[0-9]*+|[0-9]++[a-z]?)(?:[-/\\][0-9]++[a-z]?)*+(?![\p{L}\p{N}])"
 
@@ -33,16 +37,21 @@ _UNITS = {
     "Unit": rf"\bunit\b\.? ?({_CODE})",
 }
 _WARD = r"\brt\.? ?0*([0-9]++)(?:[ /,]*+rw\.? ?| ?/ ?)0*([0-9]++)"
-_NUMBER_IN_BLOCK = rf"\b(?:blok|blk|kavling|kaveling|kav)\b\.? ?{_CODE}[ ,]++{_NUMBER_WORD}({_NUMBER})"
+_KILOMETRE = r"\b(?:kilometer|km)\.? ?([0-9]++(?:[.,][0-9]++)?)"
 
-_KEYWORD = r"(?:blok|blk|kavling|kaveling|kav|lantai|lt|unit|rt|jalan|jln|jl|gang|gg)(?!\p{L})"
+_KEYWORD = r"(?:blok|blk|kavling|kaveling|kav|lantai|lt|unit|rt|jalan|jln|jl|gang|gg|kilometer|km)(?!\p{L})"
 _NAME_ENDS = rf"(?:{_NUMBER_WORD}|{_KEYWORD}|{_DIRECTION})"
 _BARE_NUMBER = rf"{_NUMBER}(?= ?,| {_NAME_ENDS}|\z)(?![ ,]++{_NUMBER_WORD})"
 _NAME = rf"[^ ,]++(?: (?!{_NAME_ENDS}|{_BARE_NUMBER})[^ ,]++)*+"
 # "Jalan" also means to walk and "gang" any alley, so they open a street only where they do not tell the way.
-_STREET_WORD = rf"\b(?:jln|jl|gg)\b|\bjalan\b(?! (?:terus|kaki|lurus|masuk)\b)|^gang\b(?! {_DIRECTION})"
+_OFF_THE_WAY = rf"(?<!\b{_DIRECTION} (?:jalan|gang))(?! (?:{_DIRECTION}|kaki\b))"
+_STREET_WORD = rf"\b(?:jln|jl|gg)\b|(?:\bjalan|^gang)\b{_OFF_THE_WAY}"
+_ALLEY = rf"\b(?:gg\b|gang\b{_OFF_THE_WAY})\.?+ ?+({_NAME})"
+# The parts that may stand between a street and its house number.
+_BETWEEN = "|".join([_KILOMETRE, _ALLEY, _WARD, *_UNITS.values()])
+_NUMBER_AFTER_PART = rf"(?:{_BETWEEN})[ ,]++{_NUMBER_WORD}({_NUMBER})"
 _HOUSE_NUMBER = rf"(?:[ ,]++{_NUMBER_WORD}| (?={_BARE_NUMBER}))({_NUMBER})"
-_AROUND_STREET = rf"(?is)^(.*?)({_STREET_WORD})\.?+ ?+(?!{_NUMBER_WORD})({_NAME})(?:{_HOUSE_NUMBER})?"
+_AROUND_STREET = rf"(?is)^(.*?)({_STREET_WORD})\.?+ ?+(?!{_NUMBER_WORD})({_NAME}|\z)(?:{_HOUSE_NUMBER})?"
 _BUILDING = rf"(?:^|(?<=, ))((?:ruko|gedung|menara|wisma|mall?|plaza|kompleks?|perumahan) {_NAME})"
 
 
@@ -53,13 +62,18 @@ def tidy(address: Column | str) -> Column:
 
 
 def is_stand_in(tidied: Column) -> Column:
-    """Whether the text is no attempt at an address: it has no letters, or is a known filler in any case."""
+    """Whether a text or a street's name is no attempt at one: it has no letters, or is a known filler in any case."""
     return ~tidied.rlike(r"\p{L}") | F.lower(tidied).isin(*FILLERS, *(token.lower() for token in MISSING_TOKENS))
 
 
+def names_no_street(cut: Column) -> Column:
+    """Whether a stand-in takes the place of the street's name, as in ``Jl. N/A``. A street may go by a number."""
+    return F.coalesce(is_stand_in(F.get(cut, 2)) & ~F.get(cut, 2).rlike("^[1-9][0-9]*$"), F.lit(False))
+
+
 def gives_directions(tidied: Column) -> Column:
     """Whether the text tells the way somewhere."""
-    return tidied.rlike(rf"(?i)\b{_DIRECTION}")
+    return tidied.rlike(rf"(?i)\b(?:{'|'.join(DIRECTION_WORDS + LANDMARK_WORDS)})\b")
 
 
 def cut_around_street(tidied: Column) -> Column:
@@ -78,11 +92,22 @@ def street(cut: Column) -> Column:
 
 
 def house_number(cut: Column) -> Column:
-    """The number, as ``5``, ``12A`` or ``7-9``: right after the street, or after its block as in ``Blok A No. 5``."""
-    number = F.coalesce(_unless_empty(F.get(cut, 3)), _part(F.get(cut, 4), _NUMBER_IN_BLOCK))
+    """The number, as ``5``, ``12A`` or ``7-9``: right after the street, or after a part as in ``Gg. V No. 5``."""
+    last_group = len(re.findall(r"\((?!\?)", _NUMBER_AFTER_PART))
+    number = F.coalesce(_unless_empty(F.get(cut, 3)), _part(F.get(cut, 4), _NUMBER_AFTER_PART, last_group))
     return F.upper(F.regexp_replace(number, "^0+(?=[0-9])", ""))
 
 
+def kilometre(cut: Column) -> Column:
+    """The mark along a long road, as ``Km 12.5``."""
+    return F.concat(F.lit("Km "), F.translate(_part(F.get(cut, 4), _KILOMETRE), ",", "."))
+
+
+def alley(cut: Column) -> Column:
+    """The alley off the street, as ``Gang V``."""
+    return _proper_name(F.concat(F.lit("Gang "), _part(F.get(cut, 4), _ALLEY)))
+
+
 def unit(rest: Column) -> Column:
     """Block, lot, floor and unit, as ``Blok A, Lantai 2``."""
 
@@ -105,7 +130,7 @@ def ward(rest: Column) -> Column:
 
 def remarks(rest: Column) -> Column:
     """What is left, in full, when all recognized parts are taken out: mostly directions."""
-    recognized = "|".join([_BUILDING, _WARD, _NUMBER_IN_BLOCK, *_UNITS.values()])
+    recognized = "|".join([_BUILDING, _NUMBER_AFTER_PART, _BETWEEN])
     left_over = F.regexp_replace(rest, f"(?i){recognized}", "")
     return _unless_empty(F.btrim(left_over, F.lit(" ,.-/\\")))
 

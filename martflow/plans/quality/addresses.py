@@ -11,28 +11,32 @@ from martflow.functions import addresses
 def standardize_addresses(df: DataFrame, address: str = "address") -> DataFrame:
     """Add the parts of each row's address, the ``standard_address`` made from them, and an ``address_status``.
 
-    The parts are ``street``, ``house_number``, ``unit``, ``building``, ``ward`` and, for all other text, ``remarks``.
-    The status is ``complete`` with street and number, ``street_only``, ``directions`` where the text only tells the
-    way, ``stand_in`` for fillers such as ``-`` or ``n/a``, ``missing`` for null, and else ``unrecognized``. Only the
-    first two have a standard address.
+    The parts are ``street``, ``kilometre``, ``alley``, ``house_number``, ``unit``, ``building``, ``ward`` and, for all
+    other text, ``remarks``. The status is ``complete`` with street and number, ``street_only``, ``directions`` where
+    the text only tells the way, ``stand_in`` for fillers such as ``-`` or ``Jl. N/A``, ``missing`` for null, and else
+    ``unrecognized``. Only the first two have a standard address.
     """
     text, cut, rest, street, number = map(F.col, ("_text", "_cut", "_rest", "street", "house_number"))
     status = (
         F.when(F.col(address).isNull(), "missing")
-        .when(text.isNull(), "stand_in")
+        .when(cut.isNull(), "stand_in")
         .when(number.isNotNull(), "complete")
         .when(street.isNotNull(), "street_only")
         .when(addresses.gives_directions(text), "directions")
         .otherwise("unrecognized")
     )
-    standard = F.concat_ws(", ", "building", F.concat_ws(" No. ", street, number), "unit", "ward")
+    line = F.concat_ws(" ", street, "kilometre", "alley", F.concat(F.lit("No. "), number))
+    standard = F.concat_ws(", ", "building", line, "unit", "ward")
     return (
         df.withColumn("_text", addresses.tidy(address))
         .withColumn("_text", F.when(~addresses.is_stand_in(text), text))
         .withColumn("_cut", addresses.cut_around_street(text))
+        .withColumn("_cut", F.when(~addresses.names_no_street(cut), cut))
         .withColumn("_rest", addresses.rest_of(cut))
         .withColumns({
             "street": addresses.street(cut),
+            "kilometre": addresses.kilometre(cut),
+            "alley": addresses.alley(cut),
             "house_number": addresses.house_number(cut),
             "unit": addresses.unit(rest),
             "building": addresses.building(rest),
