@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martflow.operators.profiling import profile_columns
 from martflow.operators.sizing import spread_if_small
 from martflow.plans import SNAPSHOT_TIME, SOURCE_TABLES
-from martflow.plans.quality import addresses, census, mart, population, prices
+from martflow.plans.quality import addresses, census, integrity, mart, population, prices
 from martflow.session import run_together
 from martflow.sources import ParquetFolder, Warehouse
 
@@ -48,6 +48,11 @@ def census_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     return census.validate_census(ParquetFolder(spark, source_dir).read("demografi"), Warehouse.fresh(spark))
 
 
+def manifest_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load orders and their lines, set aside those that refer to nothing, and count the rows of each outcome."""
+    return integrity.load_consistent_orders(ParquetFolder(spark, source_dir), Warehouse.fresh(spark))
+
+
 def poi_address_standardization(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every point of interest's address split into street, number and unit, with a verdict on whether it is one."""
     pois = ParquetFolder(spark, source_dir).read("data_services")

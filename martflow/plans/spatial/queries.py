@@ -42,6 +42,12 @@ def village_retail_catchment(spark: SparkSession, source_dir: str) -> DataFrame:
     return villages.retail_catchment(source.read("demografi"), source.read("data_services"))
 
 
+def outlet_demand_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each retail outlet's expected class-A customers, when nearer outlets get more of each village."""
+    source = ParquetFolder(spark, source_dir)
+    return villages.allocate_demand(source.read("demografi"), source.read("data_services"))
+
+
 def affluent_zones(spark: SparkSession, source_dir: str) -> DataFrame:
     """Market zones made of neighbouring affluent villages."""
     return villages.affluent_zones(ParquetFolder(spark, source_dir).read("demografi"))

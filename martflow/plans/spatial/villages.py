@@ -8,20 +8,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.shapes import vertices_of
-from martflow.functions.sphere import AXES, in_space, valid_position
+from martflow.functions.sphere import AXES, arc_length, in_space, valid_position
+from martflow.operators.aggregation import sum_side_by_side
 from martflow.operators.catchment import catchments
 from martflow.operators.components import connected_components, link_members
 from martflow.operators.coverage import greedy_cover
 from martflow.operators.inline import inline_table
-from martflow.operators.joins import salted_join
+from martflow.operators.joins import salted_join, settle_totals
 from martflow.operators.outlines import with_centres, with_shapes
+from martflow.operators.proximity import within_distance
 from martflow.operators.sizing import spread_if_small
 from martflow.plans.market.census import CLASS_A, OUTLINE, POPULATION
+from martflow.plans.market.incremental import current_versions
 from martflow.plans.market.outlets import retail_rows
 from martflow.scratch import settle
 
 CATCHMENT_M = 2_000.0
 STORE_REACH_M = 3_000.0
+# An outlet that is nearer to a village than this draws no more for it.
+NEXT_DOOR_M = 100.0
 # A village is affluent if at least one resident in this many is in class A.
 AFFLUENT_ONE_IN = 10
 
@@ -46,6 +51,31 @@ def retail_catchment(census: DataFrame, pois: DataFrame, metres: float = CATCHME
     )
 
 
+def allocate_demand(census: DataFrame, pois: DataFrame, metres: float = CATCHMENT_M) -> DataFrame:
+    """For each current retail outlet: the ``villages`` within ``metres``, and its ``expected_ses_a`` among them.
+
+    A village shares its class-A residents among all outlets in reach by the inverse square of their distance. Villages
+    with one centre, and outlets at one position, are taken together. The pairs in reach are summed up as they are found,
+    once per centre and once per position, and are never stored or shuffled.
+    """
+    retail = retail_rows(current_versions(pois)).where(valid_position("latitude", "longitude"))
+    outlets = settle(retail.select("poi_id", *in_space("latitude", "longitude")))
+    positions = settle_totals(outlets.groupBy(*AXES).agg(F.count(F.lit(1)).alias("outlets")), AXES, "outlets")
+    affluent = _centres(census.where(F.col(CLASS_A) > 0), F.col(CLASS_A).cast("double"), F.lit(1).alias("villages"))
+    centres = settle(sum_side_by_side([affluent], AXES)).withColumn("centre", F.struct(*AXES))
+
+    points = spread_if_small(positions.table)
+    pull = F.pow(F.greatest(arc_length(F.col("squared_chord")), F.lit(NEXT_DOOR_M)), -2)
+    contested = within_distance(points, centres, metres).groupBy("centre", CLASS_A, "villages")
+    rates = contested.agg((F.col(CLASS_A) / F.sum(pull * F.col("outlets"))).alias("per_pull"))
+    drawn = (
+        within_distance(points, settle(rates.select("centre.*", "villages", "per_pull")), metres)
+        .groupBy(*AXES)
+        .agg(F.sum("villages").alias("villages"), F.sum(pull * F.col("per_pull")).alias("expected_ses_a"))
+    )
+    return salted_join(outlets, drawn, AXES, ["poi_id"], "left", positions.hot).drop(*AXES).fillna(0)
+
+
 def affluent_zones(census: DataFrame) -> DataFrame:
     """Contiguous zones of affluent villages, named by their smallest ``objectid``. One shared corner is contact."""
     population = F.col(POPULATION)

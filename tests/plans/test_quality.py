@@ -1,6 +1,6 @@
 import pytest
 
-from martflow.plans.quality import census, prices, queries
+from martflow.plans.quality import census, integrity, prices, queries
 from martflow.plans.quality.addresses import standardize_addresses
 from tests.helpers import data_dir, frame, rows_of, source_frame
 
@@ -34,6 +34,18 @@ def test_bad_listings_are_set_aside_whole_and_the_rest_are_cleaned(spark, wareho
     assert rows_of(warehouse.read("silver.australian_property_accepted"), "listing_id", "price") == [(4, 480_000)]
 
 
+def test_each_order_and_line_gets_the_first_reason_that_applies(spark):
+    orders, lines = integrity.with_reasons(
+        frame(spark, "o_orderkey long, o_custkey long", (1, 10), (2, 99), (3, None)),
+        frame(spark, "l_orderkey long, l_partkey long", (1, 7), (1, 7), (1, 8), (1, None), (2, 8), (3, 7), (4, 8)),
+        frame(spark, "c_custkey long", (10,)),
+        frame(spark, "p_partkey long", (7,)),
+    )
+    assert rows_of(orders) == [(1, 10, None), (2, 99, "no_customer"), (3, None, "no_customer")]
+    reasons = ["no_part", None, None, "no_part", "rejected_order", "rejected_order", "no_order"]
+    assert [reason for *_, reason in rows_of(lines)] == reasons
+
+
 @pytest.fixture
 def standardized(spark):
     """The rows for some addresses, all of which are made up for the tests."""
@@ -66,6 +78,11 @@ def test_parts_are_recognized_and_standard_addresses_are_stable(standardized):
         "Jl. Nomi Blok A No. 3 Unit 2": "Jalan Nomi No. 3, Blok A, Unit 2",
         "Jl. Pintu Air No. 1": "Jalan Pintu Air No. 1",
         "Jl. Kalimantan 2 No. 5": "Jalan Kalimantan 2 No. 5",
+        "Jl. Raya Bogor Km 30": "Jalan Raya Bogor Km 30",
+        "Jl.Raya Bogor kilometer 12,5 nmr 4": "Jalan Raya Bogor Km 12.5 No. 4",
+        "Jl. Raya Pagar Alam No. 5": "Jalan Raya Pagar Alam No. 5",
+        "Jl. Kertajaya Gg. V No. 12": "Jalan Kertajaya Gang V No. 12",
+        "Jl. Mawar RT 03/RW 07 No. 5": "Jalan Mawar No. 5, RT 3/RW 7",
         "gg. melati iii": "Gang Melati III",
     }
     expected |= {standard: standard for standard in expected.values()}
@@ -79,13 +96,16 @@ def test_stand_ins_and_directions_are_no_addresses(standardized):
         None: "missing",
         **dict.fromkeys(["", " ", "-", " N/A", "none", "1.#QNAN", "Tidak ada", "0"], "stand_in"),
         **dict.fromkeys(["jalan lurus, belok kiri", "gang belakang pasar", "masuk gang biru"], "directions"),
+        **dict.fromkeys(["Jl. -", "Jl. N/A", "Jl. tidak ada", "Jalan Belum Ada No. 1", "Jl."], "stand_in"),
+        **dict.fromkeys(["masuk jalan kecil 50 belok kiri", "jalan ke arah pasar, belok kiri"], "directions"),
+        "Jl. Raya Bogor Km 30": "street_only",
         "Pasar Baru": "unrecognized",
         "Jl. Mawar dekat pasar": "street_only",
         "Jl. Mawar sebelah rumah no. 5": "street_only",
     }
     rows = standardized(*expected)
     assert {address: row.address_status for address, row in rows.items()} == expected
-    assert {row.standard_address for row in rows.values()} == {None, "Jalan Mawar"}
+    assert {row.standard_address for row in rows.values()} == {None, "Jalan Mawar", "Jalan Raya Bogor Km 30"}
 
 
 def test_long_directions_are_kept_whole_as_remarks(standardized):

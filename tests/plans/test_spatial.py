@@ -1,8 +1,9 @@
+import random
 from datetime import datetime
 
 import pytest
 
-from martflow.plans.market.census import CLASS_A, OUTLINE, POPULATION
+from martflow.plans.market.census import CLASS_A, OUTLINE, POPULATION, VILLAGE
 from martflow.plans.spatial import heat, mart, pois, villages
 from tests.helpers import METRE, rows_of, source_frame, square
 
@@ -87,3 +88,29 @@ def test_the_mart_by_boundary_counts_everything_once_where_it_is_now(spark, cens
         source_frame(spark, "district", *namesakes),
     )
     assert rows_of(found) == [(None, None, 3, 1), (1, "Gubeng", 10, 0), (2, "Gubeng", 0, 1), (3, "Gubeng", 0, 0)]
+
+
+def test_the_mart_by_boundary_adds_up_to_the_census_without_its_twins(spark, shops):
+    records = [("MOJO", 10, around(1000)), ("Mojo ", 10, around(1000)), ("KALI", 4, None), ("SARI", 3, "POLYGON EMPTY")]
+    rows = (dict(zip(["objectid", VILLAGE, CLASS_A, OUTLINE], (n, *record))) for n, record in enumerate(records))
+    districts = source_frame(spark, "district", {"district_id": 1, "name": "Gubeng", "geometry": around(1000)})
+    found = mart.mart_by_boundary(source_frame(spark, "demografi", *rows), shops(), districts)
+    assert rows_of(found) == [(None, None, 7, 0), (1, "Gubeng", 10, 0)]
+
+
+def test_residents_are_shared_by_the_inverse_square_of_distance(census, shops):
+    moved = {"updated_at": datetime(2024, 1, 1)}
+    outlets = shops((1, 30), (1, 30), (2, -200), (3, -200), (4, 0), (4, 2001, moved), (5, 0, {"tags": "Office"}))
+    found = villages.allocate_demand(census((45, around(0)), (15, around(0)), (0, around(0)), (9, around(9000))), outlets)
+    assert rows_of(found) == [(1, 2, pytest.approx(40)), (2, 2, pytest.approx(10)), (3, 2, pytest.approx(10)), (4, 0, 0)]
+
+
+def test_a_chain_of_ten_thousand_villages_is_one_zone(census):
+    places = random.Random(1).sample(range(10_000), 10_000)
+    chain = census(*((10, f"POLYGON ({square(place / 1000, 0, 0.001)})") for place in places))
+    assert rows_of(villages.affluent_zones(chain)) == [(1, 10_000, 1_000_000, 100_000)]
+
+
+def test_a_chain_of_ten_thousand_listings_is_one_place(shops):
+    clusters = pois.duplicate_clusters(shops(*((poi_id, 40 * poi_id) for poi_id in range(10_000))))
+    assert rows_of(clusters.groupBy("cluster_id", "cluster_size").count()) == [(0, 10_000, 10_000)]
