@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -21,6 +22,7 @@ from martflow.plans.ingest import loads as ingest_loads
 from martflow.plans.market import incremental
 from martflow.plans.market import loads as market_loads
 from martflow.plans.public_data import loads as public_loads
+from martflow.plans.quality import integrity
 from martflow.plans.refresh import outcome_report, raise_failures
 from martflow.session import build_session
 from martflow.sources import Connection, Database, ParquetFolder, Source, SqlEndpoints, StageArea, Target, Warehouse
@@ -96,6 +98,18 @@ def sql(spark: SparkSession, args: Arguments) -> DataFrame:
     return _target(spark, args).replace(rows, args.into) if args.into else rows
 
 
+def execute(spark: SparkSession, args: Arguments) -> None:
+    """Have a database run statements that return no rows, inline or from .sql files, until one fails."""
+    endpoints = SqlEndpoints(target=_target(spark, args))
+    for statement in args.statements:
+        endpoints.execute("target", statement)
+
+
+def check_integrity(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Load orders and their lines, setting aside those that refer to nothing."""
+    return integrity.load_consistent_orders(_source(spark, args), _target(spark, args))
+
+
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run one of the ready-made queries over a folder of Parquet tables."""
     rows = folder_queries()[args.name](spark, args.source)
@@ -125,12 +139,14 @@ _OPTIONS = {
     "name": {"choices": list(folder_queries()), "metavar": "name", "help": "one of: %(choices)s"},
     "endpoint": {"choices": ["source", "warehouse"]},
     "statement": {"help": "a SELECT, or the path of a .sql file"},
+    "statements": {"nargs": "+", "help": "each a statement, or the path of a .sql file"},
     "--source": {"required": True, "help": "folder of Parquet tables, or env:NAME for a database"},
     "--target": {"required": True, "help": "root folder of the warehouse, or env:NAME for a database"},
     "--warehouse": {"required": True, "help": "root folder of the warehouse"},
     "--readers": {"type": int, "default": 4, "help": "connections that share a database scan"},
     "--writers": {"type": int, "default": 4, "help": "connections that share a database load"},
     "--batch-size": {"type": int, "default": 1000, "help": "rows per database fetch or insert"},
+    "--column-types": {"type": json.loads, "help": 'types per table of a database: {"pois": "address VARCHAR(5000)"}'},
     "--manifest": {"help": "YAML or JSON file with the table names, or JSON text"},
     "--stages": {"required": True, "help": "folder for the stages, on storage that all executors share"},
     "--stage-format": {"choices": ["parquet", "csv"], "default": "parquet"},
@@ -145,7 +161,7 @@ _OPTIONS = {
     "--into": {"help": "schema.table of the target to replace with the result"},
     "--output": {"help": "new folder to write the whole result to, as Parquet"},
 }
-_ENDS = ("--source", "--target", "--readers", "--writers", "--batch-size")
+_ENDS = ("--source", "--target", "--readers", "--writers", "--batch-size", "--column-types")
 _REFRESH = (*_ENDS, "--manifest", "--stages", "--stage-format", "--run-id")
 _COMMANDS: dict[Callable[[SparkSession, Arguments], DataFrame | None], Sequence[str]] = {
     ingest: ("tables", *_ENDS, "--manifest", "--run-time"),
@@ -158,6 +174,8 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], DataFrame | None], Sequence[
     update_mart: ("table", "--source", "--warehouse", "--readers"),
     follow: ("feed", "--inbox", "--warehouse", "--every", "--files-per-batch"),
     sql: ("endpoint", "statement", *_ENDS, "--schema", "--into"),
+    execute: ("statements", "--target"),
+    check_integrity: _ENDS,
     query: ("name", "--source", "--output"),
     superseded: ("table", "--warehouse"),
 }
@@ -199,5 +217,6 @@ def _target(spark: SparkSession, args: Arguments) -> Target:
 def _database(spark: SparkSession, place: str, args: Arguments) -> Database | None:
     if not place.startswith(DATABASE_PREFIX):
         return None
-    tuning = {name: value for name, value in vars(args).items() if name in ("readers", "writers", "batch_size")}
+    settings = ("readers", "writers", "batch_size", "column_types")
+    tuning = {name: value for name, value in vars(args).items() if name in settings}
     return Database(spark, Connection.from_environment(place.removeprefix(DATABASE_PREFIX)), **tuning)

@@ -5,7 +5,7 @@ from martflow.sources.folder import ParquetFolder
 from martflow.sources.keyed import KeyedTable
 from martflow.sources.manifest import read_manifest
 from martflow.sources.stages import StageArea, read_stage, write_stage
-from martflow.sources.statements import SqlEndpoints, materialize, read_statement
+from martflow.sources.statements import SqlEndpoints, StatementError, materialize, read_statement
 from martflow.sources.tables import Source, Target
 from martflow.sources.warehouse import Warehouse
 
@@ -18,6 +18,7 @@ __all__ = [
     "Source",
     "SqlEndpoints",
     "StageArea",
+    "StatementError",
     "Target",
     "Warehouse",
     "materialize",

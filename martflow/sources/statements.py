@@ -11,9 +11,11 @@ import re
 from collections.abc import Mapping
 from pathlib import Path
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 
 from martflow.functions.names import quoted
+from martflow.sources.database import Database
 from martflow.sources.tables import Source, Target
 
 Statement = str | os.PathLike
@@ -22,6 +24,10 @@ _FILE_NAME = re.compile(r"\S+\.sql")
 _CLOSING_SEMICOLON = re.compile(r";(?:[\s;]|--[^\n']*$|^--.*$)*+\Z", re.MULTILINE)
 
 
+class StatementError(RuntimeError):
+    """A database did not carry out a statement."""
+
+
 def read_statement(statement: Statement) -> str:
     """The text of one statement without its closing semicolon.
 
@@ -55,9 +61,25 @@ class SqlEndpoints:
 
     def run(self, endpoint: str, statement: Statement, schema: str | None = None) -> DataFrame:
         """The rows of a ``SELECT``, given as text or as a file, from the endpoint of that name."""
+        return self._named(endpoint).query(read_statement(statement), schema)
+
+    def execute(self, endpoint: str, statement: Statement) -> None:
+        """Have the database of that name run and commit one statement that returns no rows, given as text or as a file.
+
+        If the database refuses it, nothing is changed and ``StatementError`` is raised.
+        """
+        database = self._named(endpoint)
+        if not isinstance(database, Database):
+            raise TypeError(f"only a database runs statements that return no rows, and {endpoint!r} is none")
+        try:
+            database.execute(read_statement(statement))
+        except Py4JJavaError as refusal:
+            raise StatementError(refusal.java_exception.getMessage()) from None
+
+    def _named(self, endpoint: str) -> Source:
         if endpoint not in self._endpoints:
             raise LookupError(f"no endpoint is named {endpoint!r}; choose from {sorted(self._endpoints)}")
-        return self._endpoints[endpoint].query(read_statement(statement), schema)
+        return self._endpoints[endpoint]
 
 
 def materialize(target: Target, statement: Statement, table: str, schema: str | None = None) -> DataFrame:

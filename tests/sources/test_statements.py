@@ -1,6 +1,6 @@
 import pytest
 
-from martflow.sources import SqlEndpoints, materialize, read_statement
+from martflow.sources import SqlEndpoints, StatementError, materialize, read_statement
 from tests.helpers import rows_of
 
 
@@ -40,3 +40,16 @@ def test_unqualified_names_mean_the_schema_and_the_session_is_left_alone(spark,
     spark.range(100).createOrReplaceTempView("shadowed")
     assert rows_of(materialize(warehouse, "SELECT count(*) AS n FROM shadowed", "gold.counted", "silver")) == [(3,)]
     assert spark.table("shadowed").count() == 100 and spark.catalog.currentDatabase() == "default"
+
+
+def test_a_named_database_runs_statements_without_rows_from_text_or_files(source, new_database, tmp_path):
+    database, file = new_database(), tmp_path / "fill.sql"
+    endpoints = SqlEndpoints(source=source, warehouse=database)
+    file.write_text("-- two rows\nINSERT INTO raw.things VALUES 1, 2;\n")
+    endpoints.execute("warehouse", "CREATE TABLE raw.things (n INT PRIMARY KEY);")
+    endpoints.execute("warehouse", file)
+    with pytest.raises(StatementError, match="duplicate key"):
+        endpoints.execute("warehouse", "INSERT INTO raw.things VALUES 3, 2")
+    assert rows_of(database.read("raw.things")) == [(1,), (2,)]
+    with pytest.raises(TypeError, match="only a database"):
+        endpoints.execute("source", file)

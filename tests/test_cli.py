@@ -34,6 +34,16 @@ def test_a_database_is_named_through_the_environment(run, source, new_database,
     assert database.read("bronze.district").count() == source.read("district").count()
 
 
+def test_a_database_takes_column_types_and_statements(run, new_database, monkeypatch):
+    database = new_database()
+    monkeypatch.setenv("ANALYTICS_URL", database.connection.url)
+    with pytest.raises(Exception, match="truncation"):
+        run("""copy region nation --source SOURCE --target env:ANALYTICS --column-types '{"region": "r_name CHAR(2)"}'""")
+    assert database.holds("bronze.nation") and not database.holds("bronze.region")
+    run("execute 'DROP TABLE bronze.nation;' --target env:ANALYTICS")
+    assert not database.holds("bronze.nation")
+
+
 def test_refreshes_and_deliveries(run, warehouse):
     assert "market_datamart" in run("refresh-market --source SOURCE --target ROOT --stages FOLDER --stage-format csv")
     assert "australian_property" in run("refresh-public --source SOURCE --target ROOT --stages FOLDER")
