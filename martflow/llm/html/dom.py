@@ -38,7 +38,7 @@ _ENDS = {"li": {"li"}, "dt": _TERMS, "dd": _TERMS, "td": _CELLS, "th": _CELLS, "
 _TEXT_AND_MARKUP = re.compile(
     r"""((?:[^<]++|<(?![a-z/!?]))*+)
         (?: <!--.*?(?:-->|\Z)
-          | <(script|style|title|textarea)(?=[\s>]).*?(?:</\2[^>]*+>?|\Z)
+          | <(script|style|title|textarea)(?=[\s>])(.*?)(?:</\2[^>]*+>?|\Z)
           | <(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
           | <[^>]*+>?
           | \Z )""",
@@ -71,6 +71,7 @@ class Forest:
     """
 
     roots: np.ndarray
+    titles: list[str]
     end: np.ndarray
     texts: list[str]
     parent: np.ndarray
@@ -102,8 +103,12 @@ def parse_pages(pages: Iterable[str]) -> Forest:
     """Parse pages leniently: elements may stay open, end tags may stray, and a page may break off anywhere."""
     builder = _TreeBuilder()
     roots = [builder.add_page(page) for page in pages]
-    fields = np.array(builder.nodes, np.int64).T
-    return Forest(np.array(roots), np.array(builder.ends), builder.texts, **dict(zip(_FIELDS, fields.copy())))
+    fields = dict(zip(_FIELDS, np.array(builder.nodes, np.int64).T.copy()))
+    return Forest(np.array(roots), builder.titles, np.array(builder.ends), builder.texts, **fields)
+
+
+def _decoded(text: str) -> str:
+    return unescape(_OVERLONG_REFERENCE.sub("&#0", text)) if "&" in text else text
 
 
 @lru_cache(maxsize=2**12)
@@ -122,6 +127,7 @@ class _TreeBuilder:
         self.nodes: list[tuple[int, ...]] = []
         self.ends: list[int] = []
         self.texts: list[str] = []
+        self.titles: list[str] = []
         self._open: list[tuple[str, int, int]] = []
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
@@ -130,16 +136,19 @@ class _TreeBuilder:
 
     def add_page(self, page: str) -> int:
         """Append a page's tree and return its root."""
-        root = len(self.nodes)
+        root, title = len(self.nodes), ""
         self._append((root, 0, Kind.BOX, False, False, -1, 0, 0))
         self._open, self._skipped, self._link_depth = [("", root, -1)], [], 0
-        for text, _, slash, tag, attributes in _TEXT_AND_MARKUP.findall(page):
+        for text, raw_tag, raw_text, slash, tag, attributes in _TEXT_AND_MARKUP.findall(page):
             if text and not self._skipped:
-                self._add_text(unescape(_OVERLONG_REFERENCE.sub("&#0", text)) if "&" in text else text)
+                self._add_text(_decoded(text))
             if slash:
                 self._end_tag(tag.lower())
             elif tag:
                 self._start_tag(tag.lower(), attributes)
+            elif raw_tag.lower() == "title":
+                title = title or _decoded(raw_text)
+        self.titles.append(title)
         while self._open:
             self._close_innermost()
         return root

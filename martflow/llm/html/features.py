@@ -8,7 +8,10 @@ from martflow.llm.html.dom import Forest, Kind
 
 # How much less a paragraph counts for each piece of furniture around it, and how much more in content or by a headline.
 _FURNITURE_DISCOUNT = 0.01
-_CONTENT_BONUS = 3.0
+_CONTENT_BONUS = 8.0
+# An element around the headline is more than its wrapper once it has this many other characters.
+_FRAME_CHARS = 60
+_NODES_PER_HEADING = 8
 
 
 def node_features(forest: Forest) -> dict[str, np.ndarray]:
@@ -16,13 +19,19 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
     chars = np.fromiter(map(len, map(str.strip, forest.texts)), np.int64, len(forest.texts))
     prose = np.maximum(chars - forest.link_chars, 0)
     nodes, root = np.arange(len(chars)), forest.roots[forest.page]
-    is_article, is_headline = forest.kind == Kind.ARTICLE, forest.kind == Kind.HEADLINE
+    is_article = forest.kind == Kind.ARTICLE
     is_content = (is_article | (forest.kind == Kind.MAIN) | (forest.is_content > 0)) & (forest.is_furniture == 0)
-    core = _densest_container(forest, prose, is_content, is_headline)
-    headline = _nearest_headline(forest, core, is_headline)
-    frame = _first_by_page(forest, forest.depth * ((nodes <= np.minimum(headline, core)) & (forest.end > core)))
-
     all_chars, all_prose = forest.below(chars), forest.below(prose)
+
+    # Three landmarks: the headline, the frame that it shares with other text, and the core that holds most of that.
+    merit = _headline_merit(forest, all_prose, is_content)
+    headline = _first_by_page(forest, merit * len(nodes) + nodes)
+    has_headline = forest.below((nodes == headline) & (merit > 0)) > 0
+    frame = _first_by_page(forest, forest.depth * (has_headline & (all_prose >= all_prose[headline] + _FRAME_CHARS)))
+    in_frame, in_content = forest.above(nodes == frame), forest.above(is_content) > 0
+    side_depth = forest.above(forest.is_furniture * ~has_headline)
+    core = _densest_container(forest, prose * _FURNITURE_DISCOUNT**side_depth * _CONTENT_BONUS ** (in_frame + in_content))
+
     shape = {
         "chars": all_chars,
         "page_share": all_prose / np.maximum(all_prose[root], 1),
@@ -32,28 +41,31 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
         "paragraphs": forest.below(forest.kind == Kind.PARAGRAPH),
         "has_control": forest.below(forest.kind == Kind.CONTROL) > 0,
         "has_content": forest.below(is_content) > 0,
-        "has_headline": forest.below(is_headline & (nodes == headline)) > 0,
+        "has_headline": has_headline,
         "has_core": forest.below(nodes == core) > 0,
         **{f"is_{kind.name.lower()}": forest.kind == kind for kind in Kind if kind <= Kind.TABLE},
         **_sibling_statistics(forest, all_chars),
     }
-    furniture_depth, furniture = forest.above(forest.is_furniture), np.where(forest.furniture < 0, root, forest.furniture)
+    furniture = np.where(forest.furniture < 0, root, forest.furniture)
     features = {
         "depth": forest.depth,
         "depth_from_core": forest.depth - forest.depth[core],
         "in_core": forest.above(nodes == core),
-        "in_frame": forest.above(nodes == frame),
+        "in_frame": in_frame,
+        "depth_from_frame": forest.depth - forest.depth[frame],
+        "frame_has_core": shape["has_core"][frame],
         "in_article": forest.above(is_article),
-        "in_content": forest.above(is_content) > 0,
+        "in_content": in_content,
         "content_shared_with_core": forest.above(is_content & shape["has_core"]),
         "content_short_of_core": forest.above(is_content)[core] - forest.above(is_content & shape["has_core"]),
-        "furniture_depth": furniture_depth,
+        "furniture_depth": forest.above(forest.is_furniture),
+        "furniture_beside_headline": side_depth,
         "furniture_beside_core": forest.above(forest.is_furniture * ~shape["has_core"]),
         "furniture_has_headline": shape["has_headline"][furniture],
         "furniture_has_content": shape["has_content"][furniture],
         "furniture_share": shape["page_share"][furniture],
-        "page_has_headline": is_headline[headline],
-        "before_headline": nodes < headline,
+        "headline_merit": merit[headline],
+        "before_headline": (nodes < headline) & (merit[headline] > 0),
         "after_core": nodes >= forest.end[core],
         "core_share": shape["page_share"][core],
     }
@@ -70,20 +82,22 @@ def _first_by_page(forest: Forest, merit: np.ndarray) -> np.ndarray:
     return best[np.searchsorted(best, forest.roots)][page]
 
 
-def _densest_container(forest: Forest, prose: np.ndarray, is_content: np.ndarray, is_headline: np.ndarray) -> np.ndarray:
-    """The page's *core*: the element whose own blocks hold the most text outside links, furniture counting less."""
+def _densest_container(forest: Forest, weights: np.ndarray) -> np.ndarray:
+    """For each node, the element of its page whose own blocks hold the most weighted text."""
     is_block = np.isin(forest.kind[forest.parent], [Kind.PARAGRAPH, Kind.HEADLINE, Kind.HEADING])
     container = np.where(is_block, forest.parent[forest.parent], forest.parent)
-    bonuses = (forest.above(is_content) > 0).astype(int) + (forest.below(is_headline)[container] > 0)
-    weights = prose * _FURNITURE_DISCOUNT ** forest.above(forest.is_furniture) * _CONTENT_BONUS**bonuses
-    return _first_by_page(forest, np.bincount(container, weights, len(prose)))
+    return _first_by_page(forest, np.bincount(container, weights, len(weights)))
 
 
-def _nearest_headline(forest: Forest, core: np.ndarray, is_headline: np.ndarray) -> np.ndarray:
-    """The first ``h1`` in the core, else the last one before it, else the core itself."""
-    nodes = np.arange(len(core))
-    closeness = np.where(nodes > core, 2 * len(core) - (nodes - core), len(core) - (core - nodes))
-    return _first_by_page(forest, np.where(is_headline & (nodes < forest.end[core]), 1 + closeness, nodes == core))
+def _headline_merit(forest: Forest, all_prose: np.ndarray, is_content: np.ndarray) -> np.ndarray:
+    """Points for an ``h1`` or a heading that the title repeats; more unless it is a link or in furniture, like a logo."""
+    is_first_level, in_title, page = forest.kind == Kind.HEADLINE, np.zeros(len(all_prose), bool), forest.page
+    titles = [" ".join(title.split()) for title in forest.titles]
+    for node in np.flatnonzero(is_first_level | (forest.kind == Kind.HEADING)).tolist():
+        words = "".join(forest.texts[node : min(forest.end[node], node + _NODES_PER_HEADING)]).split()
+        in_title[node] = bool(words) and " ".join(words) in titles[page[node]]
+    is_central = (forest.furniture < 0) | (forest.above(is_content)[forest.furniture] > 0)
+    return (is_first_level | in_title) * np.sum([is_first_level, in_title, all_prose > 0, is_central], axis=0)
 
 
 def _sibling_statistics(forest: Forest, chars: np.ndarray) -> dict[str, np.ndarray]:

@@ -46,7 +46,8 @@ class _Page:
         self.rng = random.Random(seed)
         self.tag_chance, self.name_chance = self.rng.choice([(1, 1), (1, 0.2), (0, 1), (0.5, 0.7), (0, 0), (0, 0)])
         self.clutter = self.rng.choice([0.3, 0.6, 0.9])
-        self.paragraph_words = self.rng.choice([6, 25, 50, 50, 120])
+        self.paragraph_words = self.rng.choice([6 if self.name_chance else 15, 25, 50, 50, 120])
+        self.site = self.words(2)
         self.blocks: list[str] = []
 
     def compose(self) -> tuple[str, str]:
@@ -62,10 +63,13 @@ class _Page:
         elif self.chance(0.4):
             middle = self.box(middle, self.rng.choice(["", "", "", "content", "layout has-sidebar"]))
         top = self.some(1, self.header, self.menu) + self.some(0.6, self.notice, self.advert)
-        body = top + middle + self.some(0.3, self.form, self.advert) + self.some(1.3, self.footer) + self.some(0.3, self.notice)
+        bottom = self.some(0.3, self.form, self.advert) + self.some(1.3, self.footer) + self.some(0.3, self.notice)
+        body = top + middle + bottom
         for _ in range(self.rng.choice([0, 0, 0, 1, 1, 3])):
             body = f"<form>{body}</form>" if self.blocks and self.chance(0.1) else self.box(body)
-        return f"<html><head><title>{self.words(5)}</title></head><body>{body}</body></html>", "\n".join(self.blocks)
+        subject = self.blocks[0] if self.blocks and self.chance(0.7) else self.words(5)
+        title = f"{subject} | {self.site}" if self.chance(0.5) else subject
+        return f"<html><head><title>{title}</title></head><body>{body}</body></html>", "\n".join(self.blocks)
 
     def chance(self, probability: float) -> bool:
         return self.rng.random() < probability
@@ -78,7 +82,7 @@ class _Page:
 
     def words(self, mean: float) -> str:
         count = 1 + int(self.rng.gammavariate(1.5, mean / 1.5))
-        return " ".join("".join(self.rng.choices(string.ascii_lowercase, k=self.rng.randint(2, 8))) for _ in range(count))
+        return " ".join("".join(self.rng.choices(string.ascii_lowercase, k=self.rng.randint(4, 6))) for _ in range(count))
 
     def link(self, mean: float = 1) -> str:
         return f'<a href="/">{self.words(mean)}</a>'
@@ -109,7 +113,7 @@ class _Page:
         return self.part("menu", self.links())
 
     def header(self) -> str:
-        name = self.link(2) if self.chance(0.5) else self.words(2)
+        name = f'<a href="/">{self.site}</a>' if self.chance(0.5) else self.site
         logo = f"<h1>{name}</h1>" if self.chance(0.3) else self.box(name)
         return self.part("header", logo + self.some(0.6, self.menu, self.form, lambda: self.blurb(8)))
 

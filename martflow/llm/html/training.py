@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martflow.llm.batches import Columns, list_column, map_batches
 from martflow.llm.documents import whole_text
-from martflow.llm.html.dom import Forest, parse_pages
+from martflow.llm.html.dom import Forest, Kind, parse_pages
 from martflow.llm.html.extraction import page_source
 from martflow.llm.html.features import node_features
 from martflow.llm.html.layouts import practice_pages
@@ -53,11 +53,12 @@ def _examples(batch: pa.RecordBatch) -> Columns:
 
 
 def _is_main_text(forest: Forest, main_texts: list[str]) -> np.ndarray:
-    """A run of text must be a block of the main text, or a part of one if it shares its block with other runs."""
-    blocks = [set(text.split("\n")) for text in main_texts]
-    shares_block = np.bincount(forest.line)[forest.line] > 1
+    """A run of text must be a block of the main text, or words of one if it shares its block with other runs."""
+    blocks = [set(text.split("\n")) - {""} for text in main_texts]
+    words = [f" {' '.join(text.split())} " for text in main_texts]
+    shares_block = (np.bincount(forest.line)[forest.line] > 1) & (forest.kind == Kind.TEXT)
     runs = zip((" ".join(text.split()) for text in forest.texts), forest.page, shares_block)
-    return np.array([bool(text) and text in (main_texts if shared else blocks)[page] for text, page, shared in runs])
+    return np.array([f" {text} " in words[page] if shared else text in blocks[page] for text, page, shared in runs])
 
 
 def _plain_trees(spark: SparkSession, model: GBTClassificationModel) -> list[Tree]:
