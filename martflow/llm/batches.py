@@ -5,6 +5,8 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import lru_cache
+from importlib.util import find_spec
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +24,6 @@ Columns = Mapping[str, object]
 # The kernels need about thirty bytes of working memory for each byte of a batch.
 BATCH_BYTES = 3 * 2**20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_ARCHIVE = "martflow-code.zip"
 
 
 def map_batches(df: DataFrame, kernel: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
@@ -47,13 +48,21 @@ def _prepare_workers(spark: SparkSession) -> None:
     """Bound the size of batches, unless the session does, and send this library to executors that lack it."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
-    if any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
+    _ship_library(spark)
+
+
+@lru_cache(maxsize=1)
+def _ship_library(spark: SparkSession) -> None:
+    def look(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"found": [find_spec("martflow") is not None]})
+
+    if spark.range(1, numPartitions=1).mapInArrow(look, "found boolean").first().found:
         return
     package, content = Path(martflow.__file__).parent, io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{fresh_folder(spark, 'code')}/{_ARCHIVE}"
+    path = f"{fresh_folder(spark, 'code')}/martflow.zip"
     files.write_bytes(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(files.qualified(spark, path))
 
