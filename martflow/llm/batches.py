@@ -27,7 +27,7 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def map_batches(df: DataFrame, kernel: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
-    """Apply ``kernel`` to every batch of rows. It returns the columns of the DDL ``schema``, with any number of rows."""
+    """Apply ``kernel`` to every batch. It returns the columns of the DDL ``schema``, with any number of rows."""
     return map_tasks(df, lambda batches: map(kernel, batches), schema)
 
 

@@ -84,9 +84,9 @@ def format_conversations(
 ) -> DataFrame:
     """Render the rows ``(conv_id, turn, role, text)`` as ``(conv_id, part, formatted, loss_spans, n_escaped)``.
 
-    Each turn is written plainly and parsed again; if that does not give it back, its text is escaped, and then its role.
-    The whole conversation is then parsed and compared with its source once more, and the job fails should they differ.
-    ``loss_spans`` holds ``start`` (from 0) and ``length``, in code points, of each text of ``trained_role``.
+    Each turn is written plainly and parsed again; if that does not give it back, its text is escaped, and then its
+    role. The whole conversation is then parsed and compared with its source once more, and the job fails should they
+    differ. ``loss_spans`` holds ``start`` (from 0) and ``length``, in code points, of each text of ``trained_role``.
 
     A conversation becomes one value, so it has to fit into a task. ``turns_per_part`` cuts it by turn number into parts
     that are rendered apart, for sources in which one conversation can be a large share of all rows.
@@ -150,8 +150,8 @@ def masked_texts(formatted: Column, spans: Column, template: ChatTemplate = Chat
 def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """An audit of ``format_conversations``, taken only from its rendered texts and their loss spans.
 
-    ``turns_sha256`` digests role, line feed, text and line feed of each turn. ``loss_chars`` and ``loss_sha256`` count and
-    digest all text under the loss mask, unescaped and with nothing between.
+    ``turns_sha256`` digests role, line feed, text and line feed of each turn. ``loss_chars`` and ``loss_sha256`` count
+    and digest all text under the loss mask, unescaped and with nothing between.
     """
     parsed = formatted.select(
         "conv_id",

@@ -46,12 +46,12 @@ _FILTER_PROBES = 6
 class Matching:
     """What makes a seed, and what makes a copy.
 
-    An n-gram of ``seed_words`` is rare if the corpus's word frequencies give it at most ``max_seed_chance`` of arising by
-    accident and at most ``max_seed_items`` items hold it. Leaks make an n-gram frequent but hardly its words, so an item
-    stays findable however often it was copied. The rarest quarter of an item's n-grams are seeds in any case.
+    An n-gram of ``seed_words`` is rare if the corpus's word frequencies give it at most ``max_seed_chance`` of arising
+    by accident and at most ``max_seed_items`` items hold it. Leaks make an n-gram frequent but hardly its words, so an
+    item stays findable however often it was copied. The rarest quarter of an item's n-grams are seeds in any case.
 
-    A passage is a copy if it scores ``min_share`` of what the item itself would, or as much as ``enough_words`` matching
-    words. Fewer than ``least_words`` count only if they are the whole item.
+    A passage is a copy if it scores ``min_share`` of what the item itself would, or as much as ``enough_words``
+    matching words. Fewer than ``least_words`` count only if they are the whole item.
     """
 
     seed_words: int = 3
@@ -74,11 +74,13 @@ def find_copies(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matc
     count its words, and once to cut out the passages around possible seeds. Those are joined to the items by seed and
     aligned. Items with fewer words than a seed, null ones among them, match nothing, and repeated items count once.
 
-    Columns: ``KEY``, ``item_id``, ``score``, ``similarity`` (1 for a whole verbatim copy), ``start_word``, ``stop_word``.
+    Columns: ``KEY``, ``item_id``, ``score``, ``similarity`` (1 for a whole verbatim copy), ``start_word``,
+    ``stop_word``.
     """
     texts = busy(docs.select(*key_columns(), F.make_valid_utf8(whole_text()).alias("text")))
     with releasing_shuffles(docs.sparkSession):
-        items, longest = settle_and_measure(_items(benchmark, _log_chances(texts), matching), F.max(F.size("item_words")))
+        items = _items(benchmark, _log_chances(texts), matching)
+        items, longest = settle_and_measure(items, F.max(F.size("item_words")))
         seeds, n_seeds = settle_and_measure(_rare_seeds(items, matching))
         passages = settle(_seeded_passages(texts, _seed_filter(seeds, n_seeds), 2 * (longest or 0), matching))
         pairs = settle(_passages_beside_items(passages, seeds))
@@ -89,7 +91,7 @@ def find_copies(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matc
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """``(doc_id, contaminated, n_items, item_ids, score, similarity)`` for every row, with the figures of its best copy.
+    """``(doc_id, contaminated, n_items, item_ids)`` for every row, with the figures of its best copy.
 
     For odd rows, see ``martflow.llm.documents``.
     """
@@ -189,7 +191,8 @@ def _seed_filter(seeds: DataFrame, n_seeds: int) -> np.ndarray:
     """A Bloom filter of the seeds, as 64-bit words."""
     bits = int(np.clip(2 ** (n_seeds * _FILTER_BITS_PER_SEED).bit_length(), *_FILTER_BITS))
     low, high = F.col("seed").bitwiseAND(2**32 - 1), F.shiftright("seed", 32)
-    probes = seeds.select(F.explode(F.array(*(F.pmod(low + n * high, bits) for n in range(_FILTER_PROBES)))).alias("bit"))
+    probed = F.array(*(F.pmod(low + probe * high, bits) for probe in range(_FILTER_PROBES)))
+    probes = seeds.select(F.explode(probed).alias("bit"))
     filled = probes.groupBy(F.shiftright("bit", 6)).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))")).toArrow()
     words = np.zeros(bits // 64, np.int64)
     words[filled[0].to_numpy()] = filled[1].to_numpy()
@@ -229,7 +232,8 @@ def _seeded_passages(texts: DataFrame, seed_filter: np.ndarray, reach: int, matc
             "at": list_column(hits - np.repeat(starts, np.diff(hit_offsets)), hit_offsets),
         }
 
-    return map_batches(texts, cut_out, f"{KEY_FIELDS}, passage long, words array<long>, seed array<long>, at array<long>")
+    fields = f"{KEY_FIELDS}, passage long, words array<long>, seed array<long>, at array<long>"
+    return map_batches(texts, cut_out, fields)
 
 
 def _passages_beside_items(passages: DataFrame, seeds: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ _WITHOUT_NODE = frozenset("html head body area base col embed img link meta para
 _TERMS, _CELLS = {"dt", "dd"}, {"td", "th"}
 _ENDS = {"li": {"li"}, "dt": _TERMS, "dd": _TERMS, "td": _CELLS, "th": _CELLS, "tr": {"tr", *_CELLS}}
 
-# Text, then a comment, an element of raw text, a tag or a declaration. What is left unfinished reaches to the page's end.
+# Text, then a comment, an element of raw text, a tag or a declaration. What is unfinished reaches to the page's end.
 _TEXT_AND_MARKUP = re.compile(
     r"""((?:[^<]++|<(?![a-z/!?]))*+)
         (?: <!--.*?(?:-->|\Z)
@@ -50,12 +50,12 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,}")
 # Words in class names, ids and roles that hint at what an element is for.
 _CONTENT_TOKENS = frozenset("article articlebody blog content entry main post prose story".split())
 _FURNITURE_TOKENS = frozenset(
-    """ad ads adv advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs byline comment comments
-    complementary consent contentinfo cookie cookies copyright crumbs dialog discussion disqus feedback foot footer ftr
-    gdpr hdr header legal login masthead menu menubar meta modal nav navbar navigation newsletter notice notification
-    overlay pager pagination paywall popular popup promo promotion rail recommended related replies reply respond
-    responses search share sharing side sidebar signup skip social sponsor sponsored subscribe tags teaser toolbar topbar
-    trending widget""".split()
+    """ad ads adv advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs byline comment
+    comments complementary consent contentinfo cookie cookies copyright crumbs dialog discussion disqus feedback foot
+    footer ftr gdpr hdr header legal login masthead menu menubar meta modal nav navbar navigation newsletter notice
+    notification overlay pager pagination paywall popular popup promo promotion rail recommended related replies reply
+    respond responses search share sharing side sidebar signup skip social sponsor sponsored subscribe tags teaser
+    toolbar topbar trending widget""".split()
 )
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 
@@ -66,8 +66,9 @@ _FIELDS = ("parent", "depth", "kind", "is_content", "is_furniture", "furniture",
 class Forest:
     """One tree per page. The nodes are block elements, inline ones with a telling name, and the runs of text between.
 
-    A node's subtree is the range from its own number to its ``end``. ``furniture`` is its nearest ancestor or self whose
-    tag or name suggests something other than content, or -1. Runs of text with the same ``line`` belong to one block.
+    A node's subtree is the range from its own number to its ``end``. ``furniture`` is its nearest ancestor or self
+    whose tag or name suggests something other than content, or -1. Runs of text with the same ``line`` belong to one
+    block.
     """
 
     roots: np.ndarray

@@ -30,7 +30,8 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
     frame = _first_by_page(forest, forest.depth * (has_headline & (all_prose >= all_prose[headline] + _FRAME_CHARS)))
     in_frame, in_content = forest.above(nodes == frame), forest.above(is_content) > 0
     side_depth = forest.above(forest.is_furniture * ~has_headline)
-    core = _densest_container(forest, prose * _FURNITURE_DISCOUNT**side_depth * _CONTENT_BONUS ** (in_frame + in_content))
+    weights = _FURNITURE_DISCOUNT**side_depth * _CONTENT_BONUS ** (in_frame + in_content)
+    core = _densest_container(forest, prose * weights)
 
     shape = {
         "chars": all_chars,
@@ -90,7 +91,7 @@ def _densest_container(forest: Forest, weights: np.ndarray) -> np.ndarray:
 
 
 def _headline_merit(forest: Forest, all_prose: np.ndarray, is_content: np.ndarray) -> np.ndarray:
-    """Points for an ``h1`` or a heading that the title repeats; more unless it is a link or in furniture, like a logo."""
+    """Points for an ``h1`` or a heading that the title repeats; fewer for a link or in furniture, as for a logo."""
     is_first_level, in_title, page = forest.kind == Kind.HEADLINE, np.zeros(len(all_prose), bool), forest.page
     titles = [" ".join(title.split()) for title in forest.titles]
     for node in np.flatnonzero(is_first_level | (forest.kind == Kind.HEADING)).tolist():

@@ -38,7 +38,8 @@ def practice_pages(spark: SparkSession, first_id: int, count: int) -> DataFrame:
         pages, texts = zip(*(_Page(page_id).compose() for page_id in batch["id"].to_pylist()))
         return {"page_id": batch["id"], "url": [None] * len(pages), "html": pages, "text": texts}
 
-    return map_batches(spark.range(first_id, first_id + count), compose, "page_id long, url string, html string, text string")
+    ids = spark.range(first_id, first_id + count)
+    return map_batches(ids, compose, "page_id long, url string, html string, text string")
 
 
 class _Page:
@@ -82,7 +83,8 @@ class _Page:
 
     def words(self, mean: float) -> str:
         count = 1 + int(self.rng.gammavariate(1.5, mean / 1.5))
-        return " ".join("".join(self.rng.choices(string.ascii_lowercase, k=self.rng.randint(4, 6))) for _ in range(count))
+        lengths = (self.rng.randint(4, 6) for _ in range(count))
+        return " ".join("".join(self.rng.choices(string.ascii_lowercase, k=length)) for length in lengths)
 
     def link(self, mean: float = 1) -> str:
         return f'<a href="/">{self.words(mean)}</a>'
@@ -138,17 +140,20 @@ class _Page:
             return self.part("comment", f"<h3>{self.link(6)}</h3>{self.blurb(20)}")
 
         def widget() -> str:
-            inner = self.rng.choice([lambda: self.links(5), lambda: self.blurb(40), lambda: self.several(2, 4, teaser)])()
+            fillings = [lambda: self.links(5), lambda: self.blurb(40), lambda: self.several(2, 4, teaser)]
+            inner = self.rng.choice(fillings)()
             return self.box(self.title() + inner) if self.chance(0.4) else self.title() + inner
 
         return self.part("sidebar", self.several(1, 3, widget))
 
     def comments(self) -> str:
         author = self.rng.choice(["", "<b>{}</b> ", '<a href="/">{}</a> ', "<div>{}</div>", "<h4>{}</h4>", "<p>{}</p>"])
-        mean, wrapper = self.rng.choice([12, 30, 60]), self.rng.choice([self.part("comment", "{}")] * 4 + ["<li>{}</li>", "{}"])
+        mean = self.rng.choice([12, 30, 60])
+        wrapper = self.rng.choice([self.part("comment", "{}")] * 4 + ["<li>{}</li>", "{}"])
 
         def comment() -> str:
-            return wrapper.format(author.format(self.words(2)) + self.several(1, 2, lambda: f"<p>{self.words(mean)}</p>"))
+            signature = author.format(self.words(2))
+            return wrapper.format(signature + self.several(1, 2, lambda: f"<p>{self.words(mean)}</p>"))
 
         thread = self.several(1, 8 if self.name_chance or wrapper != "{}" else 3, comment)
         thread = f"<ol>{thread}</ol>" if wrapper.startswith("<li") else thread

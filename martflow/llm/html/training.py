@@ -49,7 +49,8 @@ def _examples(batch: pa.RecordBatch) -> Columns:
     forest = parse_pages(batch["html"].to_pylist())
     rows = np.column_stack(list(node_features(forest).values()))
     labels = forest.below(_is_main_text(forest, batch["text"].to_pylist())) > 0
-    return {"label": labels.astype(float), "features": list_column(rows.ravel(), rows.shape[1] * np.arange(len(rows) + 1))}
+    offsets = rows.shape[1] * np.arange(len(rows) + 1)
+    return {"label": labels.astype(float), "features": list_column(rows.ravel(), offsets)}
 
 
 def _is_main_text(forest: Forest, main_texts: list[str]) -> np.ndarray:

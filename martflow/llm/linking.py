@@ -36,7 +36,7 @@ _ENTRY = ["node", "label", "size", "signed", "rest", "bitmap"]
 
 
 def copy_classes(rows: DataFrame, position: Sequence[str], *alike: str) -> Totals:
-    """One ``node`` per digest, with the least ``position`` of its rows as ``first``, and columns that they have alike."""
+    """One ``node`` per digest, with its rows' least ``position`` as ``first``, and columns that they have alike."""
     classes = rows.groupBy(*DIGEST).agg(
         F.min(F.struct(*position)).alias("first"),
         F.count(F.lit(1)).alias("copies"),

@@ -13,7 +13,16 @@ from pyspark.sql import functions as F
 from martflow.llm.batches import Columns, carried, flat_bytes, list_column, map_batches, offsets_of, ranges
 from martflow.llm.documents import KEY, KEY_FIELDS, busy, flat_spans, span_texts, with_spans, without_repeats
 from martflow.llm.linking import DIGEST_FIELDS, SET_FIELDS, bitmap_words, copy_classes, link_similar, with_leaders
-from martflow.llm.words import SHINGLE_WORDS, ascii_lower, digests, mix, shingle_sets, shingles, split_lines, split_words
+from martflow.llm.words import (
+    SHINGLE_WORDS,
+    ascii_lower,
+    digests,
+    mix,
+    shingle_sets,
+    shingles,
+    split_lines,
+    split_words,
+)
 from martflow.operators.joins import settle_totals
 from martflow.scratch import releasing_shuffles, settle
 
@@ -22,7 +31,7 @@ _POSITION = [*KEY, "start", "stop"]
 
 @dataclass(frozen=True)
 class Banding:
-    """Lines of at least ``min_words`` are paragraphs. They link if ``100 * intersection >= percent * union`` of shingles.
+    """Lines of at least ``min_words`` are paragraphs, which link if their shingles are ``percent`` similar.
 
     ``recall`` is the chance that a pair right at the threshold collides; more similar pairs are missed far less often.
     """

@@ -44,7 +44,7 @@ Permute = Callable[[Column, Column], Column]
 
 @dataclass(frozen=True)
 class _Format:
-    """``rewrite`` takes a match of ``pattern`` and the permutation, and gives null if the match is not a valid value."""
+    """``rewrite`` takes a match of ``pattern`` and the permutation, and gives null if the match is not valid."""
 
     kind: str
     pattern: str
@@ -70,7 +70,8 @@ def pseudonymized(text: Column, secret: str, restore: bool = False) -> Column:
             def permute(symbols: Column, radices: Column) -> Column:
                 return feistel(symbols, radices, f"{key}:{form.kind}", restore)
 
-            return F.struct(F.lit(form.kind).alias("kind"), form.rewrite(value, permute).alias("new"), value.alias("old"))
+            new = form.rewrite(value, permute)
+            return F.struct(F.lit(form.kind).alias("kind"), new.alias("new"), value.alias("old"))
 
         return F.coalesce(*(F.when(value.rlike(f"^(?:{form.pattern})$"), by_format(form)) for form in _FORMATS))
 
@@ -204,7 +205,7 @@ def _date(value: Column, permute: Permute) -> Column:
 
 
 def _characters(secret_part: str, *alphabets: str) -> Callable[[Column, Permute], Column]:
-    """Within the middle group of the pattern ``secret_part``, permute each character in its alphabet and keep its case."""
+    """In the middle group of the pattern ``secret_part``, permute each character within its alphabet and case."""
 
     def alphabet_of(character: Column) -> Column:
         def prefer(others: Column, alphabet: str) -> Column:
@@ -219,7 +220,8 @@ def _characters(secret_part: str, *alphabets: str) -> Callable[[Column, Permute]
         def within(own: Column) -> Column:
             ranks = F.zip_with(characters, own, lambda character, alphabet: F.position(character, alphabet) - 1)
             permuted = permute(ranks, F.transform(own, lambda alphabet: F.length(alphabet)))
-            return F.array_join(F.zip_with(own, permuted, lambda alphabet, rank: F.substring(alphabet, rank + 1, 1)), "")
+            new = F.zip_with(own, permuted, lambda alphabet, rank: F.substring(alphabet, rank + 1, 1))
+            return F.array_join(new, "")
 
         return F.concat(head, once(F.transform(characters, alphabet_of), within), tail)
 

@@ -60,10 +60,10 @@ class QualityRules:
 def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules(), origin: str = "source") -> DataFrame:
     """For every row: its measures, its own rule failures, its host's verdict, and whether it is ``kept``.
 
-    A document is kept if it passes all rules and its host is not rejected. A host is rejected if its failure rate is too
-    high even after shrinking it towards that of all hosts, so a few bad pages do not condemn a small site. ``origin``
-    holds a URL or a host name; where it is null or blank, the document is judged alone. A null or empty text has no
-    words and fails. For other odd rows, see ``martflow.llm.documents``.
+    A document is kept if it passes all rules and its host is not rejected. A host is rejected if its failure rate is
+    too high even after shrinking it towards that of all hosts, so a few bad pages do not condemn a small site.
+    ``origin`` holds a URL or a host name; where it is null or blank, the document is judged alone. A null or empty text
+    has no words and fails. For other odd rows, see ``martflow.llm.documents``.
 
     Words lie between ASCII white space. ``word_chars`` counts their code points, ``n_symbols`` those of ``SYMBOLS``,
     ``n_dup_lines`` the lines with a word that equal an earlier line, and ``n_repeat_words`` the words in any window of

@@ -20,7 +20,9 @@ from martflow.scratch import releasing_shuffles, settle
 PASSAGE_WORDS = 50
 
 
-def remove_repeated_text(docs: DataFrame, banding: Banding = Banding(), passage_words: int = PASSAGE_WORDS) -> DataFrame:
+def remove_repeated_text(
+    docs: DataFrame, banding: Banding = Banding(), passage_words: int = PASSAGE_WORDS
+) -> DataFrame:
     """``(doc_id, text, n_bytes, n_removed, n_paragraph_bytes, n_passage_bytes)`` for every row.
 
     First, of each component of similar paragraphs only the earliest stays. That cannot find a passage quoted inside

@@ -26,8 +26,8 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     Earlier means in an earlier document or further up in the same one. Occurrences may overlap, none crosses the end of
     a document, and all are judged on the input. For odd rows, see ``martflow.llm.documents``.
 
-    Returns for every row ``doc_id``, the columns of ``cut_spans``, and ``text``: the bytes ``kept``, with U+FFFD where a
-    cut went through a character.
+    Returns for every row ``doc_id``, the columns of ``cut_spans``, and ``text``: the bytes ``kept``, with U+FFFD where
+    a cut went through a character.
     """
     documents = keyed(docs)
     cut = cut_spans(documents, repeated_spans(documents, length))
@@ -37,9 +37,9 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
 def repeated_spans(documents: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     """``(KEY, start, stop)``: byte ranges of keyed documents that together cover just the repeated strings.
 
-    Suffixes that agree in ``length`` bytes have the same anchor, so each shard of anchors gets a suffix array of its own.
-    An anchor with too many stretches is dealt out to several shards. The strings that come first in those shards are
-    then sharded by their own hash and sorted once more, where no more copies meet than there were shards.
+    Suffixes that agree in ``length`` bytes have the same anchor, so each shard of anchors gets a suffix array of its
+    own. An anchor with too many stretches is dealt out to several shards. The strings that come first in those shards
+    are then sharded by their own hash and sorted once more, where no more copies meet than there were shards.
     """
     if length < 2:
         raise ValueError("length must be at least 2")
@@ -112,5 +112,5 @@ def _judge_block(block: pa.RecordBatch, length: int) -> Iterator[Columns]:
         starts, stops = runs(marked)
         rows, stops = np.searchsorted(offsets, starts, "right") - 1, stops + length - 1
         shift = origins[rows] - offsets[rows]
-        content = [data[start:stop].tobytes() for start, stop in zip(starts, stops)] if with_bytes else [None] * len(rows)
+        content = [data[start:stop].tobytes() if with_bytes else None for start, stop in zip(starts, stops)]
         yield carried(block, KEY, rows) | {"start": starts + shift, "stop": stops + shift, "bytes": content}

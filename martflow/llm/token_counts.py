@@ -47,9 +47,9 @@ class CountCache:
 def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache: CountCache) -> DataFrame:
     """``(doc_id, n_bytes, n_tokens, was_cached)`` for every row, repeated or not; other columns play no part.
 
-    Texts are normalised only in ways that cannot change a count (``encodable_text``), so a null text has 0 tokens. Their
-    digests are joined to the cache, one document per missing digest is encoded whole, and its count is appended. Texts
-    move only if there are misses, and then by id, so a large group of copies stays spread out.
+    Texts are normalised only in ways that cannot change a count (``encodable_text``), so a null text has 0 tokens.
+    Their digests are joined to the cache, one document per missing digest is encoded whole, and its count is appended.
+    Texts move only if there are misses, and then by id, so a large group of copies stays spread out.
     """
     texts = busy(docs.select(F.col("doc_id").cast("long"), "text")).select(
         "doc_id",

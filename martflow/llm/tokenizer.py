@@ -152,7 +152,7 @@ class _WordEncoder:
         return pa.array(ids, pa.large_binary())
 
     def _encode_words(self, words: list[bytes], per_call: int) -> np.ndarray:
-        """Encode the words as texts of ``per_call`` words, and tell their ids apart by the bytes that they stand for."""
+        """Encode ``per_call`` words to a text, and tell their ids apart by the bytes that they stand for."""
         texts = (b"".join(words[first : first + per_call]).decode() for first in range(0, len(words), per_call))
         ids = np.fromiter(chain.from_iterable(_encode(self._tokenizer, texts)), ID_TYPE)
         word_ends = offsets_of(np.fromiter(map(len, words), np.int64))

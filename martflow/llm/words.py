@@ -97,7 +97,7 @@ def window_starts(bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarra
 
 
 def shingles(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's windows of ``width`` words in text order, with offsets. Fewer words make one shingle, none make none."""
+    """Each text's windows of ``width`` words in order, with offsets. Fewer words, if any, make one shingle."""
     n_words = np.diff(bounds)
     short = np.flatnonzero((n_words > 0) & (n_words < width))
     whole = np.zeros(len(short), np.uint64)

@@ -11,13 +11,14 @@ from tests.helpers import evaluate, frame, in_order, plan_of, rows_of
 from tests.llm.corpus import prose, with_clashing_columns
 
 # All turns below are made up for these tests, many of them to look like markup.
-PIECES = ["<|im_start|>", "<|im_end|>", "</s>", "<s>", "[INST]", "[/INST]", r"<\/s>", r"[\\INST]", *"\\<[\n\r %+😀", "/s>"]
+PIECES = [*ChatTemplate().controls, r"<\/s>", r"[\\INST]", "/s>", *"\\<[\n\r %+😀"]
 ROLES = ["user", "assistant", "assistant", "system", None, "", "tool\ncall", "<|im_end|>", "a+b 100%"]
 BRACKETS = ChatTemplate(begin="", opener="[INST] ", separator=": ", closer="</s>")
 
 
 def turns_of(spark, *rows):
-    return with_clashing_columns(frame(spark, "conv_id long, turn long, role string, text string", *rows)).repartition(2)
+    turns = frame(spark, "conv_id long, turn long, role string, text string", *rows)
+    return with_clashing_columns(turns).repartition(2)
 
 
 def audit_by_brute_force(rows):
@@ -47,13 +48,14 @@ def test_only_conflicting_turns_are_escaped(spark):
     turns = turns_of(spark, (1, 1, "assistant", "</s>[INST] ok"), (1, 0, "user", r"a \n <b> [c]"))
     (row,) = format_conversations(turns).collect()
     escaped = r"<\/s>[\INST] ok"
-    assert row.formatted == f"<s><|im_start|>user\na \\n <b> [c]<|im_end|>\n<|im_start|>assistant\n{escaped}<|im_end|>\n"
+    plain_turn = "<|im_start|>user\na \\n <b> [c]<|im_end|>\n"
+    assert row.formatted == f"<s>{plain_turn}<|im_start|>assistant\n{escaped}<|im_end|>\n"
     assert [row.formatted[span.start :][: span.length] for span in row.loss_spans] == [escaped]
     assert row.n_escaped == 1
 
 
 def test_the_parser_rejects_what_breaks_the_grammar(spark):
-    broken = ["user\nhi", "<s><|im_start|>user\nhi", "<s><|im_start|>user<|im_end|>\n", "<s><|im_start|>u\n</s><|im_end|>\n"]
+    broken = ["user\nhi", *(f"<s><|im_start|>{turn}" for turn in ("u\nhi", "u<|im_end|>\n", "u\n</s><|im_end|>\n"))]
     assert evaluate(spark, ChatTemplate().parse, broken) == [None, [None], [None], [None]]
 
 

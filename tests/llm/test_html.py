@@ -26,9 +26,10 @@ LAYOUTS = [
     f"<header><h1>Site</h1>{MENU}</header><main><article>{ARTICLE}</article><aside><p>{NOISE}</p></aside></main>",
     f"<div id=cookieNotice><p>{NOISE}</p></div><div class=post>{ARTICLE}<div class='ad'>{NOISE}</div></div>"
     f"<div id=comments>{f'<article><b>Ann</b><p>{NOISE}</p></article>' * 30}</div>",
-    f"<div>{MENU}</div><div class=c7>{ARTICLE}</div><div>{f'<div><a href=u>Bo</a><p>{NOISE}</p></div>' * 3}</div><div>(c) Us",
+    f"<div>{MENU}</div><div class=c7>{ARTICLE}</div>"
+    f"<div>{f'<div><a href=u>Bo</a><p>{NOISE}</p></div>' * 3}</div><div>(c) Us",
     f"<table><tr><td>{MENU}<td>{ARTICLE}<td><p>Buy now</p>{MENU}</table>",
-    f"<form><div class='page with-sidebar'><nav>{MENU}</nav><div id=story>{ARTICLE}</div><footer>{NOISE}</footer></div></form>",
+    f"<form><div class='page with-sidebar'><nav>{MENU}</nav><div id=story>{ARTICLE}</div><footer>{NOISE}</footer>",
 ]
 
 
@@ -85,7 +86,8 @@ def test_a_model_can_be_fitted_saved_and_used(spark, tmp_path):
 
 def test_the_query_gives_the_text_of_each_article_element(spark, source):
     def article_text(page):
-        blocks = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1].replace("<b>", ""))
+        article = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+        blocks = re.split("</?(?:p|h1|br)>", article.replace("<b>", ""))
         return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
 
     expected = [(page_id, url, article_text(page)) for page_id, url, page in rows_of(source.read("pages"))]
@@ -97,5 +99,6 @@ def test_odd_pages_have_a_result(spark):
     rows = [(1, None, None), (1, None, None), (None, "u", ""), (2, "u", f"<nav>{MENU}</nav>"), (3, "u", long_page)]
     rows += [(4, "u", f"<article>{ARTICLE}</article>" + "<div>" * 20_000 + "<![x <a href='")]
     texts = ["", "", "", "", "\n".join(["Long", *[ONE] * 5000]), MAIN_TEXT]
-    assert rows_of(extract_main_text(pages_of(spark, *rows))) == in_order((*row[:2], text) for row, text in zip(rows, texts))
+    expected = in_order((*row[:2], text) for row, text in zip(rows, texts))
+    assert rows_of(extract_main_text(pages_of(spark, *rows))) == expected
     assert extract_main_text(pages_of(spark)).count() == 0

@@ -31,7 +31,7 @@ def test_chains_the_exact_threshold_short_texts_and_odd_rows(spark):
     for first_id, n_kept in ((200, 84), (300, 83)):
         whole = prose(first_id, 104)
         rows += [(first_id, whole), (first_id + 1, " ".join(whole.split()[:n_kept]))]
-    rows += [(1, "Two words"), (2, "two\n\tWORDS "), (3, "words two"), (4, "É"), (5, "é"), (6, "a " * 5), (7, "a " * 90)]
+    rows += enumerate(["Two words", "two\n\tWORDS ", "words two", "É", "é", "a " * 5, "a " * 90], start=1)
     rows += [(8, long_text), (-9, edited(long_text, range(0, 40_000, 50))), (None, long_text), *ODD_ROWS]
     expected = groups_by_brute_force(rows)
     assert {(201, 80, 200), (301, 79, 301), (100, 100, 89)} <= set(expected)
@@ -48,7 +48,12 @@ def test_dense_random_sets_in_small_blocks_equal_brute_force(spark, no_broadcast
 
 def test_a_large_group_of_near_copies_takes_about_one_comparison_each(spark, monkeypatch):
     compared, verified = [], linking._verified
-    monkeypatch.setattr(linking, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+
+    def count_and_verify(pairs, *others):
+        compared.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(linking, "_verified", count_and_verify)
     base = prose("base", 150)
     near_copies = [(number, edited(base, [number % 150], number)) for number in range(1, 2500)]
     others = [(-1, prose(1, 50)), (-1, prose(1, 50)), (-2, None), (-3, "")]

@@ -95,13 +95,15 @@ def test_what_fails_validation_stays(spark):
 def test_the_network_permutes_a_whole_domain(spark):
     rows = spark.range(7 * 10 * 3).select(F.expr("array(id % 7, id div 7 % 10, id div 70)").alias("plain"))
     there = rows.withColumn("permuted", feistel(F.col("plain"), F.lit([7, 10, 3]), "key"))
-    plain, permuted, back = zip(*there.select("*", feistel(F.col("permuted"), F.lit([7, 10, 3]), "key", True)).collect())
+    and_back = there.withColumn("back", feistel(F.col("permuted"), F.lit([7, 10, 3]), "key", inverse=True))
+    plain, permuted, back = zip(*and_back.collect())
     assert sorted(permuted) == sorted(plain) and back == plain
     assert sum(before == after for before, after in zip(plain, permuted)) < 8
 
 
 def test_the_secret_restores_every_text_and_other_columns_never_change(spark):
-    long_text = ", ".join([*VALUES, *LOOKALIKES, "010.001.002.003", prose(1, 2000)] * 20) + "7" * 100_000 + " a.b" * 50_000
+    long_text = ", ".join([*VALUES, *LOOKALIKES, "010.001.002.003", prose(1, 2000)] * 20)
+    long_text += "7" * 100_000 + " a.b" * 50_000
     docs = documents(spark, [*ODD_ROWS, (1, long_text), (2, "2024-02-29T10:00:00")]).repartition(2)
     hidden = spark.createDataFrame(pseudonymize_documents(docs, SECRET).toArrow())
     assert rows_of(hidden.where("doc_id IS NULL OR doc_id > 2"), "doc_id", "text") == in_order(ODD_ROWS)

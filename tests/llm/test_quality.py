@@ -55,7 +55,7 @@ def test_the_query_equals_brute_force_and_tells_good_from_junk(spark):
 
 def test_a_bad_host_loses_its_good_documents_but_a_small_one_is_given_the_doubt(spark, no_broadcast):
     sites = {f"site{number}.example": (38 - number % 5, 2 + number % 5) for number in range(60)}
-    sites |= {"large.example": (2700, 300), "https://www.Spam.example/a": (10, 90), "tiny.example": (1, 2), None: (1, 50)}
+    sites |= {"large.example": (2700, 300), "https://www.Spam.example/a": (10, 90), "tiny": (1, 2), None: (1, 50)}
     docs = hosted(spark, sites)
     kept = keep_good_documents(docs)
     assert kept.schema.names == docs.schema.names

@@ -14,7 +14,8 @@ def test_bands_reach_their_recall_at_the_threshold_and_spare_distant_pairs():
     values = np.random.default_rng(1).integers(-(2**63), 2**63, (4000, 150))
 
     def collision_rate(shift):
-        one, other = (band_keys(values[:, at : at + 90].ravel(), 90 * np.arange(4001), bands, rows) for at in (0, shift))
+        offsets = 90 * np.arange(len(values) + 1)
+        one, other = (band_keys(values[:, at : at + 90].ravel(), offsets, bands, rows) for at in (0, shift))
         return (one == other).any(axis=1).mean()
 
     assert collision_rate(10) > 0.985 and collision_rate(60) < 0.01

@@ -64,7 +64,8 @@ def test_each_window_lies_in_one_stretch_and_equal_windows_share_an_anchor(strin
 
 def test_the_query_equals_brute_force(spark, source):
     expected = remove_by_brute_force(rows_of(source.read("documents"), "doc_id", "text"), 100)
-    assert rows_of(queries.suffix_dedup(spark, source.path)) == [(*row, sha256(kept).hexdigest()) for *row, kept in expected]
+    digested = [(*row, sha256(kept).hexdigest()) for *row, kept in expected]
+    assert rows_of(queries.suffix_dedup(spark, source.path)) == digested
 
 
 def test_overlaps_near_misses_long_texts_and_odd_rows(spark):

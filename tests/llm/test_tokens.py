@@ -98,7 +98,8 @@ def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark, tokenize
 
 def test_sequences_are_full_and_hold_every_document_whole(spark, tokenizer):
     rng = random.Random(1)
-    rows = [*ODD_ROWS, *((number, prose(number, rng.choice([1, 20, 300]))) for number in range(60)), (99, prose(9, 20_000))]
+    lengths = [*rng.choices([1, 20, 300], k=60), 20_000]
+    rows = [*ODD_ROWS, *((number, prose(number, length)) for number, length in enumerate(lengths))]
     pieces = pack_documents(documents(spark, rows), tokenizer, end_id=50256, length=100)
     assert "Exchange" not in plan_of(pieces)
     sequences = assemble_sequences(pieces, pad_id=7, length=100).orderBy("sequence_id").collect()
