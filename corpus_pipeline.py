@@ -44,7 +44,7 @@ def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents and cut them into pieces of full training sequences, each with its ids and their checksum."""
+    """Encode the documents and cut them into pieces of full sequences, each with its ids and their checksum."""
     return pack_documents(docs, default_tokenizer(spark), END_ID).withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -58,7 +58,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Each result is written as Parquet to the shared folder and reread."""
+    """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and reread."""
     docs = ParquetFolder(spark, sf_dir).read("documents")
     with releasing_shuffles(spark):
         for _, stage in STAGES:
