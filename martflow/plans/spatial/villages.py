@@ -55,8 +55,8 @@ def allocate_demand(census: DataFrame, pois: DataFrame, metres: float = CATCHMEN
     """For each current retail outlet: the ``villages`` within ``metres``, and its ``expected_ses_a`` among them.
 
     A village shares its class-A residents among all outlets in reach by the inverse square of their distance. Villages
-    with one centre, and outlets at one position, are taken together. The pairs in reach are summed up as they are found,
-    once per centre and once per position, and are never stored or shuffled.
+    with one centre, and outlets at one position, are taken together. The pairs in reach are summed up as they are
+    found, once per centre and once per position, and are never stored or shuffled.
     """
     retail = retail_rows(current_versions(pois)).where(valid_position("latitude", "longitude"))
     outlets = settle(retail.select("poi_id", *in_space("latitude", "longitude")))

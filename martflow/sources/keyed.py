@@ -49,7 +49,7 @@ class KeyedTable:
         return self._current(min(self._layers(), default=0))
 
     def append(self, changes: DataFrame) -> None:
-        """Make ``changes``, which has one row per key, the current rows of those keys. Without rows, no layer is added."""
+        """Make ``changes``, with one row per key, the current rows of those keys. Without rows, no layer is added."""
         is_new = self.warehouse.is_new(self.layers_table)
         self._write_layer(changes, 1 if is_new else max(self._layers(), default=0) + 1)
         if not self.warehouse.holds(self.name):

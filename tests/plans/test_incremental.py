@@ -67,7 +67,7 @@ def test_any_order_of_deliveries_gives_the_mart_of_a_single_one(spark, source, w
     assert stepwise == rows_of(incremental.update_mart(other, pois))
 
 
-def test_what_an_update_reads_is_narrow_and_does_not_grow_with_the_history(warehouse, with_census, delivery, written_plans):
+def test_what_an_update_reads_is_narrow_and_does_not_grow(warehouse, with_census, delivery, written_plans):
     for month in range(1, 7):
         mart = incremental.update_mart(warehouse, delivery(*((poi_id, month, f"D{month}") for poi_id in range(50))))
         assert warehouse.read(STATE_LAYERS).count() <= 100

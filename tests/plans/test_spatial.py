@@ -101,8 +101,9 @@ def test_the_mart_by_boundary_adds_up_to_the_census_without_its_twins(spark, sho
 def test_residents_are_shared_by_the_inverse_square_of_distance(census, shops):
     moved = {"updated_at": datetime(2024, 1, 1)}
     outlets = shops((1, 30), (1, 30), (2, -200), (3, -200), (4, 0), (4, 2001, moved), (5, 0, {"tags": "Office"}))
-    found = villages.allocate_demand(census((45, around(0)), (15, around(0)), (0, around(0)), (9, around(9000))), outlets)
-    assert rows_of(found) == [(1, 2, pytest.approx(40)), (2, 2, pytest.approx(10)), (3, 2, pytest.approx(10)), (4, 0, 0)]
+    residents = census((45, around(0)), (15, around(0)), (0, around(0)), (9, around(9000)))
+    shares = [(1, 2, pytest.approx(40)), (2, 2, pytest.approx(10)), (3, 2, pytest.approx(10)), (4, 0, 0)]
+    assert rows_of(villages.allocate_demand(residents, outlets)) == shares
 
 
 def test_a_chain_of_ten_thousand_villages_is_one_zone(census):

@@ -37,8 +37,9 @@ def test_a_database_is_named_through_the_environment(run, source, new_database,
 def test_a_database_takes_column_types_and_statements(run, new_database, monkeypatch):
     database = new_database()
     monkeypatch.setenv("ANALYTICS_URL", database.connection.url)
+    too_narrow = '{"region": "r_name VARCHAR(2)"}'
     with pytest.raises(Exception, match="truncation"):
-        run("""copy region nation --source SOURCE --target env:ANALYTICS --column-types '{"region": "r_name CHAR(2)"}'""")
+        run(f"copy region nation --source SOURCE --target env:ANALYTICS --column-types '{too_narrow}'")
     assert database.holds("bronze.nation") and not database.holds("bronze.region")
     run("execute 'DROP TABLE bronze.nation;' --target env:ANALYTICS")
     assert not database.holds("bronze.nation")
