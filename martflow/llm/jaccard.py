@@ -100,19 +100,20 @@ def _tile_entries(sets: DataFrame, percent: int) -> DataFrame:
     many sets hold them, the first one that linked sets have in common is followed by enough others in both, which
     leaves boilerplate out of the tiles. Shingles with the same holders would make the same tile, and count as one.
     """
-    elements = sets.select("node", "size", F.explode("shingles").alias("shingle"))
+    elements = sets.select("node", F.explode("shingles").alias("shingle"))
     holders = elements.groupBy("shingle").agg(
         F.count(F.lit(1)).alias("n_holders"), F.bit_xor(F.xxhash64("node")).alias("holders")
     )
     shared = settle_totals(holders.where(F.col("n_holders") > 1), ["shingle"], "n_holders").beside(elements, ["node"])
-    words = {f"word{number}": word for number, word in enumerate(bitmap_words("shingle"))}
-    groups = shared.groupBy("node", "size", "n_holders", "holders").agg(
+    by_node = shared.select("node", "n_holders", "holders", bitmap_bit("shingle")).repartition("node")
+    words = {f"word{number}": word for number, word in enumerate(bitmap_words())}
+    groups = by_node.groupBy("node", "n_holders", "holders").agg(
         F.count(F.lit(1)).alias("n"), *(word.alias(name) for name, word in words.items())
     )
 
     rarest_last = Window.partitionBy("node").orderBy(F.desc("n_holders"), "holders")
     whole_set = rarest_last.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    signed = groups.select(
+    signed = groups.join(sets.select("node", "size"), "node").select(
         "node",
         "size",
         F.xxhash64("n_holders", "holders").alias("holders"),

@@ -54,15 +54,17 @@ def with_leaders(rows: DataFrame, classes: Totals, labels: DataFrame, position:
     return salted_join(rows, leaders, DIGEST, position, hot=classes.hot)
 
 
-def bitmap_words(element: str) -> list[Column]:
-    """Aggregates for the words of a bitmap in which each element, a 64-bit hash, flips one bit.
+def bitmap_bit(element: str) -> Column:
+    """The bit that an element, a 64-bit hash, flips in the bitmap of its set."""
+    return F.pmod(element, 64 * BITMAP_WORDS).cast("int").alias("bit")
+
+
+def bitmap_words() -> list[Column]:
+    """Aggregates over the ``bitmap_bit`` of a set's elements that give the words of its bitmap.
 
     Common elements cancel out of two bitmaps, so these differ in no more bits than their sets do in elements.
     """
-    return [
-        F.expr(f"bit_xor(if(pmod({element} >> 6, {BITMAP_WORDS}) = {word}, 1L << int({element} & 63), 0L))")
-        for word in range(BITMAP_WORDS)
-    ]
+    return [F.expr(f"bit_xor(if(bit div 64 = {word}, 1L << (bit % 64), 0L))") for word in range(BITMAP_WORDS)]
 
 
 def link_similar(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -171,6 +173,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             linked.append(100 * overlap >= percent * (len(one) + len(other) - overlap))
         return carried(batch, ["a", "b"], np.flatnonzero(linked))
 
+    paired = settle(pairs.select(F.explode(F.array("node_a", "node_b")).alias("node")).distinct())
+    sets = settle(sets.join(paired, "node", "left_semi"))
     joined = pairs.withColumnsRenamed({"label_a": "a", "label_b": "b"})
     for side, other in (("a", "b"), ("b", "a")):
         own = sets.select(F.col("node").alias(f"node_{side}"), F.col("shingles").alias(f"set_{side}"))

@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from martflow.llm.batches import Columns, carried, flat_bytes, list_column, map_batches, offsets_of, ranges
 from martflow.llm.documents import KEY, KEY_FIELDS, busy, flat_spans, span_texts, with_spans, without_repeats
-from martflow.llm.linking import DIGEST_FIELDS, SET_FIELDS, bitmap_words, copy_classes, link_similar, with_leaders
+from martflow.llm.linking import (
+    DIGEST_FIELDS,
+    SET_FIELDS,
+    bitmap_bit,
+    bitmap_words,
+    copy_classes,
+    link_similar,
+    with_leaders,
+)
 from martflow.llm.words import (
     SHINGLE_WORDS,
     ascii_lower,
@@ -68,7 +76,8 @@ def repeated_paragraphs(documents: DataFrame, banding: Banding = Banding()) -> D
         wanted = classes.table.join(colliding, "node", "left_semi").select("first.*", "node")
         sets = settle(_paragraph_sets(documents, wanted, banding.width))
         elements = sets.select("node", "size", F.explode("shingles").alias("shingle"))
-        signatures = elements.groupBy("node", "size").agg(F.array(*bitmap_words("shingle")).alias("bitmap"))
+        bits = elements.select("node", "size", bitmap_bit("shingle"))
+        signatures = bits.groupBy("node", "size").agg(F.array(*bitmap_words()).alias("bitmap"))
         entries = colliding.join(signatures, "node").withColumns({"signed": F.col("size"), "rest": F.col("size")})
 
         labels = link_similar(settle(entries), sets, banding.percent)
