@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from martflow import files
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_settled_in_step: ContextVar[list[str]] = ContextVar("settled_in_step")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,6 +55,7 @@ def settle(df: DataFrame) -> DataFrame:
     df.write.parquet(path)
     file_system, written = files.locate(spark, path)
     file_system.deleteOnExit(written)
+    _settled_in_step.get([]).append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -74,3 +78,27 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
+def settled_step(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a function from a DataFrame to a DataFrame, so that its settled result is all that it leaves on disk.
+
+    Its shuffle files are freed as it goes, and the tables that it settled on the way are removed at its end.
+    """
+
+    @wraps(step)
+    def run(df: DataFrame, *arguments: object, **options: object) -> DataFrame:
+        spark, own_paths = df.sparkSession, []
+        with releasing_shuffles(spark):
+            outer_step = _settled_in_step.set(own_paths)
+            try:
+                result = step(df, *arguments, **options)
+            finally:
+                _settled_in_step.reset(outer_step)
+            result = settle(result)
+        for path in own_paths:
+            file_system, written = files.locate(spark, path)
+            file_system.delete(written, True)
+        return result
+
+    return run

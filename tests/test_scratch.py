@@ -3,7 +3,8 @@ from unittest.mock import Mock
 import pytest
 from pyspark import TaskContext
 
-from martflow.scratch import settle_and_measure, shared_folder
+from martflow import files
+from martflow.scratch import settle_and_measure, settled_step, shared_folder
 
 
 def session_with(master, folder):
@@ -36,3 +37,16 @@ def test_a_task_that_is_lost_midway_is_neither_written_nor_counted_twice(spark):
     settled, rows = settle_and_measure(spark.range(1000, numPartitions=2).mapInArrow(fail_at_first, "id long"))
     assert rows == settled.count() == settled.distinct().count() == 1000
     assert all(shared_folder(spark).removeprefix("file:") in file for file in settled.inputFiles())
+
+
+def test_a_step_leaves_only_its_result_and_its_input(spark):
+    on_the_way = []
+
+    @settled_step
+    def evens(df):
+        on_the_way.append(settle(df.where("id % 2 = 0")))
+        return on_the_way[-1].distinct()
+
+    source = settle(spark.range(10))
+    assert evens(source).count() == 5 and source.count() == 10
+    assert not any(files.exists(spark, file) for file in on_the_way[0].inputFiles())
