@@ -19,7 +19,7 @@ from martflow.llm.batches import Columns, carried, changes, flat_bytes, map_batc
 from martflow.llm.documents import KEY, KEY_FIELDS, busy
 from martflow.llm.words import mix, window_hashes
 from martflow.operators.joins import settle_totals
-from martflow.scratch import settle
+from martflow.scratch import settle, settled_step
 
 # Longer anchors are shared by accident less often, and shorter ones make fewer stretches.
 ANCHOR_SHARE = 0.4
@@ -73,13 +73,14 @@ def _block_stretches(values: np.ndarray, start: int, width: int) -> tuple[np.nda
     return start + firsts[opening], anchors[opening], np.diff(opening, append=len(firsts)) > 1
 
 
+@settled_step
 def shared_stretches(
-    documents: DataFrame, find: Callable[[np.ndarray, np.ndarray], Stretches]
-) -> tuple[DataFrame, int]:
-    """The stretches of keyed documents whose anchor occurs twice or more, and how many of them are one task's share.
+    documents: DataFrame, find: Callable[[np.ndarray, np.ndarray], Stretches], max_per_task: int = 2**31
+) -> DataFrame:
+    """The stretches of keyed documents whose anchor occurs twice or more. Only numbers are shuffled, and no text.
 
-    ``find`` takes the flat bytes of some texts and gives byte ranges. Columns: ``KEY``, ``start``, ``stop``, ``anchor``
-    and the anchor's ``sightings``. Only these numbers are shuffled, and no text.
+    ``find`` takes the flat bytes of some texts and gives byte ranges. Columns: ``KEY``, ``start``, ``stop``,
+    ``anchor``, and ``n_tasks``: how many must share that anchor, so that none gets over its due or ``max_per_task``.
     """
 
     def describe(batch: pa.RecordBatch) -> Columns:
@@ -96,4 +97,5 @@ def shared_stretches(
     stretches = settle(map_batches(busy(documents.select(*KEY, "text")), describe, fields))
     seen = stretches.groupBy("anchor").agg(F.sum("weight").alias("sightings"))
     shared = settle_totals(seen.where(F.col("sightings") > 1), ["anchor"], "sightings")
-    return shared.beside(stretches.drop("weight"), [*KEY, "start"]), shared.rows_per_slice
+    n_tasks = F.ceil(F.col("sightings") / min(shared.rows_per_slice, max_per_task))
+    return shared.beside(stretches, [*KEY, "start"]).select(*KEY, "start", "stop", "anchor", n_tasks.alias("n_tasks"))

@@ -68,7 +68,7 @@ def repeated_passages(documents: DataFrame, width: int) -> DataFrame:
             "stop": words.stops[firsts + width - 1] + shift,
         }
 
-    colliding, _ = shared_stretches(documents, find)
+    colliding = shared_stretches(documents, find)
     fields = f"{KEY_FIELDS}, anchor long, window long, start int, stop int"
     windows = settle(map_batches(with_spans(documents.select(*KEY, "text"), colliding), hash_windows, fields))
     position = F.struct(*KEY, "start")

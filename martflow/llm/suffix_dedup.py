@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from martflow.llm.anchors import find_stretches, shared_stretches
 from martflow.llm.batches import Columns, binary_column, carried, flat_bytes, map_batches, map_tasks, runs
 from martflow.llm.documents import KEY, KEY_FIELDS, cut_spans, flat_spans, keyed, span_texts, with_spans
 from martflow.llm.suffix_sort import sort_suffixes
-from martflow.scratch import releasing_shuffles, settle
+from martflow.scratch import settle, settled_step
 
 REPEAT_BYTES = 100
 # With about a hundred suffixes to a stretch at the very most, this bounds the memory of one suffix array.
@@ -34,6 +35,7 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     return cut.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
+@settled_step
 def repeated_spans(documents: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     """``(KEY, start, stop)``: byte ranges of keyed documents that together cover just the repeated strings.
 
@@ -43,21 +45,19 @@ def repeated_spans(documents: DataFrame, length: int = REPEAT_BYTES) -> DataFram
     """
     if length < 2:
         raise ValueError("length must be at least 2")
-    with releasing_shuffles(documents.sparkSession):
-        stretches, fair_share = shared_stretches(documents, lambda data, offsets: find_stretches(data, offsets, length))
-        n_shards = F.ceil(F.col("sightings") / min(fair_share, MAX_SHARD_STRETCHES))
-        shard = F.xxhash64("anchor", F.pmod(F.xxhash64(*KEY, "start"), n_shards))
-        routed = settle(stretches.select(*KEY, "start", "stop", shard.alias("shard"), (n_shards > 1).alias("is_split")))
-        judged = settle(_judge_shards(_segments(documents, routed), length))
-
-        open_runs = judged.where(F.col("bytes").isNotNull())
-        strings = open_runs.select("*", F.explode(F.sequence("start", F.col("stop") - length)).alias("at")).select(
-            *KEY,
-            F.col("at").alias("start"),
-            F.substring("bytes", F.col("at") - F.col("start") + 1, length).alias("bytes"),
-            F.lit(False).alias("is_split"),
-        )
-        judged_again = settle(_judge_shards(strings.withColumn("shard", F.xxhash64("bytes")), length))
+    stretches = shared_stretches(documents, partial(find_stretches, width=length), MAX_SHARD_STRETCHES)
+    shard = F.xxhash64("anchor", F.pmod(F.xxhash64(*KEY, "start"), "n_tasks"))
+    routed = stretches.select(*KEY, "start", "stop", shard.alias("shard"), (F.col("n_tasks") > 1).alias("is_split"))
+    judged = settle(_judge_shards(_segments(documents, routed), length))
+
+    open_runs = judged.where(F.col("bytes").isNotNull())
+    strings = open_runs.select("*", F.explode(F.sequence("start", F.col("stop") - length)).alias("at")).select(
+        *KEY,
+        F.col("at").alias("start"),
+        F.substring("bytes", F.col("at") - F.col("start") + 1, length).alias("bytes"),
+        F.lit(False).alias("is_split"),
+    )
+    judged_again = _judge_shards(strings.withColumn("shard", F.xxhash64("bytes")), length)
     return judged.unionByName(judged_again).where(F.col("bytes").isNull()).select(*KEY, "start", "stop")
 
 
