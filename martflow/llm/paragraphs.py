@@ -32,7 +32,7 @@ from martflow.llm.words import (
     split_words,
 )
 from martflow.operators.joins import settle_totals
-from martflow.scratch import releasing_shuffles, settle
+from martflow.scratch import settle, settled_step
 
 _POSITION = [*KEY, "start", "stop"]
 
@@ -60,29 +60,27 @@ class Banding:
         raise ValueError(f"{self.max_hashes} hashes cannot reach a recall of {self.recall}")
 
 
+@settled_step
 def repeated_paragraphs(documents: DataFrame, banding: Banding = Banding()) -> DataFrame:
     """``(KEY, start, stop)``: the bytes, with their line feed, of all paragraphs but the first of each component.
 
     Paragraphs with the same words become one node. Nodes that collide in a band are linked if their exact similarity
     reaches the threshold, so nothing is removed on a collision alone.
     """
-    with releasing_shuffles(documents.sparkSession):
-        paragraphs = settle(_signed_paragraphs(documents, banding))
-        classes = copy_classes(paragraphs, _POSITION, "bands")
-        bands = classes.table.select("node", F.explode("bands").alias("tile"))
-        collisions = settle_totals(bands.groupBy("tile").count().where(F.col("count") > 1), ["tile"], "count")
-        colliding = settle(collisions.beside(bands, ["node"], "left_semi"))
+    paragraphs = settle(_signed_paragraphs(documents, banding))
+    classes = copy_classes(paragraphs, _POSITION, "bands")
+    colliding = _collisions(classes.table)
 
-        wanted = classes.table.join(colliding, "node", "left_semi").select("first.*", "node")
-        sets = settle(_paragraph_sets(documents, wanted, banding.width))
-        elements = sets.select("node", "size", F.explode("shingles").alias("shingle"))
-        bits = elements.select("node", "size", bitmap_bit("shingle"))
-        signatures = bits.groupBy("node", "size").agg(F.array(*bitmap_words()).alias("bitmap"))
-        entries = colliding.join(signatures, "node").withColumns({"signed": F.col("size"), "rest": F.col("size")})
+    wanted = classes.table.join(colliding, "node", "left_semi").select("first.*", "node")
+    sets = settle(_paragraph_sets(documents, wanted, banding.width))
+    elements = sets.select("node", "size", F.explode("shingles").alias("shingle"))
+    bits = elements.select("node", "size", bitmap_bit("shingle"))
+    signatures = bits.groupBy("node", "size").agg(F.array(*bitmap_words()).alias("bitmap"))
+    entries = colliding.join(signatures, "node").withColumns({"signed": F.col("size"), "rest": F.col("size")})
 
-        labels = link_similar(settle(entries), sets, banding.percent)
-        led = with_leaders(paragraphs.drop("bands"), classes, labels, _POSITION)
-        return settle(led.where(F.struct(*_POSITION) != F.col("leader")).select(*_POSITION))
+    labels = link_similar(settle(entries), sets, banding.percent)
+    led = with_leaders(paragraphs.drop("bands"), classes, labels, _POSITION)
+    return led.where(F.struct(*_POSITION) != F.col("leader")).select(*_POSITION)
 
 
 def band_keys(values: np.ndarray, offsets: np.ndarray, bands: int, rows: int) -> np.ndarray:
@@ -120,6 +118,15 @@ def _signed_paragraphs(documents: DataFrame, banding: Banding) -> DataFrame:
     return map_batches(busy(documents.select(*KEY, "text")), sign, fields)
 
 
+@settled_step
+def _collisions(classes: DataFrame) -> DataFrame:
+    """``(node, tile)`` for the nodes that agree in a band. Bands in which the same nodes agree make one tile."""
+    bands = classes.select("node", F.explode("bands").alias("band"))
+    buckets = bands.groupBy("band").agg(F.count(F.lit(1)).alias("nodes"), F.bit_xor(F.xxhash64("node")).alias("tile"))
+    shared = settle_totals(buckets.where(F.col("nodes") > 1), ["band"], "nodes")
+    return shared.beside(bands, ["node"]).select("node", "tile").distinct()
+
+
 def _paragraph_sets(documents: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     def shingle(batch: pa.RecordBatch) -> Columns:
         rows, span = flat_spans(batch)

@@ -15,7 +15,7 @@ from martflow.llm.documents import KEY, KEY_FIELDS, cut_spans, flat_spans, keyed
 from martflow.llm.paragraphs import Banding, repeated_paragraphs
 from martflow.llm.words import ascii_lower, split_words, window_hashes, window_starts
 from martflow.operators.joins import settle_totals
-from martflow.scratch import releasing_shuffles, settle
+from martflow.scratch import settle, settled_step
 
 PASSAGE_WORDS = 50
 
@@ -30,12 +30,8 @@ def remove_repeated_text(
     compared too, and those with the same words as an earlier one go. Repeats count within a document as well as across
     documents, and A to Z count as lower case. For odd rows, see ``martflow.llm.documents``.
     """
-    documents = keyed(docs)
-    with releasing_shuffles(docs.sparkSession):
-        cut = cut_spans(documents, repeated_paragraphs(documents, banding), f"{KEY_FIELDS}, doc_id long")
-        removed = F.col("n_removed").alias("n_paragraph_bytes")
-        remaining = settle(cut.select(*KEY, "doc_id", F.col("kept").cast("string").alias("text"), removed))
-        passages = settle(repeated_passages(remaining, passage_words))
+    remaining = _without_repeated_paragraphs(keyed(docs), banding)
+    passages = repeated_passages(remaining, passage_words)
     return cut_spans(remaining, passages, "doc_id long, n_paragraph_bytes long").select(
         "doc_id",
         F.col("kept").cast("string").alias("text"),
@@ -46,6 +42,14 @@ def remove_repeated_text(
     )
 
 
+@settled_step
+def _without_repeated_paragraphs(documents: DataFrame, banding: Banding) -> DataFrame:
+    cut = cut_spans(documents, repeated_paragraphs(documents, banding), f"{KEY_FIELDS}, doc_id long")
+    removed = F.col("n_removed").alias("n_paragraph_bytes")
+    return cut.select(*KEY, "doc_id", F.col("kept").cast("string").alias("text"), removed)
+
+
+@settled_step
 def repeated_passages(documents: DataFrame, width: int) -> DataFrame:
     """``(KEY, start, stop)``: the bytes of each window of ``width`` words that also starts earlier."""
 
