@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from martflow.llm.batches import Columns, carried, flat_bytes, list_column, map_batches, offsets_of, ranges
 from martflow.llm.documents import KEY, KEY_FIELDS, busy, keyed, keyed_rows, without_repeats
-from martflow.llm.linking import DIGEST_FIELDS, SET_FIELDS, bitmap_words, copy_classes, link_similar, with_leaders
+from martflow.llm.linking import (
+    DIGEST_FIELDS,
+    SET_FIELDS,
+    bitmap_bit,
+    bitmap_words,
+    copy_classes,
+    link_similar,
+    with_leaders,
+)
 from martflow.llm.words import SHINGLE_WORDS, digests, shingle_sets
 from martflow.operators.joins import settle_totals
 from martflow.scratch import releasing_shuffles, settle
