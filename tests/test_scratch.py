@@ -4,7 +4,7 @@ import pytest
 from pyspark import TaskContext
 
 from martflow import files
-from martflow.scratch import settle_and_measure, settled_step, shared_folder
+from martflow.scratch import settle, settle_and_measure, settled_step, shared_folder
 
 
 def session_with(master, folder):
