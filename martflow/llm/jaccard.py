@@ -20,7 +20,7 @@ from martflow.llm.linking import (
 )
 from martflow.llm.words import SHINGLE_WORDS, digests, shingle_sets
 from martflow.operators.joins import settle_totals
-from martflow.scratch import releasing_shuffles, settle
+from martflow.scratch import settle, settled_step
 
 SIMILARITY_PERCENT = 80
 
@@ -41,22 +41,21 @@ def similarity_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT, width:
 def drop_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT, width: int = SHINGLE_WORDS) -> DataFrame:
     """The first document of each of the ``similarity_groups``, unchanged. Of its repeated rows, one stays."""
     is_leader = F.struct(*KEY) == F.col("leader").dropFields("doc_id")
-    with releasing_shuffles(docs.sparkSession):
-        followers = settle(_grouped(docs, percent, width).where(~is_leader).select(*KEY))
+    followers = settle(_grouped(docs, percent, width).where(~is_leader).select(*KEY))
     other_columns = F.col("row").dropFields("text").cast("string")
     return without_repeats(keyed_rows(docs).join(followers, KEY, "left_anti"), other_columns).select("row.*")
 
 
+@settled_step
 def _grouped(docs: DataFrame, percent: int, width: int) -> DataFrame:
     if not 0 < percent <= 100:
         raise ValueError("percent must be above 0 and at most 100")
     documents = keyed(docs)
-    with releasing_shuffles(docs.sparkSession):
-        rows = settle(_describe(documents, percent, width))
-        classes = copy_classes(rows, [*KEY, "doc_id"], "needed", "lowest")
-        sets = settle(_full_sets(documents, _nodes_with_company(classes.table), width))
-        labels = link_similar(settle(_tile_entries(sets, percent)), sets, percent)
-        return with_leaders(rows.drop("needed", "lowest"), classes, labels, KEY)
+    rows = settle(_describe(documents, percent, width))
+    classes = copy_classes(rows, [*KEY, "doc_id"], "needed", "lowest")
+    sets = settle(_full_sets(documents, _nodes_with_company(classes.table), width))
+    labels = link_similar(_tile_entries(sets, percent), sets, percent)
+    return with_leaders(rows.drop("needed", "lowest"), classes, labels, KEY)
 
 
 def _describe(documents: DataFrame, percent: int, width: int) -> DataFrame:
@@ -84,13 +83,14 @@ def _describe(documents: DataFrame, percent: int, width: int) -> DataFrame:
     return map_batches(busy(documents), describe, fields)
 
 
+@settled_step
 def _nodes_with_company(classes: DataFrame) -> DataFrame:
     """``(KEY, node)`` of the distinct sets that share enough of their lowest hashes with others to have a link."""
     lowest = classes.select("node", F.explode("lowest").alias("shingle"))
     shared = settle_totals(lowest.groupBy("shingle").count().where(F.col("count") > 1), ["shingle"], "count")
     found = shared.beside(lowest, ["node"], "left_semi").groupBy("node").count()
     enough = classes.join(found, "node").where(F.col("count") >= F.col("needed"))
-    return settle(enough.select(*(f"first.{name}" for name in KEY), "node"))
+    return enough.select(*(f"first.{name}" for name in KEY), "node")
 
 
 def _full_sets(documents: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
@@ -101,6 +101,7 @@ def _full_sets(documents: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     return map_batches(without_repeats(documents.join(nodes, KEY)).select("node", "text"), shingle, SET_FIELDS)
 
 
+@settled_step
 def _tile_entries(sets: DataFrame, percent: int) -> DataFrame:
     """Put each set into the tiles of its size bands and its rarest shared shingles.
 
