@@ -27,7 +27,7 @@ from martflow.llm.batches import (
 from martflow.llm.documents import KEY, KEY_FIELDS, busy, key_columns, keyed, keyed_rows, whole_text
 from martflow.llm.words import Words, mix, split_words, window_hashes, window_starts
 from martflow.operators.joins import salted_join, settle_totals
-from martflow.scratch import releasing_shuffles, settle, settle_and_measure
+from martflow.scratch import settle, settle_and_measure, settled_step
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
@@ -67,6 +67,7 @@ class Matching:
         return math.ceil(MATCH * min(words, self.enough_words))
 
 
+@settled_step
 def find_copies(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The best copy of each item ``(item_id, text)`` in each document that holds one.
 
@@ -78,16 +79,13 @@ def find_copies(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matc
     ``stop_word``.
     """
     texts = busy(docs.select(*key_columns(), F.make_valid_utf8(whole_text()).alias("text")))
-    with releasing_shuffles(docs.sparkSession):
-        items = _items(benchmark, _log_chances(texts), matching)
-        items, longest = settle_and_measure(items, F.max(F.size("item_words")))
-        seeds, n_seeds = settle_and_measure(_rare_seeds(items, matching))
-        passages = settle(_seeded_passages(texts, _seed_filter(seeds, n_seeds), 2 * (longest or 0), matching))
-        pairs = settle(_passages_beside_items(passages, seeds))
-        aligned = _align(salted_join(pairs, items.select("item", "item_id", "item_words"), ["item"], KEY), matching)
-        copy = F.struct("score", "similarity", "start_word", "stop_word")
-        best = aligned.groupBy(*KEY, "item_id").agg(F.max(copy).alias("copy"))
-        return settle(best.select(*KEY, "item_id", "copy.*"))
+    items, longest = settle_and_measure(_items(benchmark, _log_chances(texts), matching), F.max(F.size("item_words")))
+    seeds, n_seeds = settle_and_measure(_rare_seeds(items, matching))
+    passages = settle(_seeded_passages(texts, _seed_filter(seeds, n_seeds), 2 * (longest or 0), matching))
+    pairs = settle(_passages_beside_items(passages, seeds))
+    aligned = _align(salted_join(pairs, items.select("item", "item_id", "item_words"), ["item"], KEY), matching)
+    copy = F.struct("score", "similarity", "start_word", "stop_word")
+    return aligned.groupBy(*KEY, "item_id").agg(F.max(copy).alias("copy")).select(*KEY, "item_id", "copy.*")
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
