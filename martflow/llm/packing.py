@@ -22,7 +22,7 @@ def pack_documents(docs: DataFrame, tokenizer: TokenizerFile, end_id: int, lengt
 
     A document's ids are those of its whole text and then ``end_id``, so a null or empty text is that one id. Every row
     is packed, repeated or not and whatever its id; other columns play no part, and an empty table gives no pieces.
-    Documents follow each other as they do in the partitions of ``docs``: sort or shuffle it to choose an order.
+    The partitions of ``docs`` follow each other and within each, documents go by id, so a rerun packs alike.
 
     The first pass encodes each partition, notes every document's offset within it, and stores both, so a lost executor
     cannot shift them. The running sums of the partitions' totals, one number per task, make those offsets global, and
@@ -92,6 +92,6 @@ def _encode(docs: DataFrame, tokenizer: TokenizerFile, end_id: int) -> DataFrame
             }
             done += len(ids)
 
-    texts = busy(docs.select(F.col("doc_id").cast("long"), encodable_text()))
+    texts = busy(docs.select(F.col("doc_id").cast("long"), encodable_text())).sortWithinPartitions("doc_id", "text")
     fields = "doc_id long, part int, part_offset long, doc_tokens long, ids binary"
     return map_tasks(texts.withColumn("part", F.spark_partition_id()), encode_part, fields)
