@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
+import string
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from importlib import metadata
@@ -35,6 +37,7 @@ _MAX_REMEMBERED_BYTES = 32
 _WORDS_PER_CALL = 200
 # The last bytes of all white space characters in UTF-8, the greatest of which is U+3000.
 _MAY_END_SPACE = np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 
 def encodable_text() -> Column:
@@ -96,7 +99,7 @@ def _opens_word(data: np.ndarray) -> np.ndarray:
 
 
 def _keeps_words_apart(settings: dict) -> bool:
-    """Whether no token reaches from a word into the white space after it, as in plain byte-level BPE."""
+    """Whether no token reaches from a word into the white space, full stop or comma after it, as in plain byte-level BPE."""
     splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
     return (
         settings.get("normalizer") is None
@@ -106,7 +109,7 @@ def _keeps_words_apart(settings: dict) -> bool:
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and all(byte in model["vocab"] for byte in tokenizers.pre_tokenizers.ByteLevel.alphabet())
         and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or any(map(str.isspace, token["content"]))
+            token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"[\s.,]", token["content"])
             for token in settings.get("added_tokens", [])
         )
     )
@@ -115,7 +118,8 @@ def _keeps_words_apart(settings: dict) -> bool:
 class _WordEncoder:
     """Gives the library's ids several times faster, by asking it only about words that the task has not met yet.
 
-    A word here includes the white space before it, so the words of a text add up to that text.
+    A word here includes the white space before it, and a full stop or comma after it is the next word. So the words of
+    a text add up to that text.
     """
 
     def __init__(self, tokenizer: tokenizers.Tokenizer, settings: dict) -> None:
@@ -131,6 +135,8 @@ class _WordEncoder:
         is_cut = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero(_opens_word(data))
         is_cut[spaces[~_MAY_END_SPACE[data[spaces - 1]]]] = True
+        stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+        is_cut[stops[_IS_LETTER[data[stops - 1]]]] = True
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = pc.dictionary_encode(binary_column(data, cuts))

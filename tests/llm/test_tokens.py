@@ -20,7 +20,7 @@ from tests.helpers import data_dir, in_order, plan_of, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose, tokenizer_path
 
 LIBRARY = Tokenizer.from_file(tokenizer_path())
-AWKWARD = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u2028\u3000'a1é.à日😀", "  ", "\n\n", "'s", "the", "<|endoftext|>"]
+AWKWARD = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u2028\u3000'a1é.,à日😀", "  ", "\n\n", "'s", "the", "<|endoftext|>"]
 
 
 def library_ids(text):
