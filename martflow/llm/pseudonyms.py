@@ -54,9 +54,9 @@ class _Format:
 def pseudonymized(text: Column, secret: str, restore: bool = False) -> Column:
     """A struct of ``text`` with pseudonyms for all valid values, and ``kinds``, the kind of each value replaced.
 
-    Covered are card numbers that pass the Luhn check, social security and phone numbers, IPv4 addresses, calendar dates
-    from 1900 to 2099, mail addresses and access keys. What only looks like one of them stays. A null text stays null.
-    With ``restore``, pseudonyms are turned back into the values.
+    Covered are card numbers and IBANs with the right check digits, social security and phone numbers, IPv4 addresses,
+    calendar dates from 1900 to 2099, mail addresses and access keys. What only looks like one of them stays. A null
+    text stays null. With ``restore``, pseudonyms are turned back into the values.
 
     A digest of ``secret`` is part of the query plan, so guard Spark's logs as you guard the secret.
     """
@@ -152,6 +152,22 @@ def _card(value: Column, permute: Permute) -> Column:
     return once(_digits(value), rewrite)
 
 
+def _iban(value: Column, permute: Permute) -> Column:
+    """Keeps the country and any letters, permutes the account's digits, and works out the check digits anew."""
+    country, account = F.substring(value, 1, 2), F.substr(value, F.lit(5))
+
+    def remainder(so_far: Column, character: Column) -> Column:
+        number = F.conv(character, 36, 10).cast("int")
+        return (so_far * F.when(number < 10, 10).otherwise(100) + number) % 97
+
+    def whole(account: Column) -> Column:
+        characters = F.regexp_extract_all(F.concat(account, country, F.lit("00")), F.lit(r"\S"), 0)
+        return F.format_string("%s%02d%s", country, 98 - F.aggregate(characters, F.lit(0), remainder), account)
+
+    permuted = once(_digits(account), lambda digits: permute(digits, F.array_repeat(F.lit(10), F.size(digits))))
+    return F.when(whole(account) == value, once(_with_digits(account, permuted), whole))
+
+
 def _phone(value: Column, permute: Permute) -> Column:
     """Permutes the last ten digits, so a number is the same with and without its country code."""
 
@@ -241,6 +257,7 @@ _FORMATS = (
         _characters(r"^(.{4})(.*)()$", string.digits, string.ascii_lowercase),
     ),
     _Format("hex_secret", r"[0-9A-Fa-f]{32,128}+", _characters(r"^()(.*)()$", string.digits, "abcdef")),
+    _Format("iban", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?", _iban),
     _Format("card", r"\d{13,19}+|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
     _Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
     _Format("date", "|".join(_DATE_LAYOUTS), _date),

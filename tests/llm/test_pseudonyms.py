@@ -16,6 +16,8 @@ VALUES = {
     "4111111111111111": "card",
     "4111 1111 1111 1111": "card",
     "3782-822463-10005": "card",
+    "GB82 WEST 1234 5698 7654 32": "iban",
+    "DE89370400440532013000": "iban",
     "078-05-1120": "ssn",
     "+1 (017) 555-7713": "phone",
     "017-555-7713": "phone",
@@ -33,6 +35,7 @@ VALUES = {
 }
 LOOKALIKES = [
     "4111111111111112",
+    "DE88370400440532013000",
     "000-12-3456",
     "666-12-3456",
     "300.1.2.3",
@@ -71,6 +74,8 @@ def test_pseudonyms_are_valid_values(new):
     for card in (value for value, kind in VALUES.items() if kind == "card"):
         digits = [int(digit) for digit in reversed(re.findall(r"\d", new[card]))]
         assert (sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])) % 10 == 0
+    iban = new["GB82 WEST 1234 5698 7654 32"].replace(" ", "")
+    assert int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97 == 1
     assert ipaddress.IPv4Address(new["192.0.2.255"])
     assert re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", new["078-05-1120"])
 
