@@ -77,8 +77,9 @@ def link_similar(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     for attempt in itertools.count():
         tiles = _open_tiles(entries)
         centrality = F.sum("members").over(Window.partitionBy("node"))
+        has_hope = (100 + percent) * F.col("rest").cast("long") >= percent * (F.col("size") + F.col("least_size"))
         entries, (n_entries, n_open) = settle_and_measure(
-            tiles.beside(entries, ["node"]).withColumn("centrality", centrality),
+            tiles.beside(entries, ["node"]).where(has_hope).withColumn("centrality", centrality),
             F.struct(F.count(F.lit(1)), F.sum(F.col("outsiders").cast("double"))),
         )
         if not n_entries:
@@ -99,7 +100,9 @@ def link_similar(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame
 
 def _open_tiles(entries: DataFrame) -> Totals:
     """The tiles with more than one label: their ``members``, their ``major`` label, and the ``outsiders`` to it."""
-    tiles = entries.groupBy("tile", "label").count().groupBy("tile").agg(
+    labels = entries.groupBy("tile", "label").agg(F.count(F.lit(1)).alias("count"), F.min("size").alias("size"))
+    tiles = labels.groupBy("tile").agg(
+        F.min("size").cast("long").alias("least_size"),
         F.sum("count").alias("members"),
         F.max_by("label", "count").alias("major"),
         (F.sum("count") - F.max("count")).alias("outsiders"),

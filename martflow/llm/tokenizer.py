@@ -99,7 +99,7 @@ def _opens_word(data: np.ndarray) -> np.ndarray:
 
 
 def _keeps_words_apart(settings: dict) -> bool:
-    """Whether no token reaches from a word into the white space, full stop or comma after it, as in plain byte-level BPE."""
+    """Whether no token reaches from a word into a following space, full stop or comma, as in plain byte-level BPE."""
     splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
     return (
         settings.get("normalizer") is None
