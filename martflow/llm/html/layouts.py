@@ -128,6 +128,10 @@ class _Page:
     def advert(self) -> str:
         return self.part("advert", self.link(8) if self.chance(0.3) else self.blurb(14))
 
+    def named_line(self) -> str:
+        tag, name = self.rng.choice(["p", "div", "span"]), self.rng.choice(["ad", "sponsored", "notice", "byline"])
+        return f'<{tag} class="{name}">{self.words(14)}</{tag}> '
+
     def share(self) -> str:
         return self.part("share", self.links())
 
@@ -177,10 +181,11 @@ class _Page:
         else:
             above, headline = (headline, "") if self.chance(0.12) else ("", headline)
         tag = self.rng.choice(["p"] * 8 + ["div", "br"])
-        is_rich, most = self.chance(0.6), self.rng.choice([1, 3, 8, 8, 25])
+        is_rich, most = self.chance(0.6), self.rng.choices([1, 3, 8, 25, 150], [5, 5, 10, 4, 1])[0]
 
         def passage() -> str:
-            return self.main(tag, self.paragraph_words) + (self.insert() if is_rich and self.chance(0.35) else "")
+            mean = self.paragraph_words if self.chance(0.9) else 1
+            return self.main(tag, mean) + (self.insert() if is_rich and self.chance(0.35) else "")
 
         def section() -> str:
             inner = (self.main("h2", 4) if self.chance(0.7) else "") + self.several(1, 4, passage)
@@ -205,7 +210,7 @@ class _Page:
             lambda: f"<table>{self.several(2, 4, row)}</table>",
             lambda: f"<figure><img>{self.main('figcaption', 8)}</figure>",
             self.advert,
-            self.advert,
+            self.named_line if self.name_chance else self.advert,
             self.sidebar if self.name_chance else self.share,
         ]
         return self.rng.choice(inserts)()

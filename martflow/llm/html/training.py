@@ -22,7 +22,7 @@ from martflow.scratch import fresh_folder, settle, settle_and_measure
 STANDARD_PAGES = 3000
 
 
-def fit_model(labelled: DataFrame, max_pages: int = 20_000, n_trees: int = 40, depth: int = 6) -> BoostedTrees:
+def fit_model(labelled: DataFrame, max_pages: int = 20_000, n_trees: int = 60, depth: int = 6) -> BoostedTrees:
     """Fit trees to pages ``(html, text)``, where ``text`` is what ``extract_main_text`` should give.
 
     At most ``max_pages`` of them are used, picked by hash. A node is a positive example if it is or holds main text.
@@ -34,7 +34,7 @@ def fit_model(labelled: DataFrame, max_pages: int = 20_000, n_trees: int = 40, d
     if not n_pages:
         raise ValueError("there are no labelled pages")
     examples = settle(map_batches(spread(pages), _examples, "label double, features array<float>"))
-    booster = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.5, minInstancesPerNode=20, seed=1)
+    booster = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.8, minInstancesPerNode=20, seed=1)
     booster.setFeatureSubsetStrategy("0.5")
     model = booster.fit(examples.withColumn("features", array_to_vector("features")))
     return BoostedTrees(list(node_features(parse_pages([""]))), _plain_trees(labelled.sparkSession, model))
