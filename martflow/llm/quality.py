@@ -40,6 +40,8 @@ class QualityRules:
     max_dup_line_percent: int = 50
     max_capital_percent: int = 50
     max_host_failure_rate: float = 0.5
+    # A host must also be this much worse than the usual one, so that a raw crawl is not rejected as a whole.
+    min_host_excess: float = 0.1
     # However alike the hosts are, the prior weighs no more than this many documents, so evidence can outweigh it.
     max_prior_documents: float = 1000.0
 
@@ -118,7 +120,8 @@ def _verdicts(docs: DataFrame, rules: QualityRules, origin: str) -> DataFrame:
     shrunk = F.round((F.col("host_failures") + alpha) / (F.col("host_documents") + alpha + beta), 9)
     rates = named.select("host", shrunk.alias("host_failure_rate"))
 
-    rejected = F.coalesce(F.col("host_failure_rate") > rules.max_host_failure_rate, F.lit(False))
+    limit = max(rules.max_host_failure_rate, alpha / (alpha + beta) + rules.min_host_excess)
+    rejected = F.coalesce(F.col("host_failure_rate") > limit, F.lit(False))
     return salted_join(measured, rates, ["host"], KEY, "left", hosts.hot).select(
         *KEY,
         "doc_id",

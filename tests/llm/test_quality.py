@@ -63,6 +63,10 @@ def test_a_bad_host_loses_its_good_documents_but_a_small_one_is_given_the_doubt(
     assert dict(kept.groupBy("source").count().collect()) == expected
 
 
+def test_where_all_hosts_are_equally_poor_their_good_documents_stay(spark):
+    assert keep_good_documents(hosted(spark, {"one": (3, 9), "other": (2, 8)})).count() == 5
+
+
 def test_the_prior_recovers_the_distribution_that_the_hosts_were_drawn_from(spark):
     rng = random.Random(2)
     sizes_and_rates = [(rng.choice([2, 10, 100]), rng.betavariate(2, 8)) for _ in range(8000)]
