@@ -46,14 +46,16 @@ class _Page:
     def __init__(self, seed: int) -> None:
         self.rng = random.Random(seed)
         self.tag_chance, self.name_chance = self.rng.choice([(1, 1), (1, 0.2), (0, 1), (0.5, 0.7), (0, 0), (0, 0)])
-        self.clutter = self.rng.choice([0.3, 0.6, 0.9])
+        self.clutter = self.rng.choices([0, 0.3, 0.6, 0.9], [1, 4, 4, 4])[0]
         self.paragraph_words = self.rng.choice([6 if self.name_chance else 15, 25, 50, 50, 120])
         self.site = self.words(2)
         self.blocks: list[str] = []
 
     def compose(self) -> tuple[str, str]:
         """The page and its main text."""
-        column = self.some(0.4, self.menu, self.advert) + (self.article() if self.chance(0.96) else "")
+        # Only where its parts are marked can a page be told to have no article.
+        has_article = self.name_chance < 1 or self.chance(0.92)
+        column = self.some(0.4, self.menu, self.advert) + (self.article() if has_article else "")
         column += self.some(0.3, self.share, self.advert, self.sidebar, self.form) + self.some(0.9, self.comments)
         if self.chance(0.4):
             column = self.part("article", column) if self.chance(0.5) else self.box(column)
@@ -164,10 +166,12 @@ class _Page:
         return self.part("comments", self.title() + thread + self.some(0.4, self.form))
 
     def main(self, tag: str, mean: float) -> str:
-        """A block of the main text, now and then with a link in it."""
-        self.blocks.append(self.words(mean))
+        """A block of the main text, now and then with a link in it or around it."""
+        self.blocks.append(self.words(mean) if self.chance(0.98) else str(self.rng.randrange(20)))
         words = self.blocks[-1].split()
-        if len(words) > 3 and self.chance(0.25):
+        if self.chance(0.03):
+            words = [f'<a href="/">{self.blocks[-1]}</a>']
+        elif len(words) > 3 and self.chance(0.25):
             at = self.rng.randrange(len(words) - 1)
             words[at : at + 3] = [f'<a href="/">{" ".join(words[at : at + 3])}</a>']
         return " ".join(words) + "<br><br>" if tag == "br" else f"<{tag}>{' '.join(words)}</{tag}>"
@@ -193,7 +197,9 @@ class _Page:
 
         body = self.several(2, 5, section) if self.chance(0.15) else self.several(1, most, passage)
         body = self.part("body", body) if self.chance(0.3) else body
-        return above + self.part("article", headline + body + self.some(0.15, self.share, self.comments, self.form))
+        inner = headline + body + self.some(0.15, self.share, self.comments, self.form)
+        is_bare = self.chance(0.1 if self.name_chance == 1 else 0) if self.clutter else self.chance(0.5)
+        return above + (inner if is_bare else self.part("article", inner))
 
     def insert(self) -> str:
         """Something other than a paragraph in the midst of an article."""

@@ -19,7 +19,7 @@ from martflow.llm.html.trees import MAX_DEPTH, BoostedTrees, Tree
 from martflow.operators.sizing import spread
 from martflow.scratch import fresh_folder, settle, settle_and_measure
 
-STANDARD_PAGES = 3000
+STANDARD_PAGES = 5000
 
 
 def fit_model(labelled: DataFrame, max_pages: int = 20_000, n_trees: int = 60, depth: int = 6) -> BoostedTrees:
