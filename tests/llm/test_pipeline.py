@@ -55,3 +55,8 @@ def test_every_stage_takes_effect_and_hands_on_the_columns_of_documents(spark, f
 
     assert unpacked(1) == CLEAN
     assert unpacked(None).startswith(prose(7, 50)) and "@" in unpacked(None) and MAIL not in unpacked(None)
+
+
+def test_an_empty_corpus_gives_no_sequences(spark, folder):
+    pq.write_table(pq.read_table(f"{folder}/documents.parquet").slice(0, 0), f"{folder}/documents.parquet")
+    assert corpus_pipeline.run(spark, folder).count() == 0
