@@ -24,6 +24,7 @@ from martflow.llm.batches import (
     offsets_of,
     ranges,
 )
+from martflow.llm.bloom import BloomFilter
 from martflow.llm.documents import KEY, KEY_FIELDS, busy, key_columns, keyed, keyed_rows, whole_text
 from martflow.llm.words import Words, mix, split_words, window_hashes, window_starts
 from martflow.operators.joins import salted_join, settle_totals
@@ -36,11 +37,6 @@ WORD_SLOTS = 2**16
 # Added to the corpus's number of words, so that a handful of sightings in a small corpus makes no word common.
 _PRIOR_WORDS = 100_000
 
-# The Bloom filter of the seeds takes 1 to 32 MB. With more than four million seeds it only lets more passages through.
-_FILTER_BITS = (2**23, 2**28)
-_FILTER_BITS_PER_SEED = 64
-_FILTER_PROBES = 6
-
 
 @dataclass(frozen=True)
 class Matching:
@@ -81,7 +77,8 @@ def find_copies(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matc
     texts = busy(docs.select(*key_columns(), F.make_valid_utf8(whole_text()).alias("text")))
     items, longest = settle_and_measure(_items(benchmark, _log_chances(texts), matching), F.max(F.size("item_words")))
     seeds, n_seeds = settle_and_measure(_rare_seeds(items, matching))
-    passages = settle(_seeded_passages(texts, _seed_filter(seeds, n_seeds), 2 * (longest or 0), matching))
+    seed_filter = BloomFilter.of(seeds, F.col("seed"), n_seeds)
+    passages = settle(_seeded_passages(texts, seed_filter, 2 * (longest or 0), matching))
     pairs = settle(_passages_beside_items(passages, seeds))
     aligned = _align(salted_join(pairs, items.select("item", "item_id", "item_words"), ["item"], KEY), matching)
     copy = F.struct("score", "similarity", "start_word", "stop_word")
@@ -185,36 +182,13 @@ def _rare_seeds(items: DataFrame, matching: Matching) -> DataFrame:
     return ranked.where(rare | (F.col("rank") <= 0.25)).select("seed", "item", "item_size")
 
 
-def _seed_filter(seeds: DataFrame, n_seeds: int) -> np.ndarray:
-    """A Bloom filter of the seeds, as 64-bit words."""
-    bits = int(np.clip(2 ** (n_seeds * _FILTER_BITS_PER_SEED).bit_length(), *_FILTER_BITS))
-    low, high = F.col("seed").bitwiseAND(2**32 - 1), F.shiftright("seed", 32)
-    probed = F.array(*(F.pmod(low + probe * high, bits) for probe in range(_FILTER_PROBES)))
-    probes = seeds.select(F.explode(probed).alias("bit"))
-    filled = probes.groupBy(F.shiftright("bit", 6)).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))")).toArrow()
-    words = np.zeros(bits // 64, np.int64)
-    words[filled[0].to_numpy()] = filled[1].to_numpy()
-    return words
-
-
-def _may_be_seeds(grams: np.ndarray, seed_filter: np.ndarray) -> np.ndarray:
-    """The positions of the n-grams that pass the filter."""
-    passing = np.arange(len(grams))
-    for probe in range(_FILTER_PROBES):
-        bits = (grams + probe * (grams >> 32)) & (64 * len(seed_filter) - 1)
-        is_set = np.flatnonzero((seed_filter[bits >> 6] >> (bits & 63)) & 1)
-        passing, grams = passing[is_set], grams[is_set]
-    return passing
-
-
-def _seeded_passages(texts: DataFrame, seed_filter: np.ndarray, reach: int, matching: Matching) -> DataFrame:
+def _seeded_passages(texts: DataFrame, seed_filter: BloomFilter, reach: int, matching: Matching) -> DataFrame:
     """The stretches of words within ``reach`` of a possible seed, with those seeds and their positions."""
-    shared_filter = texts.sparkSession.sparkContext.broadcast(seed_filter)
 
     def cut_out(batch: pa.RecordBatch) -> Columns:
         words = _plain_words(batch["text"])
         grams = mix(window_hashes(words.hashes, matching.seed_words)).view(np.int64)
-        hits = _may_be_seeds(grams, shared_filter.value)
+        hits = seed_filter.passing(grams)
         rows = np.searchsorted(words.bounds, hits, "right") - 1
         inside = hits + matching.seed_words <= words.bounds[rows + 1]
         hits, rows = hits[inside], rows[inside]
