@@ -27,6 +27,7 @@ from martflow.llm.batches import (
     offsets_of,
     owners,
 )
+from martflow.llm.bloom import MAX_BITS, BloomFilter
 from martflow.operators.sizing import spread_if_small
 
 # The two columns that identify and order documents. Neither is ever null.
@@ -63,6 +64,22 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(*key_columns(), F.struct("*").alias("row"))
 
 
+def narrowed_to(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``KEY`` and ``text`` of the keyed documents that the settled table ``wanted`` names, and of a few others.
+
+    A join on the key then shuffles only those texts. If there are too many keys for a filter to help, all are returned.
+    """
+    texts, hashed, n_wanted = documents.select(*KEY, "text"), F.xxhash64(*KEY), wanted.count()
+    if n_wanted > MAX_BITS // 4:
+        return texts
+    keys = BloomFilter.of(wanted, hashed, n_wanted)
+
+    def keep(batch: pa.RecordBatch) -> Columns:
+        return carried(batch, [*KEY, "text"], keys.passing(batch["hashed"].to_numpy()))
+
+    return map_batches(texts.withColumn("hashed", hashed), keep, f"{KEY_FIELDS}, text string")
+
+
 def without_repeats(documents: DataFrame, *tie_breakers: Column) -> DataFrame:
     """One row per ``KEY``. Right after a join on that key, this needs no shuffle."""
     repeat = F.row_number().over(Window.partitionBy(*KEY).orderBy(*KEY, *tie_breakers))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martflow.llm.batches import Columns, carried, flat_bytes, list_column, map_batches, offsets_of, ranges
-from martflow.llm.documents import KEY, KEY_FIELDS, busy, keyed, keyed_rows, without_repeats
+from martflow.llm.documents import KEY, KEY_FIELDS, busy, keyed, keyed_rows, narrowed_to, without_repeats
 from martflow.llm.linking import (
     DIGEST_FIELDS,
     SET_FIELDS,
@@ -98,7 +98,8 @@ def _full_sets(documents: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
         values, offsets = shingle_sets(*flat_bytes(batch["text"]), width)
         return {"node": batch["node"], "size": np.diff(offsets), "shingles": list_column(values, offsets)}
 
-    return map_batches(without_repeats(documents.join(nodes, KEY)).select("node", "text"), shingle, SET_FIELDS)
+    wanted = narrowed_to(documents, nodes).join(nodes, KEY)
+    return map_batches(without_repeats(wanted).select("node", "text"), shingle, SET_FIELDS)
 
 
 @settled_step
