@@ -33,8 +33,8 @@ def die_after_writing(warehouse, monkeypatch, method, arrive, rows):
     """Let a batch reach the warehouse but fail before Spark can note that it did."""
     write = getattr(warehouse, method)
 
-    def write_and_die(*arguments):
-        write(*arguments)
+    def write_and_die(*arguments, **options):
+        write(*arguments, **options)
         raise ConnectionError("cluster lost")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="cluster lost"):
@@ -76,7 +76,7 @@ def test_the_mart_counts_each_outlet_row_once_across_a_crash(spark, warehouse, f
     assert rows_of(warehouse.read(MART)) == [(None, 0, 1), ("GUBENG", 10, 1), ("GUBENG", 10, 2)]
 
 
-def test_a_late_hit_corrects_its_own_day_and_no_other_month(warehouse, feed, monkeypatch):
+def test_a_late_hit_corrects_its_own_day_and_rewrites_no_file(warehouse, feed, monkeypatch):
     def hit(month):
         busy = {"place_id": 1, "categories_0": "Cafe", "total_popular_time": 1000, "searchString": "restoran Surabaya"}
         return {"scrapedAt": month and datetime(2024, month, 1, 23, 59), **busy}
@@ -99,7 +99,7 @@ def test_listing_state_takes_late_rows_and_survives_a_crash(warehouse, feed, mon
     arrive = feed("australian_property", listings.follow_listings)
     arrive([seen(1, 10, "$400"), seen(1, 10, "$450"), seen(1, 20, "UNDER OFFER"), seen(2, 5, None), seen(3, 32, "$1")])
     late = [seen(1, 2, "$300"), seen(1, 2, "$500"), seen(1, 1, "")]
-    die_after_writing(warehouse, monkeypatch, "replace", arrive, late)
+    die_after_writing(warehouse, monkeypatch, "replace_partitions", arrive, late)
     arrive()
 
     assert rows_of(listings.listing_state(warehouse)) == [
