@@ -26,7 +26,7 @@ FILLERS = ("tidak ada", "belum ada", "tidak tahu", "kosong", "unknown", "tba")
 
 _DIRECTION = rf"(?:{'|'.join(DIRECTION_WORDS)})\b"
 _NUMBER_WORD = r"(?:nomor|nomer|nmr|no)\.?:? ?(?=[0-9])"
-_NUMBER = r"[0-9]++[a-z]?(?:[-/][0-9]++[a-z]?)*+(?![\p{L}\p{N}])"
+_NUMBER = r"[0-9]++(?:-?[a-z])?(?:[-/][0-9]++[a-z]?)*+(?![\p{L}\p{N}])"
 _CODE = r"(?:[a-z]{1,3}-?[0-9]*+|[0-9]++[a-z]?)(?:[-/\\][0-9]++[a-z]?)*+(?![\p{L}\p{N}])"
 
 # Parts of a unit from the largest to the smallest, each under its standard spelling.
@@ -39,14 +39,16 @@ _UNITS = {
 _WARD = r"\brt\.? ?0*([0-9]++)(?:[ /,]*+rw\.? ?| ?/ ?)0*([0-9]++)"
 _KILOMETRE = r"\b(?:kilometer|km)\.? ?([0-9]++(?:[.,][0-9]++)?)"
 
-_KEYWORD = r"(?:blok|blk|kavling|kaveling|kav|lantai|lt|unit|rt|jalan|jln|jl|gang|gg|kilometer|km)(?!\p{L})"
+_KEYWORD = r"(?:blok|blk|kavling|kaveling|kav|lantai|lt|unit|rt|jalan|jln|jl|gang|gg|kilometer|km|nomor|no)(?!\p{L})"
 _NAME_ENDS = rf"(?:{_NUMBER_WORD}|{_KEYWORD}|{_DIRECTION})"
 _BARE_NUMBER = rf"{_NUMBER}(?= ?,| {_NAME_ENDS}|\z)(?![ ,]++{_NUMBER_WORD})"
 _NAME = rf"[^ ,]++(?: (?!{_NAME_ENDS}|{_BARE_NUMBER})[^ ,]++)*+"
-# "Jalan" also means to walk and "gang" any alley, so they open a street only where they do not tell the way.
-_OFF_THE_WAY = rf"(?<!\b{_DIRECTION} (?:jalan|gang))(?! (?:{_DIRECTION}|kaki\b))"
-_STREET_WORD = rf"\b(?:jln|jl|gg)\b|(?:\bjalan|^gang)\b{_OFF_THE_WAY}"
-_ALLEY = rf"\b(?:gg\b|gang\b{_OFF_THE_WAY})\.?+ ?+({_NAME})"
+# "Jalan" also means to walk and "gang" any alley, so they open a street only where they do not tell the way: not
+# spelled out after a direction, and not before one unless that has a number, as in "Jl. Belakang Pasar No. 5".
+_TELLS_THE_WAY = rf"\.? ?(?:{_DIRECTION}|kaki\b)(?!(?: {_NAME})? {_NUMBER_WORD})"
+_OFF_THE_WAY = rf"(?<!\b{_DIRECTION} (?:jalan|gang))(?!{_TELLS_THE_WAY})"
+_STREET_WORD = rf"(?:\b(?:jalan|jln|jl|gg)|^gang)\b{_OFF_THE_WAY}"
+_ALLEY = rf"\b(?:gg|gang)\b{_OFF_THE_WAY}\.?+ ?+({_NAME})"
 # The parts that may stand between a street and its house number.
 _BETWEEN = "|".join([_KILOMETRE, _ALLEY, _WARD, *_UNITS.values()])
 _NUMBER_AFTER_PART = rf"(?:{_BETWEEN})[ ,]++{_NUMBER_WORD}({_NUMBER})"
@@ -95,7 +97,7 @@ def house_number(cut: Column) -> Column:
     """The number, as ``5``, ``12A`` or ``7-9``: right after the street, or after a part as in ``Gg. V No. 5``."""
     last_group = len(re.findall(r"\((?!\?)", _NUMBER_AFTER_PART))
     number = F.coalesce(_unless_empty(F.get(cut, 3)), _part(F.get(cut, 4), _NUMBER_AFTER_PART, last_group))
-    return F.upper(F.regexp_replace(number, "^0+(?=[0-9])", ""))
+    return F.upper(F.regexp_replace(number, "^0+(?=[0-9])|-(?![0-9])", ""))
 
 
 def kilometre(cut: Column) -> Column:

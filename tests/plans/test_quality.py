@@ -83,6 +83,7 @@ def test_parts_are_recognized_and_standard_addresses_are_stable(standardized):
         "Jl. Raya Pagar Alam No. 5": "Jalan Raya Pagar Alam No. 5",
         "Jl. Kertajaya Gg. V No. 12": "Jalan Kertajaya Gang V No. 12",
         "Jl. Mawar RT 03/RW 07 No. 5": "Jalan Mawar No. 5, RT 3/RW 7",
+        "Jl. Belakang Pasar No. 16-c": "Jalan Belakang Pasar No. 16C",
         "gg. melati iii": "Gang Melati III",
     }
     expected |= {standard: standard for standard in expected.values()}
@@ -96,7 +97,7 @@ def test_stand_ins_and_directions_are_no_addresses(standardized):
         None: "missing",
         **dict.fromkeys(["", " ", "-", " N/A", "none", "1.#QNAN", "Tidak ada", "0"], "stand_in"),
         **dict.fromkeys(["jalan lurus, belok kiri", "gang belakang pasar", "masuk gang biru"], "directions"),
-        **dict.fromkeys(["Jl. -", "Jl. N/A", "Jl. tidak ada", "Jalan Belum Ada No. 1", "Jl."], "stand_in"),
+        **dict.fromkeys(["Jl. -", "Jl. N/A", "Jl. tidak ada", "Jalan Belum Ada No. 1", "Jl. - No. -"], "stand_in"),
         **dict.fromkeys(["masuk jalan kecil 50 belok kiri", "jalan ke arah pasar, belok kiri"], "directions"),
         "Jl. Raya Bogor Km 30": "street_only",
         "Pasar Baru": "unrecognized",
@@ -121,3 +122,9 @@ def test_every_source_address_with_a_street_is_complete(spark):
         if row.address_status == "complete":
             assert f"{row.street.removeprefix('Jalan ')} No. {row.house_number}" in row.address
     assert {row.address_status for row in rows} == {"complete", "stand_in", "missing"}
+
+
+def test_all_submitted_spellings_of_an_outlet_give_one_street_and_number(spark):
+    submissions = standardize_addresses(spark.read.parquet(str(data_dir("sf0.01") / "poi_submissions.parquet")))
+    readings = {row for row in rows_of(submissions, "poi_id", "street", "house_number") if row[1]}
+    assert len(readings) == len({poi_id for poi_id, _, _ in readings}) > 0
