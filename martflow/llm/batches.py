@@ -11,7 +11,8 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -44,6 +45,12 @@ def map_tasks(df: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable
     return df.mapInArrow(run, fields)
 
 
+def filter_batches(df: DataFrame, value: Column, test: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows that ``test`` marks in each batch of ``value``. No other column leaves the JVM."""
+    _prepare_workers(df.sparkSession)
+    return df.where(F.arrow_udf(lambda values: pa.array(test(values)), "boolean")(value))
+
+
 def _prepare_workers(spark: SparkSession) -> None:
     """Bound the size of batches, unless the session does, and send this library to executors that lack it."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:

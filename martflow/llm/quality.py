@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martflow.llm.batches import Columns, carried, changes, count_by_row, covered, flat_bytes, map_batches, owners
-from martflow.llm.documents import KEY, KEY_FIELDS, busy, key_columns, keyed_rows, whole_text
+from martflow.functions.names import column
+from martflow.llm.batches import (
+    Columns,
+    carried,
+    changes,
+    count_by_row,
+    covered,
+    filter_batches,
+    flat_bytes,
+    map_batches,
+    owners,
+)
+from martflow.llm.documents import busy, whole_text
 from martflow.llm.words import (
     Words,
     hash_slices,
@@ -21,13 +34,16 @@ from martflow.llm.words import (
     window_hashes,
     window_starts,
 )
-from martflow.operators.joins import salted_join, settle_totals
+from martflow.operators.joins import Totals, salted_join, settle_totals
 from martflow.scratch import settle
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WORDS = 8
 
-_MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "dup_line_words", "n_capitals"]
+_REPORTED = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+_MEASURES = [*_REPORTED, "dup_line_words", "n_capitals"]
+
+Values = TypeVar("Values", Column, np.ndarray)
 
 
 @dataclass(frozen=True)
@@ -45,19 +61,23 @@ class QualityRules:
     # However alike the hosts are, the prior weighs no more than this many documents, so evidence can outweigh it.
     max_prior_documents: float = 1000.0
 
-    def base_failed(self) -> Column:
+    def base_failed(self, measure: Callable[[str], Values]) -> Values:
         """Too short, or made up of repeats."""
-        too_repetitive = 100 * F.col("n_repeat_words") > self.max_repeat_percent * F.col("n_words")
-        return (F.col("n_words") < self.min_words) | too_repetitive
+        too_repetitive = 100 * measure("n_repeat_words") > self.max_repeat_percent * measure("n_words")
+        return (measure("n_words") < self.min_words) | too_repetitive
 
-    def style_failed(self) -> Column:
+    def style_failed(self, measure: Callable[[str], Values]) -> Values:
         """Strewn with symbols, mostly repeated lines, or shouted."""
         return (
-            (100 * F.col("n_symbols") > self.max_symbols_per_100_words * F.col("n_words"))
-            | (100 * F.col("dup_line_words") > self.max_dup_line_percent * F.col("n_words"))
-            | (100 * F.col("n_capitals") > self.max_capital_percent * F.col("word_chars"))
+            (100 * measure("n_symbols") > self.max_symbols_per_100_words * measure("n_words"))
+            | (100 * measure("dup_line_words") > self.max_dup_line_percent * measure("n_words"))
+            | (100 * measure("n_capitals") > self.max_capital_percent * measure("word_chars"))
         )
 
+    def failed(self, measure: Callable[[str], Values]) -> Values:
+        """Whether any rule is broken, given each measure by its name."""
+        return self.base_failed(measure) | self.style_failed(measure)
+
 
 def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules(), origin: str = "source") -> DataFrame:
     """For every row: its measures, its own rule failures, its host's verdict, and whether it is ``kept``.
@@ -71,15 +91,32 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules(), origi
     ``n_dup_lines`` the lines with a word that equal an earlier line, and ``n_repeat_words`` the words in any window of
     eight that the text holds more than once.
     """
-    return _verdicts(docs, rules, origin).drop(*KEY)
+    measured = _measured(docs, origin)
+    hosts = _host_verdicts(measured, rules)
+    rejected = F.coalesce("host_rejected", F.lit(False))
+    return hosts.beside(measured, ["doc_id"], "left").select(
+        "doc_id",
+        *_REPORTED,
+        rules.base_failed(F.col).alias("base_failed"),
+        (~rules.failed(F.col) & ~rejected).alias("kept"),
+        rules.style_failed(F.col).alias("style_failed"),
+        "host",
+        "host_failure_rate",
+        rejected.alias("host_rejected"),
+    )
 
 
 def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules(), origin: str = "source") -> DataFrame:
-    """The rows that ``judge_documents`` keeps, unchanged."""
-    host = F.coalesce("host", F.lit("")).alias("host")
-    rejected = settle(_verdicts(docs, rules, origin).where(~F.col("kept")).select(*KEY, host))
-    rows = keyed_rows(docs).withColumn("host", host_of(F.col("row")[origin])).withColumn("host", host)
-    return rows.join(rejected, [*KEY, "host"], "left_anti").select("row.*")
+    """The rows that ``judge_documents`` keeps, unchanged.
+
+    Texts are measured once for the hosts and once more where they are filtered, which costs less than shuffling them
+    to their verdicts would.
+    """
+    hosts = _host_verdicts(_measured(docs, origin), rules)
+    sound = filter_batches(docs, whole_text(), lambda texts: ~rules.failed(_measure(texts).get))
+    rows = sound.select(F.struct("*").alias("row"), host_of(column(origin)).alias("host"))
+    rejected = settle(hosts.table.where("host_rejected").select("host"))
+    return salted_join(rows, rejected, ["host"], ["row.doc_id"], "left_anti", hosts.hot).select("row.*")
 
 
 def host_of(origin: Column) -> Column:
@@ -105,43 +142,34 @@ def beta_prior(hosts: DataFrame, max_documents: float) -> tuple[float, float]:
     return mean * weight, (1 - mean) * weight
 
 
-def _verdicts(docs: DataFrame, rules: QualityRules, origin: str) -> DataFrame:
-    host = host_of(F.struct("*")[origin]).alias("host")
-    texts = busy(docs.select(*key_columns(), F.col("doc_id").cast("long"), host, whole_text()))
-    fields = f"{KEY_FIELDS}, doc_id long, host string, " + ", ".join(f"{name} long" for name in _MEASURES)
-    measured = settle(map_batches(texts, _measure, fields))
-    measured = measured.withColumns({"base_failed": rules.base_failed(), "style_failed": rules.style_failed()})
+def _measured(docs: DataFrame, origin: str) -> DataFrame:
+    def measure(batch: pa.RecordBatch) -> Columns:
+        return carried(batch, ["doc_id", "host"]) | _measure(batch["text"])
+
+    texts = docs.select(F.col("doc_id").cast("long"), host_of(column(origin)).alias("host"), whole_text())
+    fields = "doc_id long, host string, " + ", ".join(f"{name} long" for name in _MEASURES)
+    return settle(map_batches(busy(texts), measure, fields))
+
 
-    failed = F.col("base_failed") | F.col("style_failed")
-    tallies = F.count(F.lit(1)).alias("host_documents"), F.count_if(failed).alias("host_failures")
+def _host_verdicts(measured: DataFrame, rules: QualityRules) -> Totals:
+    """``(host, host_failure_rate, host_rejected)`` for every host."""
+    tallies = F.count(F.lit(1)).alias("host_documents"), F.count_if(rules.failed(F.col)).alias("host_failures")
     hosts = settle_totals(measured.groupBy("host").agg(*tallies), ["host"], "host_documents")
     named = hosts.table.where(F.col("host").isNotNull())
     alpha, beta = beta_prior(named, rules.max_prior_documents)
     shrunk = F.round((F.col("host_failures") + alpha) / (F.col("host_documents") + alpha + beta), 9)
-    rates = named.select("host", shrunk.alias("host_failure_rate"))
-
     limit = max(rules.max_host_failure_rate, alpha / (alpha + beta) + rules.min_host_excess)
-    rejected = F.coalesce(F.col("host_failure_rate") > limit, F.lit(False))
-    return salted_join(measured, rates, ["host"], KEY, "left", hosts.hot).select(
-        *KEY,
-        "doc_id",
-        *_MEASURES[:5],
-        "base_failed",
-        (~failed & ~rejected).alias("kept"),
-        "style_failed",
-        "host",
-        "host_failure_rate",
-        rejected.alias("host_rejected"),
-    )
+    verdicts = named.select("host", shrunk.alias("host_failure_rate"), (shrunk > limit).alias("host_rejected"))
+    return replace(hosts, table=verdicts)
 
 
-def _measure(batch: pa.RecordBatch) -> Columns:
-    data, offsets = flat_bytes(batch["text"])
+def _measure(texts: pa.Array) -> dict[str, np.ndarray]:
+    data, offsets = flat_bytes(texts)
     in_word = is_not_space(data)
     words = split_words(data, offsets, in_word)
     continues_character = (data & 0xC0) == 0x80
     n_dup_lines, dup_line_words = _repeated_lines(data, offsets, words)
-    return carried(batch, [*KEY, "doc_id", "host"]) | {
+    return {
         "n_words": np.diff(words.bounds),
         "word_chars": np.diff(offsets) - count_by_row(~in_word | continues_character, offsets),
         "n_symbols": count_by_row(np.logical_or.reduce([data == symbol for symbol in SYMBOLS]), offsets),
