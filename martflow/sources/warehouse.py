@@ -74,18 +74,16 @@ class Warehouse:
 
     def read(self, table: str) -> DataFrame:
         """The whole table as it is now: the result keeps to the present files, whatever is loaded later."""
-        if not self._own_entry(table).get("partition_columns"):
-            return self.spark.table(table)
-        rows, partitions = self.spark.table(table), self.partitions(table)
+        entry, rows = self._own_entry(table), self.spark.table(table)
+        if not entry.get("partition_columns"):
+            return rows
         scattered = {"basePath": self.folder(table), "ignoreInvalidPartitionPaths": True}
-        reader = self.spark.read.schema(rows.schema).options(**scattered)
-        return reader.parquet(*partitions.values()) if partitions else rows.limit(0)
+        reader, folders = self.spark.read.schema(rows.schema).options(**scattered), _folders_of(rows)
+        return reader.parquet(*folders) if folders else rows.limit(0)
 
     def partitions(self, table: str) -> dict[str, str]:
         """The folder of each partition, by its value."""
-        if not self._own_entry(table).get("partition_columns"):
-            return {}
-        folders = sorted({unquote(file).rpartition("/")[0] for file in self.spark.table(table).inputFiles()})
+        folders = _folders_of(self.spark.table(table)) if self._own_entry(table).get("partition_columns") else []
         return {_partition_value(folder.rpartition("/")[2]): folder for folder in folders}
 
     def query(self, statement: str, schema: str | None = None) -> DataFrame:
@@ -237,6 +235,10 @@ def _location(entry: dict) -> str:
     return entry.get("location") or entry.get("table_properties", {}).get(_VIEW_FOLDER, "")
 
 
+def _folders_of(rows: DataFrame) -> list[str]:
+    return sorted({unquote(file).rpartition("/")[0] for file in rows.inputFiles()})
+
+
 def _incoming(table: str) -> str:
     return f"{table}__incoming"
 
