@@ -46,12 +46,13 @@ class ChatTemplate:
 
     def escape(self, text: Column) -> Column:
         """The text without any control string."""
-        return F.regexp_replace(text, self._openings(r"(?=\\*+{})"), r"$0\\")
+        openings = "|".join(rf"{re.escape(c[0])}(?=\\*+{re.escape(c[1:])})" for c in self.controls)
+        return F.regexp_replace(text, openings, r"$0\\")
 
     def unescape(self, text: Column) -> Column:
         """The reverse of ``escape``."""
         escapes = "|".join(rf"\\(?<={re.escape(c[0])}\\)(?=\\*+{re.escape(c[1:])})" for c in self.controls)
-        return F.regexp_replace(text, escapes, "")
+        return F.when(text.contains("\\"), F.regexp_replace(text, escapes, "")).otherwise(text)
 
     def render(self, turn: Column) -> Column:
         """One turn, from a struct of ``role`` and ``text`` as they are to be written."""
@@ -68,12 +69,12 @@ class ChatTemplate:
         skipped = F.length(role) + len(self.separator)
         length = F.length(part) - skipped - len(self.closer)
         inner = F.substring(part, 1, skipped + length)
-        well_formed = part.endswith(self.closer) & (length >= 0) & ~inner.rlike(self._openings("{}"))
+        well_formed = part.endswith(self.closer) & (length >= 0) & ~once(inner, self._holds_control)
         text = self.unescape(F.substring(part, skipped + 1, length))
         return F.when(well_formed, F.struct(F.try_url_decode(role).alias("role"), text.alias("text")))
 
-    def _openings(self, rest: str) -> str:
-        return "|".join(re.escape(control[0]) + rest.format(re.escape(control[1:])) for control in self.controls)
+    def _holds_control(self, text: Column) -> Column:
+        return F.exists(F.lit(list(self.controls)), lambda control: text.contains(control))
 
 
 def format_conversations(
