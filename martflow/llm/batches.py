@@ -1,8 +1,10 @@
-"""Running NumPy code over the rows of a DataFrame, a few megabytes at a time."""
+"""Running NumPy code over the rows of a DataFrame, a megabyte at a time."""
 
 from __future__ import annotations
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import lru_cache
@@ -23,7 +25,7 @@ from martflow.scratch import fresh_folder
 Columns = Mapping[str, object]
 
 # The kernels need about thirty bytes of working memory for each byte of a batch.
-BATCH_BYTES = 3 * 2**20
+BATCH_BYTES = 2**20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -41,6 +43,7 @@ def map_tasks(df: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in task(batch for batch in batches if batch.num_rows):
             yield pa.record_batch([pa.array(columns[field.name], field.type) for field in arrow_schema], arrow_schema)
+        _release_memory()
 
     return df.mapInArrow(run, fields)
 
@@ -51,6 +54,13 @@ def filter_batches(df: DataFrame, value: Column, test: Callable[[pa.Array], np.n
     return df.where(F.arrow_udf(lambda values: pa.array(test(values)), "boolean")(value))
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and their allocators would otherwise hold on to the most that they ever needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def _prepare_workers(spark: SparkSession) -> None:
     """Bound the size of batches, unless the session does, and send this library to executors that lack it."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:

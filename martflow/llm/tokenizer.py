@@ -9,6 +9,7 @@ import re
 import string
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import lru_cache
 from importlib import metadata
 from itertools import chain
 
@@ -50,11 +51,13 @@ class TokenizerFile:
     """A ``.json`` file of the tokenizers library or a ``.model`` file of sentencepiece.
 
     ``version`` is a digest of the file and of the library's release, so it changes whenever the ids might.
+    ``token_bytes`` has the length of each token if words can be encoded one by one, and is otherwise None.
     """
 
     library: str
     version: str
     content: Broadcast
+    token_bytes: np.ndarray | None
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TokenizerFile:
@@ -67,7 +70,8 @@ class TokenizerFile:
             raise ValueError(f"a tokenizer file has at most {MAX_FILE_BYTES} bytes: {path}")
         content = files.read_bytes(spark, location)
         version = hashlib.sha256(f"{library} {metadata.version(library)}\n".encode() + content).hexdigest()
-        return cls(library, version, spark.sparkContext.broadcast(content))
+        token_bytes = _token_bytes(json.loads(content)) if library == "tokenizers" else None
+        return cls(library, version, spark.sparkContext.broadcast(content), token_bytes)
 
     def encoder(self) -> Encoder:
         """For one task: a function from texts to their ids, without added special tokens, truncation or padding."""
@@ -75,16 +79,22 @@ class TokenizerFile:
             processor = sentencepiece.SentencePieceProcessor(model_proto=self.content.value)
             return lambda texts: _id_column(processor.encode(texts.to_pylist(), num_threads=1))
 
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = tokenizers.Tokenizer.from_buffer(self.content.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        settings = json.loads(self.content.value)
-        if _keeps_words_apart(settings):
-            return _WordEncoder(tokenizer, settings)
+        tokenizer = _library_tokenizer(self.content.value)
+        if self.token_bytes is not None:
+            return _WordEncoder(tokenizer, self.token_bytes)
         return lambda texts: _id_column(_encode(tokenizer, texts.to_pylist()))
 
 
+@lru_cache(maxsize=2)
+def _library_tokenizer(content: bytes) -> tokenizers.Tokenizer:
+    """One instance for all tasks of a worker, since the library never frees the word cache of an instance."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = tokenizers.Tokenizer.from_buffer(content)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def _encode(tokenizer: tokenizers.Tokenizer, texts: Iterable[str]) -> list[list[int]]:
     return [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
 
@@ -115,6 +125,14 @@ def _keeps_words_apart(settings: dict) -> bool:
     )
 
 
+def _token_bytes(settings: dict) -> np.ndarray | None:
+    if not _keeps_words_apart(settings):
+        return None
+    sizes = {number: len(token) for token, number in settings["model"]["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in settings.get("added_tokens", [])}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)], np.int32)
+
+
 class _WordEncoder:
     """Gives the library's ids several times faster, by asking it only about words that the task has not met yet.
 
@@ -122,13 +140,10 @@ class _WordEncoder:
     a text add up to that text.
     """
 
-    def __init__(self, tokenizer: tokenizers.Tokenizer, settings: dict) -> None:
+    def __init__(self, tokenizer: tokenizers.Tokenizer, token_bytes: np.ndarray) -> None:
         self._tokenizer = tokenizer
+        self._token_bytes = token_bytes
         self._known: dict[bytes, bytes] = {}
-        sizes = {number: len(token) for token, number in settings["model"]["vocab"].items()}
-        sizes |= {token["id"]: len(token["content"].encode()) for token in settings.get("added_tokens", [])}
-        self._token_bytes = np.zeros(max(sizes) + 1, np.int64)
-        self._token_bytes[list(sizes)] = list(sizes.values())
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(texts)
