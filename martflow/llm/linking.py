@@ -84,7 +84,8 @@ def link_similar(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         )
         if not n_entries:
             break
-        is_last = attempt > 0 and not OPEN_PAIRS_PER_ENTRY * n_entries < n_open <= 0.75 * open_before
+        few_open, stalled = n_open <= OPEN_PAIRS_PER_ENTRY * n_entries, n_open > 0.75 * open_before
+        is_last = attempt > 0 and (few_open or stalled)
         pairs = _open_pairs(entries, percent) if is_last else _hub_pairs(entries, tiles, attempt, percent)
         pairs, n_pairs = settle_and_measure(pairs)
         entries = entries.select("tile", *_ENTRY)
