@@ -25,30 +25,27 @@ def remove_repeated_text(
 ) -> DataFrame:
     """``(doc_id, text, n_bytes, n_removed, n_paragraph_bytes, n_passage_bytes)`` for every row.
 
-    First, of each component of similar paragraphs only the earliest stays. That cannot find a passage quoted inside
-    paragraphs that differ otherwise, so in what is left, windows of ``passage_words`` that collide in their MinHash are
-    compared too, and those with the same words as an earlier one go. Repeats count within a document as well as across
-    documents, and A to Z count as lower case. For odd rows, see ``martflow.llm.documents``.
+    Of each component of similar paragraphs only the earliest stays. That cannot find a passage quoted inside
+    paragraphs that differ otherwise, so windows of ``passage_words`` that collide in their MinHash are compared too,
+    and those with the same words as an earlier one go. Both searches read the whole input, since a cut by one would
+    break up what the other looks for; bytes that both find count as paragraph bytes. Repeats count within a document as
+    well as across documents, and A to Z count as lower case. For odd rows, see ``martflow.llm.documents``.
     """
-    remaining = _without_repeated_paragraphs(keyed(docs), banding)
-    passages = repeated_passages(remaining, passage_words)
-    return cut_spans(remaining, passages, "doc_id long, n_paragraph_bytes long").select(
+    documents = keyed(docs)
+    paragraphs = repeated_paragraphs(documents, banding)
+    spans = paragraphs.unionByName(repeated_passages(documents, passage_words))
+    sizes = paragraphs.distinct().groupBy(*KEY).agg(F.sum(F.col("stop") - F.col("start")).alias("n_paragraph_bytes"))
+    measured = documents.join(sizes, KEY, "left").fillna(0, "n_paragraph_bytes")
+    return cut_spans(measured, spans, "doc_id long, n_paragraph_bytes long").select(
         "doc_id",
         F.col("kept").cast("string").alias("text"),
-        (F.col("n_paragraph_bytes") + F.col("n_bytes")).alias("n_bytes"),
-        (F.col("n_paragraph_bytes") + F.col("n_removed")).alias("n_removed"),
+        "n_bytes",
+        "n_removed",
         "n_paragraph_bytes",
-        F.col("n_removed").alias("n_passage_bytes"),
+        (F.col("n_removed") - F.col("n_paragraph_bytes")).alias("n_passage_bytes"),
     )
 
 
-@settled_step
-def _without_repeated_paragraphs(documents: DataFrame, banding: Banding) -> DataFrame:
-    cut = cut_spans(documents, repeated_paragraphs(documents, banding), f"{KEY_FIELDS}, doc_id long")
-    removed = F.col("n_removed").alias("n_paragraph_bytes")
-    return cut.select(*KEY, "doc_id", F.col("kept").cast("string").alias("text"), removed)
-
-
 @settled_step
 def repeated_passages(documents: DataFrame, width: int) -> DataFrame:
     """``(KEY, start, stop)``: the bytes of each window of ``width`` words that also starts earlier."""

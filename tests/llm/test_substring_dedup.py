@@ -60,5 +60,16 @@ def test_later_copies_go_wherever_they_stand_and_all_else_stays(spark, no_broadc
     assert rows_of(cleaned, "doc_id", "text", "n_bytes", "n_removed") == expected
 
 
+def test_a_copied_passage_of_short_and_long_lines_goes_completely(spark):
+    lines = [prose(("line", number), size) for number, size in enumerate([6, 16, 70, 23, 1, 6, 10, 9])]
+    passage, before, after = "\n".join(lines), prose("before", 10), prose("after", 10)
+    docs = documents(spark, [(1, passage), (2, passage), (2, passage), (3, f"{before} {passage} {after}")])
+    cleaned, size = remove_repeated_text(docs), len(passage.encode())
+    expected = [(1, passage, 0), (2, "", size), (2, "", size), (3, f"{before}  {after}", size)]
+    assert rows_of(cleaned, "doc_id", "text", "n_removed") == expected
+    for in_paragraphs, in_passages in rows_of(cleaned.where("doc_id > 1"), "n_paragraph_bytes", "n_passage_bytes"):
+        assert len(lines[2].encode()) < in_paragraphs <= size and in_paragraphs + in_passages == size
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_text(documents(spark, [])).count() == 0
