@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martflow.llm.batches import Columns, carried, flat_bytes, list_column, map_batches, offsets_of, ranges
+from martflow.llm.batches import Columns, carried, flat_bytes, flat_values, list_column, map_batches, offsets_of, owners
+from martflow.llm.bloom import BloomFilter
 from martflow.llm.documents import KEY, KEY_FIELDS, busy, flat_spans, span_texts, with_spans, without_repeats
 from martflow.llm.linking import (
+    DIGEST,
     DIGEST_FIELDS,
     SET_FIELDS,
     bitmap_bit,
@@ -32,15 +34,16 @@ from martflow.llm.words import (
     split_words,
 )
 from martflow.operators.joins import settle_totals
-from martflow.scratch import settle, settled_step
+from martflow.scratch import settle, settle_and_measure, settled_step
 
 _POSITION = [*KEY, "start", "stop"]
 
 
 @dataclass(frozen=True)
 class Banding:
-    """Lines of at least ``min_words`` are paragraphs, which link if their shingles are ``percent`` similar.
+    """Every line with a word is a paragraph, and paragraphs link if their shingles are ``percent`` similar.
 
+    Repeated paragraphs go where one, or several in a row, have ``min_words`` together, so a lone stock line stays.
     ``recall`` is the chance that a pair right at the threshold collides; more similar pairs are missed far less often.
     """
 
@@ -62,14 +65,16 @@ class Banding:
 
 @settled_step
 def repeated_paragraphs(documents: DataFrame, banding: Banding = Banding()) -> DataFrame:
-    """``(KEY, start, stop)``: the bytes, with their line feed, of all paragraphs but the first of each component.
+    """``(KEY, start, stop)``: the bytes, with its line feed, of each paragraph in a long enough run of repeats.
 
-    Paragraphs with the same words become one node. Nodes that collide in a band are linked if their exact similarity
-    reaches the threshold, so nothing is removed on a collision alone.
+    All paragraphs but the first of each component are repeats. Paragraphs with the same words become one node. Nodes
+    that collide in a band are linked if their exact similarity reaches the threshold, so nothing is removed on a
+    collision alone.
     """
     paragraphs = settle(_signed_paragraphs(documents, banding))
-    classes = copy_classes(paragraphs, _POSITION, "bands")
-    colliding = _collisions(classes.table)
+    contested = _contested_bands(paragraphs)
+    classes = copy_classes(paragraphs, _POSITION)
+    colliding = _collisions(settle(contested.join(classes.table, DIGEST).select("node", "band")))
 
     wanted = classes.table.join(colliding, "node", "left_semi").select("first.*", "node")
     sets = settle(_paragraph_sets(documents, wanted, banding.width))
@@ -79,8 +84,10 @@ def repeated_paragraphs(documents: DataFrame, banding: Banding = Banding()) -> D
     entries = colliding.join(signatures, "node").withColumns({"signed": F.col("size"), "rest": F.col("size")})
 
     labels = link_similar(settle(entries), sets, banding.percent)
-    led = with_leaders(paragraphs.drop("bands"), classes, labels, _POSITION)
-    return led.where(F.struct(*_POSITION) != F.col("leader")).select(*_POSITION)
+    compared = classes.table.join(labels, "node", "left")
+    related = compared.where((F.col("copies") > 1) | F.col("label").isNotNull()).drop("label")
+    led = with_leaders(paragraphs.drop("bands"), replace(classes, table=related), labels, _POSITION)
+    return _in_long_runs(led.where(F.struct(*_POSITION) != F.col("leader")), banding.min_words)
 
 
 def band_keys(values: np.ndarray, offsets: np.ndarray, bands: int, rows: int) -> np.ndarray:
@@ -101,27 +108,48 @@ def _signed_paragraphs(documents: DataFrame, banding: Banding) -> DataFrame:
         words = split_words(ascii_lower(data), offsets)
         edges = np.array(split_lines(data, offsets))
         word_edges = np.searchsorted(words.starts, edges)
-        long_enough = word_edges[1] - word_edges[0] >= max(banding.min_words, 1)
-        (starts, stops), (firsts, after_lasts) = edges[:, long_enough], word_edges[:, long_enough]
-        hashes, bounds = words.hashes[ranges(firsts, after_lasts)], offsets_of(after_lasts - firsts)
-        keys = band_keys(*shingles(hashes, bounds, banding.width), bands, rows_per_band)
+        has_words = word_edges[1] > word_edges[0]
+        (starts, stops), (firsts, after_lasts) = edges[:, has_words], word_edges[:, has_words]
+        bounds = offsets_of(after_lasts - firsts)
+        values, value_offsets = shingles(words.hashes, bounds, banding.width)
+        keys = band_keys(values, value_offsets, bands, rows_per_band)
+        # A set so small that one more shingle breaks the threshold links only to its equals, which agree in any band.
+        sizes = np.diff(value_offsets)
+        n_bands = np.where(100 * sizes < banding.percent * (sizes + 1), 1, bands)
         rows = np.searchsorted(offsets, starts, "right") - 1
         return {
             **carried(batch, KEY, rows),
-            **digests(hashes, bounds),
+            **digests(words.hashes, bounds),
             "start": starts - offsets[rows],
             "stop": np.minimum(stops + 1, offsets[rows + 1]) - offsets[rows],
-            "bands": list_column(keys.ravel(), bands * np.arange(len(rows) + 1)),
+            "first_word": firsts - words.bounds[rows],
+            "n_words": after_lasts - firsts,
+            "bands": list_column(keys[np.arange(bands) < n_bands[:, None]], offsets_of(n_bands)),
         }
 
-    fields = f"{KEY_FIELDS}, start int, stop int, {DIGEST_FIELDS}, bands array<long>"
+    fields = f"{KEY_FIELDS}, start int, stop int, first_word int, n_words int, {DIGEST_FIELDS}, bands array<long>"
     return map_batches(busy(documents.select(*KEY, "text")), sign, fields)
 
 
 @settled_step
-def _collisions(classes: DataFrame) -> DataFrame:
+def _contested_bands(paragraphs: DataFrame) -> DataFrame:
+    """``(DIGEST, band)`` for all bands in which paragraphs of different words agree, and for a few others."""
+    bands = paragraphs.select("digest_low", F.explode("bands").alias("band"))
+    buckets = bands.groupBy("band").agg((F.min("digest_low") != F.max("digest_low")).alias("mixed"))
+    mixed, n_mixed = settle_and_measure(buckets.where("mixed").select("band"))
+    wanted = BloomFilter.of(mixed, F.col("band"), n_mixed)
+
+    def sift(batch: pa.RecordBatch) -> Columns:
+        keys, offsets = flat_values(batch["bands"])
+        passing = wanted.passing(keys)
+        return carried(batch, DIGEST, owners(offsets)[passing]) | {"band": keys[passing]}
+
+    return map_batches(paragraphs.select(*DIGEST, "bands"), sift, f"{DIGEST_FIELDS}, band long").distinct()
+
+
+@settled_step
+def _collisions(bands: DataFrame) -> DataFrame:
     """``(node, tile)`` for the nodes that agree in a band. Bands in which the same nodes agree make one tile."""
-    bands = classes.select("node", F.explode("bands").alias("band"))
     buckets = bands.groupBy("band").agg(F.count(F.lit(1)).alias("nodes"), F.bit_xor(F.xxhash64("node")).alias("tile"))
     shared = settle_totals(buckets.where(F.col("nodes") > 1), ["band"], "nodes")
     return shared.beside(bands, ["node"]).select("node", "tile").distinct()
@@ -134,3 +162,12 @@ def _paragraph_sets(documents: DataFrame, wanted: DataFrame, width: int) -> Data
         return {"node": span["node"], "size": np.diff(offsets), "shingles": list_column(values, offsets)}
 
     return map_batches(without_repeats(with_spans(documents, wanted)).select("text", "spans"), shingle, SET_FIELDS)
+
+
+def _in_long_runs(repeats: DataFrame, min_words: int) -> DataFrame:
+    """The repeats whose run has ``min_words``. Only a word that is in no repeat ends a run, so blank lines do not."""
+    repeats = repeats.select(*_POSITION, "first_word", "n_words").distinct()
+    repeated_before = F.sum("n_words").over(Window.partitionBy(*KEY).orderBy("start")) - F.col("n_words")
+    runs = repeats.withColumn("own_before", F.col("first_word") - repeated_before)
+    measured = runs.withColumn("run_words", F.sum("n_words").over(Window.partitionBy(*KEY, "own_before")))
+    return measured.where(F.col("run_words") >= min_words).select(*_POSITION)

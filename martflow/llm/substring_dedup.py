@@ -25,7 +25,7 @@ def remove_repeated_text(
 ) -> DataFrame:
     """``(doc_id, text, n_bytes, n_removed, n_paragraph_bytes, n_passage_bytes)`` for every row.
 
-    Of each component of similar paragraphs only the earliest stays. That cannot find a passage quoted inside
+    Paragraphs that are similar to earlier ones go, as ``Banding`` states. That cannot find a passage quoted inside
     paragraphs that differ otherwise, so windows of ``passage_words`` that collide in their MinHash are compared too,
     and those with the same words as an earlier one go. Both searches read the whole input, since a cut by one would
     break up what the other looks for; bytes that both find count as paragraph bytes. Repeats count within a document as
@@ -34,7 +34,7 @@ def remove_repeated_text(
     documents = keyed(docs)
     paragraphs = repeated_paragraphs(documents, banding)
     spans = paragraphs.unionByName(repeated_passages(documents, passage_words))
-    sizes = paragraphs.distinct().groupBy(*KEY).agg(F.sum(F.col("stop") - F.col("start")).alias("n_paragraph_bytes"))
+    sizes = paragraphs.groupBy(*KEY).agg(F.sum(F.col("stop") - F.col("start")).alias("n_paragraph_bytes"))
     measured = documents.join(sizes, KEY, "left").fillna(0, "n_paragraph_bytes")
     return cut_spans(measured, spans, "doc_id long, n_paragraph_bytes long").select(
         "doc_id",

@@ -1,4 +1,4 @@
-from itertools import combinations
+from itertools import combinations, groupby
 
 import numpy as np
 
@@ -22,19 +22,21 @@ def test_bands_reach_their_recall_at_the_threshold_and_spare_distant_pairs():
 
 
 def test_removed_paragraphs_are_those_of_brute_force(spark, source):
-    paragraphs = {}
+    paragraphs, n_words = {}, {}
     for doc_id, text in rows_of(source.read("documents"), "doc_id", "text"):
         start = 0
         for line in text.split("\n"):
-            if len(words_of(line)) >= Banding().min_words:
-                paragraphs[doc_id, start] = shingles_of(line)
+            if words_of(line):
+                paragraphs[doc_id, start], n_words[doc_id, start] = shingles_of(line), len(words_of(line))
             start += len(line.encode()) + 1
     links = [
         (one, other)
         for (one, ones), (other, others) in combinations(paragraphs.items(), 2)
         if 180 * len(ones & others) >= 80 * (len(ones) + len(others))
     ]
-    expected = sorted(position for group in groups_joined_by(links) for position in sorted(group)[1:])
+    repeats = {position for group in groups_joined_by(links) for position in sorted(group)[1:]}
+    runs = [list(run) for (_, repeated), run in groupby(paragraphs, lambda at: (at[0], at in repeats)) if repeated]
+    expected = sorted(position for run in runs if sum(map(n_words.get, run)) >= Banding().min_words for position in run)
     assert expected and rows_of(repeated_paragraphs(keyed(source.read("documents"))), "place", "start") == expected
 
 
@@ -43,13 +45,15 @@ def test_later_copies_go_wherever_they_stand_and_all_else_stays(spark, no_broadc
     own = [prose(number, 80) for number in range(12)]
     before_and_after = {
         1: (f"{paragraph}\nshort line\n{own[0]} {passage} {own[1]}",) * 2,
-        2: (f"{own[2]}\n{edited(paragraph, [30, 60])}\nshort line", f"{own[2]}\nshort line"),
+        2: (f"{own[2]}\n{edited(paragraph, [30, 60])}\nshort line", f"{own[2]}\n"),
         3: (edited(paragraph, [30, 60, 10, 80]), ""),
         4: (edited(paragraph, range(0, 100, 10), "far"),) * 2,
         5: (f"{own[3]} {passage.replace(' ', chr(10), 3)} {own[4]}", f"{own[3]}  {own[4]}"),
         6: (f"{own[5]} {passage.rsplit(' ', 1)[0]} {own[6]}",) * 2,
         7: (f"{own[7]}\n{own[7]}\n", f"{own[7]}\n"),
         8: (f"{long_text} {passage}", f"{long_text} "),
+        9: (f"{own[8]}\nshort line\n{own[9]}",) * 2,
+        10: (f"{own[10]}\n{edited(paragraph, [30, 60])}\nnew line", f"{own[10]}\nnew line"),
         **dict.fromkeys(range(100, 1500), (paragraph, "")),
     }
     rows = [(doc_id, *texts) for doc_id, texts in before_and_after.items()] + [(*row, row[1]) for row in ODD_ROWS]
@@ -71,5 +75,20 @@ def test_a_copied_passage_of_short_and_long_lines_goes_completely(spark):
         assert len(lines[2].encode()) < in_paragraphs <= size and in_paragraphs + in_passages == size
 
 
+def test_copied_short_lines_go_where_they_reach_the_floor_together(spark):
+    lines = [prose(("verse", number), 5 if number < 5 else 20) for number in range(10)]
+    before_and_after = {
+        1: ("\n".join([*lines, "four words stand here"]),) * 2,
+        2: ("\n".join(reversed(lines)), ""),
+        3: ("\n".join(edited(line, [19], line) for line in lines[5:]), ""),
+        4: ("\n\n".join(lines[:5]), "\n" * 4),
+        5: (f"{lines[5]}\nfour words stand here",) * 2,
+        6: (f"{lines[5]}\nown\n{lines[6]}",) * 2,
+    }
+    rows = 2 * [(doc_id, *texts) for doc_id, texts in before_and_after.items()]
+    cleaned = remove_repeated_text(documents(spark, [row[:2] for row in rows]))
+    assert rows_of(cleaned, "doc_id", "text") == in_order((doc_id, after) for doc_id, _, after in rows)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_text(documents(spark, [])).count() == 0
