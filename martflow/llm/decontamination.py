@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +29,7 @@ from martflow.llm.documents import KEY, KEY_FIELDS, busy, key_columns, keyed, ke
 from martflow.llm.words import Words, mix, split_words, window_hashes, window_starts
 from martflow.operators.joins import salted_join, settle_totals
 from martflow.scratch import settle, settle_and_measure, settled_step
+from martflow.session import parallelism
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
@@ -43,8 +44,9 @@ class Matching:
     """What makes a seed, and what makes a copy.
 
     An n-gram of ``seed_words`` is rare if the corpus's word frequencies give it at most ``max_seed_chance`` of arising
-    by accident and at most ``max_seed_items`` items hold it. Leaks make an n-gram frequent but hardly its words, so an
-    item stays findable however often it was copied. The rarest quarter of an item's n-grams are seeds in any case.
+    by accident, however many items hold it. Leaks make an n-gram frequent but hardly its words, so an item stays
+    findable however often it was copied. The rarest quarter of an item's n-grams are seeds in any case, and so is the
+    quarter that the fewest other items hold.
 
     A passage is a copy if it scores ``min_share`` of what the item itself would, or as much as ``enough_words``
     matching words. Fewer than ``least_words`` count only if they are the whole item.
@@ -52,7 +54,6 @@ class Matching:
 
     seed_words: int = 3
     max_seed_chance: float = 1e-7
-    max_seed_items: int = 8
     min_share: float = 0.5
     enough_words: int = 13
     least_words: int = 8
@@ -80,7 +81,9 @@ def find_copies(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matc
     seed_filter = BloomFilter.of(seeds, F.col("seed"), n_seeds)
     passages = settle(_seeded_passages(texts, seed_filter, 2 * (longest or 0), matching))
     pairs = settle(_passages_beside_items(passages, seeds))
-    aligned = _align(salted_join(pairs, items.select("item", "item_id", "item_words"), ["item"], KEY), matching)
+    pairs = salted_join(pairs, items.select("item", "item_id", "item_words"), ["item"], KEY)
+    # A passage that many items share makes many alignments out of few stored bytes, so they are dealt out anew.
+    aligned = _align(pairs.repartition(parallelism(docs.sparkSession), *KEY, "item", "first"), matching)
     copy = F.struct("score", "similarity", "start_word", "stop_word")
     return aligned.groupBy(*KEY, "item_id").agg(F.max(copy).alias("copy")).select(*KEY, "item_id", "copy.*")
 
@@ -176,9 +179,10 @@ def _rare_seeds(items: DataFrame, matching: Matching) -> DataFrame:
     grams = items.select("item", F.size("item_words").alias("item_size"), F.inline(F.arrays_zip("seed", "log_chance")))
     grams = grams.distinct()
     holders = settle_totals(grams.groupBy("seed").count(), ["seed"], "count")
-    rank = F.percent_rank().over(Window.partitionBy("item").orderBy("count", "log_chance"))
-    rare = (F.col("count") <= matching.max_seed_items) & (F.col("log_chance") <= math.log(matching.max_seed_chance))
-    ranked = holders.beside(grams, ["item"]).withColumn("rank", rank)
+    by_chance = F.percent_rank().over(Window.partitionBy("item").orderBy("log_chance"))
+    by_holders = F.percent_rank().over(Window.partitionBy("item").orderBy("count", "log_chance"))
+    rare = F.col("log_chance") <= math.log(matching.max_seed_chance)
+    ranked = holders.beside(grams, ["item"]).withColumn("rank", F.least(by_chance, by_holders))
     return ranked.where(rare | (F.col("rank") <= 0.25)).select("seed", "item", "item_size")
 
 
@@ -213,7 +217,7 @@ def _passages_beside_items(passages: DataFrame, seeds: DataFrame) -> DataFrame:
     hits = passages.select(*KEY, "passage", F.inline(F.arrays_zip("seed", "at")))
     reach = 2 * F.col("item_size")
     zones = (
-        salted_join(hits, seeds, ["seed"], KEY)
+        salted_join(hits, seeds, ["seed"], KEY, hot=_hot_seeds(hits, seeds))
         .groupBy(*KEY, "passage", "item", F.floor(F.col("at") / (4 * reach)))
         .agg(F.greatest(F.min(F.col("at") - reach), F.lit(0)).alias("start"), F.max(F.col("at") + reach).alias("stop"))
     )
@@ -222,6 +226,13 @@ def _passages_beside_items(passages: DataFrame, seeds: DataFrame) -> DataFrame:
     return passages.join(zones, [*KEY, "passage"]).select(*KEY, "item", first_word.alias("first"), words.alias("words"))
 
 
+def _hot_seeds(hits: DataFrame, seeds: DataFrame) -> Mapping[int, int]:
+    """The seeds to share out among tasks, judged by the rows that they make: their hits times their items."""
+    n_items = seeds.groupBy("seed").agg(F.count(F.lit(1)).alias("items"))
+    counted = hits.groupBy("seed").count().join(n_items, "seed")
+    return settle_totals(counted.select("seed", (F.col("count") * F.col("items")).alias("rows")), ["seed"], "rows").hot
+
+
 def _align(pairs: DataFrame, matching: Matching) -> DataFrame:
     def align(batch: pa.RecordBatch) -> Columns:
         items, passages = (np.split(*flat_values(batch[name]))[1:-1] for name in ("item_words", "words"))

@@ -1,6 +1,7 @@
 import re
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -68,6 +69,16 @@ def test_an_item_that_most_documents_hold_is_still_found_in_all(spark, no_broadc
     assert rows_of(kept) == rows_of(docs.where("doc_id % 3 = 0"))
 
 
+@pytest.mark.parametrize("n_items", [9, 600])
+def test_a_passage_that_many_items_share_is_found_for_each(spark, no_broadcast, n_items):
+    benchmark = benchmark_of(spark, *((n, f"{ITEM} {prose(('question', n), 15)}") for n in range(n_items)))
+    docs = documents(spark, [(1, f"{prose(1, 50)} {ITEM} {prose(2, 50)}"), (2, ITEM), (3, prose(3, 100))])
+    every_item = list(range(n_items))
+    expected = [(1, every_item, 40 * MATCH), (2, every_item, 40 * MATCH), (3, [], 0)]
+    assert rows_of(contamination_report(docs, benchmark), "doc_id", "item_ids", "score") == expected
+    assert rows_of(drop_contaminated(docs, benchmark), "doc_id") == [(3,)]
+
+
 def test_the_query_flags_every_document_with_a_verbatim_item(spark, source):
     def plain(text):
         return " ".join(["", *re.findall(r"[^\W_]+", text.lower()), ""])
