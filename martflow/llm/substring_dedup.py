@@ -6,11 +6,11 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martflow.llm.anchors import Stretches, find_stretches, shared_stretches
-from martflow.llm.batches import Columns, carried, map_batches, owners
+from martflow.llm.batches import Columns, carried, list_column, map_batches, owners
 from martflow.llm.documents import KEY, KEY_FIELDS, cut_spans, flat_spans, keyed, span_texts, with_spans
 from martflow.llm.paragraphs import Banding, repeated_paragraphs
 from martflow.llm.words import ascii_lower, split_words, window_hashes, window_starts
@@ -18,6 +18,8 @@ from martflow.operators.joins import settle_totals
 from martflow.scratch import settle, settled_step
 
 PASSAGE_WORDS = 50
+# An anchor with more stretches than this is dealt out to several tasks.
+MAX_SLICE_STRETCHES = 128
 
 
 def remove_repeated_text(
@@ -48,7 +50,29 @@ def remove_repeated_text(
 
 @settled_step
 def repeated_passages(documents: DataFrame, width: int) -> DataFrame:
-    """``(KEY, start, stop)``: the bytes of each window of ``width`` words that also starts earlier."""
+    """``(KEY, start, stop)``: byte ranges that cover just the windows of ``width`` words that also start earlier.
+
+    A row per window would take many times the room of the text. So windows travel packed by stretch, are unpacked only
+    in the task that compares those of their anchor, and leave it joined into ranges. An anchor with many stretches is
+    dealt out in slices, and the windows that come first in their slice are compared once more.
+    """
+    packed = _packed_windows(documents, width)
+    sliced = packed.withColumn("slice", F.pmod(F.xxhash64(*KEY, "stretch"), "n_tasks")).repartition("anchor", "slice")
+    stretch = ["anchor", "slice", "n_tasks", *KEY, "stretch"]
+    unpacked = sliced.select(*stretch, F.posexplode(F.arrays_zip("window", "start", "stop")).alias("number", "found"))
+    is_first = F.rank().over(Window.partitionBy("window", "anchor", "slice").orderBy(*KEY, "start")) == 1
+    windows = unpacked.select(*stretch, "number", "found.*").withColumn("window", F.when(is_first, F.col("window")))
+
+    # Repeats have lost their hash, so they group together. Up to ``width`` in a row all overlap and make one range.
+    is_repeat = F.col("window").isNull()
+    wanted = windows.where(is_repeat | (F.col("n_tasks") > 1)).withColumn("part", F.floor(F.col("number") / width))
+    ranges = wanted.groupBy(*stretch, "part", "window").agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+    judged = settle(ranges.select(*KEY, "start", "stop", "anchor", "window"))
+    return judged.where(is_repeat).select(*KEY, "start", "stop").unionByName(_later_copies(judged.where(~is_repeat)))
+
+
+def _packed_windows(documents: DataFrame, width: int) -> DataFrame:
+    """A row for each stretch that may hold a repeat, with the hashes and byte ranges of its windows as arrays."""
 
     def find(data: np.ndarray, offsets: np.ndarray) -> Stretches:
         words = split_words(ascii_lower(data), offsets)
@@ -62,16 +86,23 @@ def repeated_passages(documents: DataFrame, width: int) -> DataFrame:
         firsts, window_offsets = window_starts(words.bounds, width)
         stretches = owners(window_offsets)
         shift = span["start"][stretches] - offsets[stretches]
-        return carried(batch, KEY, rows[stretches]) | {
-            "anchor": span["anchor"][stretches],
-            "window": window_hashes(words.hashes, width)[firsts].view(np.int64),
-            "start": words.starts[firsts] + shift,
-            "stop": words.stops[firsts + width - 1] + shift,
+        return carried(batch, KEY, rows) | {
+            "stretch": span["start"],
+            "anchor": span["anchor"],
+            "n_tasks": span["n_tasks"],
+            "window": list_column(window_hashes(words.hashes, width)[firsts].view(np.int64), window_offsets),
+            "start": list_column(words.starts[firsts] + shift, window_offsets),
+            "stop": list_column(words.stops[firsts + width - 1] + shift, window_offsets),
         }
 
-    colliding = shared_stretches(documents, find)
-    fields = f"{KEY_FIELDS}, anchor long, window long, start int, stop int"
-    windows = settle(map_batches(with_spans(documents.select(*KEY, "text"), colliding), hash_windows, fields))
+    colliding = shared_stretches(documents, find, MAX_SLICE_STRETCHES)
+    arrays = "window array<long>, start array<int>, stop array<int>"
+    fields = f"{KEY_FIELDS}, stretch int, anchor long, n_tasks long, {arrays}"
+    return map_batches(with_spans(documents.select(*KEY, "text"), colliding), hash_windows, fields)
+
+
+def _later_copies(windows: DataFrame) -> DataFrame:
+    """``(KEY, start, stop)`` of the settled ``windows`` that equal an earlier one of them."""
     position = F.struct(*KEY, "start")
     seen = windows.groupBy("anchor", "window").agg(F.min(position).alias("first"), F.count(F.lit(1)).alias("copies"))
     repeated = settle_totals(seen.where(F.col("copies") > 1), ["anchor", "window"], "copies")

@@ -1,10 +1,14 @@
+import re
 from itertools import combinations, groupby
 
 import numpy as np
+import pyarrow.dataset as ds
+import pytest
+from pyspark.sql import DataFrameWriter
 
 from martflow.llm.documents import keyed
 from martflow.llm.paragraphs import Banding, band_keys, repeated_paragraphs
-from martflow.llm.substring_dedup import remove_repeated_text
+from martflow.llm.substring_dedup import PASSAGE_WORDS, remove_repeated_text, repeated_passages
 from tests.helpers import groups_joined_by, in_order, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose, shingles_of, words_of
 
@@ -90,5 +94,43 @@ def test_copied_short_lines_go_where_they_reach_the_floor_together(spark):
     assert rows_of(cleaned, "doc_id", "text") == in_order((doc_id, after) for doc_id, _, after in rows)
 
 
+def covered_bytes(spans):
+    ranges = rows_of(spans, "place", "start", "stop")
+    return {(doc_id, at) for doc_id, start, stop in ranges for at in range(start, stop)}
+
+
+def test_copied_text_is_not_stored_window_by_window(spark, monkeypatch):
+    stored_rows, write = [], DataFrameWriter.parquet
+
+    def write_and_count(writer, path):
+        write(writer, path)
+        stored_rows.append(ds.dataset(path).count_rows())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    text = prose("copied", 5000)
+    spans = repeated_passages(keyed(documents(spark, [(1, text), (2, text)])), PASSAGE_WORDS)
+    assert covered_bytes(spans) == {(2, at) for at in range(len(text.encode()))}
+    assert max(stored_rows) < 1000
+
+
+@pytest.mark.parametrize("width", [3, PASSAGE_WORDS])
+def test_removed_passages_are_those_of_brute_force(spark, no_broadcast, width):
+    common, rare, refrain = prose("common", 60), prose("rare", 200), prose("refrain", round(0.4 * width))
+    # The refrain makes long stretches with one anchor, of which only the two ends have been seen before.
+    verses = [[f"{refrain} {prose((song, verse), 1)}" for verse in range(12)] for song in range(40)]
+    texts = [f"{prose(number % 200, 9)} {common} {prose(-number, 4)}" for number in range(600)]
+    texts += [rare, edited(rare, [70, 125]).title(), rare.replace(" ", " \n"), "la " * 400, "la di " * 200]
+    texts += [" ".join(part) for song in verses for part in (song[:3], song[4:7], song[9:], song)]
+    seen, expected = set(), set()
+    for doc_id, text in enumerate(texts):
+        words = list(re.finditer(rb"\S+", text.encode().lower()))
+        for window in (words[at : at + width] for at in range(len(words) - width + 1)):
+            if (content := tuple(word[0] for word in window)) in seen:
+                expected.update((doc_id, at) for at in range(window[0].start(), window[-1].end()))
+            seen.add(content)
+    rows = list(enumerate(texts))
+    assert covered_bytes(repeated_passages(keyed(documents(spark, rows + rows[::100])), width)) == expected
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_text(documents(spark, [])).count() == 0
