@@ -76,8 +76,8 @@ def _changed_versions(state: KeyedTable, delivered: DataFrame) -> DataFrame:
     if state.warehouse.is_new(state.layers_table):
         return delivered.withColumn("counted_before", F.lit(None).cast("string"))
 
-    layers, time = state.warehouse.read(state.layers_table), F.struct("updated_at")
-    stored = _latest(layers, delivered, F.struct(time.alias("time"), "counted"))
+    time = F.struct("updated_at")
+    stored = _latest(state.rows_to_join(delivered), F.struct(time.alias("time"), "counted"))
     is_newer, is_tied = F.col("stored").isNull() | (time > F.col("stored.time")), time == F.col("stored.time")
     contenders, tied_ids = settle_and_measure(
         delivered.join(stored, "poi_id", "left").where(is_newer | is_tied),
@@ -89,14 +89,15 @@ def _changed_versions(state: KeyedTable, delivered: DataFrame) -> DataFrame:
         return changed
 
     tied, version = contenders.where(is_tied).select(*outcome), F.struct(*delivered.columns)
-    rivals = _latest(layers.where(F.col("poi_id").between(*tied_ids)), tied, version)
+    in_range = state.warehouse.read(state.layers_table).where(F.col("poi_id").between(*tied_ids))
+    rivals = _latest(in_range.join(tied.select("poi_id"), "poi_id", "left_semi"), version)
     return stack([changed, tied.join(rivals, "poi_id").where(version > F.col("stored")).drop("stored")])
 
 
-def _latest(layers: DataFrame, wanted: DataFrame, value: Column) -> DataFrame:
-    """``(poi_id, stored)``: for the wanted ids, the value from their highest layer."""
-    concerned = layers.join(wanted.select("poi_id"), "poi_id", "left_semi")
-    return concerned.groupBy("poi_id").agg(F.max_by(value, LAYER).alias("stored"))
+def _latest(layers: DataFrame, value: Column) -> DataFrame:
+    """``(poi_id, stored)``: each id's value from its highest layer."""
+    # A layer has one row per id, so sorting and reducing ahead of the shuffle would gain nothing.
+    return layers.repartition("poi_id").groupBy("poi_id").agg(F.max_by(value, LAYER).alias("stored"))
 
 
 def _counted_district() -> Column:

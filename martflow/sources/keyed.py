@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martflow import files
 from martflow.functions.names import column, quoted
 from martflow.operators.dispatch import Transform
+from martflow.operators.sizing import fits_broadcast
 from martflow.sources.warehouse import Warehouse
 
 LAYER = "layer"
@@ -48,6 +51,15 @@ class KeyedTable:
         """The rows that are current now; later merges do not show in the result."""
         return self._current(min(self._layers(), default=0))
 
+    def rows_to_join(self, delivery: DataFrame) -> DataFrame:
+        """Rows of all layers, among them every one that has a key of ``delivery``.
+
+        Keys that are few enough to broadcast pick their rows ahead of the shuffle. More could do so only after it, as
+        the join does anyway, so the delivery is not read an extra time for them.
+        """
+        rows, keys = self.warehouse.read(self.layers_table), delivery.select(*self.keys).distinct()
+        return rows.join(keys, list(self.keys), "left_semi") if fits_broadcast(keys) else rows
+
     def append(self, changes: DataFrame) -> None:
         """Make ``changes``, with one row per key, the current rows of those keys. Without rows, no layer is added."""
         is_new = self.warehouse.is_new(self.layers_table)
@@ -68,7 +80,7 @@ class KeyedTable:
             folded = newest_first[:count] if own_bytes <= newer_bytes else folded
             newer_bytes += own_bytes
         if len(folded) >= MIN_FOLDED_LAYERS:
-            self._write_layer(self._current(folded[-1]).hint("rebalance", *self.keys), folded[0], folded)
+            self._write_layer(self._folded(folded[-1]), folded[0], folded)
 
     def _layers(self) -> dict[int, str]:
         return {int(value): folder for value, folder in self.warehouse.partitions(self.layers_table).items()}
@@ -93,6 +105,13 @@ class KeyedTable:
         select = self._newest_rows("{rows}", "{newer}", rows.drop(LAYER).columns)
         return rows.sparkSession.sql(select, rows=rows, newer=rows.where(F.col(LAYER) > lowest_layer))
 
+    def _folded(self, lowest_layer: int) -> DataFrame:
+        """The rows of ``_current`` laid out by key, in one scan and one shuffle. As there, a null key hides nothing."""
+        rows = self.warehouse.read(self.layers_table).where(F.col(LAYER) >= lowest_layer).hint("rebalance", *self.keys)
+        is_newest = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(LAYER))) == 1
+        is_shown = reduce(operator.or_, (column(key).isNull() for key in self.keys), is_newest)
+        return rows.withColumn("_shown", is_shown).where("_shown").drop("_shown", LAYER)
+
     def _newest_rows(self, rows: str, newer: str, columns: Sequence[str]) -> str:
         same_key = " AND ".join(f"own.{key} = newer.{key}" for key in map(quoted, self.keys))
         return (

@@ -28,6 +28,10 @@ def with_census(spark, warehouse):
     warehouse.replace(frame(spark, "Kecamatan string, Total_SES_A long", ("Gubeng", 10), ("EMPTY", 0)), CLEANED_CENSUS)
 
 
+def scans_of(table, plans):
+    return len(re.findall(rf"Location: [^\n]*{table}", "".join(plans)))
+
+
 def test_late_and_repeated_deliveries_undo_nothing(warehouse, delivery):
     newer = delivery((1, 5, "new"), (1, 5, "new"), (2, 1, "a"), (3, 1, "dated"))
     older = delivery((1, 2, "old"), (2, 1, "b"), (3, None, "undated"), (4, None, "N/A"))
@@ -77,6 +81,21 @@ def test_what_an_update_reads_is_narrow_and_does_not_grow(warehouse, with_census
     assert state_scans and not any("address" in columns for columns in state_scans)
 
 
+def test_an_update_reads_a_large_delivery_once(source, warehouse, with_census, no_broadcast, written_plans):
+    pois = source.read("data_services")
+    for half in (0, 1):
+        incremental.update_mart(warehouse, pois.where(F.col("poi_id") % 2 == half))
+    assert scans_of("data_services", written_plans) == 2
+
+
+def test_large_updates_take_nulls_repeats_and_empty_deliveries(warehouse, with_census, delivery, no_broadcast):
+    first = delivery((None, 1, "A"), (1, None, "A"), (2, 1, "A"), (2, 1, "A"), (3, 1, None), (4, 1, "A"))
+    second = delivery((None, 2, "B"), (1, None, "B"), (2, 2, None), (3, 2, "B"), (3, 2, "B"))
+    for rows in (first, delivery(), second):
+        mart = incremental.update_mart(warehouse, rows)
+    assert rows_of(mart.where("total_poi > 0")) == [("A", 0, 2), ("B", 0, 3)]
+
+
 def test_equal_times_are_decided_by_the_whole_row(warehouse, with_census, delivery):
     incremental.update_mart(warehouse, delivery((1, 1, "B"), (2, 1, "B"), (3, None, "B")))
     mart = incremental.update_mart(warehouse, delivery((1, 1, "A"), (2, 1, "C"), (3, None, "C")))

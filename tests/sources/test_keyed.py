@@ -42,6 +42,22 @@ def test_small_layers_are_folded_and_the_large_one_is_left_alone(spark, table):
     assert current.count() == 3000
 
 
+def test_folding_takes_one_scan_and_one_shuffle_and_changes_no_row(spark, warehouse, no_broadcast, written_plans):
+    table = KeyedTable(warehouse, TABLE, ["id"], newest)
+    for version in (3, 2, 1):
+        table.append(frame(spark, "id long, version int", (None, version), (0, version), (version, None)))
+    before = rows_of(table.read())
+    table.compact()
+    assert len(warehouse.partitions(table.layers_table)) == 1
+    assert rows_of(table.read()) == before == [(None, 1), (None, 2), (None, 3), (0, 1), (1, None), (2, None), (3, None)]
+    assert [written_plans[-1].count(f") {step}") for step in ("Scan parquet", "Exchange")] == [1, 1]
+
+
+def test_a_small_delivery_meets_only_the_rows_of_its_keys(spark, table):
+    delivery = frame(spark, "id long, version int", (1, 2), (1, 3), (-1, 1))
+    assert rows_of(table.rows_to_join(delivery), "id", "version") == [(1, 1)]
+
+
 def test_a_result_outlives_later_merges_and_other_trials(spark, table):
     earlier, delivery = table.read(), frame(spark, "id long, version int", (1, 2), (-1, 1))
     table.merge(delivery)
