Find the changed rows of poi_upsert in one join

Symptom: Each merge read its delivery twice, worked out the stored versions twice and shuffled them again just to see what had changed.
Evidence: On 1,000,000 outlet rows the repeated delivery alone read 2,939,068 rows and 408 MB of shuffle data to write nothing.
Fix: A table that keeps each key's greatest row can name its ranking, and a merge then keeps the delivered versions that no stored row equals or beats.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 621 -> 493 s, shuffle 5.96 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 3.03 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 327 -> 201 MB; at 6 GB of input CPU 2402 -> 1728 s, shuffle 35.74 -> 30.76 GB, spill 0.00 -> 0.00 GB, read 19.73 -> 19.17 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 281 -> 268 MB; with hot keys, at 1 GB of input CPU 586 -> 486 s, shuffle 5.90 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 3.00 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 327 -> 201 MB.

@@ -32,7 +32,7 @@ def upsert_pois(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
 
     New ids are inserted and older versions replaced. A late or repeated delivery cannot undo a newer version.
     """
-    return KeyedTable(warehouse, CURRENT_POIS, ["poi_id"], current_versions).merge(delivery)
+    return KeyedTable(warehouse, CURRENT_POIS, ["poi_id"], current_versions, ranked_by=["updated_at"]).merge(delivery)
 
 
 def update_mart(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:

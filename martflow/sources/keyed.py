@@ -29,12 +29,16 @@ class KeyedTable:
 
     ``combine`` reduces any mix of stored and new rows to one per key. If combining a row a second time changes
     nothing, a merge that failed or was repeated is safe to run again.
+
+    If ``combine`` is ``greatest_per_key``, give its ``by`` as ``ranked_by``. A key's row then only ever rises in rank,
+    so a merge just compares new rows with the stored ones and need not combine those again.
     """
 
     warehouse: Warehouse
     name: str
     keys: Sequence[str]
     combine: Transform
+    ranked_by: Sequence[str] = ()
 
     @property
     def layers_table(self) -> str:
@@ -92,6 +96,8 @@ class KeyedTable:
     def _changes(self, incoming: DataFrame) -> DataFrame:
         if self.warehouse.is_new(self.layers_table):
             return self.combine(incoming)
+        if self.ranked_by:
+            return self._unbeaten(incoming)
         keys, row = list(self.keys), F.struct(*map(column, incoming.columns))
         concerned = self.warehouse.read(self.layers_table).join(incoming.select(*keys).distinct(), keys, "left_semi")
         stored = concerned.groupBy(*keys).agg(F.max_by(row, LAYER).alias("_stored"))
@@ -99,6 +105,17 @@ class KeyedTable:
         changed = combined.join(stored, keys, "left").where(~row.eqNullSafe(F.col("_stored")))
         return changed.select(*map(column, incoming.columns))
 
+    def _unbeaten(self, incoming: DataFrame) -> DataFrame:
+        """Each key's greatest incoming row, if it ranks above every stored row of that key."""
+        stored = self.rows_to_join(incoming).select(*map(column, incoming.columns))
+        # The empty union widens narrower column types to the table's.
+        delivered = self.combine(incoming.unionByName(stored.limit(0)))
+        tie_breakers = [name for name in incoming.columns if name not in (*self.keys, *self.ranked_by)]
+        rank = F.struct(*map(column, (*self.ranked_by, *tie_breakers)))
+        rivals = stored.select(*(column(key).alias(f"_stored_{key}") for key in self.keys), rank.alias("_stored"))
+        same_key = [column(key) == column(f"_stored_{key}") for key in self.keys]
+        return delivered.join(rivals, [*same_key, rank <= F.col("_stored")], "left_anti")
+
     def _current(self, lowest_layer: int) -> DataFrame:
         """The lowest layer, by far the largest, hides nothing. It is not shuffled while the others' keys are few."""
         rows = self.warehouse.read(self.layers_table).where(F.col(LAYER) >= lowest_layer)

@@ -41,6 +41,12 @@ def test_late_and_repeated_deliveries_undo_nothing(warehouse, delivery):
     assert current.columns == newer.columns
 
 
+def test_a_large_merge_reads_the_delivery_and_the_table_once(source, warehouse, no_broadcast, written_plans):
+    for _ in range(2):
+        incremental.upsert_pois(warehouse, source.read("data_services"))
+    assert [scans_of(table, written_plans[1:]) for table in ("data_services", "poi_current__layers")] == [1, 1]
+
+
 def test_outlets_that_move_or_close_are_taken_off_the_mart(warehouse, with_census, delivery):
     mart = incremental.update_mart(warehouse, delivery((1, 1, "gubeng"), (2, 1, "Tandes"), (3, 1, "Rungkut")))
     assert rows_of(mart) == [("EMPTY", 0, 0), ("GUBENG", 10, 1), ("RUNGKUT", 0, 1), ("TANDES", 0, 1)]

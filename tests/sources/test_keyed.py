@@ -1,3 +1,5 @@
+import itertools
+import math
 from functools import partial
 
 import pytest
@@ -33,6 +35,23 @@ def test_a_delivery_writes_only_the_rows_it_changes_and_a_repeated_one_nothing(s
     assert rows_of(current) == rows_of(spark.table(TABLE)) == [(key, 3 if key == 1 else 1) for key in range(3001)]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"], ids=["small", "large"])
+def test_comparing_ranks_writes_what_combining_again_writes(spark, warehouse, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    versions = list(itertools.product([None, "", "🛒"], [None, -0.0, 0.0, math.nan], [None, 1]))
+    pairs = [*enumerate(itertools.product(versions, repeat=2)), (None, versions[:2])]
+    columns = "id long, name string, size double, version int"
+    first, second = (frame(spark, columns, *((key, *pair[turn]) for key, pair in pairs * 2)) for turn in (0, 1))
+
+    written = []
+    for name, ranked_by in (("silver.combined", []), ("silver.ranked", ["version"])):
+        table = KeyedTable(warehouse, name, ["id"], newest, ranked_by)
+        for delivery in (first, frame(spark, columns), second, second.withColumn("id", F.col("id").cast("int"))):
+            table.merge(delivery)
+        written.append(sorted(map(str, warehouse.read(table.layers_table).collect())))
+    assert written[0] == written[1]
+
+
 def test_small_layers_are_folded_and_the_large_one_is_left_alone(spark, table):
     before = files_of(table)
     for key in range(6):
