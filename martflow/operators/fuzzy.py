Shuffle fewer name variants in district_name_matching

Symptom: Proposing census names for misspelt districts shuffled 94 MB for 65 MB of input.
Evidence: 87 MB of that were deletion variants, about 72 for each name and each spelling, and those of the names were shuffled twice.
Fix: Only texts that begin like many others still get all variants; a spelling that is a name needs none, and the rest meet on at most 28 variants of their first eight characters, which loses no match.
Effect: at 1 GB of input CPU 334 -> 318 s, shuffle 1.10 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 285 -> 102 MB; at 6 GB of input CPU 932 -> 615 s, shuffle 6.98 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.40 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 352 -> 122 MB; with hot keys, at 1 GB of input CPU 315 -> 318 s, shuffle 1.05 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.07 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 285 -> 102 MB.

@@ -8,11 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martflow.operators.aggregation import stack
-from martflow.operators.joins import salted_join, settle_totals
+from martflow.operators.joins import Totals, salted_join, settle_totals
 from martflow.operators.sizing import spread
 from martflow.scratch import settle, settle_and_measure
+from martflow.session import parallelism
 
 MAX_EDITS = 2
+# Texts are first told apart by this many leading characters, which gives at most 28 variants however long they are.
+OPENING = 8
+# If more texts than this share such a variant, comparing them all costs more than matching them by their whole text.
+OPENING_CROWD = 64
+# Crowds are looked for in buckets of a few variants each, which keeps the tallies small.
+BUCKETS_PER_TEXT = 8
 # A name of n characters has about n * n / 2 deletion variants, so longer names are first cut down by segments.
 LONGEST_SHORT_NAME = 32
 # A segment that more names and more spellings than this share is cut off, and what is left of them is matched anew.
@@ -37,16 +44,28 @@ def nearest_names(spellings: DataFrame, names: DataFrame) -> DataFrame:
 def candidate_pairs(spellings: DataFrame, names: DataFrame) -> Iterator[DataFrame]:
     """Tables of ``(spelling, name)`` that hold each spelling's closest name, and grow in step with the two sides.
 
-    Both sides are reduced to signatures of which any two texts within two edits must share one:
+    A spelling that is a name needs no search. Other texts are reduced to signatures of which any two within two edits
+    must share one:
 
+    * Their openings can be made equal by deleting at most two characters from each. Only texts that open like a crowd
+      of others need the signatures below, which are many more.
     * Short texts can be made equal by deleting at most two characters from each.
     * Of the three thirds of a long name, two edits leave one intact and move it by at most two places. Without that
       third the texts are still within two edits, so a crowd that shares it is told apart by the ``rest``.
     """
-    is_name = F.col("is_name")
+    text, is_name = F.col("text"), F.col("is_name")
     sides = ((spellings, "spelling"), (names, "name"))
     texts = stack(df.select(F.col(side).alias("text"), F.lit(side == "name").alias("is_name")) for df, side in sides)
-    texts = texts.withColumns({"rest": F.col("text"), "context": F.lit(0).cast("long")})
+    roles = F.bool_or(is_name).alias("is_name"), F.bool_or(~is_name).alias("is_spelling")
+    texts, all_texts = settle_and_measure(spread(texts.groupBy("text").agg(*roles)))
+    yield texts.where(is_name & F.col("is_spelling")).select(text.alias("spelling"), text.alias("name"))
+
+    buckets = BUCKETS_PER_TEXT * (all_texts or 1)
+    openings, crowds = _openings(texts, buckets), _crowded_buckets(texts, buckets)
+    yield _pairs_by_openings(crowds.beside(openings, ["text"], "left_anti"))
+
+    crowded = crowds.beside(openings, ["text"], "left_semi")
+    texts = crowded.select(text, is_name, text.alias("rest"), F.lit(0).cast("long").alias("context"))
     while True:
         texts, longest = settle_and_measure(texts.distinct(), F.max(F.when(is_name, F.length("rest"))))
         yield _pairs_by_deletions(spread(texts))
@@ -62,6 +81,20 @@ def candidate_pairs(spellings: DataFrame, names: DataFrame) -> Iterator[DataFram
         texts = met.where(fewer > CROWD).select(texts.columns)
 
 
+def _crowded_buckets(texts: DataFrame, buckets: int) -> Totals:
+    tallies = _openings(spread(texts), buckets).groupBy("bucket").count()
+    return settle_totals(tallies.where(F.col("count") > OPENING_CROWD), ["bucket"], "count")
+
+
+def _pairs_by_openings(openings: DataFrame) -> DataFrame:
+    """Each signature has few texts, so all of its spellings meet all of its names."""
+    # Spark sizes tasks by shuffled bytes, and would give each too many of these narrow rows to sort.
+    dealt = openings.repartition(parallelism(openings.sparkSession), "signature")
+    wanted = dealt.where(~F.col("is_name")).select("signature", F.col("text").alias("spelling"))
+    offered = dealt.where("is_name").select("signature", F.col("text").alias("name"))
+    return wanted.join(offered.hint("merge"), "signature").drop("signature")
+
+
 def _pairs_by_deletions(texts: DataFrame) -> DataFrame:
     """Names that differ only in the deleted places are equally close by that route, so the smallest stands for all."""
     is_name, length = F.col("is_name"), F.length("rest")
@@ -84,6 +117,16 @@ def _pairs_by_context(met: DataFrame, hot: dict[int, int]) -> DataFrame:
     )
 
 
+def _openings(texts: DataFrame, buckets: int) -> DataFrame:
+    """A signature for the opening without two of its positions. 32 bits do, as a collision only adds candidates."""
+    variants = _deletions(texts.withColumns({"rest": F.left("text", F.lit(OPENING)), "context": F.lit(0)}))
+    return (
+        variants.where(F.col("second") <= OPENING)
+        .select("text", "is_name", F.hash("signature").alias("signature"))
+        .withColumn("bucket", F.pmod("signature", F.lit(buckets)))
+    )
+
+
 def _deletions(texts: DataFrame) -> DataFrame:
     """A signature for the rest without its characters at two positions; positions past the end delete nothing."""
     rest, first, second = F.col("rest"), F.col("first"), F.col("second")

@@ -1,4 +1,6 @@
+import itertools
 import random
+import string
 
 import pytest
 
@@ -26,8 +28,13 @@ def misspell(rng, name, edits):
     return name
 
 
-@pytest.mark.parametrize("crowd", [fuzzy.CROWD, 0], ids=["cut once", "cut again and again"])
-def test_matches_are_those_of_comparing_all_pairs(spark, monkeypatch, crowd):
+@pytest.mark.parametrize(
+    "opening_crowd, crowd",
+    [(fuzzy.OPENING_CROWD, fuzzy.CROWD), (30, fuzzy.CROWD), (0, fuzzy.CROWD), (0, 0)],
+    ids=["by openings", "partly by openings", "cut once", "cut again and again"],
+)
+def test_matches_are_those_of_comparing_all_pairs(spark, monkeypatch, opening_crowd, crowd):
+    monkeypatch.setattr(fuzzy, "OPENING_CROWD", opening_crowd)
     monkeypatch.setattr(fuzzy, "CROWD", crowd)
     rng = random.Random(4)
     lengths = [0, 1, 2, 3, 4, 5, 5, 5, 6, 9, *range(LONGEST_SHORT_NAME - 3, LONGEST_SHORT_NAME + 4), 150]
@@ -55,3 +62,40 @@ def test_pairs_grow_linearly_where_all_names_share_a_signature(spark, no_broadca
         for side in ("spelling", "name")
     )
     assert stack(candidate_pairs(spellings, names)).count() <= 3 * 2000
+
+
+def test_names_that_open_differently_need_few_signatures(spark, monkeypatch):
+    expanded, expand = [], fuzzy._deletions
+
+    def note_and_expand(texts):
+        expanded.append(expand(texts))
+        return expanded[-1]
+
+    monkeypatch.setattr(fuzzy, "_deletions", note_and_expand)
+    rng = random.Random(6)
+    names = ["".join(rng.choices(string.ascii_uppercase, k=30)) for _ in range(100)]
+    spellings = frame(spark, "spelling string", *((spelling,) for name in names for spelling in (name, name[2:])))
+    found = nearest_names(spellings, frame(spark, "name string", *zip(names)))
+    assert rows_of(found) == sorted((name[edits:], name, edits) for name in names for edits in (0, 2))
+    assert max(variants.count() for variants in expanded) <= 40 * 2 * len(names)
+
+
+def test_edits_are_found_wherever_they_fall_in_or_behind_the_opening(spark, monkeypatch):
+    def edited(text):
+        edits = itertools.product(range(len(text) + 1), ("", "?"), (0, 1))
+        return {text[:at] + inserted + text[at + deleted:] for at, inserted, deleted in edits}
+
+    monkeypatch.setattr(fuzzy, "OPENING_CROWD", 10**6)
+    names = ["".join(chr(0x4E00 + 16 * length + at) for at in range(length)) for length in range(4, 12)]
+    close = {(twice, name) for name in names for once in edited(name) for twice in edited(once)}
+    pairs = frame(spark, "spelling string, name string", *close)
+    found = nearest_names(pairs.select("spelling"), pairs.select("name"))
+    assert rows_of(found) == sorted((spelling, name, edit_distance(spelling, name)) for spelling, name in close)
+
+
+def test_nulls_match_nothing_and_repeats_count_once(spark):
+    spellings = frame(spark, "spelling string", *zip([None, "", "A", "GUBENG", "GUBEN", "ZZZ"] * 2))
+    names = frame(spark, "name string", *zip([None, "", "GUBENG", "GUBENA"] * 2))
+    expected = [("", "", 0), ("A", "", 1), ("GUBEN", "GUBENA", 1), ("GUBENG", "GUBENG", 0)]
+    assert rows_of(nearest_names(spellings, names)) == expected
+    assert rows_of(nearest_names(spellings, names.limit(0))) == rows_of(nearest_names(spellings.limit(0), names)) == []
